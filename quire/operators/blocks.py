@@ -114,6 +114,7 @@ def _match_tiles(
 
     def tiled(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> GroupedData:
         """Each row in one block of its ``own`` side, repeated for every block of the ``other``."""
+        columns = rows.columns
         if within:
             rows = rows.join(broadcast_if_few(sizes, total["keys"]), within)
         else:
@@ -122,7 +123,8 @@ def _match_tiles(
         return (
             rows.withColumn(f"_{own}_block", F.pmod(F.xxhash64(*ids), F.expr(n_blocks[own])))
             .withColumn(f"_{other}_block", F.expr(f"explode(sequence(0L, {n_blocks[other]} - 1))"))
-            .drop("_queries", "_items")
+            # New aliases keep the two sides apart when both come from the same table.
+            .select([F.col(name).alias(name) for name in (*columns, "_query_block", "_item_block")])
             .repartition(tasks, *tile)
             .groupBy(*tile)
         )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quire.session import session_settings
 from quire.sources.storage import Location, materialize, unique_name
 from quire.sources.versioned import VersionedTable
 
@@ -38,7 +38,7 @@ def write_exactly_once(
         receipt = f"last_batch_of_{stream_id}"
         if table.properties().get(receipt, -1) < batch_id:
             # Spark turns adaptive execution off for stateful streams, but what follows is a batch job.
-            with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 apply(batch, {receipt: batch_id})
 
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
@@ -46,7 +46,7 @@ def write_exactly_once(
 
 def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process everything that has arrived, and stop."""
-    with _settings(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
+    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -76,18 +76,3 @@ def replay(
             delivery.move_to(Location(spark, f"{inbox}/{unique_name('delivery')}"))
             stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox)
             run_available(spark, sink(stream, f"{folder}/checkpoint"))
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
