@@ -64,6 +64,11 @@ def millionths(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * _TO_MILLIONTHS)
 
 
+def from_millionths(scores: np.ndarray) -> np.ndarray:
+    """Whole millionths as scores again. Adding zero turns a negative zero into a plain one."""
+    return scores / MILLION + 0.0
+
+
 def cosine_millionths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosines between the rows of two unit matrices, as whole millionths."""
     scores = (left * _TO_MILLIONTHS) @ right.T

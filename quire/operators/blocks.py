@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,150 +19,97 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quire.functions.vectors import MILLION
 from quire.operators.skew import broadcast_if_few
 from quire.sources.storage import materialize
 
 _BLOCK_BYTES = 16 * 2**20
 # Up to this many distinct keys are pushed into the scan of the items as a filter.
 _MAX_PUSHED_KEYS = 64
-# The score matrix that a task holds at once is kept within the processor's cache.
-_CELLS_PER_SLICE = 2**19
-
-# Scores a block of queries against a block of items, and returns the pairs to keep.
-Matcher = Callable[[pa.Table, pa.Table], list[pa.RecordBatch]]
-# Row numbers in a block of queries, row numbers in a block of items, and the scores in millionths.
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def match_blocks(
-    queries: DataFrame,
-    items: DataFrame,
-    matcher: Matcher,
-    schema: StructType,
-    *,
-    query_id: Sequence[str],
-    item_id: Sequence[str],
-    row_bytes: int,
-    within: str | None = None,
-) -> DataFrame:
-    """Run ``matcher`` so that each query meets each item exactly once.
-
-    With ``within``, only rows with the same non-null value in that column meet. Rows that share a
-    ``query_id`` stay in one block. ``row_bytes`` is the width of a row, which sizes the blocks.
-    """
-    most_rows = int(queries.sparkSession.conf.get("spark.quire.blockRows", "16384"))
-    block_rows = max(1, min(most_rows, _BLOCK_BYTES // row_bytes))
-    if within:
-        queries, items = queries.where(F.isnotnull(within)), items.where(F.isnotnull(within))
-    head = queries.limit(block_rows + 1).toArrow()
-    if len(head) <= block_rows:
-        return _match_broadcast(head, items, matcher, schema, within)
-    return _match_tiles(queries, items, matcher, schema, query_id, item_id, within, block_rows)
-
-
-def _match_broadcast(
-    queries: pa.Table, items: DataFrame, matcher: Matcher, schema: StructType, within: str | None
-) -> DataFrame:
-    if len(queries) == 0:
-        items = items.limit(0)
-    keys = pc.unique(queries[within]) if within else None
-    if within and len(keys) <= _MAX_PUSHED_KEYS:
-        items = items.where(F.col(within).isin(keys.to_pylist()))
-    shared = items.sparkSession.sparkContext.broadcast(queries.combine_chunks())
-
-    def by_key(table: pa.Table) -> dict[int, pa.Table]:
-        if within is None:
-            return {0: table} if len(table) else {}
-        codes = pc.index_in(table[within], keys).fill_null(-1).to_numpy()
-        order = np.argsort(codes, kind="stable")
-        bounds, table = np.searchsorted(codes[order], np.arange(len(keys) + 1)), table.take(order)
-        return {code: table[bounds[code] : bounds[code + 1]] for code in np.flatnonzero(np.diff(bounds))}
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_blocks = by_key(shared.value)
-        for batch in batches:
-            for code, block in by_key(pa.Table.from_batches([batch])).items():
-                yield from matcher(query_blocks[code], block)
-
-    return items.mapInArrow(match, schema)
-
-
-def _match_tiles(
-    queries: DataFrame,
-    items: DataFrame,
-    matcher: Matcher,
-    schema: StructType,
-    query_id: Sequence[str],
-    item_id: Sequence[str],
-    within: str | None,
-    block_rows: int,
-) -> DataFrame:
-    key = [within] if within else []
-    sides = queries.selectExpr(*key, "true AS is_query").union(items.selectExpr(*key, "false"))
-    sizes = sides.groupBy(*key).agg(F.expr("count_if(is_query) AS _queries"), F.expr("count_if(NOT is_query) AS _items"))
-    sizes = materialize(sizes.where("_queries > 0 AND _items > 0"))
-    total = sizes.selectExpr(
-        "count(*) AS keys",
-        "coalesce(sum(_queries), 1) AS queries",
-        "coalesce(sum(_items), 1) AS items",
-        "coalesce(sum(double(_queries) * _items), 0) AS pairs",
-    ).first()
-    # Tasks are sized by the pairs to score. Sized by bytes, as Spark would, they would run for hours.
-    work = max(total.pairs / block_rows**2, (total.queries + total["items"]) / block_rows)
-    tasks = min(max(queries.sparkSession.sparkContext.defaultParallelism, math.ceil(work / 8)), 200_000)
-    tile = [*key, "_query_block", "_item_block"]
-
-    def tiled(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> GroupedData:
-        """Each row in one block of its ``own`` side, repeated for every block of the ``other``."""
-        columns = rows.columns
-        if within:
-            rows = rows.join(broadcast_if_few(sizes, total["keys"]), within)
-        else:
-            rows = rows.withColumns({"_queries": F.lit(total.queries), "_items": F.lit(total["items"])})
-        n_blocks = {"query": f"ceil(_queries / {block_rows})", "item": f"ceil(_items / {block_rows})"}
-        return (
-            rows.withColumn(f"_{own}_block", F.pmod(F.xxhash64(*ids), F.expr(n_blocks[own])))
-            .withColumn(f"_{other}_block", F.expr(f"explode(sequence(0L, {n_blocks[other]} - 1))"))
-            # New aliases keep the two sides apart when both come from the same table.
-            .select([F.col(name).alias(name) for name in (*columns, "_query_block", "_item_block")])
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
-        )
-
-    def match(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        found = matcher(query_block, item_block) if len(query_block) and len(item_block) else []
-        return pa.Table.from_batches(found) if found else pa.table({})
-
-    query_tiles, item_tiles = tiled(queries, query_id, "query", "item"), tiled(items, item_id, "item", "query")
-    return query_tiles.cogroup(item_tiles).applyInArrow(match, schema)
-
-
-def slices(n_queries: int, n_items: int) -> Iterator[slice]:
-    """Runs of queries whose scores against ``n_items`` items make a matrix of modest size."""
-    step = max(32, _CELLS_PER_SLICE // n_items)
-    return (slice(start, min(start + step, n_queries)) for start in range(0, n_queries, step))
-
-
-def best_cells(scores: np.ndarray, wanted: np.ndarray, groups: np.ndarray | None = None) -> Pairs:
-    """The ``wanted[row]`` highest finite scores of each row as (rows, columns, scores). Consumes ``scores``.
-
-    Ties go to the first column, however many there are. With ``groups``, one label per column, a row
-    takes each group at most once.
+_MAX_TASKS = 100_000
+
+
+@dataclass(frozen=True)
+class BlockJoin:
+    """Runs ``matcher(query_block, item_block)`` so that each query meets each item exactly once.
+
+    The matcher returns the pairs to keep, as batches of ``schema``. With ``within``, only rows with
+    the same non-null value in that column meet. Rows that share a ``query_id`` stay in one block.
+    ``row_bytes`` is the width of a row, which sizes the blocks.
     """
-    rows, columns, values = np.arange(len(scores)), [], []
-    for _ in range(max(1, min(wanted.max(), scores.shape[1]))):
-        best = scores.argmax(axis=1)
-        columns.append(best)
-        values.append(scores[rows, best])
-        scores[(rows, best) if groups is None else groups == groups[best, None]] = -np.inf
-    columns, values = np.stack(columns, axis=1), np.stack(values, axis=1)
-    keep = np.isfinite(values) & (np.arange(values.shape[1]) < wanted[:, None])
-    return np.nonzero(keep)[0], columns[keep], values[keep]
-
-
-def paired(queries: pa.Table, items: pa.Table, found: Sequence[Pairs]) -> list[pa.RecordBatch]:
-    """The columns of both blocks side by side for the ``found`` pairs, followed by their ``score``."""
-    rows, columns, scores = (np.concatenate(part) for part in zip(*found))
-    arrays = [*queries.take(rows).columns, *items.take(columns).columns, scores / MILLION + 0.0]
-    return pa.table(arrays, [*queries.column_names, *items.column_names, "score"]).to_batches()
+
+    matcher: Callable[[pa.Table, pa.Table], list[pa.RecordBatch]]
+    schema: StructType
+    query_id: Sequence[str]
+    item_id: Sequence[str]
+    row_bytes: int
+    within: str | None = None
+
+    def run(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """The pairs that the matcher keeps."""
+        most_rows = int(queries.sparkSession.conf.get("spark.quire.blockRows", "16384"))
+        block_rows = max(1, min(most_rows, _BLOCK_BYTES // self.row_bytes))
+        if self.within:
+            queries, items = queries.where(F.isnotnull(self.within)), items.where(F.isnotnull(self.within))
+        head = queries.limit(block_rows + 1).toArrow()
+        if len(head) <= block_rows:
+            return self._by_broadcast(head, items)
+        return self._by_tiles(queries, items, block_rows)
+
+    def _by_broadcast(self, queries: pa.Table, items: DataFrame) -> DataFrame:
+        keys = pc.unique(queries[self.within]) if self.within else None
+        if len(queries) == 0:
+            items = items.limit(0)
+        elif self.within and len(keys) <= _MAX_PUSHED_KEYS:
+            items = items.where(F.col(self.within).isin(keys.to_pylist()))
+        shared = items.sparkSession.sparkContext.broadcast(queries.combine_chunks())
+
+        def by_key(table: pa.Table) -> dict[int, pa.Table]:
+            if keys is None:
+                return {0: table} if len(table) else {}
+            codes = pc.index_in(table[self.within], keys).fill_null(-1).to_numpy()
+            order = np.argsort(codes, kind="stable")
+            bounds, table = np.searchsorted(codes[order], np.arange(len(keys) + 1)), table.take(order)
+            return {code: table[bounds[code] : bounds[code + 1]] for code in np.flatnonzero(np.diff(bounds))}
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            query_blocks = by_key(shared.value)
+            for batch in batches:
+                for code, item_block in by_key(pa.Table.from_batches([batch])).items():
+                    yield from self.matcher(query_blocks[code], item_block)
+
+        return items.mapInArrow(match, self.schema)
+
+    def _by_tiles(self, queries: DataFrame, items: DataFrame, block_rows: int) -> DataFrame:
+        key = [self.within] if self.within else []
+        sides = queries.selectExpr(*key, "1 AS _queries", "0 AS _items").union(items.selectExpr(*key, "0", "1"))
+        sizes = sides.groupBy(*key).agg(F.expr("sum(_queries) AS _queries"), F.expr("sum(_items) AS _items"))
+        sizes = materialize(sizes.where("_queries > 0 AND _items > 0"))
+        totals = sizes.selectExpr("count(*)", "sum(_queries)", "sum(_items)", "sum(double(_queries) * _items)")
+        n_keys, n_queries, n_items, n_pairs = (total or 1 for total in totals.first())
+        # Tasks are sized by the pairs to score. Sized by bytes, as Spark would, they could run for hours.
+        full_tiles = max(n_pairs / block_rows**2, (n_queries + n_items) / block_rows / 8)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(cores, math.ceil(full_tiles)), _MAX_TASKS)
+        blocks = ["_queries_block", "_items_block"]
+
+        def tiled(rows: DataFrame, ids: Sequence[str], own: str, other: str) -> GroupedData:
+            """Each row in one block of its ``own`` side, repeated for every block of the ``other``."""
+            if self.within:
+                sized = rows.join(broadcast_if_few(sizes, n_keys), self.within)
+            else:
+                sized = rows.selectExpr("*", f"{n_queries}L AS _queries", f"{n_items}L AS _items")
+            placed = sized.select(
+                # New aliases keep the two sides apart when both come from the same table.
+                *(F.col(name).alias(name) for name in rows.columns),
+                F.pmod(F.xxhash64(*ids), F.expr(f"ceil({own} / {block_rows})")).alias(f"{own}_block"),
+                F.expr(f"explode(sequence(0L, ceil({other} / {block_rows}) - 1)) AS {other}_block"),
+            )
+            return placed.repartition(tasks, *key, *blocks).groupBy(*key, *blocks)
+
+        def match(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
+            found = self.matcher(query_block, item_block) if len(query_block) and len(item_block) else []
+            return pa.Table.from_batches(found) if found else pa.table({})
+
+        query_tiles = tiled(queries, self.query_id, "_queries", "_items")
+        item_tiles = tiled(items, self.item_id, "_items", "_queries")
+        return query_tiles.cogroup(item_tiles).applyInArrow(match, self.schema)

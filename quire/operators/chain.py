@@ -22,8 +22,8 @@ from quire.operators.contexts import (
 )
 from quire.operators.index import IndexVersion
 from quire.operators.inference import embed_text, generate, generate_saved
-from quire.operators.search import VectorSearch, look_up
-from quire.operators.skew import skew_join
+from quire.operators.search import VectorSearch
+from quire.operators.skew import look_up, skew_join
 from quire.sources.catalog import check_name
 from quire.sources.storage import materialize
 

@@ -25,8 +25,7 @@ SEPARATORS = (
     ("word", "[ \N{IDEOGRAPHIC SPACE}、]", 1),
 )
 
-_TOKEN = f"(?:[A-Za-z0-9]++|[^{BLANKS}])"
-_GAP = f"[{BLANKS}]*+"
+_TOKEN_AND_GAP = f"(?:[A-Za-z0-9]++|.)[{BLANKS}]*+"
 _PIECES_PER_GROUP = 128
 
 
@@ -102,27 +101,25 @@ def chunk_by_tokens(documents: DataFrame, size: int = 256, overlap: int = 32) ->
     """
     check_overlap(size, overlap)
     step = size - overlap
-    stride = f"(?:{_TOKEN}{_GAP}){{1,{step}}}+"
-    window = f"{_TOKEN}(?:{_GAP}{_TOKEN}){{0,{size - 1}}}+"
-    pieces = documents.withColumns(
+    # A window is some whole strides of ``step`` tokens and the first tokens of the stride after them.
+    whole, rest = divmod(size, step)
+    strides = documents.withColumns(
         {
-            "_indent": F.length(F.regexp_extract("text", _GAP, 0)),
-            "text": F.arrays_zip(
-                matches("text", f"(?=({window})){stride}", 1).alias("content"),
-                matches("text", stride).alias("stride"),
-            ),
+            "_indent": F.length(F.regexp_extract("text", f"[{BLANKS}]*+", 0)),
+            "text": matches("text", f"(?![{BLANKS}])(?:{_TOKEN_AND_GAP}){{1,{step}}}+"),
         }
     )
+    tail = f"regexp_extract(get(text, i + {whole}), '(?s)(?:{_TOKEN_AND_GAP}){{0,{rest}}}+', 0)"
     windows = _explode_pieces(
-        pieces,
-        f"""transform(text, (piece, i) -> struct(
-                piece.content AS content,
-                length(piece.stride) AS advance,
-                i < size(text) - {math.ceil(size / step)} AS is_full))""",
+        strides,
+        f"""transform(text, (stride, i) -> struct(
+                trim(TRAILING '{BLANKS}' FROM concat_ws('', slice(text, i + 1, {whole}), {tail})) AS content,
+                length(stride) AS advance,
+                i + {whole} + 1 < size(text) AS is_full))""",
     )
-    n_tokens = F.when(F.col("is_full"), size).otherwise(F.regexp_count("content", F.lit(_TOKEN)))
+    n_tokens = f"if(is_full, {size}, regexp_count(content, '(?s){_TOKEN_AND_GAP}'))"
     return (
-        windows.withColumns({"n_tokens": n_tokens, "char_start": F.expr("char_start + _indent")})
+        windows.withColumns({"n_tokens": F.expr(n_tokens), "char_start": F.expr("char_start + _indent")})
         .where(f"chunk_no = 0 OR n_tokens > {overlap}")
         .drop("is_full", "_indent")
     )

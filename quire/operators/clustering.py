@@ -6,8 +6,7 @@ list inside the tasks, so only one partial sum per list and task is shuffled, ho
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,15 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.vectors import MILLION, cosine_millionths, is_usable, row_norms, to_unit_matrix, to_vectors
-from quire.operators.blocks import best_cells, slices
-from quire.operators.skew import number_rows, top_per_key
+from quire.functions.matchers import slices
+from quire.functions.vectors import (
+    cosine_millionths,
+    from_millionths,
+    is_usable,
+    row_norms,
+    to_unit_matrix,
+    to_vectors,
+)
 from quire.sources.storage import materialize
 
 # Centroids are broadcast, so lists times dimension is bounded: 128 MiB of doubles.
 MAX_CENTROID_VALUES = 2**24
 # Starting points are chosen among this many vectors, or two per list if that is more.
-_SEED_ROWS = 4096
+SEED_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class Centroids:
         """The usable rows of a ``list_id, centroid`` table."""
         usable = table.where(is_usable("centroid", dim)).selectExpr("bigint(list_id)", "centroid")
         rows = usable.limit(max_lists(dim) + 1).toArrow().sort_by("list_id")
-        _check_lists(len(rows), dim)
+        check_lists(len(rows), dim)
         return cls(rows["list_id"].to_numpy(), to_unit_matrix(rows["centroid"], dim))
 
     def to_frame(self, spark: SparkSession, **columns: np.ndarray) -> DataFrame:
@@ -57,6 +62,16 @@ class Centroids:
         table = pa.table({"list_id": self.ids, "centroid": to_vectors(self.matrix), **columns})
         return spark.createDataFrame(table).coalesce(1)
 
+    def closest(self, units: np.ndarray, parents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit vector, the row of its closest centre and their cosine to six places."""
+        positions, similarities = np.empty(len(units), np.int64), np.empty(len(units))
+        for rows in slices(len(units), len(self)):
+            scores = cosine_millionths(units[rows], self.matrix)
+            if self.parents is not None:
+                scores[parents[rows].to_numpy()[:, None] != self.parents] = -np.inf
+            positions[rows], similarities[rows] = scores.argmax(axis=1), scores.max(axis=1)
+        return positions, from_millionths(similarities)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -76,6 +91,11 @@ def max_lists(dim: int) -> int:
     return MAX_CENTROID_VALUES // dim
 
 
+def check_lists(k: int, dim: int) -> None:
+    if k > max_lists(dim):
+        raise ValueError(f"an index of dimension {dim} can have at most {max_lists(dim)} lists")
+
+
 def assign_lists(vectors: DataFrame, centroids: Centroids, *, measured_to: Centroids | None = None) -> DataFrame:
     """Add the ``list_id`` of the closest centroid, the lowest on ties, and the ``similarity`` to it.
 
@@ -89,41 +109,55 @@ def assign_lists(vectors: DataFrame, centroids: Centroids, *, measured_to: Centr
     @F.arrow_udf("list_id bigint, similarity double")
     def closest(embeddings: pa.Array, parents: pa.Array) -> pa.Array:
         router, means = Centroids(**shared.value[0]), shared.value[1]
-        present = embeddings.is_valid()
-        units = to_unit_matrix(embeddings.filter(present), router.dim)
-        positions, similarities = _closest(units, router, parents.filter(present))
+        present = embeddings.is_valid().to_numpy(zero_copy_only=False)
+        units = to_unit_matrix(embeddings.drop_null(), router.dim)
+        positions, similarities = router.closest(units, parents.filter(present))
         if means is not None:
             similarities = np.einsum("ij,ij->i", units, means[positions])
         found = pa.StructArray.from_arrays([router.ids[positions], similarities], ["list_id", "similarity"])
-        present = present.to_numpy(zero_copy_only=False)
         return found.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     parent = F.lit(0) if centroids.parents is None else F.col("parent")
-    assigned = vectors.withColumn("_closest", closest.asNondeterministic()("embedding", parent))
-    return assigned.withColumns({name: F.col(f"_closest.{name}") for name in ("list_id", "similarity")}).drop("_closest")
+    return (
+        vectors.withColumn("_closest", closest.asNondeterministic()("embedding", parent))
+        .withColumns({name: F.col(f"_closest.{name}") for name in ("list_id", "similarity")})
+        .drop("_closest")
+    )
 
 
-def probe_lists(vectors: DataFrame, centroids: Centroids, n_probe: int) -> DataFrame:
-    """One row for each of a vector's ``n_probe`` closest lists: ``list_id``, and ``probe`` from 1."""
+def probe_lists(
+    vectors: DataFrame, centroids: Centroids, n_probe: int, avoid: tuple[str, Mapping[int, object]] | None = None
+) -> DataFrame:
+    """One row for each of a vector's ``n_probe`` closest lists: ``list_id``, and ``probe`` from 1.
+
+    ``avoid`` is a column and a value for some lists. A vector with that value probes such a list last.
+    """
     if n_probe < 1:
         raise ValueError("n_probe must be positive")
     if len(centroids) == 0:
         return vectors.limit(0).withColumns({"probe": F.lit(1), "list_id": F.expr("bigint(NULL)")})
-    shared = vectors.sparkSession.sparkContext.broadcast((centroids.ids, centroids.matrix))
+    column, values = avoid or (F.lit(0), {})
+    avoided = np.searchsorted(centroids.ids, list(values)), np.array(list(values.values()))
+    shared = vectors.sparkSession.sparkContext.broadcast((centroids.ids, centroids.matrix, *avoided))
+    n_lists, depth = len(centroids), min(n_probe, len(centroids))
 
     @F.arrow_udf("array<bigint>")
-    def closest(embeddings: pa.Array) -> pa.Array:
-        ids, matrix = shared.value
-        units = to_unit_matrix(embeddings, matrix.shape[1])
-        lists = np.empty((len(units), min(n_probe, len(ids))), np.int64)
-        for rows in slices(len(units), len(ids)):
-            scores = cosine_millionths(units[rows], matrix)
-            lists[rows] = ids[best_cells(scores, np.full(len(scores), n_probe))[1]].reshape(len(scores), -1)
+    def closest(embeddings: pa.Array, own_values: pa.Array) -> pa.Array:
+        ids, matrix, avoided_lists, avoided_by = shared.value
+        units, lists = to_unit_matrix(embeddings, matrix.shape[1]), np.empty((len(embeddings), depth), np.int64)
+        for rows in slices(len(units), n_lists):
+            distances = -cosine_millionths(units[rows], matrix).astype(np.int64)
+            distances[:, avoided_lists] += 2**22 * (own_values[rows].to_numpy(False)[:, None] == avoided_by)
+            # One integer that sorts by distance and then by list, and from which the list can be read.
+            ordered = np.sort(np.partition(distances * n_lists + np.arange(n_lists), depth - 1)[:, :depth])
+            lists[rows] = ids[ordered % n_lists]
         return to_vectors(lists)
 
-    probes = vectors.withColumn("_lists", closest.asNondeterministic()("embedding"))
-    exploded = probes.select(*vectors.columns, F.posexplode("_lists").alias("probe", "list_id"))
-    return exploded.withColumn("probe", F.expr("probe + 1"))
+    return (
+        vectors.withColumn("_lists", closest.asNondeterministic()("embedding", column))
+        .select(*vectors.columns, F.posexplode("_lists").alias("probe", "list_id"))
+        .withColumn("probe", F.expr("probe + 1"))
+    )
 
 
 def measure(vectors: DataFrame, centroids: Centroids) -> Clustering:
@@ -141,107 +175,77 @@ def refine(vectors: DataFrame, centroids: Centroids, iterations: int) -> Cluster
     return clustering
 
 
-def settle(vectors: DataFrame, centroids: Centroids, max_moved: float, max_passes: int = 50) -> Clustering:
-    """Iterate until at most the share ``max_moved`` of the vectors is closer to another list's mean."""
-    clustering = measure(vectors, centroids)
+def learn_centroids(vectors: DataFrame, ids: Sequence[str], n_rows: int, k: int, dim: int, seed: int = 0) -> Centroids:
+    """Up to ``k`` centroids for ``n_rows`` vectors from a single pass: enough to route searches by."""
+    return measure(vectors, _seed_centroids(vectors, ids, n_rows, k, dim, seed)).means
+
+
+def cluster(
+    vectors: DataFrame, id_column: str, k: int, dim: int, seed: int = 0, max_moved: float = 0.08, max_passes: int = 100
+) -> tuple[DataFrame, Clustering]:
+    """Group ``vectors`` into at most ``k`` lists. Equal vectors share one, and partitioning plays no part.
+
+    It iterates until at most the share ``max_moved`` of the vectors is closer to another list's mean.
+    Returns each id with its ``list_id`` and its ``similarity`` to that list's mean, and the clustering.
+    """
+    vectors = materialize(vectors.select(id_column, "embedding"))
+    clustering = measure(vectors, _seed_centroids(vectors, [id_column], vectors.count(), k, dim, seed))
     for _ in range(max_passes - 1):
         following, moved = _pass(vectors, clustering.means, clustering.router)
         if moved <= max_moved * clustering.sizes.sum():
             break
         clustering = following
-    return clustering
-
-
-def seed_centroids(vectors: DataFrame, ids: Sequence[str], n_rows: int, k: int, dim: int, seed: int = 0) -> Centroids:
-    """Up to ``k`` well-spread starting points, numbered from 0, for ``n_rows`` vectors.
-
-    They depend on the rows and the seed, not on how the rows are partitioned.
-    """
-    _check_lists(k, dim)
-    picked = draw(vectors, ids, n_rows, max(_SEED_ROWS, 2 * k), seed).select("embedding").toArrow()
-    matrix = _starting_points(to_unit_matrix(picked["embedding"], dim), k, seed)
-    return Centroids(np.arange(len(matrix)), matrix)
+    return assign_lists(vectors, clustering.router, measured_to=clustering.means).drop("embedding"), clustering
 
 
 def draw(rows: DataFrame, ids: Sequence[str], n_rows: int, size: int, seed: int) -> DataFrame:
     """A repeatable random choice of up to ``size`` of the ``n_rows`` rows, in random order."""
-    lot = F.xxhash64(*ids, F.lit(seed)) / 2.0**64 + 0.5
+    lot = F.expr(f"xxhash64({', '.join(ids)}, {int(seed)}) / pow(2, 64) + 0.5")
     return rows.where(lot <= 2 * size / max(n_rows, 1)).orderBy(lot, *ids).limit(size)
 
 
-def cluster(vectors: DataFrame, id_column: str, k: int, dim: int, seed: int = 0) -> tuple[DataFrame, Clustering]:
-    """Group ``vectors`` into at most ``k`` lists.
+def starting_points(units: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a small random draw, then a few iterations.
 
-    Returns each id with its ``list_id`` and its ``similarity`` to that list's mean, and the
-    clustering. Equal vectors share a list, and 95% lie in the list whose mean is closest.
+    With thousands of lists, the first distinct vectors of the draw serve as they are.
     """
-    vectors = materialize(vectors.select(id_column, "embedding"))
-    clustering = settle(vectors, seed_centroids(vectors, [id_column], vectors.count(), k, dim, seed), 0.05)
-    return assign_lists(vectors, clustering.router, measured_to=clustering.means).drop("embedding"), clustering
-
+    if len(units) == 0 or 2 * k > SEED_ROWS:
+        return units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:k]]
+    random = np.random.default_rng(seed)
+    chosen, distances = [0], np.maximum(1 - units @ units[0], 0)
+    while len(chosen) < k and distances.max() > 1e-9:
+        candidates = random.choice(len(units), 8, p=distances / distances.sum())
+        outcomes = np.minimum(distances, np.maximum(1 - units[candidates] @ units.T, 0))
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(candidates[best])
+        distances = outcomes[best]
+    centres = units[chosen]
+    for _ in range(10):
+        centres = _directions(_sum_by((units @ centres.T).argmax(axis=1), units, len(centres)), centres)
+    return centres
 
-def split_lists(entries: DataFrame, id_column: str, sizes: dict[int, int], limit: int, dim: int) -> DataFrame:
-    """Add ``sub_list``, numbered from 0 in each ``list_id``, so that no sub-list exceeds ``limit``.
 
-    ``sizes`` gives the size of each list. An oversized one is clustered into up to three times the
-    fewest parts that could hold it. A cluster that is still too large, such as a group of copies, is
-    cut into equal runs, which makes at most four times the fewest.
-    """
-    parts = {
-        list_id: max(math.ceil(size / limit), min(3 * math.ceil(size / limit), size // 3))
-        for list_id, size in sorted(sizes.items())
-        if size > limit
-    }
-    if not parts:
-        return entries.withColumn("sub_list", F.lit(0))
-    _check_lists(sum(parts.values()), dim)
-    is_split = F.expr(f"list_id IN ({', '.join(map(str, parts))})")
-    members = entries.where(is_split).withColumnRenamed("list_id", "parent")
-    clustering = refine(members, _seed_parts(members, id_column, parts, dim), 2)
-
-    n_runs = -(-clustering.sizes // limit)
-    firsts = np.cumsum(n_runs) - n_runs
-    firsts -= firsts[np.searchsorted(clustering.router.parents, clustering.router.parents)]
-    layout = clustering.router.to_frame(entries.sparkSession, _first=firsts, _runs=n_runs, _size=clustering.sizes)
-    placed = materialize(assign_lists(members, clustering.router).join(F.broadcast(layout.drop("centroid")), "list_id"))
-    crowded = number_rows(placed.where("_runs > 1"), "_number", ["list_id"], ["similarity", id_column])
-    split = (
-        crowded.unionByName(placed.where("_runs = 1").withColumn("_number", F.lit(1)))
-        .withColumn("sub_list", F.expr("int(_first + (_number - 1) * _runs DIV _size)"))
-        .withColumn("list_id", F.col("parent"))
-    )
-    whole = entries.where(~is_split).withColumn("sub_list", F.lit(0))
-    return whole.unionByName(split.select(whole.columns))
-
-
-def mean_directions(vectors: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, the sum of its members' unit vectors as ``centroid``, and ``n_members``."""
-    norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
-    elements = vectors.selectExpr(*key, "embedding", f"{norm} AS norm").selectExpr(*key, "norm", "posexplode(embedding)")
-    sums = elements.groupBy(*key, "pos").agg(F.expr("sum(col / norm) AS value"), F.expr("count(*) AS n_members"))
-    return sums.groupBy(*key).agg(
-        F.expr("sort_array(collect_list(struct(pos, value))).value AS centroid"),
-        F.expr("max(n_members) AS n_members"),
-    )
+def _seed_centroids(vectors: DataFrame, ids: Sequence[str], n_rows: int, k: int, dim: int, seed: int) -> Centroids:
+    check_lists(k, dim)
+    picked = draw(vectors, ids, n_rows, max(min(SEED_ROWS, 256 * k), 2 * k), seed).select("embedding").toArrow()
+    matrix = starting_points(to_unit_matrix(picked["embedding"], dim), k, seed)
+    return Centroids(np.arange(len(matrix)), matrix)
 
 
 def _pass(vectors: DataFrame, centroids: Centroids, previous: Centroids | None = None) -> tuple[Clustering, int]:
     """The clustering by ``centroids``, and how many vectors ``previous`` put into another list."""
     k, dim = centroids.matrix.shape
-    shared = vectors.sparkSession.sparkContext.broadcast((vars(centroids), previous and previous.matrix))
+    shared = vectors.sparkSession.sparkContext.broadcast((vars(centroids), vars(previous) if previous else None))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per list, the sum of its vectors followed by its numbers of members and of newcomers."""
-        router, before = Centroids(**shared.value[0]), shared.value[1]
+        now, before = (fields and Centroids(**fields) for fields in shared.value)
         totals = np.zeros((k, dim + 2))
         for batch in batches:
             units = to_unit_matrix(batch["embedding"], dim)
-            positions = _closest(units, router, batch["parent"])[0]
-            earlier = positions if before is None else _closest(units, replace(router, matrix=before), batch["parent"])[0]
-            order = np.argsort(positions, kind="stable")
-            lists, starts = np.unique(positions[order], return_index=True)
-            values = np.column_stack([units, np.ones(len(units)), positions != earlier])
-            totals[lists] += np.add.reduceat(values[order], starts)
+            positions = now.closest(units, batch["parent"])[0]
+            earlier = before.closest(units, batch["parent"])[0] if before else positions
+            totals += _sum_by(positions, np.column_stack([units, np.ones(len(units)), positions != earlier]), k)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 
@@ -252,58 +256,18 @@ def _pass(vectors: DataFrame, centroids: Centroids, previous: Centroids | None =
         totals.ravel()[found[0].to_numpy()] = found[1].to_numpy()
     shared.unpersist()
     sums, sizes, moved = totals[:, :dim], totals[:, dim].astype(np.int64), int(totals[:, dim + 1].sum())
-    lengths = row_norms(sums)[:, None]
-    means = np.divide(sums, lengths, out=centroids.matrix.copy(), where=lengths > 0)
-    fit = float(lengths.sum() / max(sizes.sum(), 1))
-    return Clustering(centroids, replace(centroids, matrix=means), sizes, fit), moved
-
-
-def _closest(units: np.ndarray, centroids: Centroids, parents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    positions, similarities = np.empty(len(units), np.int64), np.empty(len(units))
-    for rows in slices(len(units), len(centroids)):
-        scores = cosine_millionths(units[rows], centroids.matrix)
-        if centroids.parents is not None:
-            scores[parents[rows].to_numpy()[:, None] != centroids.parents] = -np.inf
-        positions[rows], similarities[rows] = scores.argmax(axis=1), scores.max(axis=1)
-    return positions, similarities / MILLION + 0.0
-
-
-def _seed_parts(members: DataFrame, id_column: str, parts: dict[int, int], dim: int) -> Centroids:
-    """Starting points for ``parts[parent]`` clusters within each parent list."""
-    per_list = min(_SEED_ROWS // 8, max(2, 2 * max_lists(dim) // len(parts)))
-    drawn = top_per_key(members, ["parent"], [F.xxhash64(id_column), id_column], per_list)
-    picked = drawn.select("parent", "rank", "embedding").toArrow().sort_by([("parent", "ascending"), ("rank", "ascending")])
-    units, owners = to_unit_matrix(picked["embedding"], dim), picked["parent"].to_numpy()
-    groups = np.split(units, np.flatnonzero(np.diff(owners)) + 1)
-    matrices = [_starting_points(group, k, 0) for group, k in zip(groups, parts.values())]
-    parents = np.repeat(list(parts), [len(matrix) for matrix in matrices])
-    return Centroids(np.arange(len(parents)), np.vstack(matrices), parents)
-
-
-def _starting_points(units: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a small random draw, then a few iterations.
+    means = replace(centroids, matrix=_directions(sums, centroids.matrix))
+    return Clustering(centroids, means, sizes, float(row_norms(sums).sum() / max(sizes.sum(), 1))), moved
 
-    With thousands of lists, the first distinct vectors of the draw serve as they are.
-    """
-    if len(units) == 0 or 2 * k > _SEED_ROWS:
-        return units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:k]]
-    random = np.random.default_rng(seed)
-    chosen, distances = [0], np.maximum(1 - units @ units[0], 0)
-    while len(chosen) < k and distances.max() > 1e-9:
-        candidates = random.choice(len(units), 8, p=distances / distances.sum())
-        outcomes = np.minimum(distances, np.maximum(1 - units[candidates] @ units.T, 0))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        distances = outcomes[best]
-    centres = units[chosen]
-    for _ in range(10):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (units @ centres.T).argmax(axis=1), units)
-        lengths = row_norms(sums)[:, None]
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
 
+def _sum_by(positions: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    order = np.argsort(positions, kind="stable")
+    present, starts = np.unique(positions[order], return_index=True)
+    sums = np.zeros((k, values.shape[1]))
+    sums[present] = np.add.reduceat(values[order], starts)
+    return sums
 
-def _check_lists(k: int, dim: int) -> None:
-    if k > max_lists(dim):
-        raise ValueError(f"an index of dimension {dim} can have at most {max_lists(dim)} lists")
+
+def _directions(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+    lengths = row_norms(sums)[:, None]
+    return np.divide(sums, lengths, out=fallback.copy(), where=lengths > 0)

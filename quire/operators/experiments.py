@@ -12,8 +12,8 @@ from quire.models.base import Embedder
 from quire.operators.chunking import chunk_fixed
 from quire.operators.inference import embed_text
 from quire.operators.retrieval_metrics import score_chunk_retrieval
-from quire.operators.search import VectorSearch, look_up
-from quire.operators.skew import top_per_key
+from quire.operators.search import VectorSearch
+from quire.operators.skew import look_up, top_per_key
 from quire.sources.storage import materialize
 from quire.sources.versioned import VersionedTable
 
@@ -67,9 +67,9 @@ def score_chunk_sizes(
     Windows overlap by a fifth of their size. All sizes are embedded and searched in the same job.
     """
     sizes = sorted(set(sizes))
-    window_id, every_size = ["doc_id", "chunk_no", "_size"], F.explode(F.lit(sizes)).alias("chunk_size")
+    window_id, every_size = ["doc_id", "chunk_no", "chunk_size"], F.explode(F.lit(sizes)).alias("chunk_size")
     documents = materialize(documents.select("doc_id", "text"))
-    cuts = [chunk_fixed(documents, size, size // 5).selectExpr("*", f"{size} AS chunk_size", f"{size} AS _size") for size in sizes]
+    cuts = [chunk_fixed(documents, size, size // 5).selectExpr("*", f"{size} AS chunk_size") for size in sizes]
     windows = reduce(DataFrame.union, cuts)
     scored = questions.where("expected_phrase != ''").select("question_id", "question", "expected_phrase")
     queries = materialize(embed_text(scored, "question", embedder).where("norm > 0")).select("*", every_size)

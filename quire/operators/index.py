@@ -16,16 +16,9 @@ from quire.functions.text import content_hash
 from quire.functions.vectors import is_usable, to_unit_matrix, to_vectors, vector_fault
 from quire.models.base import Embedder, Precomputed
 from quire.operators.changes import CHANGE_ORDER, compare_versions, deciding_changes
-from quire.operators.clustering import (
-    Centroids,
-    assign_lists,
-    max_lists,
-    mean_directions,
-    measure,
-    seed_centroids,
-    split_lists,
-)
+from quire.operators.clustering import Centroids, assign_lists, learn_centroids, max_lists
 from quire.operators.inference import embed_text, run_saved, saved_results, saves_for
+from quire.operators.rebalancing import split_lists
 from quire.operators.skew import broadcast_if_few
 from quire.sources.storage import materialize
 from quire.sources.versioned import DELETED, Manifest, VersionedTable
@@ -133,7 +126,7 @@ class VectorIndex:
         n_entries = entries.count()
         if centroids is None and n_entries and n_lists != 1:
             suited = min(math.isqrt(n_entries), math.ceil(n_entries / _MIN_LIST_ROWS), max_lists(embedder.dim))
-            centroids = measure(entries, seed_centroids(entries, _KEY, n_entries, n_lists or suited, embedder.dim, seed)).means
+            centroids = learn_centroids(entries, _KEY, n_entries, n_lists or suited, embedder.dim, seed)
         log.info("indexing %d chunks and leaving out %d", n_entries, n_chunks - n_entries)
         return self.publish(entries, embedder, centroids, n_left_out=n_chunks - n_entries)
 
@@ -186,16 +179,12 @@ class VectorIndex:
         current = self.open()
         entries = current.entries.drop("similarity", "parent_list_id", "sub_list")
         sizes = dict(entries.where("list_id IS NOT NULL").groupBy("list_id").count().collect())
-        limit = math.ceil(sum(sizes.values()) / parts)
-        split = split_lists(entries, "chunk_id", sizes, limit, current.model.dim)
-        split = materialize(split.withColumnRenamed("list_id", "parent_list_id"))
         if not sizes:
-            return self.publish(split, current.model, current.centroids)
-        key = ["parent_list_id", "sub_list"]
-        means = mean_directions(split, key).toArrow().sort_by([(name, "ascending") for name in key])
-        centroids = Centroids(np.arange(len(means)), to_unit_matrix(means["centroid"], current.model.dim))
-        numbering = self.spark.createDataFrame(means.select(key).append_column("list_id", pa.array(centroids.ids)))
-        return self.publish(split.join(F.broadcast(numbering), key), current.model, centroids)
+            unlisted = entries.selectExpr("*", "list_id AS parent_list_id", "0 AS sub_list")
+            return self.publish(unlisted, current.model, current.centroids)
+        centroids = current.centroids or Centroids(np.zeros(1, np.int64), np.eye(1, current.model.dim))
+        split, means = split_lists(entries, centroids, sizes, math.ceil(sum(sizes.values()) / parts))
+        return self.publish(split, current.model, means)
 
     def roll_back(self, version: int, compared: tuple[str, ...] = ("content", "folder", "embedding")) -> DataFrame:
         """Make an earlier version current again, without rebuilding it.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import fingerprint
-from quire.functions.vectors import MILLION, millionths, row_norms
+from quire.functions.vectors import from_millionths, millionths, row_norms
 from quire.models.base import ChatModel, Embedder, ModelRefusal, PacedModel, Prompt, describe, limits_of
 from quire.operators.skew import skew_join
 from quire.sources.storage import materialize, new_folder
@@ -66,7 +66,7 @@ def neighbour_similarities(column: str, embedder: Embedder) -> Column:
                 units = np.vstack([previous, matrix / np.where(norms, norms, 1)[:, None]])
                 cosines.append(np.einsum("ij,ij->i", units[:-1], units[1:]))
                 previous = units[-1:]
-            scores = millionths(np.concatenate(cosines)) / MILLION + 0.0
+            scores = from_millionths(millionths(np.concatenate(cosines)))
             ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
             yield pa.array([own[1:] for own in np.split(scores, ends)[:-1]], pa.list_(pa.float64()))
 

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from quire.functions.matchers import TermMatcher
 from quire.functions.text import term_counts
-from quire.functions.vectors import millionths
-from quire.operators.blocks import best_cells, match_blocks, paired, slices
+from quire.operators.blocks import BlockJoin
 from quire.operators.skew import broadcast_if_few, top_per_key
 from quire.sources.storage import materialize
 from quire.sources.versioned import VersionedTable
@@ -70,46 +67,21 @@ class KeywordIndex:
         question and a chunk. So the postings are only filtered by the questions' terms, and the
         scores are summed block by block, with no term left out.
         """
-        if k < 1:
-            raise ValueError("k must be positive")
         n_chunks, mean_length = self.lengths.where("n_terms > 0").selectExpr("count(*)", "avg(n_terms)").first()
         asked = questions.select("question_id", term_counts("question").alias("terms"))
         asked = materialize(asked.selectExpr("question_id", "explode(map_keys(terms)) AS term"))
-        matched = self.postings.join(broadcast_if_few(asked.select("term")), "term", "left_semi")
-        rarity = matched.groupBy("term").agg(F.expr(f"ln(1 + ({n_chunks} - count(*) + 0.5D) / (count(*) + 0.5D)) AS rarity"))
-        damping = k1 * (1 - b + b * F.col("n_terms") / (mean_length or 1.0))
-        weighted = F.struct("term", (F.col("n_uses") * (k1 + 1) / (F.col("n_uses") + damping)).alias("weight"))
-        chunks = matched.groupBy("chunk_id").agg(F.collect_list(weighted).alias("terms"))
-        schema = StructType([asked.schema["question_id"], chunks.schema["chunk_id"]]).add("score", DoubleType())
-        candidates = match_blocks(
-            asked.join(rarity, "term"),
-            chunks,
-            lambda query_block, chunk_block: _best_by_terms(query_block, chunk_block, k),
-            schema.toNullable(),
-            query_id=["question_id"],
-            item_id=["chunk_id"],
-            row_bytes=1024,
+        weight = f"n_uses * {k1 + 1}D / (n_uses + {k1}D * ({1 - b}D + {b}D * n_terms / {mean_length or 1}D))"
+        chunks = materialize(
+            self.postings.join(broadcast_if_few(asked.select("term")), "term", "left_semi")
+            .groupBy("chunk_id")
+            .agg(F.expr(f"collect_list(struct(term, {weight} AS weight)) AS terms"))
+        )
+        rarities = (
+            chunks.selectExpr("explode(terms.term) AS term")
+            .groupBy("term")
+            .agg(F.expr(f"ln(1 + ({n_chunks} - count(*) + 0.5D) / (count(*) + 0.5D)) AS rarity"))
         )
+        schema = StructType([asked.schema["question_id"], chunks.schema["chunk_id"]]).add("score", DoubleType())
+        scoring = BlockJoin(TermMatcher(k), schema.toNullable(), ["question_id"], ["chunk_id"], row_bytes=1024)
+        candidates = scoring.run(asked.join(rarities, "term"), chunks)
         return top_per_key(candidates, ["question_id"], [F.desc("score"), "chunk_id"], k)
-
-
-def _best_by_terms(asked: pa.Table, chunks: pa.Table, k: int) -> list[pa.RecordBatch]:
-    """The best ``k`` chunks of one block for the questions in ``question_id, term, rarity`` rows."""
-    asked, chunks = asked.sort_by([("question_id", "ascending"), ("term", "ascending")]), chunks.sort_by("chunk_id")
-    questions, terms = (asked[name].combine_chunks().dictionary_encode() for name in ("question_id", "term"))
-    held = chunks["terms"].combine_chunks()
-    term_nos = pc.index_in(held.flatten().field("term"), terms.dictionary).fill_null(-1).to_numpy()
-    order = np.argsort(term_nos, kind="stable")
-    bounds = np.searchsorted(term_nos[order], np.arange(len(terms.dictionary) + 1))
-    holders, weights = held.value_parent_indices().to_numpy()[order], held.flatten().field("weight").to_numpy()[order]
-
-    askers, asked_terms, rarities = questions.indices.to_numpy(), terms.indices.to_numpy(), asked["rarity"].to_numpy()
-    found = []
-    for some in slices(len(questions.dictionary), len(chunks)):
-        sums = np.zeros((some.stop - some.start, len(chunks)))
-        for row in range(*np.searchsorted(askers, [some.start, some.stop])):
-            postings = slice(bounds[asked_terms[row]], bounds[asked_terms[row] + 1])
-            sums[askers[row] - some.start][holders[postings]] += rarities[row] * weights[postings]
-        rows, columns, scores = best_cells(np.where(sums > 0, millionths(sums), -np.inf), np.full(len(sums), k))
-        found.append((rows + some.start, columns, scores))
-    return paired(pa.table({"question_id": questions.dictionary}), chunks.select(["chunk_id"]), found)

@@ -6,10 +6,10 @@ rounded to six places, and ties go to the lowest item id, so results do not depe
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from quire.functions.matchers import CosineMatcher, PairFilter
 from quire.functions.vectors import cosine_millionths, millionths, to_unit_matrix
-from quire.operators.blocks import best_cells, match_blocks, paired, slices
-from quire.operators.clustering import Centroids, assign_lists, draw, max_lists, measure, probe_lists, seed_centroids
-from quire.operators.skew import broadcast_if_few, skew_join, top_per_key
-from quire.sources.storage import materialize
-
-log = logging.getLogger(__name__)
-
-# This many queries are also searched exactly, to learn how many lists the others must probe.
-_TUNING_QUERIES = 512
-
-
-@dataclass(frozen=True)
-class PairFilter:
-    """Admits a pair if ``compare(item[item_column], query[query_column])``. Neither may be null."""
-
-    item_column: str
-    compare: np.ufunc
-    query_column: str
+from quire.operators.blocks import BlockJoin
+from quire.operators.clustering import Centroids, probe_lists
+from quire.operators.skew import look_up, top_per_key
 
 
 @dataclass(frozen=True)
@@ -54,6 +40,16 @@ class VectorSearch:
     within: str | None = None
     allow: PairFilter | None = None
 
+    @property
+    def query_columns(self) -> list[str]:
+        """The columns that a search reads from the queries."""
+        return _once(*self.query_id, "embedding", self.within, self.allow and self.allow.query_column)
+
+    @property
+    def item_columns(self) -> list[str]:
+        """The columns that a search reads from the items."""
+        return _once(*self.item_id, *self.carry, "embedding", self.within, self.allow and self.allow.item_column)
+
     def exact(self, queries: DataFrame, items: DataFrame, k: int = 5, *, own_k: str | None = None) -> DataFrame:
         """Each query's ``k`` nearest items, with ``score`` and ``rank`` from 1.
 
@@ -74,42 +70,28 @@ class VectorSearch:
         return search._ranked(best.drop("rank"), k)
 
     def probed(
-        self, queries: DataFrame, entries: DataFrame, centroids: Centroids, n_probe: int, k: int = 5, *, own_k: str | None = None
+        self,
+        queries: DataFrame,
+        entries: DataFrame,
+        centroids: Centroids,
+        n_probe: int,
+        k: int = 5,
+        *,
+        own_k: str | None = None,
     ) -> DataFrame:
         """Like :meth:`exact`, among the ``entries`` whose ``list_id`` is one of a query's ``n_probe`` closest.
 
         This is inverted-file search (Jégou et al., 2011). Probing every list gives the exact result.
         """
-        probes, key = probe_lists(queries, centroids, n_probe), "list_id"
-        if self.within:
-            key, both = "_list_within", F.concat(F.col("list_id").cast("string"), F.lit(":"), F.col(self.within).cast("string"))
-            probes, entries = probes.withColumn(key, both), entries.withColumn(key, both)
-        return replace(self, within=key).exact(probes, entries, k, own_k=own_k)
-
-    def approximate(self, queries: DataFrame, items: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
-        """About each query's ``k`` nearest items, for two large tables. Scores are exact.
-
-        The items are clustered into about the square root of their number of lists. How many lists
-        to probe is measured on this data, to reach ``recall``. A query whose lists hold too few
-        items is searched exhaustively instead, so every query gets ``k`` hits if that many exist.
-        """
-        queries = materialize(queries.select(self._query_columns()))
-        items = materialize(items.select(self._item_columns()))
-        n_items = items.count()
-        n_lists = max(1, min(math.isqrt(n_items), max_lists(self.dim)))
-        centroids = measure(items, seed_centroids(items, self.item_id, n_items, n_lists, self.dim)).means
-        entries = materialize(assign_lists(items, centroids).drop("similarity"))
-        n_probe = self._probes_needed(queries, entries, centroids, k, recall)
-        log.info("probing %d of %d lists", n_probe, len(centroids))
+        return self.in_lists(probe_lists(queries, centroids, n_probe), entries, k, own_k=own_k)
 
-        ids = list(self.query_id)
-        hits = materialize(self.probed(queries, entries, centroids, n_probe, k))
-        short = materialize(queries.join(hits.where(f"rank = {k}"), ids, "left_anti"))
-        n_short = short.count()
-        if n_short == 0:
-            return hits
-        served = hits.join(broadcast_if_few(short.select(ids), n_short), ids, "left_anti")
-        return served.unionByName(self.exact(short, items, k))
+    def in_lists(self, probes: DataFrame, entries: DataFrame, k: int = 5, *, own_k: str | None = None) -> DataFrame:
+        """Like :meth:`exact`, for queries that come with one row for each ``list_id`` to search."""
+        if self.within is None:
+            return replace(self, within="list_id").exact(probes, entries, k, own_k=own_k)
+        both = F.expr(f"concat(list_id, ':', `{self.within}`)")
+        probes, entries = probes.withColumn("_scope", both), entries.withColumn("_scope", both)
+        return replace(self, within="_scope").exact(probes, entries, k, own_k=own_k)
 
     def diverse(self, queries: DataFrame, items: DataFrame, k: int = 5, n_candidates: int = 20) -> DataFrame:
         """``k`` of each query's ``n_candidates`` nearest items that repeat each other least.
@@ -117,17 +99,16 @@ class VectorSearch:
         This is maximal marginal relevance (Carbonell and Goldstein, 1998): each pick has the highest
         similarity to the query minus its highest similarity to an earlier pick.
         """
-        dim, shown = self.dim, [*self.item_id, *self.carry, "score"]
 
         @F.arrow_udf("array<int>")
         def picks(scores: pa.Array, vectors: pa.Array) -> pa.Array:
             chosen = [
-                _pick_diverse(millionths(own.values.to_numpy()), to_unit_matrix(candidates.values, dim), k)
+                _pick_diverse(millionths(own.values.to_numpy()), to_unit_matrix(candidates.values, self.dim), k)
                 for own, candidates in zip(scores, vectors)
             ]
             return pa.array(chosen, pa.list_(pa.int32()))
 
-        hits = self.exact(queries, items, n_candidates)
+        hits, shown = self.exact(queries, items, n_candidates), [*self.item_id, *self.carry, "score"]
         return (
             look_up(hits, items.select(*self.item_id, "embedding"), self.item_id)
             .groupBy(*self.query_id)
@@ -137,109 +118,20 @@ class VectorSearch:
             .select(*self.query_id, *(f"col.{name}" for name in shown), F.expr("pos + 1 AS rank"))
         )
 
-    def probe_recall(
-        self, queries: DataFrame, entries: DataFrame, centroids: Centroids, n_probes: Sequence[int], k: int = 5
-    ) -> DataFrame:
-        """Per ``n_probe``, the mean ``recall`` of :meth:`probed` and the mean ``scanned_share`` of the entries.
-
-        An exact hit is found whenever its list is probed, so one exact search serves every setting.
-        """
-        ids, deepest = list(self.query_id), max(n_probes)
-        found = self._probes_of_exact_hits(queries, entries, centroids, k, deepest)
-        recalls = found.groupBy(ids).agg(*(F.expr(f"count_if(probe <= {n}) / count(*) AS recall_{n}") for n in n_probes))
-        sizes = entries.groupBy("list_id").count()
-        scanned = (
-            probe_lists(queries, centroids, deepest)
-            .join(sizes, "list_id")
-            .groupBy(ids)
-            .agg(*(F.expr(f"sum(if(probe <= {n}, count, 0)) AS scanned_{n}") for n in n_probes))
-        )
-        settings = ", ".join(
-            f"""struct({n} AS n_probe, count(*) AS n_questions, avg(recall_{n}) AS recall,
-                       avg(coalesce(scanned_{n}, 0)) AS scanned)"""
-            for n in n_probes
-        )
-        means = recalls.join(scanned, ids, "left").selectExpr(f"array({settings}) AS settings").selectExpr("inline(settings)")
-        return means.withColumn("scanned_share", F.try_divide("scanned", entries.groupBy().count().scalar())).drop("scanned")
-
-    def _probes_needed(self, queries: DataFrame, entries: DataFrame, centroids: Centroids, k: int, recall: float) -> int:
-        trial = materialize(draw(queries, self.query_id, queries.count(), _TUNING_QUERIES, seed=1))
-        found = self._probes_of_exact_hits(trial, entries, centroids, k, max(len(centroids), 1))
-        return int(found.selectExpr(f"percentile_disc({float(recall)}) WITHIN GROUP (ORDER BY probe)").first()[0] or 1)
-
-    def _probes_of_exact_hits(
-        self, queries: DataFrame, entries: DataFrame, centroids: Centroids, k: int, n_probe: int
-    ) -> DataFrame:
-        """The exact hits, each with the number of the ``probe`` that reaches it; null beyond ``n_probe``."""
-        hits = replace(self, carry=("list_id",)).exact(queries, entries, k)
-        probes = probe_lists(queries, centroids, n_probe).select(*self.query_id, "list_id", "probe")
-        return hits.join(probes, [*self.query_id, "list_id"], "left")
-
-    def _query_columns(self) -> list[str]:
-        return _once(*self.query_id, "embedding", self.within, self.allow and self.allow.query_column)
-
-    def _item_columns(self) -> list[str]:
-        return _once(*self.item_id, *self.carry, "embedding", self.within, self.allow and self.allow.item_column)
-
     def _ranked(self, candidates: DataFrame, k: int) -> DataFrame:
         return top_per_key(candidates, self.query_id, [F.desc("score"), *self.item_id], k)
 
-    def _candidates(
-        self,
-        queries: DataFrame,
-        items: DataFrame,
-        *,
-        k: int = 1,
-        own_k: str | None = None,
-        group: str | None = None,
-        threshold: float | None = None,
-    ) -> DataFrame:
-        """From each pair of blocks, every query's best ``k`` items, or all that reach ``threshold``."""
-        if k < 1:
-            raise ValueError("k must be positive")
-        dim, allow, tie_order = self.dim, self.allow, [(name, "ascending") for name in self.item_id]
-        query_fields, item_fields = _once(*self.query_id, own_k), _once(*self.item_id, *self.carry)
-
-        def match(query_block: pa.Table, item_block: pa.Table) -> list[pa.RecordBatch]:
-            item_block = item_block.sort_by(tie_order)
-            wanted = np.full(len(query_block), k)
-            if own_k:
-                query_block = query_block.sort_by(own_k)
-                wanted = np.minimum(wanted, query_block[own_k].to_numpy())
-            left, right = (to_unit_matrix(block["embedding"], dim) for block in (query_block, item_block))
-            if allow:
-                item_values, query_values = item_block[allow.item_column].to_numpy(), query_block[allow.query_column].to_numpy()
-            groups = group and item_block[group].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-            found = []
-            for some in slices(len(left), len(right)):
-                scores = cosine_millionths(left[some], right)
-                if allow:
-                    scores = np.where(allow.compare(item_values, query_values[some, None]), scores, -np.inf)
-                if threshold is None:
-                    rows, columns, values = best_cells(scores, wanted[some], groups)
-                else:
-                    rows, columns = np.nonzero(scores >= millionths(threshold))
-                    values = scores[rows, columns]
-                found.append((rows + some.start, columns, values))
-            return paired(query_block.select(query_fields), item_block.select(item_fields), found)
-
-        queries, items = queries.select(_once(*self._query_columns(), own_k)), items.select(self._item_columns())
+    def _candidates(self, queries: DataFrame, items: DataFrame, own_k: str | None = None, **keep: Any) -> DataFrame:
+        """The winners of each pair of blocks. A column that both ids share is returned once."""
+        query_fields = _once(*self.query_id, own_k)
+        item_fields = [name for name in _once(*self.item_id, *self.carry) if name not in query_fields]
+        if any(name in query_fields and name != self.within for name in self.item_id):
+            raise ValueError("queries and items need id columns of different names")
+        queries, items = queries.select(_once(*self.query_columns, own_k)), items.select(self.item_columns)
         fields = [queries.schema[name] for name in query_fields] + [items.schema[name] for name in item_fields]
         schema = StructType(fields).add("score", DoubleType()).toNullable()
-        return match_blocks(
-            queries, items, match, schema, query_id=self.query_id, item_id=self.item_id, row_bytes=4 * dim, within=self.within
-        )
-
-
-def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str]) -> DataFrame:
-    """Add the columns of ``items`` to ranked hits.
-
-    Few hits are broadcast, which leaves the items where they are. Many are joined by a shuffle, salted
-    for the items that a large share of all queries found.
-    """
-    hits = materialize(hits)
-    few = broadcast_if_few(hits)
-    return skew_join(hits, items, item_id) if few is hits else few.join(items, list(item_id))
+        matcher = CosineMatcher(self.dim, query_fields, item_fields, self.item_id, self.allow, own_k=own_k, **keep)
+        return BlockJoin(matcher, schema, self.query_id, self.item_id, 4 * self.dim, self.within).run(queries, items)
 
 
 def fuse_rankings(rankings: dict[str, DataFrame], k: int = 5, damping: int = 60) -> DataFrame:
@@ -248,10 +140,9 @@ def fuse_rankings(rankings: dict[str, DataFrame], k: int = 5, damping: int = 60)
     A chunk scores the sum of ``1 / (damping + rank)``. Its rank in each input is returned under that
     input's name, null where it is absent.
     """
-    first, *rest = [hits.selectExpr("question_id", "chunk_id", f"rank AS `{name}`") for name, hits in rankings.items()]
-    for hits in rest:
-        first = first.unionByName(hits, allowMissingColumns=True)
-    ranks = first.groupBy("question_id", "chunk_id").agg(*(F.min(name).alias(name) for name in rankings))
+    named = [hits.selectExpr("question_id", "chunk_id", f"rank AS `{name}`") for name, hits in rankings.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    ranks = stacked.groupBy("question_id", "chunk_id").agg(*(F.min(name).alias(name) for name in rankings))
     score = " + ".join(f"coalesce(1D / ({int(damping)} + `{name}`), 0D)" for name in rankings)
     fused = ranks.withColumn("score", F.expr(f"round({score}, 9)"))
     return top_per_key(fused, ["question_id"], [F.desc("score"), "chunk_id"], k)

@@ -64,6 +64,17 @@ def skew_join(
     return salted.drop("_salt")
 
 
+def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str]) -> DataFrame:
+    """Add the columns of ``items`` to narrow ``hits``.
+
+    Few hits are broadcast, which leaves the items where they are. Many are joined by a shuffle, salted
+    for the items that a large share of all queries found.
+    """
+    hits = materialize(hits)
+    few = broadcast_if_few(hits)
+    return skew_join(hits, items, item_id) if few is hits else few.join(items, list(item_id))
+
+
 def running(
     rows: DataFrame,
     name: str,

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quire.functions.matchers import PairFilter
 from quire.models.base import Embedder
 from quire.models.offline import HashingEmbedder
+from quire.operators.approximate import probe_recall, search_approximately
 from quire.operators.chunking import chunk_fixed
 from quire.operators.clustering import assign_lists
 from quire.operators.inference import embed_text
 from quire.operators.keywords import KeywordIndex
-from quire.operators.search import PairFilter, VectorSearch, fuse_rankings
+from quire.operators.search import VectorSearch, fuse_rankings
 from quire.plans.indexes import load_centroids, load_chunk_texts
 from quire.sources.storage import materialize
 from quire.sources.tables import STORED_MODEL, load_request_vectors, load_table, load_vectors
@@ -37,11 +38,14 @@ def search_exact(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame
 
 def search_with_filters(spark: SparkSession, data_dir: str, *, k: int = 5, max_age_days: int = 90) -> DataFrame:
     """The nearest chunks of each logged request, among the recently updated ones in its folder."""
-    oldest = F.unix_micros("requested_at") - max_age_days * _DAY_MICROS
-    requests = load_request_vectors(spark, data_dir).select("request_id", "folder", "embedding", oldest.alias("oldest"))
-    chunks = _chunks(spark, data_dir).where("updated_at IS NOT NULL").withColumn("updated", F.unix_micros("updated_at"))
-    search = VectorSearch(_DIM, query_id=["request_id"], within="folder", allow=PairFilter("updated", np.greater_equal, "oldest"))
-    return search.exact(materialize(requests), chunks, k).select("request_id", "rank", "chunk_id", "score")
+    oldest = f"timestamp_micros(unix_micros(requested_at) - {max_age_days * _DAY_MICROS}) AS oldest"
+    requests = materialize(load_request_vectors(spark, data_dir).selectExpr("request_id", "folder", "embedding", oldest))
+    # Chunks too old for even the earliest request are skipped in the scan.
+    earliest = requests.selectExpr("unix_micros(min(oldest))").first()[0] or 0
+    chunks = _chunks(spark, data_dir).where(f"updated_at >= timestamp_micros({earliest})")
+    recent = PairFilter("updated_at", np.greater_equal, "oldest")
+    hits = VectorSearch(_DIM, query_id=["request_id"], within="folder", allow=recent).exact(requests, chunks, k)
+    return hits.select("request_id", "rank", "chunk_id", "score")
 
 
 def search_probed_lists(spark: SparkSession, data_dir: str, *, k: int = 5, n_probe: int = 4) -> DataFrame:
@@ -55,7 +59,7 @@ def search_probed_lists(spark: SparkSession, data_dir: str, *, k: int = 5, n_pro
 def search_approximate(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Near chunks for the whole request log over the whole corpus, trading a little recall for speed."""
     search = VectorSearch(_DIM, query_id=["request_id"])
-    hits = search.approximate(load_request_vectors(spark, data_dir), _chunks(spark, data_dir), k)
+    hits = search_approximately(search, load_request_vectors(spark, data_dir), _chunks(spark, data_dir), k)
     return hits.select("request_id", "rank", "chunk_id", "score")
 
 
@@ -109,7 +113,7 @@ def find_related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3) -> Da
     search = VectorSearch(
         _DIM, query_id=["chunk_id"], item_id=["related_id"], allow=PairFilter("related_doc_id", np.not_equal, "doc_id")
     )
-    return search.approximate(chunks, others, k).select("chunk_id", "rank", "related_id", "score")
+    return search_approximately(search, chunks, others, k).select("chunk_id", "rank", "related_id", "score")
 
 
 def measure_probe_recall(
@@ -118,4 +122,4 @@ def measure_probe_recall(
     """Recall and the share of the corpus scanned for each number of probed lists, to tune the index."""
     centroids = load_centroids(spark, data_dir)
     entries = materialize(assign_lists(_chunks(spark, data_dir).select("chunk_id", "embedding"), centroids))
-    return VectorSearch(_DIM).probe_recall(_questions(spark, data_dir), entries, centroids, n_probes)
+    return probe_recall(VectorSearch(_DIM), _questions(spark, data_dir), entries, centroids, n_probes)

@@ -12,8 +12,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.session import session_settings
 from quire.sources.storage import Location
 
+_BYTES_PER_TASK = 32 * 2**20
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": "*.[dD][oO][cC][xX]",
@@ -47,7 +49,13 @@ def read_word_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     root = Location(spark, root).qualified().rstrip("/")
     literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root)
-    files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_root)
+    cores = spark.sparkContext.defaultParallelism
+    # By default Spark starts a task per folder to list and per 32 files to read, which costs more
+    # than the work itself when files are a few kilobytes each.
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores)}):
+        files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_root)
+    total_bytes = int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    files = files.coalesce(max(cores, total_bytes // _BYTES_PER_TASK))
     return files.selectExpr(
         f"substring(path, {len(root) + 2}) AS path",
         "modificationTime AS modification_time",
