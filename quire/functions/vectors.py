@@ -32,6 +32,15 @@ def is_usable(column: str, dim: int) -> Column:
     return F.isnull(vector_fault(column, dim))
 
 
+def cosine(first: str, second: str) -> Column:
+    """The cosine of two usable vectors in the same row."""
+
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with(`{left}`, `{right}`, (a, b) -> double(a) * b), 0D, (total, x) -> total + x)"
+
+    return F.expr(f"{dot(first, second)} / sqrt({dot(first, first)} * {dot(second, second)})")
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """A batch of usable vectors as the rows of a new double-precision matrix."""
     if isinstance(vectors, pa.ChunkedArray):

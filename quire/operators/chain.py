@@ -21,7 +21,8 @@ from quire.operators.contexts import (
     with_prompts,
 )
 from quire.operators.index import IndexVersion
-from quire.operators.inference import embed_text, generate, generate_saved
+from quire.operators.inference import embed_text, generate
+from quire.operators.saved_calls import generate_saved
 from quire.operators.search import VectorSearch
 from quire.operators.skew import look_up, skew_join
 from quire.sources.catalog import check_name
@@ -68,8 +69,9 @@ class Chain:
     def prompts(self, questions: DataFrame, index: IndexVersion) -> DataFrame:
         """Each question with its ``context``, ``sources``, ``prompt`` and the best hit's ``top_score``."""
         located = [name for name in self.tie_order if name != "chunk_id"]
-        hits = look_up(self.retrieve(questions, index), index.entries.select("chunk_id", *located, "content"), self.tie_order)
-        contexts = fold_contexts(hits.withColumn("max_chars", F.lit(self.max_chars)), ["question_id"], ["score", *located])
+        texts = index.entries.select("chunk_id", *located, "content", F.lit(self.max_chars).alias("max_chars"))
+        hits = look_up(self.retrieve(questions, index), texts, self.tie_order)
+        contexts = fold_contexts(hits, ["question_id"], self.top_k, ["score", *located])
         return with_prompts(questions.drop("embedding"), contexts, ["question_id"], F.lit(self.template))
 
     def answer(self, questions: DataFrame, index: IndexVersion, *, saved_calls: str | None = None) -> DataFrame:
@@ -77,8 +79,8 @@ class Chain:
 
         With the folder ``saved_calls``, a prompt that was answered before is not sent again.
         """
-        prompts = self.prompts(questions, index)
-        replies = generate_saved(prompts, self.chat_model, saved_calls) if saved_calls else generate(prompts, self.chat_model)
+        prompts, model = self.prompts(questions, index), self.chat_model
+        replies = generate_saved(prompts, model, saved_calls) if saved_calls else generate(prompts, model)
         return replies.withColumnRenamed("reply", "answer").withColumn("chain", F.lit(self.name))
 
     def answer_log(self, requests: DataFrame, index: IndexVersion, *, saved_calls: str | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ class Chain:
         self, questions: DataFrame, index: IndexVersion, new_embedder: Embedder, new_index: IndexVersion
     ) -> DataFrame:
         """Per question, the best hit under this chain's model and under a new one, and how many hits they share."""
-        old = self.retrieve(questions, index).selectExpr("question_id", "chunk_id", "score AS old_score", "rank AS old_rank")
+        old = self.retrieve(questions, index).withColumnsRenamed({"score": "old_score", "rank": "old_rank"})
         new = replace(self, embedder=new_embedder).retrieve(questions, new_index)
         per_question = (
             old.join(new, ["question_id", "chunk_id"], "full")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import fill_template
-from quire.operators.skew import skew_join
+from quire.operators.skew import running, skew_join
 from quire.sources.storage import materialize
 
 DEFAULT_MAX_CHARS = 4000
@@ -17,23 +17,24 @@ DEFAULT_TEMPLATE = "{context}\n\n{question}"
 SEARCH = ["run_id", "question_id"]
 
 
-def fold_contexts(hits: DataFrame, key: Sequence[str], top_columns: Sequence[str] = ()) -> DataFrame:
-    """Fold each search's hits (``rank, chunk_id, content, max_chars``) into one ``context``.
+def fold_contexts(hits: DataFrame, key: Sequence[str], depth: int, top_columns: Sequence[str] = ()) -> DataFrame:
+    """Fold each search's at most ``depth`` hits (``rank, chunk_id, content, max_chars``) into one ``context``.
 
     It is the longest prefix of the hits whose contents, joined by an empty line, fit ``max_chars``. A
     first hit that is too long alone is cut, and ``truncated`` says so. ``sources`` are the kept chunk
     ids, and each of ``top_columns`` is returned for the first hit as ``top_<name>``. Only hits
     that fit are gathered, so the budget bounds the size of a group.
     """
-    so_far = Window.partitionBy(*key).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kept = (
-        hits.withColumns({"_length": F.length("content"), "content": F.expr("left(content, max_chars)")})
-        .withColumn("_end", F.sum(F.expr("_length + 2")).over(so_far) - 2)
-        .where("_end <= max_chars OR _end = _length")
+    sized = hits.selectExpr(
+        "* EXCEPT (content)",
+        "left(content, max_chars) AS content",
+        "length(content) + 2L AS _size",
+        "length(content) + 2L AS _total",
     )
+    kept = running(sized, "_total", F.sum, key, ["rank"], depth).where("_total - 2 <= max_chars OR _total = _size")
     gathered = kept.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("rank", "chunk_id", "content", *top_columns))).alias("_hits"),
-        F.expr("max(_end > max_chars) AS truncated"),
+        F.expr("max(_total - 2 > max_chars) AS truncated"),
     )
     return gathered.selectExpr(
         *key,
@@ -79,7 +80,8 @@ def logged_contexts(run_hits: DataFrame, chunks: DataFrame, runs: DataFrame) ->
     budgets = runs.where("max_chars >= 1").select("run_id", "max_chars")
     hits = best_ranks(run_hits).join(budgets, "run_id", "left").fillna({"max_chars": DEFAULT_MAX_CHARS})
     texts = chunks.where("content != ''").select("chunk_id", "content")
-    return fold_contexts(skew_join(hits, texts, ["chunk_id"], like=run_hits), SEARCH)
+    depth = run_hits.selectExpr("1L + max(hit_rank) - min(hit_rank)").first()[0] or 0
+    return fold_contexts(skew_join(hits, texts, ["chunk_id"], like=run_hits), SEARCH, depth)
 
 
 def logged_prompts(runs: DataFrame, questions: DataFrame, run_hits: DataFrame, chunks: DataFrame) -> DataFrame:

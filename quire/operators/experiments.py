@@ -33,7 +33,8 @@ def record_runs(runs: DataFrame, path: str, run_column: str) -> DataFrame:
 def best_runs(runs: DataFrame, run_hits: DataFrame, judgments: DataFrame) -> DataFrame:
     """Each experiment's finished run with the highest ``mrr``, the earliest on ties, and its runner-up."""
     finished = runs.where("status = 'FINISHED'")
-    scored = score_chunk_retrieval(finished, run_hits, judgments).withColumn("mrr", F.expr("round(coalesce(mrr, 0), 9)"))
+    mrr = F.expr("round(coalesce(mrr, 0), 9)")
+    scored = score_chunk_retrieval(finished, run_hits, judgments).withColumn("mrr", mrr)
     podium = top_per_key(scored, ["experiment"], [F.desc("mrr"), "started_at", "run_id"], 2)
     winners = podium.groupBy("experiment").agg(
         F.min_by(F.struct("run_id", "mrr", *RUN_SETTINGS), "rank").alias("winner"),
@@ -53,7 +54,8 @@ def register_winners(winners: DataFrame, registry: VersionedTable, chain: str) -
     if not registry.exists():
         registry.append(entries.withColumn("version", F.lit(1)))
         return
-    newest = registry.read().groupBy(line).agg(F.expr("max(version) AS version"), F.expr("max_by(run_id, version) AS _held"))
+    versions = registry.read().groupBy(line)
+    newest = versions.agg(F.expr("max(version) AS version"), F.expr("max_by(run_id, version) AS _held"))
     changed = entries.join(newest, line, "left").where("NOT run_id <=> _held").drop("_held")
     if not changed.isEmpty():
         registry.append(changed.withColumn("version", F.expr("coalesce(version, 0) + 1")))

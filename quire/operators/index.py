@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import content_hash
-from quire.functions.vectors import is_usable, to_unit_matrix, to_vectors, vector_fault
+from quire.functions.vectors import is_usable, vector_fault
 from quire.models.base import Embedder, Precomputed
 from quire.operators.changes import CHANGE_ORDER, compare_versions, deciding_changes
 from quire.operators.clustering import Centroids, assign_lists, learn_centroids, max_lists
-from quire.operators.inference import embed_text, run_saved, saved_results, saves_for
+from quire.operators.inference import embed_text
 from quire.operators.rebalancing import split_lists
+from quire.operators.saved_calls import run_saved
 from quire.operators.skew import broadcast_if_few
 from quire.sources.storage import materialize
 from quire.sources.versioned import DELETED, Manifest, VersionedTable
@@ -28,17 +30,23 @@ log = logging.getLogger(__name__)
 # A list is a folder of files, so by default it is made no smaller than this.
 _MIN_LIST_ROWS = 4096
 _KEY = ["chunk_id"]
-_FROM_VECTOR = ("embedding", "norm", "list_id", "similarity")
+_TEXT_KEY = ["chunk_id", "content_hash"]
+_FROM_VECTOR = ("embedding", "norm", "list_id", "similarity", "parent_list_id", "sub_list")
 
 
 @dataclass(frozen=True)
 class IndexVersion:
-    """One immutable state of an index. ``entries`` hold each chunk's columns, ``embedding`` and ``list_id``."""
+    """One immutable state of an index."""
 
+    table: VersionedTable
     manifest: Manifest
-    entries: DataFrame
     centroids: Centroids | None
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Each indexed chunk with its own columns, its ``embedding`` and its ``list_id``."""
+        return self.table.read(self.manifest)
+
     @property
     def version(self) -> int:
         return self.manifest.version
@@ -79,12 +87,13 @@ class VectorIndex:
         """Write ``entries`` with usable vectors as a version that readers do not see until :meth:`switch_to`."""
         if "list_id" not in entries.columns:
             entries = _in_lists(entries, centroids)
-        lists = {"n_lists": 1} if centroids is None else {"n_lists": len(centroids), "partition_by": ["list_id"]}
-        manifest = self.table.stage(entries, model_id=model.model_id, dim=model.dim, **lists, **facts)
-        if centroids is not None:
-            stored = manifest.properties["centroids"] = self._centroid_table.publish(centroids.to_frame(self.spark))
-            self._centroids[stored] = centroids
-        return self._version(manifest)
+        facts |= {"model_id": model.model_id, "dim": model.dim}
+        if centroids is None:
+            return self._version(self.table.stage(entries, n_lists=1, **facts))
+        manifest = self.table.stage(entries, partition_by=["list_id"], n_lists=len(centroids), **facts)
+        stored = self._centroid_table.publish(centroids.to_frame(self.spark))
+        self._centroids[stored] = centroids
+        return self._version(manifest.with_properties(centroids=stored))
 
     def switch_to(self, staged: IndexVersion) -> IndexVersion:
         """Make a staged version current, in one step."""
@@ -97,7 +106,7 @@ class VectorIndex:
         return self.switch_to(self.stage(entries, model, centroids, **facts))
 
     def build_flat(self, chunks: DataFrame, embedder: Embedder) -> IndexVersion:
-        """Embed ``chunks`` and publish them as one list, in a single pass."""
+        """Embed ``chunks`` and publish them as one list, in a single pass. For models that are cheap to rerun."""
         _count_unique(chunks)
         return self.publish(embed_entries(chunks, embedder), embedder)
 
@@ -115,14 +124,13 @@ class VectorIndex:
         Vectors are saved as they are computed, so a restart embeds only what is missing. Chunks
         without text or with a zero vector are left out and counted in the manifest as ``n_left_out``.
         """
+
+        def embed(pending: DataFrame) -> DataFrame:
+            return embed_text(pending, "content", embedder)
+
         n_chunks = _count_unique(chunks)
-        entries = run_saved(
-            _with_hash(chunks),
-            [*_KEY, "content_hash"],
-            lambda pending: embed_text(pending, "content", embedder),
-            saved_results(self.spark, f"{self.path}/embedded", embedder),
-            saves=saves_for(n_chunks, embedder),
-        ).where("norm > 0")
+        embedded = run_saved(_with_hash(chunks), n_chunks, _TEXT_KEY, embed, embedder, f"{self.path}/embedded")
+        entries = embedded.where("norm > 0")
         n_entries = entries.count()
         if centroids is None and n_entries and n_lists != 1:
             suited = min(math.isqrt(n_entries), math.ceil(n_entries / _MIN_LIST_ROWS), max_lists(embedder.dim))
@@ -146,24 +154,28 @@ class VectorIndex:
         """
         old = self.open()
         old.require_model(embedder)
-        columns = [name for name in old.entries.columns if name not in _FROM_VECTOR]
-        source = _with_hash(chunks).select(columns)
-        compared = [name for name in columns if name not in (*_KEY, "content")]
-        differences = compare_versions(old.entries, source.drop("content"), _KEY, compared)
-        changed = broadcast_if_few(materialize(differences.where("status != 'unchanged'").select(*_KEY, "status")))
-
-        known = old.entries.join(changed, _KEY, "left_semi").select(*_KEY, "content_hash", "embedding", "norm")
-        rows = materialize(source.join(changed, _KEY, "left_semi").join(known, [*_KEY, "content_hash"], "left"))
-        embedded = embed_text(rows.where("norm IS NULL"), "content", embedder).unionByName(rows.where("norm IS NOT NULL"))
-        gone = changed.where("status = 'deleted'").select(_KEY)
-        patch = embedded.unionByName(gone, allowMissingColumns=True).withColumn(DELETED, F.expr("(norm > 0) IS NOT TRUE"))
+        source = _with_hash(chunks).select(old.entries.drop(*_FROM_VECTOR).columns)
+        # Only hashes and metadata are compared, so the text and vectors of unchanged chunks never move.
+        described = source.drop("content")
+        differences = compare_versions(old.entries, described, _KEY, described.drop(*_KEY).columns)
+        changed = materialize(differences.where("status != 'unchanged'").select(*_KEY, "status"))
+        ids = broadcast_if_few(changed.select(_KEY))
+
+        reusable = old.entries.join(ids, _KEY, "left_semi").select(*_TEXT_KEY, "embedding", "norm")
+        rows = materialize(source.join(ids, _KEY, "left_semi").join(reusable, _TEXT_KEY, "left").hint("rebalance"))
+        patch = (
+            embed_text(rows.where("norm IS NULL"), "content", embedder)
+            .unionByName(rows.where("norm IS NOT NULL"))
+            .unionByName(changed.where("status = 'deleted'").select(_KEY), allowMissingColumns=True)
+            .withColumn(DELETED, F.expr("(norm > 0) IS NOT TRUE"))
+        )
         return compare_versions(old.entries, self._patch(old, patch).entries, _KEY, ["content_hash"])
 
     def apply_changes(self, feed: DataFrame, **facts: Any) -> IndexVersion:
         """Apply a change feed whose rows bring their ``embedding``. An unusable one removes the entry.
 
-        The entries must have the feed's order columns (see :func:`as_unchanged`). Changes that are
-        not later than the stored entry or its removal are ignored.
+        The entries must have the feed's order columns (see ``as_unchanged``). Changes that are not
+        later than the stored entry or its removal are ignored.
         """
         current = self.open()
         changes = self.table.newer(deciding_changes(feed), _KEY, CHANGE_ORDER)
@@ -186,18 +198,19 @@ class VectorIndex:
         split, means = split_lists(entries, centroids, sizes, math.ceil(sum(sizes.values()) / parts))
         return self.publish(split, current.model, means)
 
-    def roll_back(self, version: int, compared: tuple[str, ...] = ("content", "folder", "embedding")) -> DataFrame:
-        """Make an earlier version current again, without rebuilding it.
+    def roll_back(self, version: int, compared: Sequence[str] = ("content", "folder", "embedding")) -> DataFrame:
+        """Make an earlier version current again, without rebuilding it. One that cannot be read is refused.
 
         Returns each chunk of either version with its entry after the rollback and the ``action``:
         ``restored``, ``removed``, ``reverted`` if a ``compared`` column differs, or ``kept``.
         """
-        latest, target = self.open(), self.open(self.table.restore(version))
         digest = F.xxhash64(*(part for name in compared for part in (F.isnull(name), name)))
-        before, after = (state.entries.withColumn("_digest", digest) for state in (latest, target))
-        actions = "map('inserted', 'restored', 'deleted', 'removed', 'updated', 'reverted', 'unchanged', 'kept')"
-        changes = compare_versions(before, after.withColumn("content_hash", content_hash("content")), _KEY, ["_digest"])
-        return changes.withColumn("action", F.expr(f"{actions}[status]")).drop("status", "_digest")
+        latest = self.open().entries.withColumn("_digest", digest)
+        target = self.open(version).entries.withColumns({"_digest": digest, "content_hash": content_hash("content")})
+        self.table.restore(version)
+        action = "decode(status, 'inserted', 'restored', 'deleted', 'removed', 'updated', 'reverted', 'kept')"
+        changes = compare_versions(latest, target, _KEY, ["_digest"])
+        return changes.withColumn("action", F.expr(action)).drop("status", "_digest")
 
     def _patch(self, current: IndexVersion, changes: DataFrame, **facts: Any) -> IndexVersion:
         changes = changes.withColumn("embedding", F.expr(f"if({DELETED}, NULL, embedding)"))
@@ -207,7 +220,7 @@ class VectorIndex:
         stored = manifest.properties.get("centroids")
         if stored not in self._centroids:
             self._centroids[stored] = Centroids.read(self._centroid_table.read(stored), manifest.properties["dim"])
-        return IndexVersion(manifest, self.table.read(manifest), self._centroids[stored])
+        return IndexVersion(self.table, manifest, self._centroids[stored])
 
 
 def embed_entries(chunks: DataFrame, embedder: Embedder) -> DataFrame:
@@ -215,35 +228,8 @@ def embed_entries(chunks: DataFrame, embedder: Embedder) -> DataFrame:
     return embed_text(_with_hash(chunks), "content", embedder).where("norm > 0")
 
 
-def quantize(entries: DataFrame, dim: int) -> DataFrame:
-    """Replace ``embedding`` with ``codes``, one signed byte per element, and their ``scale``.
-
-    A code times the scale is within half the scale of that element of the unit vector.
-    """
-
-    @F.arrow_udf("scale double, codes binary")
-    def encode(embeddings: pa.Array) -> pa.Array:
-        units = to_unit_matrix(embeddings, dim)
-        scales = np.abs(units).max(axis=1) / 127
-        codes = np.rint(units / scales[:, None]).astype(np.int8)
-        packed = pa.Array.from_buffers(pa.binary(dim), len(codes), [None, pa.py_buffer(codes)])
-        return pa.StructArray.from_arrays([scales, packed.cast(pa.binary())], ["scale", "codes"])
-
-    return entries.withColumn("_compact", encode("embedding")).select("*", "_compact.*").drop("embedding", "_compact")
-
-
-def unpack_codes(compact: DataFrame, dim: int) -> DataFrame:
-    """Add the ``codes`` as an integer ``embedding``. Cosines ignore the scale, so it can be searched as it is."""
-
-    @F.arrow_udf("array<tinyint>")
-    def decode(codes: pa.Array) -> pa.Array:
-        return to_vectors(np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), dim))
-
-    return compact.withColumn("embedding", decode("codes"))
-
-
 def _with_hash(chunks: DataFrame) -> DataFrame:
-    return chunks.drop("embedding").where("content != ''").withColumn("content_hash", content_hash("content"))
+    return chunks.drop(*_FROM_VECTOR).where("content != ''").withColumn("content_hash", content_hash("content"))
 
 
 def _in_lists(entries: DataFrame, centroids: Centroids | None) -> DataFrame:

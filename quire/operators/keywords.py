@@ -30,7 +30,8 @@ class KeywordIndex:
     def of(cls, chunks: DataFrame) -> KeywordIndex:
         """Index the ``content`` of a chunk table. Terms are counted within each row, with no shuffle."""
         counted = chunks.select("chunk_id", "doc_id", term_counts("content").alias("terms"))
-        counted = materialize(counted.withColumn("n_terms", F.expr("aggregate(map_values(terms), 0, (n, uses) -> n + uses)")))
+        n_terms = F.expr("aggregate(map_values(terms), 0, (n, uses) -> n + uses)")
+        counted = materialize(counted.withColumn("n_terms", n_terms))
         postings = counted.selectExpr("explode(terms) AS (term, n_uses)", "chunk_id", "doc_id", "n_terms")
         return cls(postings, counted.select("chunk_id", "n_terms"))
 
@@ -46,9 +47,9 @@ class KeywordIndex:
         Each file holds the postings of some chunks, sorted by term. A lookup skips to its terms by
         Parquet's page statistics, and a very common term is spread over all files.
         """
-        spark = self.postings.sparkSession
+        spark, by_term = self.postings.sparkSession, self.postings.sortWithinPartitions("term")
         version = VersionedTable(spark, f"{path}/lengths").publish(self.lengths)
-        VersionedTable(spark, f"{path}/postings").publish(self.postings.sortWithinPartitions("term"), lengths_version=version)
+        VersionedTable(spark, f"{path}/postings").publish(by_term, lengths_version=version)
         return self.open(spark, path)
 
     def vocabulary(self) -> DataFrame:

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel, IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import held_trigrams, trigrams
-from quire.functions.vectors import is_usable
+from quire.functions.vectors import cosine, is_usable
 from quire.operators.contexts import SEARCH
 from quire.operators.retrieval_metrics import PAIR, pair_grades
-from quire.operators.skew import top_per_key
+from quire.operators.skew import look_up, top_per_key
 from quire.sources.storage import materialize
 
 # No pair is certain: probabilities keep this far from 0 and 1.
@@ -39,31 +38,24 @@ def labelled_pairs(judgments: DataFrame) -> DataFrame:
 
 def pair_features(pairs: DataFrame, questions: DataFrame, chunks: DataFrame, dim: int) -> DataFrame:
     """Add ``features`` to the pairs whose question and chunk exist. Null or broken inputs are features too."""
-
-    def described(rows: DataFrame, side: str, text: str) -> DataFrame:
-        norm = F.expr("sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))")
-        return rows.select(
-            f"{side}_id",
-            F.struct(
-                "lang",
-                "embedding",
-                F.when(is_usable("embedding", dim), norm).alias("norm"),
-                F.expr(f"lower(coalesce({text}, '')) AS text"),
-            ).alias(f"_{side}"),
-        )
-
-    asked = described(questions, "question", "question").withColumn("_grams", trigrams("_question.text"))
-    dot = "aggregate(zip_with(_question.embedding, _chunk.embedding, (a, b) -> double(a) * b), 0D, (total, x) -> total + x)"
-    shared = F.size(held_trigrams(F.col("_grams"), F.col("_chunk.text")))
+    asked = questions.select(
+        "question_id",
+        F.col("lang").alias("asked_lang"),
+        F.col("embedding").alias("asked"),
+        trigrams(F.expr("lower(coalesce(question, ''))")).alias("grams"),
+    )
+    comparable = is_usable("asked", dim) & is_usable("embedding", dim)
+    shared = F.size(held_trigrams(F.col("grams"), F.col("text")))
     measured = (
-        pairs.join(described(chunks, "chunk", "content"), "chunk_id")
+        look_up(pairs, chunks.select("chunk_id", "lang", "embedding", "content"), ["chunk_id"])
+        .withColumn("text", F.expr("lower(coalesce(content, ''))"))
         .join(asked, "question_id")
         .select(
             *pairs.columns,
-            F.expr(f"{dot} / (_question.norm * _chunk.norm) AS cosine"),
-            (shared / F.expr("greatest(size(_grams), 1)")).alias("overlap"),
-            F.expr("_question.lang = _chunk.lang AS same_lang"),
-            F.expr("length(_chunk.text) AS n_chars"),
+            F.when(comparable, cosine("asked", "embedding")).alias("cosine"),
+            (shared / F.expr("greatest(size(grams), 1)")).alias("overlap"),
+            F.expr("asked_lang = lang AS same_lang"),
+            F.expr("length(text) AS n_chars"),
         )
     )
     return measured.select(*pairs.columns, F.expr(f"array({', '.join(_FEATURES)}) AS features"))
@@ -73,7 +65,7 @@ def pair_features(pairs: DataFrame, questions: DataFrame, chunks: DataFrame, dim
 class Reranker:
     """A logistic model of whether a chunk answers a question, over :func:`pair_features`."""
 
-    model: LogisticRegressionModel
+    model: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Reranker:
@@ -82,13 +74,16 @@ class Reranker:
         One featureless example of each label is added as a weak prior, which also gives a model
         when the examples are missing or all alike.
         """
-        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", f"array_repeat(0D, {len(_FEATURES)})")
+        labels = examples.sparkSession.range(2, numPartitions=1)
+        prior = labels.selectExpr("int(id)", f"array_repeat(0D, {len(_FEATURES)})")
         rows = examples.select("label", "features").union(prior).withColumn("features", array_to_vector("features"))
-        return cls(LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(rows))
+        # With this few features, reweighted least squares needs a tenth of the passes of L-BFGS.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+        return cls(regression.fit(rows))
 
     @classmethod
     def load(cls, path: str) -> Reranker:
-        return cls(LogisticRegressionModel.load(path))
+        return cls(GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         self.model.save(path)
@@ -96,7 +91,7 @@ class Reranker:
     def score(self, pairs: DataFrame) -> DataFrame:
         """Replace ``features`` with the ``probability`` that the pair is relevant, strictly between 0 and 1."""
         scored = self.model.transform(pairs.withColumn("features", array_to_vector("features")))
-        probability = F.least(F.greatest(vector_to_array("probability")[1], F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+        probability = F.least(F.greatest("prediction", F.lit(_MARGIN)), F.lit(1 - _MARGIN))
         return scored.select(*pairs.drop("features").columns, probability.alias("probability"))
 
     def rerank(self, hits: DataFrame, k: int = 5) -> DataFrame:
@@ -120,12 +115,17 @@ def held_out_metrics(scored: DataFrame) -> dict[str, float | None]:
 
 
 def calibrate_scores(run_hits: DataFrame, judgments: DataFrame) -> DataFrame:
-    """Per distinct score of the judged hits, the ``probability`` of relevance by isotonic regression."""
+    """Per distinct score of the judged hits, the ``probability`` of relevance by isotonic regression.
+
+    Each task pools its own range of scores, so only the steps of the curve are ever gathered.
+    """
     hits = run_hits.where("abs(score) < double('Infinity')").select(*SEARCH, "hit_rank", "chunk_id", "score").distinct()
-    examples = hits.join(labelled_pairs(judgments), PAIR)
-    counts = materialize(examples.groupBy("score").agg(F.expr("count(*) AS n_hits"), F.expr("sum(label) AS n_relevant")))
-    shares = counts.withColumn("share", F.expr("n_relevant / n_hits"))
+    counts = materialize(
+        hits.join(labelled_pairs(judgments), PAIR)
+        .groupBy("score")
+        .agg(F.expr("count(*) AS n_hits"), F.expr("sum(label) AS n_relevant"), F.expr("avg(label) AS share"))
+    )
     if counts.isEmpty():
-        return shares.withColumnRenamed("share", "probability")
-    regression = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="n_hits", predictionCol="probability")
-    return regression.fit(shares).transform(shares).drop("share")
+        return counts.withColumnRenamed("share", "probability")
+    curve = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="n_hits").fit(counts)
+    return curve.transform(counts).withColumnRenamed("prediction", "probability").drop("share")

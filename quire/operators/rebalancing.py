@@ -47,14 +47,14 @@ def split_lists(
     if n_runs.max() == 1:
         placed = placed.withColumn("list_id", F.col("_first_list"))
     else:
-        placed = _cut_into_runs(materialize(placed))
+        placed = _cut_into_runs(materialize(placed), int(clustering.sizes.max()))
         means = measure(placed.withColumn("parent", F.col("list_id")), Centroids(new_ids, means, new_ids)).means.matrix
     origin = ["parent AS parent_list_id", "int(list_id - _first_of_parent) AS sub_list"]
     return placed.selectExpr(*entries.columns, *origin), Centroids(new_ids, means)
 
 
-def _cut_into_runs(placed: DataFrame) -> DataFrame:
-    crowded = number_rows(placed.where("_runs > 1"), "_number", ["list_id"], ["similarity", "chunk_id"])
+def _cut_into_runs(placed: DataFrame, largest: int) -> DataFrame:
+    crowded = number_rows(placed.where("_runs > 1"), "_number", ["list_id"], ["similarity", "chunk_id"], largest)
     numbered = crowded.unionByName(placed.where("_runs = 1").withColumn("_number", F.lit(1)))
     return numbered.withColumn("list_id", F.expr("_first_list + (_number - 1) * _runs DIV _size"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quire.functions.text import folded, held_trigrams, shared_characters, trigrams
 from quire.models.base import ChatModel
 from quire.operators.contexts import SEARCH, best_ranks
-from quire.operators.inference import generate_saved
 from quire.operators.retrieval_metrics import means_per_run
+from quire.operators.saved_calls import generate_saved
 from quire.operators.skew import skew_join
 from quire.sources.storage import materialize
 
@@ -31,7 +31,8 @@ def score_replies(runs: DataFrame, run_replies: DataFrame, questions: DataFrame)
 
     ``exact_rate``, ``contains_rate`` and ``char_f1`` are means over all questions that have a phrase.
     """
-    phrases = materialize(questions.select("question_id", _squeezed("expected_phrase").alias("phrase")).where("phrase != ''"))
+    expected = questions.select("question_id", _squeezed("expected_phrase").alias("phrase"))
+    phrases = materialize(expected.where("phrase != ''"))
     replies = last_replies(run_replies).join(phrases, "question_id").withColumn("reply", _squeezed("reply"))
     f1 = 2 * shared_characters(F.col("reply"), F.col("phrase")) / F.expr("length(reply) + length(phrase)")
     sums = replies.groupBy("run_id").agg(
@@ -57,7 +58,7 @@ def reply_grounding(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFra
             *SEARCH,
             "n_grams",
             "size(array_distinct(flatten(held))) / n_grams AS support",
-            "if(array_max(counts) > 0, chunk_id[array_position(counts, array_max(counts)) - 1], NULL) AS cited_chunk_id",
+            "chunk_id[array_position(counts, nullif(array_max(counts), 0)) - 1] AS cited_chunk_id",
         )
     )
 
@@ -76,17 +77,22 @@ def grade_replies(
     Runs that gave the same reply from the same sources share one call. A failed call or an answer
     without a valid grade leaves an ``error``.
     """
-    replies = _with_sources(run_replies, run_hits, chunks, depth)
-    cases = replies.join(questions.selectExpr("question_id", "question", "expected_phrase AS expected"), "question_id", "left")
-    prompt = F.concat(F.lit(GRADING_INSTRUCTIONS), "context", F.lit("\n\n"), F.to_json(F.struct("question", "expected", "reply")))
-    prompts = cases.withColumn("context", F.array_join("sources.content", "\n\n")).select(*SEARCH, "question", "context", prompt.alias("prompt"))
+    case = F.to_json(F.struct("question", "expected", "reply"))
+    prompts = (
+        _with_sources(run_replies, run_hits, chunks, depth)
+        .join(questions.selectExpr("question_id", "question", "expected_phrase AS expected"), "question_id", "left")
+        .withColumn("context", F.array_join("sources.content", "\n\n"))
+        .withColumn("prompt", F.concat(F.lit(GRADING_INSTRUCTIONS), "context", F.lit("\n\n"), case))
+        .select(*SEARCH, "question", "context", "prompt")
+    )
     verdict = r"from_json(regexp_extract(reply, r'\{[^{}]*\}', 0), 'correctness double, faithfulness double')"
-    grades = {name: F.expr(f"if(verdict.{name} BETWEEN 1 AND 5, verdict.{name}, NULL)") for name in ("correctness", "faithfulness")}
+    grades = [f"if(v.{name} BETWEEN 1 AND 5, v.{name}, NULL) AS {name}" for name in ("correctness", "faithfulness")]
+    error = "if(correctness IS NULL AND faithfulness IS NULL, coalesce(error, 'no_grade'), NULL)"
     return (
         generate_saved(prompts, grader, saved_calls)
-        .withColumn("verdict", F.expr(verdict))
-        .withColumns(grades)
-        .selectExpr(*SEARCH, *grades, "if(coalesce(correctness, faithfulness) IS NULL, coalesce(error, 'no_grade'), NULL) AS error")
+        .withColumn("v", F.expr(verdict))
+        .selectExpr(*SEARCH, *grades, "error")
+        .withColumn("error", F.expr(error))
     )
 
 
@@ -105,7 +111,8 @@ def _with_sources(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame
     texts = chunks.where("content IS NOT NULL").select("chunk_id", "content")
     hits = skew_join(best_ranks(run_hits, depth), texts, ["chunk_id"], like=run_hits)
     sources = hits.groupBy(*SEARCH).agg(F.expr("sort_array(collect_list(struct(rank, chunk_id, content))) AS sources"))
-    return last_replies(run_replies).join(sources, SEARCH, "left").withColumn("sources", F.expr("coalesce(sources, array())"))
+    replies = last_replies(run_replies).join(sources, SEARCH, "left")
+    return replies.withColumn("sources", F.expr("coalesce(sources, array())"))
 
 
 def _squeezed(text: str) -> Column:

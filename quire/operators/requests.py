@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.skew import hot_rows, number_rows
+from quire.operators.skew import hot_rows, largest_group, number_rows
 
 DEFAULT_TOP_K = 5
 MAX_TOP_K = 100
@@ -43,33 +43,29 @@ def valid_questions(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).where("error IS NULL").drop("payload", "error")
 
 
-def expand_follow_ups(
-    questions: DataFrame, max_earlier: int = 3, max_chars: int = 1000, *, like: DataFrame | None = None
-) -> DataFrame:
-    """Give each question its ``turn_no`` and a ``search_text`` that starts with the questions before it.
+def expand_follow_ups(requests: DataFrame, max_earlier: int = 3, max_chars: int = 1000) -> DataFrame:
+    """Give each valid request its ``turn_no`` and a ``search_text`` that starts with the questions before it.
 
     Up to ``max_earlier`` are kept, as far as they fit ``max_chars``; ``n_earlier`` says how many. A
-    question without a ``session_id`` stands alone. ``like`` is a cheaper frame with the same sessions.
+    request without a ``session_id`` stands alone, and repeats of a request count once.
     """
     conversation = ["session_id", "_alone"]
-    alone = F.expr("if(session_id IS NULL, request_id, NULL)")
-    turns = number_rows(
-        questions.select("request_id", "session_id", "requested_at", "question", alone.alias("_alone")),
-        "turn_no",
-        conversation,
-        ["requested_at", "request_id"],
-        like=like if like is None else like.withColumn("_alone", alone),
+    longest = largest_group(requests.dropna(subset="session_id"), ["session_id"])
+    questions = valid_questions(requests.dropDuplicates(["request_id"])).selectExpr(
+        "request_id", "session_id", "requested_at", "question", "if(session_id IS NULL, request_id, NULL) AS _alone"
     )
     # A long session is read in pages. The last turns of a page are repeated at the start of the next.
-    page = max(hot_rows(questions.sparkSession), max_earlier)
-    paged = turns.withColumn("_page", F.expr(f"explode(sequence(turn_no DIV {page}, (turn_no + {max_earlier}) DIV {page}))"))
+    page = max(hot_rows(requests.sparkSession), max_earlier)
     recent = Window.partitionBy(*conversation, "_page").orderBy("turn_no").rowsBetween(-max_earlier, Window.currentRow)
     endings = "transform(_recent, (question, i) -> array_join(slice(_recent, i + 1, size(_recent)), '\n'))"
+    fitting = f"filter({endings}, (text, i) -> length(text) <= {max_chars} OR i = size(_recent) - 1)"
     return (
-        paged.withColumn("_recent", F.collect_list("question").over(recent))
+        number_rows(questions, "turn_no", conversation, ["requested_at", "request_id"], longest)
+        .withColumn("_page", F.expr(f"explode(sequence(turn_no DIV {page}, (turn_no + {max_earlier}) DIV {page}))"))
+        .withColumn("_recent", F.collect_list("question").over(recent))
         .where(f"_page = turn_no DIV {page}")
-        .withColumn("_fitting", F.expr(f"filter({endings}, (text, i) -> length(text) <= {max_chars} OR i = size(_recent) - 1)"))
-        .selectExpr("request_id", "session_id", "int(turn_no)", "size(_fitting) - 1 AS n_earlier", "_fitting[0] AS search_text")
+        .selectExpr("request_id", "session_id", "int(turn_no)", f"{fitting} AS _fitting")
+        .selectExpr("* EXCEPT (_fitting)", "size(_fitting) - 1 AS n_earlier", "_fitting[0] AS search_text")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.contexts import SEARCH, best_ranks, for_every_run
-from quire.operators.skew import running, skew_join, top_per_key
+from quire.operators.skew import largest_group, running, skew_join, top_per_key
 from quire.sources.storage import materialize
 
 PAIR = ["question_id", "chunk_id"]
@@ -35,7 +35,7 @@ def means_per_run(runs: DataFrame, sums: DataFrame, n_questions: Column, metrics
 def score_chunk_retrieval(runs: DataFrame, run_hits: DataFrame, judgments: DataFrame, k: int = 5) -> DataFrame:
     """Add ``n_questions`` and the mean ``hit_rate``, ``recall`` and ``mrr`` at ``k`` to each run."""
     relevant = relevant_pairs(judgments)
-    return _score(runs, best_ranks(run_hits.join(relevant, PAIR, "left_semi"), k), relevant)
+    return _score(runs, best_ranks(run_hits, k).join(relevant, PAIR, "left_semi"), relevant)
 
 
 def score_document_retrieval(
@@ -43,7 +43,7 @@ def score_document_retrieval(
 ) -> DataFrame:
     """Like :func:`score_chunk_retrieval` for each search's first ``k`` documents, whichever chunks it found."""
     documents = chunks.select("chunk_id", "doc_id")
-    relevant = materialize(judgments.where("grade >= 1").join(documents, "chunk_id").select("question_id", "doc_id").distinct())
+    relevant = materialize(relevant_pairs(judgments).join(documents, "chunk_id").drop("chunk_id").distinct())
     hits = skew_join(best_ranks(run_hits), documents, ["chunk_id"], like=run_hits)
     firsts = hits.groupBy(*SEARCH, "doc_id").agg(F.expr("min(rank) AS first_hit"))
     ranked = top_per_key(firsts, SEARCH, ["first_hit", "doc_id"], k)
@@ -57,7 +57,7 @@ def score_graded_ranking(
     grades = pair_grades(judgments)
     best = top_per_key(grades.where("grade > 0"), ["question_id"], [F.desc("grade")], k)
     ideal = best.groupBy("question_id").agg(F.expr("sum(grade / log2(rank + 1)) AS ideal"))
-    scored = materialize(questions.selectExpr("question_id", "coalesce(lang, 'unknown') AS lang").join(ideal, "question_id"))
+    scored = materialize(questions.select("question_id", "lang").fillna({"lang": "unknown"}).join(ideal, "question_id"))
     sums = (
         best_ranks(run_hits, k)
         .join(scored, "question_id")
@@ -76,11 +76,13 @@ def compare_to_baselines(runs: DataFrame, run_hits: DataFrame, judgments: DataFr
     Returns ``wins``, ``losses``, ``ties``, the ``mean_gain`` and its ``std_error``.
     """
     relevant = relevant_pairs(judgments)
-    found = run_hits.where(f"hit_rank BETWEEN 1 AND {int(k)}").join(relevant, PAIR, "left_semi")
-    values = found.groupBy(*SEARCH).agg(F.expr("1 / min(hit_rank) AS value")).withColumnRenamed("run_id", "member")
-    pairs = runs.select("run_id", "baseline_run_id").join(runs.selectExpr("run_id AS baseline_run_id"), "baseline_run_id", "left_semi")
+    found = best_ranks(run_hits, k).join(relevant, PAIR, "left_semi")
+    values = found.groupBy(*SEARCH).agg(F.expr("1 / min(rank) AS value")).withColumnRenamed("run_id", "member")
+    known = runs.selectExpr("run_id AS baseline_run_id")
+    pairs = runs.select("run_id", "baseline_run_id").join(known, "baseline_run_id", "left_semi")
     sides = pairs.selectExpr("run_id", "stack(2, run_id, 1, baseline_run_id, -1) AS (member, sign)")
-    gains = sides.join(values, "member").groupBy(*SEARCH).agg(F.expr("sum(sign * value) AS gain"))
+    signed = skew_join(sides, values, ["member"], like=runs.selectExpr("baseline_run_id AS member"))
+    gains = signed.groupBy(*SEARCH).agg(F.expr("sum(sign * value) AS gain"))
     sums = gains.groupBy("run_id").agg(
         F.expr("count_if(gain > 0) AS wins"),
         F.expr("count_if(gain < 0) AS losses"),
@@ -106,10 +108,15 @@ def pool_for_judging(
     run_hits: DataFrame, judgments: DataFrame, chunks: DataFrame, depth: int = 5, per_question: int = 20
 ) -> DataFrame:
     """Per question, the ungraded chunks that the most runs returned, numbered by ``priority``."""
-    counts = best_ranks(run_hits, depth).groupBy(*PAIR).agg(F.expr("count(*) AS n_runs"), F.expr("min(rank) AS best_rank"))
-    known = counts.join(chunks.select("chunk_id"), "chunk_id")
-    candidates = known.join(judgments.where("grade IS NOT NULL"), PAIR, "left_anti")
-    return top_per_key(candidates, ["question_id"], [F.desc("n_runs"), "best_rank", "chunk_id"], per_question, "priority")
+    candidates = (
+        best_ranks(run_hits, depth)
+        .groupBy(*PAIR)
+        .agg(F.expr("count(*) AS n_runs"), F.expr("min(rank) AS best_rank"))
+        .join(chunks.select("chunk_id"), "chunk_id")
+        .join(pair_grades(judgments), PAIR, "left_anti")
+    )
+    order = [F.desc("n_runs"), "best_rank", "chunk_id"]
+    return top_per_key(candidates, ["question_id"], order, per_question, "priority")
 
 
 def retrieval_counts(chunks: DataFrame, run_hits: DataFrame) -> DataFrame:
@@ -118,33 +125,21 @@ def retrieval_counts(chunks: DataFrame, run_hits: DataFrame) -> DataFrame:
     counts = per_question.groupBy("chunk_id").agg(
         F.expr("sum(n) AS n_searches"), F.expr("count(*) AS n_questions"), F.expr("sum(ranks) / sum(n) AS mean_rank")
     )
-    report = chunks.select("chunk_id", "doc_id").join(counts, "chunk_id", "left").fillna(0, ["n_searches", "n_questions"])
     all_searches = run_hits.select(F.count_distinct(*SEARCH)).scalar()
-    return report.withColumn("search_share", F.col("n_searches") / F.greatest(all_searches, F.lit(1)))
+    return (
+        chunks.select("chunk_id", "doc_id")
+        .join(counts, "chunk_id", "left")
+        .fillna(0, ["n_searches", "n_questions"])
+        .withColumn("search_share", F.col("n_searches") / F.greatest(all_searches, F.lit(1)))
+    )
 
 
 def stale_searches(run_hits: DataFrame, runs: DataFrame, feed: DataFrame) -> DataFrame:
-    """The searches with a source that was updated or deleted after their run began.
-
-    The first change after each start is found by merging starts and changes into one timeline per
-    chunk, so a much-edited and much-retrieved chunk never pairs each hit with each change.
-    """
+    """The searches with a source that was updated or deleted after their run began."""
     moment = ["chunk_id", "started_at"]
     sources = materialize(best_ranks(run_hits).join(runs.select("run_id", "started_at"), "run_id"))
-    changes = feed.where("change_type IN ('update_postimage', 'delete')")
-    lasts = changes.groupBy("chunk_id").agg(
-        F.expr("max(committed_at) AS last_change"),
-        F.expr("max(if(change_type = 'delete', committed_at, NULL)) AS last_delete"),
-    )
-    starts = sources.select(moment).distinct().join(lasts, "chunk_id").where("last_change > started_at")
-    timeline = starts.selectExpr("chunk_id", "started_at AS time", "true AS is_start", "last_delete > started_at AS is_deleted").union(
-        changes.selectExpr("chunk_id", "committed_at", "false", "false").distinct()
-    )
-    latest_first = [F.desc("time"), F.desc("is_start")]
-    followed = running(materialize(timeline), "since", F.min, F.expr("if(is_start, NULL, time)"), ["chunk_id"], latest_first)
-    stale = followed.where("is_start").selectExpr("chunk_id", "time AS started_at", "is_deleted", "since")
     return (
-        skew_join(sources, stale, moment, "left")
+        skew_join(sources, _next_changes(sources.select(moment).distinct(), feed), moment, "left")
         .groupBy(*SEARCH)
         .agg(
             F.expr("int(count(*)) AS n_sources"),
@@ -157,6 +152,30 @@ def stale_searches(run_hits: DataFrame, runs: DataFrame, feed: DataFrame) -> Dat
     )
 
 
+def _next_changes(moments: DataFrame, feed: DataFrame) -> DataFrame:
+    """For each ``chunk_id, started_at`` with a later change: ``since`` when, and whether it ``is_deleted``.
+
+    Moments and changes are merged into one timeline per chunk, so a much-edited and much-retrieved
+    chunk never pairs each of its hits with each of its changes.
+    """
+    changes = feed.where("change_type IN ('update_postimage', 'delete')")
+    lasts = changes.groupBy("chunk_id").agg(
+        F.expr("max(committed_at) AS last_change"),
+        F.expr("max(if(change_type = 'delete', committed_at, NULL)) AS last_delete"),
+    )
+    starts = (
+        moments.join(lasts, "chunk_id")
+        .where("last_change > started_at")
+        .selectExpr("chunk_id", "started_at AS time", "started_at", "last_delete > started_at AS is_deleted")
+    )
+    edits = changes.selectExpr("chunk_id", "committed_at AS time", "committed_at AS since").distinct()
+    timeline = materialize(starts.unionByName(edits, allowMissingColumns=True))
+    # At equal times the start comes first, so that it sees only strictly later changes.
+    latest_first = [F.desc("time"), F.desc("started_at")]
+    followed = running(timeline, "since", F.min, ["chunk_id"], latest_first, largest_group(timeline, ["chunk_id"]))
+    return followed.where("started_at IS NOT NULL").drop("time")
+
+
 def _score(runs: DataFrame, relevant_hits: DataFrame, relevant: DataFrame) -> DataFrame:
     found = relevant_hits.groupBy(*SEARCH).agg(F.expr("count(*) AS n_found"), F.expr("min(rank) AS best"))
     sums = (

@@ -44,10 +44,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def skew_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join of many ``facts`` to one ``lookup`` row per key, salted for hot keys.
+    """An inner or left join of many ``facts`` to a few ``lookup`` rows per key, salted for hot keys.
 
-    The facts of a hot key are dealt out by a hash of the whole row, and only that key's lookup row
-    is repeated. Hot keys are counted in ``like``, a cheaper frame with the same keys, if given.
+    The facts of a hot key are dealt out by a hash of the whole row, and only that key's lookup rows
+    are repeated. Hot keys are counted in ``like``, a cheaper frame with the same keys, if given.
     """
     spark = facts.sparkSession
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
@@ -75,25 +75,26 @@ def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str]) -> DataFr
     return skew_join(hits, items, item_id) if few is hits else few.join(items, list(item_id))
 
 
+def largest_group(rows: DataFrame, key: Sequence[str]) -> int:
+    """The number of rows under the most frequent key."""
+    return rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+
+
 def running(
     rows: DataFrame,
     name: str,
     combine: Callable[[str], Column],
-    value: Column,
     key: Sequence[str],
     order: Sequence[Column | str],
-    *,
-    like: DataFrame | None = None,
+    largest: int,
 ) -> DataFrame:
-    """Add ``name``: the ``sum``, ``min`` or ``max`` of ``value`` over a key's rows up to this one.
+    """Replace the column ``name`` with its ``sum``, ``min`` or ``max`` over a key's rows up to this one.
 
-    A window would sort a hot key in one task. If there is one (in ``like``, if given), the rows are
-    cut into ordered ranges instead, and each range starts from the total of the ranges before it.
+    A window would sort a hot key in one task. So if the ``largest`` key may be hot, the rows are cut
+    into ordered ranges instead, and each range starts from the total of the ranges before it.
     """
-    rows = rows.withColumn(name, value)
     up_to_here = (Window.unboundedPreceding, Window.currentRow)
-    sizes = (rows if like is None else like).groupBy(*key).count()
-    if (sizes.agg(F.max("count")).first()[0] or 0) <= hot_rows(rows.sparkSession):
+    if largest <= hot_rows(rows.sparkSession):
         whole_key = Window.partitionBy(*key).orderBy(*order).rowsBetween(*up_to_here)
         return rows.withColumn(name, combine(name).over(whole_key))
 
@@ -115,8 +116,6 @@ def running(
     )
 
 
-def number_rows(
-    rows: DataFrame, name: str, key: Sequence[str], order: Sequence[Column | str], *, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``name``: each row's number within its key, from 1, however large the key."""
-    return running(rows, name, F.sum, F.lit(1), key, order, like=like)
+def number_rows(rows: DataFrame, name: str, key: Sequence[str], order: Sequence[str], largest: int) -> DataFrame:
+    """Add ``name``: each row's number within its key, from 1, however large the ``largest`` key is."""
+    return running(rows.withColumn(name, F.lit(1)), name, F.sum, key, order, largest)

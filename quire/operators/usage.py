@@ -26,11 +26,12 @@ _UTC_DAY = f"date_from_unix_date(int({_slot_start('requested_at', 24 * 60)} DIV
 def hourly_traffic(requests: DataFrame, late_minutes: int = 10) -> DataFrame:
     """Load, errors, late log entries and tokens per UTC hour and folder. Works on a stream too."""
     hour = F.expr(f"timestamp_micros({_slot_start('requested_at', 60)}) AS hour_start")
+    delay = F.expr("unix_micros(logged_at) - unix_micros(requested_at)")
     return requests.groupBy(hour, F.expr(f"{_FOLDER} AS folder")).agg(
         F.expr("count(*) AS n_requests"),
         F.expr("count_if(status_code = 429) AS n_throttled"),
         F.expr("count_if(status_code >= 500) AS n_failed"),
-        F.expr(f"count_if(unix_micros(logged_at) - unix_micros(requested_at) > {late_minutes * MINUTE_MICROS}) AS n_late"),
+        F.count_if(delay > late_minutes * MINUTE_MICROS).alias("n_late"),
         _tokens(),
         F.expr("max(latency_ms) AS max_latency_ms"),
     )
@@ -41,7 +42,8 @@ def partial_visits(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
 
     However busy a user is, this leaves at most one row per slot for :func:`merge_visits` to sort.
     """
-    slots = requests.where("user_id IS NOT NULL").groupBy("user_id", F.expr(f"{_slot_start('requested_at', pause_minutes)} AS _slot"))
+    slot = F.expr(_slot_start("requested_at", pause_minutes)).alias("_slot")
+    slots = requests.where("user_id IS NOT NULL").groupBy("user_id", slot)
     return slots.agg(
         F.expr("min(requested_at) AS started_at"),
         F.expr("max(requested_at) AS ended_at"),
@@ -88,12 +90,13 @@ def frequent_questions(questions: DataFrame, k: int = 10, min_requests: int = 2)
     """Each folder's ``k`` most asked questions, whatever their case, character width and spacing."""
     plain = F.trim(F.regexp_replace(folded("question"), "[ \t\r\n]+", " "))
     counts = (
-        questions.select(F.expr(f"{_FOLDER} AS folder"), plain.alias("question"), "user_id", "prompt_tokens", "completion_tokens")
+        questions.withColumns({"folder": F.expr(_FOLDER), "question": plain})
         .where("question != ''")
         .groupBy("folder", "question")
         .agg(F.expr("count(*) AS n_requests"), F.expr("count(DISTINCT user_id) AS n_users"), _tokens())
+        .where(F.col("n_requests") >= min_requests)
     )
-    return top_per_key(counts.where(F.col("n_requests") >= min_requests), ["folder"], [F.desc("n_requests"), "question"], k)
+    return top_per_key(counts, ["folder"], [F.desc("n_requests"), "question"], k)
 
 
 def content_gaps(requests: DataFrame, chunks: DataFrame, dim: int, min_score: float = 0.6) -> DataFrame:
@@ -115,7 +118,8 @@ def content_gaps(requests: DataFrame, chunks: DataFrame, dim: int, min_score: fl
 
 def mark_examples(members: DataFrame) -> DataFrame:
     """Turn clustered requests into topics, marking the request closest to each centre as its example."""
-    topics = materialize(members.selectExpr("request_id", "int(list_id) AS topic", "round(similarity, 6) AS similarity"))
+    rounded = members.selectExpr("request_id", "int(list_id) AS topic", "round(similarity, 6) AS similarity")
+    topics = materialize(rounded)
     examples = topics.groupBy("topic").agg(F.expr("min_by(request_id, struct(-similarity, request_id)) AS _example"))
     marked = topics.join(F.broadcast(examples), "topic")
     return marked.selectExpr("request_id", "topic", "similarity", "request_id = _example AS is_example")
@@ -130,7 +134,8 @@ def question_drift(requests: DataFrame, chunks: DataFrame, centroids: Centroids)
     mix = "map_from_entries(collect_list(struct(list_id, count)))"
 
     def counted(rows: DataFrame, *key: str) -> DataFrame:
-        return assign_lists(rows.select(*key, "embedding"), centroids).where("list_id IS NOT NULL").groupBy(*key, "list_id").count()
+        assigned = assign_lists(rows.select(*key, "embedding"), centroids)
+        return assigned.where("list_id IS NOT NULL").groupBy(*key, "list_id").count()
 
     corpus = counted(chunks).selectExpr(f"struct({mix} AS counts, sum(count) AS total)")
     weekly = counted(requests.withColumn("week_start", F.expr(f"trunc({_UTC_DAY}, 'week')")), "week_start")
@@ -138,8 +143,8 @@ def question_drift(requests: DataFrame, chunks: DataFrame, centroids: Centroids)
         F.expr(f"struct({mix} AS counts, sum(count) AS total) AS mix"),
         F.expr("min_by(list_id, struct(-count, list_id)) AS top_list_id"),
     )
-    compared = weeks.withColumns({"corpus": corpus.scalar(), "previous": F.lag("mix").over(Window.orderBy("week_start"))})
-    return compared.selectExpr(
+    previous = F.lag("mix").over(Window.orderBy("week_start"))
+    return weeks.withColumns({"corpus": corpus.scalar(), "previous": previous}).selectExpr(
         "week_start",
         "mix.total AS n_requests",
         "top_list_id",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quire.functions.text import BLANKS, tidy
+from quire.functions.text import BLANKS, has_text, tidy
 from quire.operators.chunking import chunk_fixed, clean_text
 from quire.sources.docx import (
     CELL,
@@ -66,6 +66,14 @@ def extract_tables(files: DataFrame) -> DataFrame:
     return _read_packages(files, fields, _cells).withColumn("col_no", F.expr("try_cast(col_no AS int)"))
 
 
+def chunk_table_rows(cells: DataFrame) -> DataFrame:
+    """Each row below a table's first as ``content``, one ``header: text`` line per cell that has text."""
+    line = F.concat_ws(": ", F.when(has_text("header"), tidy("header")), tidy("text"))
+    lines = F.sort_array(F.collect_list(F.struct("col_no", F.regexp_replace(line, "\n", " ").alias("line"))))
+    filled = cells.where((F.col("row_no") > 0) & has_text("text"))
+    return filled.groupBy("path", "table_no", "row_no").agg(F.array_join(lines["line"], "\n").alias("content"))
+
+
 def extract_notes(files: DataFrame) -> DataFrame:
     """One row per footnote, comment, header and footer: ``kind, note_no, text, author``."""
     return _read_packages(files, "kind string, note_no int, text string, author string", _notes)

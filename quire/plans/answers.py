@@ -10,33 +10,24 @@ from quire.models.base import ChatModel
 from quire.models.offline import ExtractiveChat
 from quire.operators.chain import Chain, complete_replies
 from quire.operators.contexts import SEARCH, logged_contexts, logged_prompts, widen_hits
-from quire.operators.index import IndexVersion, VectorIndex
-from quire.operators.requests import MAX_TOP_K, valid_questions
-from quire.plans.indexes import load_chunk_texts
+from quire.operators.requests import MAX_TOP_K
+from quire.plans.inputs import load_logged_questions, published_index
 from quire.sources.storage import new_folder
-from quire.sources.tables import load_requests, load_table, load_tables
+from quire.sources.tables import load_table, load_tables
 from quire.sources.versioned import store
 
 # The chain behind the endpoint: a request searches its own folder, as deep as it asks to.
 ENDPOINT_CHAIN = Chain(top_k=MAX_TOP_K, within="folder")
 
 
-def load_logged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each valid request in the log asked for."""
-    return valid_questions(load_requests(spark, data_dir)).select("request_id", "folder", "question", "top_k")
-
-
-def published_index(spark: SparkSession, data_dir: str, chain: Chain, out: str) -> IndexVersion:
-    """The current index below ``out``, built from the chunk table if there is none yet."""
-    index = VectorIndex(spark, f"{out}/index")
-    return index.open() if index.table.exists() else index.build_flat(load_chunk_texts(spark, data_dir), chain.embedder)
-
-
-def answer_questions(spark: SparkSession, data_dir: str, *, chain: Chain = Chain(), out: str | None = None) -> DataFrame:
+def answer_questions(
+    spark: SparkSession, data_dir: str, *, chain: Chain = Chain(), out: str | None = None
+) -> DataFrame:
     """Run the chain over the evaluation questions, and save each answer with the chunks that it cites."""
     out = out or new_folder(spark, "chain")
     questions = load_table(spark, data_dir, "eval_questions").select("question_id", "question")
-    answers = chain.answer(questions, published_index(spark, data_dir, chain, out)).select(
+    index = published_index(spark, data_dir, chain.embedder, f"{out}/index")
+    answers = chain.answer(questions, index).select(
         "question_id",
         "question",
         "answer",
@@ -53,7 +44,8 @@ def replay_logged_requests(
 ) -> DataFrame:
     """Answer the whole request log again with the current chain and index, as a check before a release."""
     out = out or new_folder(spark, "chain")
-    answers = chain.answer_log(load_logged_questions(spark, data_dir), published_index(spark, data_dir, chain, out))
+    index = published_index(spark, data_dir, chain.embedder, f"{out}/index")
+    answers = chain.answer_log(load_logged_questions(spark, data_dir), index)
     saved = store(answers, f"{out}/replayed/{chain.name}")
     return saved.select("request_id", "answer", comma_list("sources").alias("sources"), "top_score")
 
@@ -84,5 +76,6 @@ def resume_failed_replies(
 ) -> DataFrame:
     """Finish interrupted runs: call the model only for prompts without a reply, keeping failures as rows."""
     out = out or new_folder(spark, "replies")
-    tables = load_tables(spark, data_dir, "experiment_runs", "eval_questions", "run_hits", "source_chunks", "run_replies")
-    return store(complete_replies(*tables, chat_model, f"{out}/calls"), f"{out}/completed")
+    tables = load_tables(spark, data_dir, "experiment_runs", "eval_questions", "run_hits", "source_chunks")
+    replies = complete_replies(*tables, load_table(spark, data_dir, "run_replies"), chat_model, f"{out}/calls")
+    return store(replies, f"{out}/completed")

@@ -50,7 +50,8 @@ def chunk_by_tokens(spark: SparkSession, data_dir: str, *, size: int = 256, over
 
 def chunk_by_topic_shift(spark: SparkSession, data_dir: str, *, embedder: Embedder = HashingEmbedder()) -> DataFrame:
     """Cut every cleaned text where neighbouring sentences are least alike."""
-    return chunking.chunk_by_topic_shift(chunking.clean_text(_texts(spark, data_dir).select("doc_id", "text")), embedder)
+    documents = chunking.clean_text(_texts(spark, data_dir).select("doc_id", "text"))
+    return chunking.chunk_by_topic_shift(documents, embedder)
 
 
 def save_chunk_table(
@@ -62,7 +63,8 @@ def save_chunk_table(
     replace: bool = False,
 ) -> DataFrame:
     """Save the chunks as a named table and read it back, with the length of each saved embedding."""
-    saved = (namespace or Namespace.fresh(spark)).save(load_table(spark, data_dir, "source_chunks"), table, replace=replace)
+    namespace = namespace or Namespace.fresh(spark)
+    saved = namespace.save(load_table(spark, data_dir, "source_chunks"), table, replace=replace)
     return saved.selectExpr(*_CHUNK_COLUMNS, "array_size(embedding) AS dim")
 
 

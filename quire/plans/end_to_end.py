@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.plans.word_files import unpack_word_files
+from quire.plans.inputs import unpack_word_files
 from quire.sources.storage import new_folder, unique_name
 from quire.sources.tables import load_table
 from quire.workflow import Settings, Workflow

@@ -53,7 +53,8 @@ def check_reply_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_runs_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run with its baseline question by question, to tell real gains from noise."""
-    return retrieval_metrics.compare_to_baselines(*load_tables(spark, data_dir, "experiment_runs", "run_hits", "judgments"))
+    tables = load_tables(spark, data_dir, "experiment_runs", "run_hits", "judgments")
+    return retrieval_metrics.compare_to_baselines(*tables)
 
 
 def promote_best_runs(
@@ -95,7 +96,8 @@ def report_chunk_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_stale_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions whose sources changed after their run began, so that only those are answered again."""
-    return retrieval_metrics.stale_searches(*load_tables(spark, data_dir, "run_hits", "experiment_runs", "chunk_changes"))
+    tables = load_tables(spark, data_dir, "run_hits", "experiment_runs", "chunk_changes")
+    return retrieval_metrics.stale_searches(*tables)
 
 
 def train_reranker(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -105,7 +107,8 @@ def train_reranker(spark: SparkSession, data_dir: str, *, out: str | None = None
     holds the path of the saved model and its metrics on the held-out pairs.
     """
     out = out or new_folder(spark, "reranker")
-    judgments, questions, chunks = load_tables(spark, data_dir, "judgments", "eval_questions", "source_chunks")
+    judgments, questions = load_tables(spark, data_dir, "judgments", "eval_questions")
+    chunks = load_table(spark, data_dir, "source_chunks", spread=True)
     pairs = labelled_pairs(judgments).withColumn("held_out", F.expr("question_id % 5 = 0"))
     examples = materialize(pair_features(pairs, questions, chunks, STORED_MODEL.dim))
     reranker, model_path = Reranker.fit(examples.where("NOT held_out")), f"{out}/{unique_name('model')}"

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from quire.functions.text import comma_list
 from quire.models.base import ChatModel, Embedder
 from quire.models.hosted import configured_model
-from quire.operators.inference import embed_saved
 from quire.operators.ingestion import chunk_documents
 from quire.operators.reply_metrics import grade_replies, mean_grades
+from quire.operators.saved_calls import embed_saved
 from quire.operators.word import extract_text
-from quire.plans.answers import ENDPOINT_CHAIN, load_logged_questions, published_index
-from quire.plans.word_files import load_word_files
+from quire.plans.answers import ENDPOINT_CHAIN
+from quire.plans.inputs import load_logged_questions, load_word_files, published_index
 from quire.sources.storage import new_folder
 from quire.sources.tables import load_tables
 from quire.sources.versioned import store
@@ -43,7 +43,7 @@ def answer_with_hosted_model(
     """Answer all logged questions through the chain, and save the answers, sources and errors."""
     chain = replace(ENDPOINT_CHAIN, chat_model=chat_model or configured_model(spark, "chat"))
     out = out or new_folder(spark, "chain")
-    index = published_index(spark, data_dir, chain, out)
+    index = published_index(spark, data_dir, chain.embedder, f"{out}/index")
     answers = chain.answer_log(load_logged_questions(spark, data_dir), index, saved_calls=f"{out}/calls")
     saved = store(answers.withColumn("model_id", F.lit(chain.chat_model.model_id)), f"{out}/hosted/{chain.name}")
     return saved.select("request_id", "question", "answer", comma_list("sources").alias("sources"), "model_id", "error")

@@ -12,10 +12,12 @@ from quire.models.base import Embedder
 from quire.models.offline import HashingEmbedder
 from quire.operators.chain import Chain
 from quire.operators.changes import apply_changes, as_unchanged
-from quire.operators.clustering import Centroids, cluster, measure, refine
-from quire.operators.index import VectorIndex, embed_entries, quantize, unpack_codes
+from quire.operators.clustering import cluster, measure, refine
+from quire.operators.index import VectorIndex, embed_entries
 from quire.operators.inference import embed_text
 from quire.operators.keywords import KeywordIndex
+from quire.operators.quantization import quantize, unpack_codes
+from quire.plans.inputs import load_centroids, load_chunk_texts
 from quire.sources.storage import materialize, new_folder
 from quire.sources.tables import STORED_MODEL, load_table, load_vectors
 from quire.sources.versioned import store
@@ -23,16 +25,6 @@ from quire.sources.versioned import store
 log = logging.getLogger(__name__)
 
 
-def load_centroids(spark: SparkSession, data_dir: str) -> Centroids:
-    """The list centres kept from an older index."""
-    return Centroids.read(load_table(spark, data_dir, "index_centroids"), STORED_MODEL.dim)
-
-
-def load_chunk_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunk table without its stored vectors, ready to be embedded or tokenised."""
-    return load_table(spark, data_dir, "source_chunks", spread=True).drop("embedding")
-
-
 def _index(spark: SparkSession, out: str | None) -> VectorIndex:
     return VectorIndex(spark, out or new_folder(spark, "index"))
 
@@ -45,7 +37,8 @@ def embed_chunks(
     vectors = embedded.select("chunk_id", "embedding", "norm", F.lit(embedder.model_id).alias("model_id"))
     saved = store(vectors, out or new_folder(spark, "vectors"), model_id=embedder.model_id, dim=embedder.dim)
     whole = F.expr("try_cast(embedding AS array<int>)")
-    text = F.when(whole.cast("array<float>") == F.col("embedding"), comma_list(whole)).otherwise(comma_list("embedding"))
+    is_whole = whole.cast("array<float>") == F.col("embedding")
+    text = F.when(is_whole, comma_list(whole)).otherwise(comma_list("embedding"))
     return saved.select("chunk_id", text.alias("vector"), "norm")
 
 
@@ -72,8 +65,8 @@ def sync_vector_index(
 
 def index_given_vectors(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Index the stored vectors under the given centroids, and say why any could not be indexed."""
-    index = _index(spark, out)
-    built = index.load_vectors(load_table(spark, data_dir, "source_chunks"), STORED_MODEL, load_centroids(spark, data_dir))
+    index, chunks = _index(spark, out), load_table(spark, data_dir, "source_chunks")
+    built = index.load_vectors(chunks, STORED_MODEL, load_centroids(spark, data_dir))
     indexed = built.entries.selectExpr("chunk_id", "'indexed' AS status", "list_id", "similarity")
     return indexed.unionByName(index.quarantine.read().select("chunk_id", "status"), allowMissingColumns=True)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import usage
 from quire.operators.clustering import cluster
 from quire.operators.requests import expand_follow_ups, parse_requests, valid_questions
-from quire.plans.indexes import load_centroids
+from quire.plans.inputs import load_centroids
 from quire.sources.storage import materialize, new_folder
 from quire.sources.tables import STORED_MODEL, load_request_vectors, load_requests, load_table, load_vectors
 from quire.sources.versioned import store
@@ -25,8 +25,7 @@ def parse_chat_requests(spark: SparkSession, data_dir: str, *, out: str | None =
 
 def expand_follow_up_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each question in a conversation the questions before it, so that short follow-ups can be searched."""
-    questions = valid_questions(load_requests(spark, data_dir))
-    return expand_follow_ups(questions, like=load_table(spark, data_dir, "chat_requests"))
+    return expand_follow_ups(load_table(spark, data_dir, "chat_requests"))
 
 
 def summarize_endpoint_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ SEARCH_TEXTS = f"""
     FROM turns
 """
 
+_BEST = nearest(usable(REQUESTS), "request_id", usable("source_chunks"), "chunk_id", 1, "q.folder = i.folder")
 CONTENT_GAPS = f"""
-    WITH best AS {nearest(usable(REQUESTS), "request_id", usable("source_chunks"), "chunk_id", 1, "q.folder = i.folder")}
     SELECT folder, count(*) AS n_requests, count(*) FILTER (coalesce(score, -1) < 0.6) AS n_gaps,
            avg(score) AS mean_best,
            first(request_id ORDER BY score NULLS FIRST, request_id)
                FILTER (coalesce(score, -1) < 0.6) AS worst_request_id
-    FROM {usable(REQUESTS)} LEFT JOIN best USING (request_id) WHERE folder IS NOT NULL GROUP BY folder
+    FROM {usable(REQUESTS)} LEFT JOIN {_BEST} USING (request_id) WHERE folder IS NOT NULL GROUP BY folder
 """
 
 

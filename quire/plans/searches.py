@@ -13,10 +13,13 @@ from quire.operators.chunking import chunk_fixed
 from quire.operators.clustering import assign_lists
 from quire.operators.inference import embed_text
 from quire.operators.keywords import KeywordIndex
+from quire.operators.learning import Reranker, labelled_pairs, pair_features
+from quire.operators.quantization import quantize, search_compact
 from quire.operators.search import VectorSearch, fuse_rankings
-from quire.plans.indexes import load_centroids, load_chunk_texts
-from quire.sources.storage import materialize
-from quire.sources.tables import STORED_MODEL, load_request_vectors, load_table, load_vectors
+from quire.plans.inputs import load_centroids, load_chunk_texts
+from quire.sources.storage import materialize, new_folder
+from quire.sources.tables import STORED_MODEL, load_request_vectors, load_table, load_tables, load_vectors
+from quire.sources.versioned import VersionedTable
 
 _DIM = STORED_MODEL.dim
 _DAY_MICROS = 24 * 60 * 60 * 10**6
@@ -39,7 +42,8 @@ def search_exact(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame
 def search_with_filters(spark: SparkSession, data_dir: str, *, k: int = 5, max_age_days: int = 90) -> DataFrame:
     """The nearest chunks of each logged request, among the recently updated ones in its folder."""
     oldest = f"timestamp_micros(unix_micros(requested_at) - {max_age_days * _DAY_MICROS}) AS oldest"
-    requests = materialize(load_request_vectors(spark, data_dir).selectExpr("request_id", "folder", "embedding", oldest))
+    logged = load_request_vectors(spark, data_dir)
+    requests = materialize(logged.selectExpr("request_id", "folder", "embedding", oldest))
     # Chunks too old for even the earliest request are skipped in the scan.
     earliest = requests.selectExpr("unix_micros(min(oldest))").first()[0] or 0
     chunks = _chunks(spark, data_dir).where(f"updated_at >= timestamp_micros({earliest})")
@@ -106,6 +110,27 @@ def search_hybrid(spark: SparkSession, data_dir: str, *, k: int = 5, depth: int
     return fuse_rankings(rankings, k).select("question_id", "rank", "chunk_id", "score", *rankings)
 
 
+def search_quantized_index(spark: SparkSession, data_dir: str, *, k: int = 5, out: str | None = None) -> DataFrame:
+    """The nearest chunks of each evaluation question, found in the one-byte index and then scored exactly.
+
+    The index at ``out`` is built from the chunk table if there is none yet.
+    """
+    chunks, compact = _chunks(spark, data_dir), VersionedTable(spark, out or new_folder(spark, "compact"))
+    if not compact.exists():
+        compact.publish(quantize(chunks.select("chunk_id", "embedding"), _DIM), **vars(STORED_MODEL))
+    hits = search_compact(VectorSearch(_DIM), _questions(spark, data_dir), compact.read(), chunks, k, depth=4 * k)
+    return hits.select("question_id", "rank", "chunk_id", "score")
+
+
+def rerank_search_hits(spark: SparkSession, data_dir: str, *, k: int = 5, depth: int = 50) -> DataFrame:
+    """Reorder each evaluation question's nearest chunks with a reranker learned from all human labels."""
+    judgments, *described = load_tables(spark, data_dir, "judgments", "eval_questions", "source_chunks")
+    reranker = Reranker.fit(materialize(pair_features(labelled_pairs(judgments), *described, _DIM)))
+    candidates = search_exact(spark, data_dir, k=depth).withColumnRenamed("rank", "vector_rank")
+    hits = reranker.rerank(pair_features(candidates, *described, _DIM), k)
+    return hits.select("question_id", "rank", "chunk_id", "probability", "vector_rank")
+
+
 def find_related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """See-also links: for every chunk, near chunks in other documents."""
     chunks = _chunks(spark, data_dir)

@@ -10,7 +10,7 @@ from quire.functions.text import comma_list
 from quire.operators.chain import Chain
 from quire.operators.changes import as_unchanged
 from quire.operators.index import VectorIndex
-from quire.plans.indexes import load_centroids
+from quire.plans.inputs import load_centroids
 from quire.sources.storage import new_folder
 from quire.sources.tables import STORED_MODEL, load_table, load_vectors
 from quire.sources.versioned import VersionedTable
@@ -31,7 +31,8 @@ def serve_request_stream(
     chunks = load_vectors(spark, data_dir, "source_chunks").where("content != ''")
     index = VectorIndex(spark, f"{out}/index").publish(chunks.sortWithinPartitions("folder"), STORED_MODEL)
     answers = VersionedTable(spark, f"{out}/answers")
-    replay(load_table(spark, data_dir, "chat_requests"), out, partial(answer_requests, answers=answers, chain=chain, index=index))
+    sink = partial(answer_requests, answers=answers, chain=chain, index=index)
+    replay(load_table(spark, data_dir, "chat_requests"), out, sink)
     return answers.read().select("request_id", "answer", comma_list("sources").alias("sources"), "error")
 
 
@@ -39,7 +40,8 @@ def stream_word_uploads(spark: SparkSession, data_dir: str, *, out: str | None =
     """Keep a chunk table current from uploads and deletions that arrive late, repeated and out of order."""
     out = out or new_folder(spark, "uploads")
     chunks, quarantine = VersionedTable(spark, f"{out}/chunks"), VersionedTable(spark, f"{out}/quarantine")
-    replay(load_table(spark, data_dir, "file_events"), out, partial(chunk_uploads, chunks=chunks, quarantine=quarantine))
+    sink = partial(chunk_uploads, chunks=chunks, quarantine=quarantine)
+    replay(load_table(spark, data_dir, "file_events"), out, sink)
     return chunks.read().select("path", "chunk_no", "content", "event_id")
 
 
@@ -48,9 +50,11 @@ def stream_index_sync(spark: SparkSession, data_dir: str, *, out: str | None = N
     out = out or new_folder(spark, "sync")
     index = VectorIndex(spark, f"{out}/index")
     if not index.table.exists():
-        index.publish(as_unchanged(load_vectors(spark, data_dir, "source_chunks")), STORED_MODEL, load_centroids(spark, data_dir))
+        entries = as_unchanged(load_vectors(spark, data_dir, "source_chunks"))
+        index.publish(entries, STORED_MODEL, load_centroids(spark, data_dir))
     replay(load_table(spark, data_dir, "chunk_changes"), out, partial(sync_index, index=index))
-    return index.open().entries.selectExpr("chunk_id", "folder", "coalesce(commit_version, 0) AS commit_version", "list_id", "similarity")
+    synced = index.open().entries.fillna({"commit_version": 0})
+    return synced.select("chunk_id", "folder", "commit_version", "list_id", "similarity")
 
 
 def stream_endpoint_traffic(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

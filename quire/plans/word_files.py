@@ -8,22 +8,10 @@ from pyspark.sql import functions as F
 from quire.functions.text import content_hash
 from quire.operators import word
 from quire.operators.ingestion import ChunkTable
+from quire.plans.inputs import load_word_files, unpack_word_files
 from quire.sources.catalog import Namespace
-from quire.sources.storage import new_folder
 from quire.sources.tables import load_table
-from quire.sources.word_folder import only_word_files, read_word_folder, top_folder, write_file_tree
-
-
-def load_word_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``path`` and ``content`` of the archived files that count as Word documents."""
-    return only_word_files(load_table(spark, data_dir, "word_files", spread=True)).select("path", "content")
-
-
-def unpack_word_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived files as a new folder tree in shared storage, and return its root."""
-    root = new_folder(spark, "raw")
-    write_file_tree(load_table(spark, data_dir, "word_files", spread=True), root)
-    return root
+from quire.sources.word_folder import read_word_folder, top_folder
 
 
 def scan_word_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +47,13 @@ def extract_word_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_word_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks that stay within one section and carry the trail of headings above them."""
-    return word.chunk_sections(load_word_files(spark, data_dir)).select("path", "section_no", "chunk_no", "headings", "content")
+    chunks = word.chunk_sections(load_word_files(spark, data_dir))
+    return chunks.select("path", "section_no", "chunk_no", "headings", "content")
+
+
+def chunk_word_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chunk per table row that names the column of each value, so that a row can be found on its own."""
+    return word.chunk_table_rows(word.extract_tables(load_word_files(spark, data_dir)))
 
 
 def ingest_word_folder(spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,8 +108,8 @@ class Namespace:
         self.spark.catalog.createTable(name, path, "parquet", rows.schema.toNullable())
 
     def _folder(self, name: str) -> str:
-        described = dict(self.spark.sql(f"DESCRIBE SCHEMA `{self.schema}`").collect())
-        return f"{described['Location']}/{name}"
+        location = dict(self.spark.sql(f"DESCRIBE SCHEMA `{self.schema}`").collect())["Location"]
+        return f"{unquote(location) if self.catalog == _BUILT_IN_CATALOG else location}/{name}"
 
     def _qualified(self, table: str) -> str:
         return f"`{self.catalog}`.`{self.schema}`.`{check_name(table, 'table')}`"

@@ -34,6 +34,9 @@ class Manifest:
     properties: dict[str, Any] = field(default_factory=dict)
     version: int = 0
 
+    def with_properties(self, **properties: Any) -> Manifest:
+        return replace(self, properties=self.properties | properties)
+
 
 class VersionedTable:
     """A table at ``path`` whose updates cost as much as the change, not as much as the table."""
@@ -105,7 +108,7 @@ class VersionedTable:
         """Add rows to a table that is only ever added to, and return the added rows as stored."""
         current = self._current(rows)
         added = [self._write(rows)]
-        self.commit(replace(current, base=current.base + added, properties=current.properties | properties))
+        self.commit(replace(current, base=current.base + added).with_properties(**properties))
         return self._scan(added, rows.schema)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], **properties: Any) -> int:
@@ -116,14 +119,14 @@ class VersionedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         current = self._current(changes.drop(DELETED))
-        patches = [*current.patches, self._write(changes)]
-        patched = replace(current, patches=patches, key=list(key), properties=current.properties | properties)
+        patches = [*current.patches, self._write(changes.hint("rebalance"))]
+        patched = replace(current, patches=patches, key=list(key)).with_properties(**properties)
         return self.commit(self._tidied(patched) if len(patches) > self._max_patches else patched)
 
     def note(self, **properties: Any) -> int:
         """Publish a version that changes only the properties."""
         current = self.manifest() if self.exists() else Manifest(StructType().jsonValue())
-        return self.commit(replace(current, properties=current.properties | properties))
+        return self.commit(current.with_properties(**properties))
 
     def compact(self) -> int:
         """Rewrite the table for faster reading. Deletions stay on record, so a late change cannot undo them."""
@@ -138,16 +141,18 @@ class VersionedTable:
         base = self._scan(manifest.base, StructType.fromJson(manifest.schema)).withColumn(DELETED, F.lit(False))
         if not manifest.patches:
             return base
-        untouched = base.join(self._patches(manifest), manifest.key, "left_anti")
-        return self._folded(manifest).unionByName(untouched).select(base.columns)
+        patches = self._patches(manifest)
+        untouched = base.join(patches, manifest.key, "left_anti")
+        return self._folded(manifest, patches).unionByName(untouched).select(base.columns)
 
     def _patches(self, manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(DELETED, BooleanType())
         scans = [self._scan([name], schema).withColumn("_age", F.lit(i)) for i, name in enumerate(manifest.patches)]
         return reduce(DataFrame.union, scans)
 
-    def _folded(self, manifest: Manifest) -> DataFrame:
-        patches = self._patches(manifest)
+    def _folded(self, manifest: Manifest, patches: DataFrame | None = None) -> DataFrame:
+        """The rows of each key from the newest patch that has it."""
+        patches = self._patches(manifest) if patches is None else patches
         if len(manifest.patches) > 1:
             last = patches.groupBy(*manifest.key).agg(F.max("_age").alias("_age"))
             patches = patches.join(last, last.columns, "left_semi")

@@ -27,7 +27,8 @@ def chunk_uploads(
 
     def apply(batch: DataFrame, receipt: dict[str, Any]) -> None:
         documents = materialize(read_uploads(chunks.newer(deciding_events(batch), ["path"], EVENT_ORDER)))
-        quarantine.upsert(documents.selectExpr("path", "event_id", "error AS reason", f"error IS NULL AS {DELETED}"), ["path"])
+        outcomes = documents.selectExpr("path", "event_id", "error AS reason", f"error IS NULL AS {DELETED}")
+        quarantine.upsert(outcomes, ["path"])
         added = chunk_fixed(clean_text(documents.drop("error"))).withColumn(DELETED, F.lit(False))
         replaced = documents.select("path", *EVENT_ORDER).withColumn(DELETED, F.lit(True))
         chunks.upsert(added.unionByName(replaced, allowMissingColumns=True), ["path"], **receipt)
@@ -37,4 +38,8 @@ def chunk_uploads(
 
 def sync_index(feed: DataFrame, checkpoint: str, index: VectorIndex) -> DataStreamWriter:
     """Apply a change feed to ``index``, publishing one version per micro-batch."""
-    return write_exactly_once(feed, index.table, checkpoint, lambda batch, receipt: index.apply_changes(batch, **receipt))
+
+    def apply(batch: DataFrame, receipt: dict[str, Any]) -> None:
+        index.apply_changes(batch, **receipt)
+
+    return write_exactly_once(feed, index.table, checkpoint, apply)

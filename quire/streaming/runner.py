@@ -67,7 +67,8 @@ def replay(
     positioned = log.select("*", F.col("_metadata.row_index").alias("delivery"))
     longest = positioned.selectExpr("coalesce(max(delivery), -1) + 1").first()[0]
     if longest:
-        positioned.withColumn("delivery", F.expr(f"delivery * {n_batches} DIV {longest}")).write.partitionBy("delivery").parquet(staging)
+        numbered = positioned.withColumn("delivery", F.expr(f"delivery * {n_batches} DIV {longest}"))
+        numbered.write.partitionBy("delivery").parquet(staging)
     else:
         log.write.parquet(f"{staging}/delivery=0")
     for number in range(n_batches):

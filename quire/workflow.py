@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -22,6 +21,8 @@ from quire.sources.word_folder import read_word_folder
 
 log = logging.getLogger(__name__)
 
+RECORDS_TABLE = "experiment_records"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -73,24 +74,23 @@ class Workflow:
 
     def run(self, questions: DataFrame) -> DataFrame:
         """Answer ``question_id, question`` rows, which may have an ``expected_phrase``. Returns the answers."""
-        stages: dict[str, Callable[[], object]] = {
-            "ingest": self.ingest,
-            "index": self.build_index,
-            "answer": lambda: self.answer(questions),
-            "record": self.record,
-        }
+        stages = [
+            (self.ingest, self.settings.table),
+            (self.build_index, None),
+            (lambda: self.answer(questions), self.answers_table),
+            (self.record, RECORDS_TABLE),
+        ]
         progress = self._progress.properties()
-        finished = progress["finished"] if progress.get("settings") == self.describe() else []
-        for name, stage in stages.items():
-            if name in finished:
-                log.info("skipping the finished stage %s", name)
+        n_finished = progress["n_finished"] if progress.get("settings") == self.describe() else 0
+        for number, (stage, table) in enumerate(stages):
+            if number < n_finished and (table is None or self.namespace.has(table)):
+                log.info("skipping the finished stage that wrote %s", table or self.settings.index)
                 continue
-            # Claim the outputs first, so that no other run takes half-replaced ones for its own.
-            if not finished:
-                self._progress.note(settings=self.describe(), finished=[])
+            # Noted first, so that no other run takes the outputs that this one replaces for its own.
+            self._progress.note(settings=self.describe(), n_finished=number)
             stage()
-            finished = [*finished, name]
-            self._progress.note(settings=self.describe(), finished=finished)
+            n_finished = number + 1
+        self._progress.note(n_finished=n_finished)
         return self.namespace.table(self.answers_table)
 
     def ingest(self) -> None:
@@ -130,7 +130,7 @@ class Workflow:
             "count(*) AS n_questions", "count(error) AS n_errors", "avg(int(phrase_found)) AS phrase_rate"
         )
         record = outcome.withColumns({**names, "settings": F.lit(json.dumps(self.describe(), ensure_ascii=False))})
-        self.namespace.upsert(record, "experiment_records", record.select(*names))
+        self.namespace.upsert(record, RECORDS_TABLE, record.select(*names))
 
     def describe(self) -> dict[str, Any]:
         """The settings as plain values, with each model by its id."""

@@ -41,12 +41,6 @@ def split_everything(spark):
         yield
 
 
-@pytest.fixture(params=["broadcast", "split"])
-def either_plan(request):
-    if request.param == "split":
-        request.getfixturevalue("split_everything")
-
-
 @pytest.fixture(scope="session")
 def odd_data_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=7).build())

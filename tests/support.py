@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quire.session import session_settings
+
 SPLIT_EVERYTHING = {
     "spark.quire.blockRows": "16",
     "spark.quire.hotRows": "3",
@@ -20,9 +24,9 @@ SPLIT_EVERYTHING = {
 
 
 def arrow_table(rows, ddl):
-    """Tuples or dicts as an Arrow table with the given Spark schema."""
+    """Tuples as an Arrow table with the given Spark schema. Columns missing at the end are null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def frame(spark, rows, ddl):
@@ -41,6 +45,14 @@ def tuples(result):
     return [tuple(row.values()) for row in dicts(result)]
 
 
+def plan_of(result):
+    """The physical plan as text, with nothing shortened."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "1000"}
+    with session_settings(result.sparkSession, unabridged), redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

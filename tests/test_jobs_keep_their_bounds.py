@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quire.operators.learning import Reranker, pair_features
+from quire.operators.learning import Reranker, labelled_pairs, pair_features
 from quire.plans import evaluations, indexes, request_log, searches
 from quire.plans.indexes_sql import INDEXED_VECTORS
 from quire.sources.tables import load_tables
@@ -52,6 +52,11 @@ def test_search_approximate(spark, tables):
     assert_near_neighbours(tuples(searches.search_approximate(spark, tables)), queries, items, 5)
 
 
+def test_search_quantized_index(spark, tables):
+    queries, items = unit_vectors(tables, "eval_questions"), unit_vectors(tables, "source_chunks")
+    assert_near_neighbours(tuples(searches.search_quantized_index(spark, tables)), queries, items, 5)
+
+
 def test_find_related_chunks(spark, tables):
     units = unit_vectors(tables, "source_chunks")
     documents = {row["chunk_id"]: row["doc_id"] for row in table_rows(tables, "source_chunks")}
@@ -135,6 +140,28 @@ def test_train_reranker_scores_every_labelled_pair(spark, tables):
     assert_rows(scored.drop("probability"), [row.values() for row in run_sql(sql, tables).to_pylist()])
 
 
+def test_rerank_search_hits_reorders_the_nearest_chunks(spark, tables):
+    candidates = tuples(searches.search_exact(spark, tables, k=50))
+    nearest = {(question, rank): chunk for question, rank, chunk, _ in candidates}
+    rows = sorted(tuples(searches.rerank_search_hits(spark, tables)))
+    assert [row[:2] for row in rows] == sorted(key for key in nearest if key[1] <= 5)
+    assert all(nearest[question, vector_rank] == chunk for question, _, chunk, _, vector_rank in rows)
+    assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
+
+
+def test_reranking_finds_more_expected_phrases_for_held_out_questions(spark, data_dir):
+    judgments, questions, chunks = load_tables(spark, data_dir, "judgments", "eval_questions", "source_chunks")
+    held_out = "question_id % 2 = 0"
+    reranker = Reranker.fit(pair_features(labelled_pairs(judgments.where(f"NOT {held_out}")), questions, chunks, 64))
+    nearest = searches.search_exact(spark, data_dir, k=50).where(held_out)
+
+    def right_first_hits(hits):
+        found = hits.where("rank = 1").join(chunks, "chunk_id").join(questions, "question_id")
+        return found.where("contains(content, expected_phrase)").count()
+
+    assert right_first_hits(reranker.rerank(pair_features(nearest, questions, chunks, 64))) > right_first_hits(nearest)
+
+
 def test_the_saved_reranker_is_accurate_on_held_out_questions(spark, data_dir, tmp_path):
     scored = evaluations.train_reranker(spark, data_dir, out=str(tmp_path))
     held_out = dicts(scored.where("held_out"))
@@ -146,5 +173,6 @@ def test_the_saved_reranker_is_accurate_on_held_out_questions(spark, data_dir, t
 
     report = VersionedTable(spark, str(tmp_path)).properties()
     assert report["log_loss"] == pytest.approx(loss) and report["roc_auc"] == pytest.approx(area, abs=0.01)
-    pairs = pair_features(scored.drop("probability"), *load_tables(spark, data_dir, "eval_questions", "source_chunks"), 64)
+    questions, chunks = load_tables(spark, data_dir, "eval_questions", "source_chunks")
+    pairs = pair_features(scored.drop("probability"), questions, chunks, 64)
     assert_rows(Reranker.load(report["model_path"]).score(pairs), tuples(scored))

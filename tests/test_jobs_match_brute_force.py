@@ -12,7 +12,7 @@ from quire.plans import end_to_end, evaluations, hosted, indexes, request_log, s
 from quire.plans.answers_sql import REPLAYED_ANSWERS
 from quire.plans.shared_sql import nearest, usable
 from tests import brute_force as plain
-from tests.support import assert_matches_sql, assert_rows, dicts, run_sql, table_rows
+from tests.support import assert_matches_sql, assert_rows, dicts, run_sql, table_rows, tuples
 
 
 def listed_files(tables):
@@ -70,6 +70,15 @@ def test_extract_word_tables(spark, tables):
     assert_rows(word_files.extract_word_tables(spark, tables), expected)
 
 
+def test_chunk_word_table_rows(spark, tables):
+    lines = defaultdict(list)
+    for path, table_no, row_no, _, _, text, header in sorted(tuples(word_files.extract_word_tables(spark, tables))):
+        if row_no > 0 and plain.clean(text):
+            labelled = ": ".join(filter(None, [plain.clean(header or ""), plain.clean(text)]))
+            lines[path, table_no, row_no].append(labelled.replace("\n", " "))
+    assert_rows(word_files.chunk_word_table_rows(spark, tables), [(*key, "\n".join(own)) for key, own in lines.items()])
+
+
 def test_extract_word_notes(spark, tables):
     expected = []
     for path, content in readable_files(tables).items():
@@ -251,7 +260,8 @@ def test_calibrate_hit_scores(spark, tables):
         means = (all_relevant[i + 1 :] - all_relevant[: i + 1, None]) / (all_hits[i + 1 :] - all_hits[: i + 1, None])
         return float(means.min(axis=1).max())
 
-    assert_rows(evaluations.calibrate_hit_scores(spark, tables), zip(scores, hits, relevant, map(fitted, range(len(hits)))))
+    expected = zip(scores, hits, relevant, map(fitted, range(len(hits))))
+    assert_rows(evaluations.calibrate_hit_scores(spark, tables), expected)
 
 
 def test_find_frequent_questions(spark, tables):
