@@ -13,6 +13,10 @@ from quire.functions.vectors import MILLION, cosine_millionths, from_millionths,
 
 # The score matrix that a task holds at once has about this many cells.
 _CELLS_PER_SLICE = 2**21
+# Taken off the rough score of a pair that is not allowed, which puts it below any cosine.
+_BARRED = np.float32(4)
+# Only vectors with this many copies more than a query can use are worth thinning out.
+_SPARE_COPIES = 64
 
 # Row numbers in a block of queries, row numbers in a block of items, and the scores in millionths.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -26,6 +30,14 @@ class PairFilter:
     compare: np.ufunc
     query_column: str
 
+    def admits(self, queries: pa.Table, items: pa.Table) -> np.ndarray:
+        """One row per query and one column per item."""
+        values, limits = items[self.item_column].to_numpy(), queries[self.query_column].to_numpy()
+        if values.dtype == limits.dtype and values.dtype.kind == "M":
+            # NumPy compares integers several times faster than times.
+            values, limits = values.view(np.int64), limits.view(np.int64)
+        return self.compare(values, limits[:, None])
+
 
 @dataclass(frozen=True)
 class CosineMatcher:
@@ -52,12 +64,15 @@ class CosineMatcher:
 
     def __call__(self, queries: pa.Table, items: pa.Table) -> list[pa.RecordBatch]:
         items = items.sort_by([(name, "ascending") for name in self.item_id])
-        queries = queries.sort_by(self.own_k) if self.own_k else queries
         wanted = np.minimum(queries[self.own_k].to_numpy(), self.k) if self.own_k else np.full(len(queries), self.k)
         left, right = to_unit_matrix(queries["embedding"], self.dim), to_unit_matrix(items["embedding"], self.dim)
-        if self.allow is None and self.group is None and self.threshold is None:
-            kept = _first_copies(right, self.k)
-            items, right = items.select(self.item_fields).filter(kept), right[kept]
+        # Queries that want many hits, or the same ones, are put together so that they slow few slices.
+        alike = np.lexsort((left.sum(axis=1), wanted))
+        queries, left, wanted = queries.drop_columns("embedding").take(alike), left[alike], wanted[alike]
+        items = items.drop_columns("embedding")
+        if self.group is None and self.threshold is None:
+            kept = self._needed_copies(queries, items, right)
+            items, right = items.filter(kept), right[kept]
         groups = items[self.group].combine_chunks().dictionary_encode("encode").indices if self.group else None
         rough_right = right.astype(np.float32)
 
@@ -66,12 +81,11 @@ class CosineMatcher:
             # Single precision is twice as fast, and good enough to rule out nearly every item.
             rough = left[some].astype(np.float32) @ rough_right.T
             if self.allow:
-                limits = queries[self.allow.query_column][some].to_numpy()[:, None]
-                np.putmask(rough, ~self.allow.compare(items[self.allow.item_column].to_numpy(), limits), -np.inf)
+                rough -= ~self.allow.admits(queries[some], items) * _BARRED
             contenders = self._contenders(rough, wanted[some].max())
             scores = cosine_millionths(left[some], right[contenders])
             if self.allow:
-                np.putmask(scores, np.isinf(rough.take(contenders, axis=1)), -np.inf)
+                np.putmask(scores, rough.take(contenders, axis=1) < -_BARRED / 2, -np.inf)
             if self.threshold is None:
                 labels = None if groups is None else groups.to_numpy()[contenders]
                 rows, columns, values = best_cells(scores, wanted[some], labels)
@@ -81,6 +95,20 @@ class CosineMatcher:
             found.append((rows + some.start, contenders[columns], values))
         return _paired(queries.select(self.query_fields), items.select(self.item_fields), found)
 
+    def _needed_copies(self, queries: pa.Table, items: pa.Table, vectors: np.ndarray) -> np.ndarray:
+        """Marks all items except copies of a vector that lose to ``k`` earlier copies for every query."""
+        as_bytes = pa.Array.from_buffers(pa.binary(vectors.strides[0]), len(vectors), [None, pa.py_buffer(vectors)])
+        labels, needed = as_bytes.dictionary_encode().indices.to_numpy(), np.ones(len(vectors), bool)
+        n_first = self.k + _SPARE_COPIES
+        for label in np.flatnonzero(np.bincount(labels) > n_first):
+            first, later = np.split(np.flatnonzero(labels == label), [n_first])
+            needed[later] = False
+            if self.allow:
+                unserved = queries.filter(self.allow.admits(queries, items.take(first)).sum(axis=1) < self.k)
+                for some in slices(len(unserved), len(later)):
+                    needed[later] |= self.allow.admits(unserved[some], items.take(later)).any(axis=0)
+        return needed
+
     def _contenders(self, rough: np.ndarray, k: int) -> np.ndarray:
         """The columns that may win in some row, allowing for the worst error of a rough score."""
         n_rows, n_columns = rough.shape
@@ -160,16 +188,6 @@ def best_cells(scores: np.ndarray, wanted: np.ndarray, groups: np.ndarray | None
     return np.nonzero(keep)[0], columns[keep], values[keep]
 
 
-def _first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
-    """Marks the rows that are among the first ``k`` with their value. Later copies lose every tie."""
-    rows = pa.Array.from_buffers(pa.binary(matrix.strides[0]), len(matrix), [None, pa.py_buffer(matrix)])
-    labels = rows.dictionary_encode().indices.to_numpy()
-    order = np.argsort(labels, kind="stable")
-    kept = np.ones(len(matrix), bool)
-    kept[order[k:]] = labels[order[k:]] != labels[order[:-k]]
-    return kept
-
-
 def _paired(queries: pa.Table, items: pa.Table, found: Sequence[Pairs]) -> list[pa.RecordBatch]:
     rows, columns, scores = (np.concatenate(part) for part in zip(*found))
     arrays = [*queries.take(rows).columns, *items.take(columns).columns, from_millionths(scores)]

@@ -12,6 +12,9 @@ import pyarrow as pa
 
 from quire.models.base import Limits, ModelRefusal, Prompt
 
+# Fills a short text up to one trigram. As a lone surrogate, it is in no text and has no UTF-8 bytes.
+_PADDING = chr(0xD800)
+
 
 @dataclass(frozen=True)
 class HashingEmbedder:
@@ -33,31 +36,37 @@ class HashingEmbedder:
         return self._embed
 
     def _embed(self, texts: Sequence[str]) -> np.ndarray:
-        grams, rows, gram_nos = _distinct_trigrams([text.lower() for text in texts])
-        heads = np.frombuffer(b"".join([md5(gram.encode()).digest() for gram in grams]), ">u4")[::4]
-        buckets, signs = (heads >> 4) % self.dim, np.where(heads & 8, -1.0, 1.0)
-        sums = np.bincount(rows * self.dim + buckets[gram_nos], signs[gram_nos], len(texts) * self.dim)
-        return sums.reshape(len(texts), self.dim)
-
-
-def _distinct_trigrams(texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The batch's vocabulary, so that each gram is hashed once, and its distinct (text, gram) pairs."""
-    joined = "".join(texts)
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
-    owners = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    starts = np.flatnonzero(owners[:-2] == owners[2:])
+        padded = [text.lower().ljust(3, _PADDING) for text in texts]
+        lengths = np.fromiter(map(len, padded), np.int64, len(padded))
+        ends = np.cumsum(lengths)
+        grams, numbers = _number_trigrams("".join(padded), ends)
+        digests = b"".join([md5(gram.encode(errors="ignore")).digest() for gram in grams])
+        heads = np.frombuffer(digests, ">u4")[::4]
+        buckets, signs = (heads >> 4) % self.dim, np.where(heads & 8, -1, 1).astype(np.int8)
+
+        for start, end in zip((ends - lengths).tolist(), ends.tolist()):
+            numbers[start:end].sort()
+        is_new = np.concatenate([[True], numbers[1:] != numbers[:-1]])
+        is_new[ends[:-1]] = True
+        cells = np.repeat(np.arange(len(texts)) * self.dim, lengths)
+        cells += buckets.take(numbers)
+        return np.bincount(cells, signs.take(numbers) * is_new, len(texts) * self.dim).reshape(len(texts), self.dim)
+
+
+def _number_trigrams(joined: str, ends: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The vocabulary of a batch of texts, so that each gram is hashed once, and the gram at each position."""
+    points = np.frombuffer((joined + "  ").encode("utf-32-le", "surrogatepass"), "<u4")
     # A code point takes 21 bits, so three fit in one integer.
-    coded = pa.array((points[:-2] << 42 | points[1:-1] << 21 | points[2:])[starts]).dictionary_encode()
-    numbers = coded.indices.to_numpy()
-    examples = np.empty(len(coded.dictionary), np.int64)
-    examples[numbers] = starts
-    grams = [joined[start : start + 3] for start in examples.tolist()]
-
-    pairs = np.sort(owners[starts] << 32 | numbers)
-    short = [row for row, text in enumerate(texts) if len(text) < 3]
-    whole = np.array([row << 32 | number for number, row in enumerate(short, len(grams))], np.int64)
-    pairs = np.concatenate([pairs[np.diff(pairs, prepend=-1) != 0], whole])
-    return grams + [texts[row] for row in short], pairs >> 32, pairs & 0xFFFFFFFF
+    codes = points[:-2].astype(np.uint64)
+    for following in (points[1:-1], points[2:]):
+        codes <<= 21
+        codes |= following
+    # The last two positions of a text would reach into the next, so they repeat its last gram.
+    codes[ends - 1] = codes[ends - 2] = codes[ends - 3]
+    coded = pa.array(codes).dictionary_encode()
+    triples = coded.dictionary.to_numpy()[:, None] >> np.uint64([42, 21, 0]) & (2**21 - 1)
+    spelled = triples.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    return [spelled[start : start + 3] for start in range(0, len(spelled), 3)], coded.indices.to_numpy().copy()
 
 
 @dataclass(frozen=True)

@@ -47,7 +47,7 @@ def search_approximately(
     n_probe = int(reached.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probe)").first()[0] or 1)
     log.info("probing %d of %d lists", n_probe, len(centroids))
 
-    hits = materialize(search.in_lists(probe(queries, n_probe=n_probe), entries, k))
+    hits = materialize(search.in_lists(probe(queries, n_probe=n_probe, save=True), entries, k))
     served, ids = hits.where(f"rank = {k}"), list(search.query_id)
     n_short = n_queries - served.count()
     if n_short == 0:

@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quire.operators.skew import broadcast_if_few
+from quire.operators.skew import broadcast_if_few, is_among
 from quire.sources.storage import materialize
 
 _BLOCK_BYTES = 16 * 2**20
-# Up to this many distinct keys are pushed into the scan of the items as a filter.
-_MAX_PUSHED_KEYS = 64
 _MAX_TASKS = 100_000
 
 
@@ -59,8 +57,8 @@ class BlockJoin:
         keys = pc.unique(queries[self.within]) if self.within else None
         if len(queries) == 0:
             items = items.limit(0)
-        elif self.within and len(keys) <= _MAX_PUSHED_KEYS:
-            items = items.where(F.col(self.within).isin(keys.to_pylist()))
+        elif self.within:
+            items = items.where(is_among(self.within, keys.to_pylist()))
         shared = items.sparkSession.sparkContext.broadcast(queries.combine_chunks())
 
         def by_key(table: pa.Table) -> dict[int, pa.Table]:

@@ -54,23 +54,29 @@ class Chain:
         if self.top_k < 1 or self.max_chars < 1:
             raise ValueError("top_k and max_chars must be positive")
 
-    def retrieve(self, questions: DataFrame, index: IndexVersion) -> DataFrame:
-        """Each question's hits: ``question_id``, the ``tie_order`` columns, ``score`` and ``rank``."""
+    def retrieve(self, questions: DataFrame, index: IndexVersion, carry: Sequence[str] = ()) -> DataFrame:
+        """Each question's hits: ``question_id``, the ``tie_order`` and ``carry`` columns, ``score`` and ``rank``."""
         index.require_model(self.embedder)
         if not isinstance(self.embedder, Precomputed):
             questions = materialize(embed_text(questions, "question", self.embedder).drop("question"))
-        queries = questions.where(is_usable("embedding", self.embedder.dim))
-        search = VectorSearch(self.embedder.dim, item_id=self.tie_order, within=self.within)
-        own_k = "top_k" if "top_k" in questions.columns else None
+        queries, own_k = questions.where(is_usable("embedding", self.embedder.dim)), None
+        if "top_k" in queries.columns:
+            queries, own_k = queries.fillna({"top_k": self.top_k}), "top_k"
+        search = VectorSearch(self.embedder.dim, item_id=self.tie_order, carry=carry, within=self.within)
         if self.n_probe is None or index.centroids is None:
             return search.exact(queries, index.entries, self.top_k, own_k=own_k)
         return search.probed(queries, index.entries, index.centroids, self.n_probe, self.top_k, own_k=own_k)
 
     def prompts(self, questions: DataFrame, index: IndexVersion) -> DataFrame:
-        """Each question with its ``context``, ``sources``, ``prompt`` and the best hit's ``top_score``."""
+        """Each question with its ``context``, ``sources``, ``prompt`` and the best hit's ``top_score``.
+
+        Hits are ranked by id and score alone. Their text is read afterwards, from the parts of the
+        index that were searched.
+        """
         located = [name for name in self.tie_order if name != "chunk_id"]
-        texts = index.entries.select("chunk_id", *located, "content", F.lit(self.max_chars).alias("max_chars"))
-        hits = look_up(self.retrieve(questions, index), texts, self.tie_order)
+        scope = [name for name in (self.n_probe and "list_id", self.within) if name and name not in located]
+        texts = index.entries.select("chunk_id", *located, *scope, "content", F.lit(self.max_chars).alias("max_chars"))
+        hits = look_up(self.retrieve(questions, index, scope), texts, self.tie_order, scope)
         contexts = fold_contexts(hits, ["question_id"], self.top_k, ["score", *located])
         return with_prompts(questions.drop("embedding"), contexts, ["question_id"], F.lit(self.template))
 
@@ -86,11 +92,11 @@ class Chain:
     def answer_log(self, requests: DataFrame, index: IndexVersion, *, saved_calls: str | None = None) -> DataFrame:
         """Add ``answer, sources, top_score, error, chain`` to a log, answering each distinct question once."""
         asked = [name for name in ("question", "top_k", self.within) if name in requests.columns]
-        requests = materialize(requests.withColumn("question_id", fingerprint(*asked)))
-        distinct = requests.select("question_id", *asked).dropDuplicates(["question_id"])
+        requests = materialize(requests.withColumn("_asked", fingerprint(*asked)))
+        distinct = requests.selectExpr("_asked AS question_id", *asked).distinct()
         answers = self.answer(distinct, index, saved_calls=saved_calls)
-        results = answers.select("question_id", "answer", "sources", "top_score", "error", "chain")
-        return skew_join(requests, results, ["question_id"]).drop("question_id")
+        results = answers.selectExpr("question_id AS _asked", "answer", "sources", "top_score", "error", "chain")
+        return skew_join(requests, results, ["_asked"]).drop("_asked")
 
     def compare_models(
         self, questions: DataFrame, index: IndexVersion, new_embedder: Embedder, new_index: IndexVersion

@@ -126,11 +126,17 @@ def assign_lists(vectors: DataFrame, centroids: Centroids, *, measured_to: Centr
 
 
 def probe_lists(
-    vectors: DataFrame, centroids: Centroids, n_probe: int, avoid: tuple[str, Mapping[int, object]] | None = None
+    vectors: DataFrame,
+    centroids: Centroids,
+    n_probe: int,
+    *,
+    avoid: tuple[str, Mapping[int, object]] | None = None,
+    save: bool = False,
 ) -> DataFrame:
     """One row for each of a vector's ``n_probe`` closest lists: ``list_id``, and ``probe`` from 1.
 
     ``avoid`` is a column and a value for some lists. A vector with that value probes such a list last.
+    With ``save``, the lists are found once, however often the result is read.
     """
     if n_probe < 1:
         raise ValueError("n_probe must be positive")
@@ -153,11 +159,9 @@ def probe_lists(
             lists[rows] = ids[ordered % n_lists]
         return to_vectors(lists)
 
-    return (
-        vectors.withColumn("_lists", closest.asNondeterministic()("embedding", column))
-        .select(*vectors.columns, F.posexplode("_lists").alias("probe", "list_id"))
-        .withColumn("probe", F.expr("probe + 1"))
-    )
+    listed = vectors.withColumn("_lists", closest.asNondeterministic()("embedding", column))
+    probes = (materialize(listed) if save else listed).select("*", F.posexplode("_lists").alias("probe", "list_id"))
+    return probes.withColumn("probe", F.expr("probe + 1")).drop("_lists")
 
 
 def measure(vectors: DataFrame, centroids: Centroids) -> Clustering:

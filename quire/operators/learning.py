@@ -78,7 +78,7 @@ class Reranker:
         prior = labels.selectExpr("int(id)", f"array_repeat(0D, {len(_FEATURES)})")
         rows = examples.select("label", "features").union(prior).withColumn("features", array_to_vector("features"))
         # With this few features, reweighted least squares needs a tenth of the passes of L-BFGS.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+        regression = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.01, tol=1e-3)
         return cls(regression.fit(rows))
 
     @classmethod

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.vectors import to_unit_matrix
 from quire.operators.clustering import Centroids, assign_lists, check_lists, max_lists, measure, starting_points
-from quire.operators.skew import number_rows, top_per_key
+from quire.operators.skew import is_among, number_rows, top_per_key
 from quire.sources.storage import materialize
 
 _SEED_ROWS_PER_LIST = 512
@@ -66,7 +66,7 @@ def _seed_parts(members: DataFrame, centroids: Centroids, sizes: Mapping[int, in
     check_lists(len(sizes) + 4 * sum(fewest.values()), centroids.dim)
     if fewest:
         per_list = min(_SEED_ROWS_PER_LIST, 2 * max_lists(centroids.dim) // len(fewest))
-        oversized = members.where(f"parent IN ({', '.join(map(str, fewest))})")
+        oversized = members.where(is_among("parent", list(fewest)))
         drawn = top_per_key(oversized, ["parent"], [F.xxhash64("chunk_id"), "chunk_id"], per_list)
         picked = drawn.select("parent", "rank", "embedding").toArrow().sort_by("rank")
         units, owners = to_unit_matrix(picked["embedding"], centroids.dim), picked["parent"].to_numpy()

@@ -19,10 +19,24 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.quire.hotRows", "10000"))
 
 
-def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark a frame of narrow rows for broadcast if it has few enough; otherwise leave it to a shuffle."""
+def is_few(keys: DataFrame, count: int | None = None) -> bool:
+    """Whether a frame of narrow rows, counted here unless ``count`` is given, is small enough to broadcast."""
     limit = int(keys.sparkSession.conf.get("spark.quire.broadcastRows", "500000"))
-    return F.broadcast(keys) if (keys.count() if count is None else count) <= limit else keys
+    return (keys.count() if count is None else count) <= limit
+
+
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few; otherwise leave them to a shuffle."""
+    return F.broadcast(keys) if is_few(keys, count) else keys
+
+
+def is_among(column: str, values: Sequence[object]) -> Column:
+    """Like ``isin``, which takes seconds to pass thousands of values to the JVM one by one."""
+    if not values or type(values[0]) not in (int, str):
+        return F.col(column).isin(values)
+    # Text goes in as hex, so that nothing in it can be read as SQL.
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value) for value in values)
+    return F.expr(f"`{column}` IN ({', '.join(literals)})")
 
 
 def top_per_key(
@@ -64,15 +78,19 @@ def skew_join(
     return salted.drop("_salt")
 
 
-def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str]) -> DataFrame:
+def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str], stored_by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``items`` to narrow ``hits``.
 
-    Few hits are broadcast, which leaves the items where they are. Many are joined by a shuffle, salted
-    for the items that a large share of all queries found.
+    Few hits are broadcast, which leaves the items where they are, and only the parts of the items that
+    share the hits' ``stored_by`` columns are read. Many are joined by a shuffle, salted for the items
+    that a large share of all queries found.
     """
     hits = materialize(hits)
-    few = broadcast_if_few(hits)
-    return skew_join(hits, items, item_id) if few is hits else few.join(items, list(item_id))
+    if not is_few(hits):
+        return skew_join(hits, items.drop(*stored_by), item_id)
+    for name in stored_by:
+        items = items.where(is_among(name, hits.select(F.collect_set(name)).first()[0]))
+    return F.broadcast(hits).join(items.drop(*stored_by), list(item_id))
 
 
 def largest_group(rows: DataFrame, key: Sequence[str]) -> int:

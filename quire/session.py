@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +31,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the same settings, except for ``values``."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimiser knows to be empty."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply some settings for the length of a block, and then put back what was there."""

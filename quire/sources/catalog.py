@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.sources.storage import materialize, new_folder, unique_name
 
 _BUILT_IN_CATALOG = "spark_catalog"
+# The comment on the plain Parquet tables written here, which can be replaced by pointing them elsewhere.
+_OWN_TABLE = "Written by quire"
+# The default catalog and schema belong to the whole session, so threads take turns changing them.
+_DEFAULTS_LOCK = threading.RLock()
 
 
 def check_name(name: str, what: str) -> str:
@@ -46,22 +51,25 @@ class Namespace:
     def as_default(self) -> Iterator[None]:
         """Make this the session's catalog and schema, and restore the previous ones afterwards."""
         session = self.spark.catalog
-        previous_catalog, previous_schema = session.currentCatalog(), session.currentDatabase()
-        try:
-            session.setCurrentCatalog(self.catalog)
-            location = f" LOCATION {_literal(self._location)}" if self._location else ""
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}`{location}")
-            session.setCurrentDatabase(f"`{self.schema}`")
-            yield
-        finally:
-            session.setCurrentCatalog(previous_catalog)
-            if previous_schema:
-                session.setCurrentDatabase(previous_schema)
+        with _DEFAULTS_LOCK:
+            previous_catalog, previous_schema = session.currentCatalog(), session.currentDatabase()
+            try:
+                session.setCurrentCatalog(self.catalog)
+                location = f" LOCATION {_literal(self._location)}" if self._location else ""
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}`{location}")
+                session.setCurrentDatabase(f"`{self.schema}`")
+                yield
+            finally:
+                session.setCurrentCatalog(previous_catalog)
+                if previous_schema:
+                    session.setCurrentDatabase(previous_schema)
 
     def folder(self, name: str) -> str:
         """A path beside the schema's tables, for data that is not a table, such as an index."""
+        check_name(name, "folder")
         with self.as_default():
-            return self._folder(check_name(name, "folder"))
+            location = dict(self.spark.sql(f"DESCRIBE SCHEMA `{self.schema}`").collect())["Location"]
+        return f"{unquote(location) if self.catalog == _BUILT_IN_CATALOG else location}/{name}"
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
@@ -80,16 +88,17 @@ class Namespace:
         The files are complete before the name points at them, so a job that stops midway leaves
         the old table readable, and ``rows`` may be computed from the table that they replace.
         """
-        name = f"`{check_name(table, 'table')}`"
+        name = self._qualified(table)
         with self.as_default():
             exists = self.has(table)
-            if exists and not replace:
-                raise ValueError(f"table {self._qualified(table)} already exists")
-            if self.catalog == _BUILT_IN_CATALOG:
-                self._save_parquet(rows, table, exists)
-            else:
-                rows.writeTo(name).createOrReplace()
-            return self.spark.table(name)
+        if exists and not replace:
+            raise ValueError(f"table {name} already exists")
+        if self.catalog == _BUILT_IN_CATALOG:
+            self._save_parquet(rows, table, exists)
+        else:
+            rows.writeTo(name).createOrReplace()
+        with self.as_default():
+            return self.spark.table(f"`{table}`")
 
     def upsert(self, rows: DataFrame, table: str, keys: DataFrame) -> DataFrame:
         """Replace the stored rows that match ``keys`` with ``rows``, creating the table if needed."""
@@ -98,18 +107,14 @@ class Namespace:
         return self.save(rows, table, replace=True)
 
     def _save_parquet(self, rows: DataFrame, table: str, exists: bool) -> None:
-        name, path = self._qualified(table), self._folder(unique_name(table))
+        name, path = self._qualified(table), self.folder(unique_name(table))
         rows.write.parquet(path)
-        if exists and self.table(table).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-            return
         if exists:
+            if self.spark.catalog.getTable(name).description == _OWN_TABLE and self.table(table).dtypes == rows.dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+                return
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, path, "parquet", rows.schema.toNullable())
-
-    def _folder(self, name: str) -> str:
-        location = dict(self.spark.sql(f"DESCRIBE SCHEMA `{self.schema}`").collect())["Location"]
-        return f"{unquote(location) if self.catalog == _BUILT_IN_CATALOG else location}/{name}"
+        self.spark.catalog.createTable(name, path, "parquet", rows.schema.toNullable(), _OWN_TABLE)
 
     def _qualified(self, table: str) -> str:
         return f"`{self.catalog}`.`{self.schema}`.`{check_name(table, 'table')}`"

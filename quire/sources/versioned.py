@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from quire.session import no_rows
 from quire.sources.storage import Location, unique_name
 
 DELETED = "deleted"
@@ -159,10 +160,18 @@ class VersionedTable:
         return patches.drop("_age")
 
     def _tidied(self, manifest: Manifest) -> Manifest:
-        """Fold the patches into one, or into the base once they are half its size."""
-        if 2 * self._size(manifest.patches) < self._size(manifest.base):
-            return replace(manifest, patches=[self._write(self._folded(manifest))])
-        return self._compacted(manifest)
+        """Fold the newest patches together, back to one that is more than twice their size, or into the base.
+
+        So a row is rewritten only a logarithmic number of times, however long a stream runs.
+        """
+        sizes = [self._size([name]) for name in manifest.patches]
+        kept = len(sizes) - 2
+        while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        if kept <= 0 and self._size(manifest.base) <= 2 * sum(sizes):
+            return self._compacted(manifest)
+        newest = self._folded(replace(manifest, patches=manifest.patches[kept:]))
+        return replace(manifest, patches=[*manifest.patches[:kept], self._write(newest.hint("rebalance"))])
 
     def _compacted(self, manifest: Manifest) -> Manifest:
         base = self._write(self.read(manifest), manifest.partition_by)
@@ -174,7 +183,7 @@ class VersionedTable:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import posixpath
 import re
@@ -12,10 +13,11 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.session import session_settings
+from quire.session import no_rows, side_session
 from quire.sources.storage import Location
 
-_BYTES_PER_TASK = 32 * 2**20
+log = logging.getLogger(__name__)
+
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": "*.[dD][oO][cC][xX]",
@@ -48,14 +50,18 @@ def read_word_folder(spark: SparkSession, root: str) -> DataFrame:
     at or below a name that starts with ``_`` or a dot. File bytes are read only if selected.
     """
     root = Location(spark, root).qualified().rstrip("/")
+    if root.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("the JVM has no UTF-8 locale and will not see files with non-ASCII names; set LANG=C.UTF-8")
     literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root)
-    cores = spark.sparkContext.defaultParallelism
     # By default Spark starts a task per folder to list and per 32 files to read, which costs more
     # than the work itself when files are a few kilobytes each.
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores)}):
-        files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_root)
-    total_bytes = int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    files = files.coalesce(max(cores, total_bytes // _BYTES_PER_TASK))
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "16k",
+    }
+    scan = side_session(spark, for_small_files).read.format("binaryFile").options(**_READ_OPTIONS).load(literal_root)
+    # A union belongs to the session of its left side, while the scan keeps the settings of its own.
+    files = no_rows(spark, scan.schema).union(scan)
     return files.selectExpr(
         f"substring(path, {len(root) + 2}) AS path",
         "modificationTime AS modification_time",

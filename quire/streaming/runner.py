@@ -14,6 +14,7 @@ from quire.session import session_settings
 from quire.sources.storage import Location, materialize, unique_name
 from quire.sources.versioned import VersionedTable
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
 _STATE_STORE = "spark.sql.streaming.stateStore."
 # State on local disk rather than in the heap, since remembering every request id outgrows memory.
 STATE_ON_DISK = {
@@ -65,7 +66,9 @@ def replay(
     spark = log.sparkSession
     inbox, staging = f"{folder}/inbox", f"{folder}/{unique_name('staging')}"
     positioned = log.select("*", F.col("_metadata.row_index").alias("delivery"))
-    longest = positioned.selectExpr("coalesce(max(delivery), -1) + 1").first()[0]
+    n_rows, longest = positioned.selectExpr("count(*)", "max(delivery) + 1").first()
+    # Every state partition costs files and time in every batch, and Spark cannot merge them later.
+    partitions = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
     if longest:
         numbered = positioned.withColumn("delivery", F.expr(f"delivery * {n_batches} DIV {longest}"))
         numbered.write.partitionBy("delivery").parquet(staging)
@@ -76,4 +79,5 @@ def replay(
         if delivery.exists():
             delivery.move_to(Location(spark, f"{inbox}/{unique_name('delivery')}"))
             stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox)
-            run_available(spark, sink(stream, f"{folder}/checkpoint"))
+            with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+                run_available(spark, sink(stream, f"{folder}/checkpoint"))

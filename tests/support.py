@@ -20,6 +20,7 @@ SPLIT_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
 

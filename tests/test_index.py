@@ -1,5 +1,8 @@
 """The life of a vector index: building, resuming, syncing, migrating and rolling back."""
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -12,7 +15,7 @@ from quire.operators.keywords import KeywordIndex
 from quire.operators.search import VectorSearch
 from quire.plans import indexes
 from quire.plans.inputs import load_centroids
-from quire.sources.tables import STORED_MODEL, load_table, load_vectors
+from quire.sources.tables import STORED_MODEL, load_request_vectors, load_table, load_vectors
 from quire.sources.versioned import Manifest
 from tests import brute_force as plain
 from tests.fakes import CallLog, LoggingEmbedder
@@ -117,6 +120,19 @@ def test_a_probed_search_reads_only_its_lists(spark, index, tiny_data_dir):
     assert_rows(search.probed(questions, entries, centroids, len(centroids)), tuples(search.exact(questions, vectors)))
 
 
+@pytest.mark.parametrize("within", [None, "folder"])
+def test_a_chain_that_probes_every_list_answers_like_an_exact_one(spark, index, odd_data_dir, within):
+    vectors = load_vectors(spark, odd_data_dir, "source_chunks").where("content != ''")
+    version = index.publish(vectors, STORED_MODEL, load_centroids(spark, odd_data_dir))
+    questions = load_request_vectors(spark, odd_data_dir).selectExpr(
+        "request_id AS question_id", "'' AS question", "folder", "embedding", "nullif(int(request_id % 4), 0) AS top_k"
+    )
+    exact = Chain(embedder=STORED_MODEL, within=within)
+    probed = replace(exact, n_probe=len(version.centroids)).answer(questions, version)
+    assert_rows(probed, tuples(exact.answer(questions, version)))
+    assert re.search(r"PartitionFilters: \[list_id#\d+L IN", plan_of(probed))
+
+
 def test_each_sub_list_is_published_with_its_own_centroid(spark, index, odd_data_dir):
     indexes.split_oversized_lists(spark, odd_data_dir, out=index.path)
     split = index.open()

@@ -149,17 +149,18 @@ def test_rerank_search_hits_reorders_the_nearest_chunks(spark, tables):
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
 
 
-def test_reranking_finds_more_expected_phrases_for_held_out_questions(spark, data_dir):
+def test_reranking_puts_the_expected_phrase_first_for_every_held_out_question(spark, data_dir):
     judgments, questions, chunks = load_tables(spark, data_dir, "judgments", "eval_questions", "source_chunks")
     held_out = "question_id % 2 = 0"
     reranker = Reranker.fit(pair_features(labelled_pairs(judgments.where(f"NOT {held_out}")), questions, chunks, 64))
-    nearest = searches.search_exact(spark, data_dir, k=50).where(held_out)
+    candidates = searches.search_exact(spark, data_dir, k=50).where(held_out).select("question_id", "chunk_id")
 
-    def right_first_hits(hits):
-        found = hits.where("rank = 1").join(chunks, "chunk_id").join(questions, "question_id")
-        return found.where("contains(content, expected_phrase)").count()
+    def answerable(hits):
+        found = hits.join(chunks, "chunk_id").join(questions, "question_id")
+        return set(tuples(found.where("contains(content, expected_phrase)").select("question_id")))
 
-    assert right_first_hits(reranker.rerank(pair_features(nearest, questions, chunks, 64))) > right_first_hits(nearest)
+    first_hits = reranker.rerank(pair_features(candidates, questions, chunks, 64), k=1)
+    assert answerable(first_hits) == answerable(candidates) != set()
 
 
 def test_the_saved_reranker_is_accurate_on_held_out_questions(spark, data_dir, tmp_path):

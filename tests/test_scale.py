@@ -69,7 +69,7 @@ def test_the_single_precision_screen_never_changes_a_result(noise, allow):
     left, right = (m.astype(float) / np.linalg.norm(m.astype(float), axis=1, keepdims=True) for m in (left, right))
     ranked = np.argsort(-np.round(left @ right.T, 6), kind="stable")
     expected = [row[row > bar][:5] if allow else row[:5] for row, bar in zip(ranked, lowest)]
-    assert found["id"].to_pylist() == np.concatenate(expected).tolist()
+    assert found.sort_by("query")["id"].to_pylist() == np.concatenate(expected).tolist()
 
 
 @pytest.mark.parametrize("shape", ["no structure", "one huge document"])

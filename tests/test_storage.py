@@ -52,6 +52,13 @@ def test_a_table_is_replaced_only_on_request(spark):
     assert defaults(spark) == before
 
 
+def test_a_table_in_another_format_can_be_replaced(spark):
+    namespace = Namespace.fresh(spark)
+    with namespace.as_default():
+        spark.range(5).write.format("json").saveAsTable("chunks")
+    assert_rows(namespace.save(spark.range(1), "chunks", replace=True), [(0,)])
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     namespace, before = Namespace(spark, "awkward_place", location=f"{tmp_path}/it's 文書 100%"), defaults(spark)
     namespace.save(spark.range(1), "chunks")
