@@ -133,7 +133,7 @@ def chunk_by_topic_shift(documents: DataFrame, embedder: Embedder, boundaries_pe
     """
     if boundaries_per_cut < 1:
         raise ValueError("boundaries_per_cut must be positive")
-    split = for_model(documents.where("text != ''"), embedder).withColumn("text", sentences("text"))
+    split = for_model(documents, embedder).withColumn("text", sentences("text"))
     weakest = f"""slice(sort_array(transform(_scores, (score, i) -> struct(score, i + 1 AS cut))),
                         1, size(_scores) DIV {boundaries_per_cut})"""
     pieces = (
@@ -152,7 +152,7 @@ def chunk_by_topic_shift(documents: DataFrame, embedder: Embedder, boundaries_pe
                size(stretch) AS n_sentences,
                array_join(stretch, '') AS content,
                length(array_join(stretch, '')) AS advance))""",
-    )
+    ).where("n_sentences > 0")
 
 
 def _explode_pieces(documents: DataFrame, pieces: str) -> DataFrame:

@@ -47,7 +47,7 @@ def score_replies(runs: DataFrame, run_replies: DataFrame, questions: DataFrame)
 
 def reply_grounding(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int = 5) -> DataFrame:
     """Per reply, the share of its trigrams that its sources contain, and the source that holds the most."""
-    replies = _with_sources(run_replies, run_hits, chunks.withColumn("content", F.lower("content")), depth)
+    replies = _with_sources(run_replies, run_hits, chunks, depth, F.lower("content"))
     held = F.transform("sources", lambda source: held_trigrams(F.col("grams"), source["content"]))
     return (
         replies.where("length(lower(reply)) >= 3")
@@ -79,7 +79,7 @@ def grade_replies(
     """
     case = F.to_json(F.struct("question", "expected", "reply"))
     prompts = (
-        _with_sources(run_replies, run_hits, chunks, depth)
+        _with_sources(run_replies, run_hits, chunks, depth, F.col("content"))
         .join(questions.selectExpr("question_id", "question", "expected_phrase AS expected"), "question_id", "left")
         .withColumn("context", F.array_join("sources.content", "\n\n"))
         .withColumn("prompt", F.concat(F.lit(GRADING_INSTRUCTIONS), "context", F.lit("\n\n"), case))
@@ -106,9 +106,11 @@ def mean_grades(grades: DataFrame) -> DataFrame:
     )
 
 
-def _with_sources(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int) -> DataFrame:
+def _with_sources(
+    run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int, content: Column
+) -> DataFrame:
     """The last replies with their ``sources`` in rank order: at most ``depth`` chunks that have content."""
-    texts = chunks.where("content IS NOT NULL").select("chunk_id", "content")
+    texts = chunks.where("content IS NOT NULL").select("chunk_id", content.alias("content"))
     hits = skew_join(best_ranks(run_hits, depth), texts, ["chunk_id"], like=run_hits)
     sources = hits.groupBy(*SEARCH).agg(F.expr("sort_array(collect_list(struct(rank, chunk_id, content))) AS sources"))
     replies = last_replies(run_replies).join(sources, SEARCH, "left")

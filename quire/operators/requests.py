@@ -21,26 +21,28 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     # first element of an array that ends in the payload's hash shows whether anything followed it.
     wrapped = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
     is_object = r"try_variant_get(_body, '$[1]', 'bigint') = xxhash64(payload) AND payload RLIKE r'^\s*\{'"
-    # Exploding one element keeps a later filter from parsing the body again for each field.
-    fields = requests.selectExpr("*", f"explode(array({wrapped})) AS _body").selectExpr(
-        "*",
-        f"nullif({_typed('query', 'STRING')}, '') AS _query",
-        f"{_typed('top_k', 'BIGINT')} AS _top_k",
-        "array_size(try_variant_get(_body, '$[0].history', 'array<variant>')) AS _n_history",
-    )
-    error = f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN _query IS NULL THEN 'no_query' END"
-    return fields.withColumn("error", F.expr(error)).select(
-        *requests.columns,
-        F.expr("if(error IS NULL, _query, NULL) AS question"),
-        F.expr(f"if(error IS NULL, int(if(_top_k BETWEEN 1 AND {MAX_TOP_K}, _top_k, {DEFAULT_TOP_K})), NULL) AS top_k"),
-        F.expr("if(error IS NULL, coalesce(_n_history, 0), NULL) AS n_history"),
-        "error",
+    fields = f"""if({is_object}, struct(
+        nullif({_typed("query", "STRING")}, '') AS query,
+        {_typed("top_k", "BIGINT")} AS top_k,
+        array_size(try_variant_get(_body, '$[0].history', 'array<variant>')) AS n_history), NULL)"""
+    top_k = f"int(if(_fields.top_k BETWEEN 1 AND {MAX_TOP_K}, _fields.top_k, {DEFAULT_TOP_K}))"
+    # Exploding a single element keeps a later filter from computing it again.
+    return (
+        requests.selectExpr("*", f"explode(array({wrapped})) AS _body")
+        .selectExpr("* EXCEPT (_body)", f"explode(array({fields})) AS _fields")
+        .selectExpr(
+            "* EXCEPT (_fields)",
+            "_fields.query AS question",
+            f"if(_fields.query IS NULL, NULL, {top_k}) AS top_k",
+            "if(_fields.query IS NULL, NULL, coalesce(_fields.n_history, 0)) AS n_history",
+            "CASE WHEN _fields IS NULL THEN 'bad_json' WHEN _fields.query IS NULL THEN 'no_query' END AS error",
+        )
     )
 
 
 def valid_questions(requests: DataFrame) -> DataFrame:
     """The parsed requests that hold a question."""
-    return parse_requests(requests).where("error IS NULL").drop("payload", "error")
+    return parse_requests(requests).where("question IS NOT NULL").drop("payload", "error")
 
 
 def expand_follow_ups(requests: DataFrame, max_earlier: int = 3, max_chars: int = 1000) -> DataFrame:

@@ -19,15 +19,15 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.quire.hotRows", "10000"))
 
 
-def is_few(keys: DataFrame, count: int | None = None) -> bool:
-    """Whether a frame of narrow rows, counted here unless ``count`` is given, is small enough to broadcast."""
-    limit = int(keys.sparkSession.conf.get("spark.quire.broadcastRows", "500000"))
-    return (keys.count() if count is None else count) <= limit
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows, such as ids or hits, that are broadcast."""
+    return int(spark.conf.get("spark.quire.broadcastRows", "500000"))
 
 
 def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few; otherwise leave them to a shuffle."""
-    return F.broadcast(keys) if is_few(keys, count) else keys
+    """Mark narrow rows for broadcast if they are few, counting them unless ``count`` is given."""
+    count = keys.count() if count is None else count
+    return F.broadcast(keys) if count <= broadcast_rows(keys.sparkSession) else keys
 
 
 def is_among(column: str, values: Sequence[object]) -> Column:
@@ -85,11 +85,12 @@ def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str], stored_by
     share the hits' ``stored_by`` columns are read. Many are joined by a shuffle, salted for the items
     that a large share of all queries found.
     """
-    hits = materialize(hits)
-    if not is_few(hits):
+    hits, limit = materialize(hits), broadcast_rows(hits.sparkSession)
+    parts = hits.groupBy(*stored_by).count().limit(limit + 1).toArrow()
+    if parts["count"].to_numpy().sum() > limit:
         return skew_join(hits, items.drop(*stored_by), item_id)
     for name in stored_by:
-        items = items.where(is_among(name, hits.select(F.collect_set(name)).first()[0]))
+        items = items.where(is_among(name, parts[name].unique().to_pylist()))
     return F.broadcast(hits).join(items.drop(*stored_by), list(item_id))
 
 

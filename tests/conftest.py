@@ -2,8 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
-from quire.session import build_session, session_settings
+from quire.session import build_session, session_settings, side_session
 from tests.odd_tables import OddTables, write_tables
 from tests.support import SPLIT_EVERYTHING
 
@@ -51,9 +52,14 @@ def empty_data_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "odd_split", "empty"])
-def tables(request):
-    """A folder of input tables: the sample data, the odd rows under either kind of plan, and no rows at all."""
-    if request.param == "odd_split":
-        request.getfixturevalue("split_everything")
-    return request.getfixturevalue({"sample": "data_dir", "empty": "empty_data_dir"}.get(request.param, "odd_data_dir"))
+@pytest.fixture(scope="session")
+def table_sets(spark, data_dir, odd_data_dir, empty_data_dir):
+    """A session and a folder of input tables for each of the ways in which every job is checked."""
+    # PySpark sets up its channel for foreachBatch on first use, which two threads must not do at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    return {
+        "sample tables": (side_session(spark, {}), data_dir),
+        "odd tables": (side_session(spark, {}), odd_data_dir),
+        "odd tables under the plans for large inputs": (side_session(spark, SPLIT_EVERYTHING), odd_data_dir),
+        "empty tables": (side_session(spark, {}), empty_data_dir),
+    }

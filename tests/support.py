@@ -2,6 +2,7 @@
 
 import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -24,6 +25,25 @@ SPLIT_EVERYTHING = {
 }
 
 
+def check_all(table_sets, check):
+    """Run ``check(spark, tables)`` on every table set, side by side, since one small job leaves most cores idle."""
+    with ThreadPoolExecutor(len(table_sets)) as pool:
+        runs = {name: pool.submit(check, *arguments) for name, arguments in table_sets.items()}
+    for name, run in runs.items():
+        if error := run.exception():
+            error.add_note(f"on the {name}")
+            raise error
+
+
+def on_all_tables(check):
+    """Turns ``check(spark, tables)`` into a test of every table set."""
+
+    def test(table_sets):
+        check_all(table_sets, check)
+
+    return test
+
+
 def arrow_table(rows, ddl):
     """Tuples as an Arrow table with the given Spark schema. Columns missing at the end are null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

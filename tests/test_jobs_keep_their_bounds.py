@@ -12,7 +12,7 @@ from quire.plans.indexes_sql import INDEXED_VECTORS
 from quire.sources.tables import load_tables
 from quire.sources.versioned import VersionedTable
 from tests.brute_force import group_means, mean_similarity, unit_vectors
-from tests.support import assert_rows, dicts, run_sql, table_rows, tuples
+from tests.support import assert_rows, dicts, on_all_tables, run_sql, table_rows, tuples
 
 
 def given_lists(tables):
@@ -47,16 +47,19 @@ def assert_near_neighbours(rows, queries, items, k, allowed=lambda query, item:
     assert good >= 0.9 * len(rows)
 
 
+@on_all_tables
 def test_search_approximate(spark, tables):
     queries, items = unit_vectors(tables, "chat_requests"), unit_vectors(tables, "source_chunks")
     assert_near_neighbours(tuples(searches.search_approximate(spark, tables)), queries, items, 5)
 
 
+@on_all_tables
 def test_search_quantized_index(spark, tables):
     queries, items = unit_vectors(tables, "eval_questions"), unit_vectors(tables, "source_chunks")
     assert_near_neighbours(tuples(searches.search_quantized_index(spark, tables)), queries, items, 5)
 
 
+@on_all_tables
 def test_find_related_chunks(spark, tables):
     units = unit_vectors(tables, "source_chunks")
     documents = {row["chunk_id"]: row["doc_id"] for row in table_rows(tables, "source_chunks")}
@@ -64,6 +67,7 @@ def test_find_related_chunks(spark, tables):
     assert_near_neighbours(links, units, units, 3, lambda a, b: documents[a] != documents[b])
 
 
+@on_all_tables
 def test_train_index_centroids(spark, tables):
     units = unit_vectors(tables, "source_chunks")
     lists = assert_sound_clustering(tuples(indexes.train_index_centroids(spark, tables)), units, 32)
@@ -71,6 +75,7 @@ def test_train_index_centroids(spark, tables):
     assert_rows(indexes.train_index_centroids(spark, tables).drop("similarity"), lists.items())
 
 
+@on_all_tables
 def test_cluster_question_topics(spark, tables):
     units, rows = unit_vectors(tables, "chat_requests"), tuples(request_log.cluster_question_topics(spark, tables))
     topics = assert_sound_clustering(rows, units, 20)
@@ -79,7 +84,8 @@ def test_cluster_question_topics(spark, tables):
     assert {key for key, *_, is_example in rows if is_example} == set(examples.values())
 
 
-def test_split_oversized_lists(spark, tables, odd_data_dir, request):
+def checked_split_gain(spark, tables):
+    """Check the sizes of a split, and return how much more compact it is than dealing chunks out in turn."""
     rows, lists = sorted(tuples(indexes.split_oversized_lists(spark, tables))), given_lists(tables)
     assert [row[:2] for row in rows] == sorted(lists.items())
     limit, split, dealt = math.ceil(len(lists) / 32), {}, {}
@@ -91,16 +97,25 @@ def test_split_oversized_lists(spark, tables, odd_data_dir, request):
         if size > limit:
             split |= {key: (list_id, sub_list) for key, sub_list in members.items()}
             dealt |= {key: (list_id, turn % len(sizes)) for turn, key in enumerate(members)}
-    if split:
-        units = unit_vectors(tables, "source_chunks")
-        gain = mean_similarity(units, split) - mean_similarity(units, dealt)
-        assert gain > 0
-        if tables == odd_data_dir:
-            reason = "known limit: sub-lists of three vectors, from lists of copies and pure noise, gain only 0.016"
-            request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
-        assert gain >= 0.02
+    units = unit_vectors(tables, "source_chunks")
+    return mean_similarity(units, split) - mean_similarity(units, dealt) if split else math.inf
+
+
+@on_all_tables
+def test_split_oversized_lists(spark, tables):
+    assert checked_split_gain(spark, tables) > 0
+
+
+def test_split_lists_are_compact(spark, data_dir):
+    assert checked_split_gain(spark, data_dir) >= 0.02
+
+
+@pytest.mark.xfail(reason="known limit: sub-lists of three, from lists of copies and noise, gain less", strict=True)
+def test_split_lists_of_three_vectors_are_compact(spark, odd_data_dir):
+    assert checked_split_gain(spark, odd_data_dir) >= 0.02
 
 
+@on_all_tables
 def test_quantize_index(spark, tables):
     units, rows = unit_vectors(tables, "source_chunks"), sorted(tuples(indexes.quantize_index(spark, tables)))
     assert [row[0] for row in rows] == list(units)
@@ -110,6 +125,7 @@ def test_quantize_index(spark, tables):
         assert np.abs(codes * scale - units[key]).max() <= 0.501 * scale
 
 
+@on_all_tables
 def test_summarize_endpoint_usage(spark, tables):
     groups = defaultdict(list)
     for row in {row["request_id"]: row for row in table_rows(tables, "chat_requests")}.values():
@@ -131,6 +147,7 @@ def test_summarize_endpoint_usage(spark, tables):
                 assert np.mean(latencies < value) <= share + 0.01 and np.mean(latencies <= value) >= share - 0.01
 
 
+@on_all_tables
 def test_train_reranker_scores_every_labelled_pair(spark, tables):
     sql = """
         SELECT question_id, chunk_id, (max(grade) >= 1)::INT, question_id % 5 = 0
@@ -140,6 +157,7 @@ def test_train_reranker_scores_every_labelled_pair(spark, tables):
     assert_rows(scored.drop("probability"), [row.values() for row in run_sql(sql, tables).to_pylist()])
 
 
+@on_all_tables
 def test_rerank_search_hits_reorders_the_nearest_chunks(spark, tables):
     candidates = tuples(searches.search_exact(spark, tables, k=50))
     nearest = {(question, rank): chunk for question, rank, chunk, _ in candidates}

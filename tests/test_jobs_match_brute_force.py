@@ -12,7 +12,7 @@ from quire.plans import end_to_end, evaluations, hosted, indexes, request_log, s
 from quire.plans.answers_sql import REPLAYED_ANSWERS
 from quire.plans.shared_sql import nearest, usable
 from tests import brute_force as plain
-from tests.support import assert_matches_sql, assert_rows, dicts, run_sql, table_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, dicts, on_all_tables, run_sql, table_rows, tuples
 
 
 def listed_files(tables):
@@ -45,12 +45,14 @@ def last_replies(tables):
     return {search: reply for search, reply in replies.items() if reply is not None}
 
 
+@on_all_tables
 def test_extract_word_text(spark, tables):
     parsed = {path: plain.xml_part(content) for path, content in listed_files(tables).items()}
     expected = [(path, root and plain.node_text(root), error) for path, (root, error) in parsed.items()]
     assert_rows(word_files.extract_word_text(spark, tables), expected)
 
 
+@on_all_tables
 def test_extract_word_tables(spark, tables):
     expected = []
     for path, content in readable_files(tables).items():
@@ -70,6 +72,7 @@ def test_extract_word_tables(spark, tables):
     assert_rows(word_files.extract_word_tables(spark, tables), expected)
 
 
+@on_all_tables
 def test_chunk_word_table_rows(spark, tables):
     lines = defaultdict(list)
     for path, table_no, row_no, _, _, text, header in sorted(tuples(word_files.extract_word_tables(spark, tables))):
@@ -79,6 +82,7 @@ def test_chunk_word_table_rows(spark, tables):
     assert_rows(word_files.chunk_word_table_rows(spark, tables), [(*key, "\n".join(own)) for key, own in lines.items()])
 
 
+@on_all_tables
 def test_extract_word_notes(spark, tables):
     expected = []
     for path, content in readable_files(tables).items():
@@ -93,6 +97,7 @@ def test_extract_word_notes(spark, tables):
     assert_rows(word_files.extract_word_notes(spark, tables), expected)
 
 
+@on_all_tables
 def test_extract_word_properties(spark, tables):
     expected = []
     for path, content in readable_files(tables).items():
@@ -109,6 +114,7 @@ def test_extract_word_properties(spark, tables):
     assert_rows(word_files.extract_word_properties(spark, tables), expected)
 
 
+@on_all_tables
 def test_chunk_word_sections(spark, tables):
     expected = []
     for path, content in readable_files(tables).items():
@@ -129,11 +135,13 @@ def test_chunk_word_sections(spark, tables):
     assert_rows(word_files.chunk_word_sections(spark, tables), expected)
 
 
+@on_all_tables
 def test_ingest_word_folder(spark, tables):
     expected = [(f"{path}#{n}", path, n, 400 * n, chunk) for (path, n), chunk in ingested_chunks(tables).items()]
     assert_rows(word_files.ingest_word_folder(spark, tables), expected)
 
 
+@on_all_tables
 def test_refresh_chunk_table(spark, tables):
     modified = {row["path"]: row["modification_time"] for row in table_rows(tables, "word_files")}
     events = {p: e for p, e in plain.last_events(tables).items() if p not in modified or e["event_time"] >= modified[p]}
@@ -147,12 +155,14 @@ def test_refresh_chunk_table(spark, tables):
     assert_rows(word_files.refresh_chunk_table(spark, tables), expected)
 
 
+@on_all_tables
 def test_stream_word_uploads(spark, tables):
     events = plain.last_events(tables).values()
     expected = [(e["path"], n, chunk, e["event_id"]) for e in events for n, chunk in enumerate(plain.event_chunks(e))]
     assert_rows(streams.stream_word_uploads(spark, tables), expected)
 
 
+@on_all_tables
 def test_word_folder_to_answers(spark, tables):
     chunks = ingested_chunks(tables)
     units = {key: v / np.linalg.norm(v) for key, chunk in chunks.items() if (v := plain.embed(chunk)).any()}
@@ -167,6 +177,7 @@ def test_word_folder_to_answers(spark, tables):
     assert_rows(end_to_end.word_folder_to_answers(spark, tables), expected)
 
 
+@on_all_tables
 def test_embed_with_hosted_model_as_a_dry_run(spark, tables):
     expected = [
         (f"{path}#{n}", path, n, "trigram-hash-256", 256, float(np.linalg.norm(plain.embed(chunk))), None)
@@ -175,18 +186,21 @@ def test_embed_with_hosted_model_as_a_dry_run(spark, tables):
     assert_rows(hosted.embed_with_hosted_model(spark, tables), expected)
 
 
+@on_all_tables
 def test_answer_with_hosted_model_as_a_dry_run(spark, tables):
     answers = hosted.answer_with_hosted_model(spark, tables).where("error IS NULL AND model_id = 'first-line'")
     sql = f"SELECT request_id, answer, sources FROM ({REPLAYED_ANSWERS})"
     assert_matches_sql(answers.select("request_id", "answer", "sources"), sql, tables)
 
 
+@on_all_tables
 def test_judge_replies_with_model_grades_every_reply(spark, tables):
     rows = dicts(hosted.judge_replies_with_model(spark, tables))
     assert {row["run_id"]: row["n_replies"] for row in rows} == Counter(run for run, _ in last_replies(tables))
     assert all(row["n_ungraded"] == 0 and 1 <= row["faithfulness"] <= 5 for row in rows)
 
 
+@on_all_tables
 def test_build_vector_index(spark, tables):
     expected = [
         (c["chunk_id"], c["doc_id"], c["folder"], c["lang"], hashlib.sha256(c["content"].encode()).hexdigest(), norm, 1)
@@ -198,6 +212,7 @@ def test_build_vector_index(spark, tables):
     assert entries.select("content_hash", "list_id").distinct().count() == len({row[4] for row in expected})
 
 
+@on_all_tables
 def test_build_keyword_index(spark, tables):
     postings = defaultdict(list)
     for chunk in table_rows(tables, "source_chunks"):
@@ -210,10 +225,12 @@ def test_build_keyword_index(spark, tables):
     assert_rows(indexes.build_keyword_index(spark, tables), expected)
 
 
+@on_all_tables
 def test_search_keywords(spark, tables):
     assert_rows(searches.search_keywords(spark, tables), plain.bm25(tables, 5))
 
 
+@on_all_tables
 def test_search_hybrid(spark, tables):
     by_vector = nearest(usable("eval_questions"), "question_id", usable("source_chunks"), "chunk_id", 50)
     ranks = defaultdict(lambda: defaultdict(lambda: [None, None]))
@@ -228,6 +245,7 @@ def test_search_hybrid(spark, tables):
     assert_rows(searches.search_hybrid(spark, tables), expected)
 
 
+@on_all_tables
 def test_evaluate_replies(spark, tables):
     def squeezed(text):
         return re.sub("[ \t\r\n]", "", plain.fold(text or ""))
@@ -246,6 +264,7 @@ def test_evaluate_replies(spark, tables):
     assert_rows(evaluations.evaluate_replies(spark, tables), expected)
 
 
+@on_all_tables
 def test_calibrate_hit_scores(spark, tables):
     sql = """
         SELECT score, count(*) AS n, sum(is_relevant::INT)::BIGINT AS relevant
@@ -264,6 +283,7 @@ def test_calibrate_hit_scores(spark, tables):
     assert_rows(evaluations.calibrate_hit_scores(spark, tables), expected)
 
 
+@on_all_tables
 def test_find_frequent_questions(spark, tables):
     asked = defaultdict(lambda: defaultdict(list))
     for row in {row["request_id"]: row for row in table_rows(tables, "chat_requests")}.values():

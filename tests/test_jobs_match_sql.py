@@ -20,7 +20,7 @@ from quire.plans import (
     word_files,
     word_files_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, check_all
 
 SQL_BY_JOB = {
     word_files.scan_word_folder: word_files_sql.WORD_FILE_LISTING,
@@ -75,5 +75,5 @@ SQL_BY_JOB = {
 
 
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), SQL_BY_JOB[job], tables)
+def test_job_matches_its_sql(table_sets, job):
+    check_all(table_sets, lambda spark, tables: assert_matches_sql(job(spark, tables), SQL_BY_JOB[job], tables))
