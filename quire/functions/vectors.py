@@ -45,6 +45,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """A batch of usable vectors as the rows of a new double-precision matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if (vectors.value_lengths().fill_null(0).to_numpy() != dim).any():
+        raise ValueError(f"expected only vectors of dimension {dim}")
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), dim)
 
 

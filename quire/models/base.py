@@ -20,12 +20,17 @@ class ModelRefusal(Exception):
     """The model rejects this input, so that trying it again is pointless."""
 
 
+class ModelUnavailable(Exception):
+    """No call can succeed for now, as with a wrong token or a lasting outage. This stops the job."""
+
+
 @dataclass(frozen=True)
 class Limits:
     """How a model may be called. The defaults suit a model that runs inside the task.
 
     A shared endpoint sets ``max_tasks``: the rows then go to exactly that many tasks, and each
-    keeps to its share of ``calls_per_second``, which bounds the rate of the whole cluster.
+    keeps to its share of ``calls_per_second``, which bounds the rate of the whole cluster. After
+    ``max_failures_in_a_row`` calls that failed every attempt, a task takes the model to be down.
     """
 
     batch_size: int = 4096
@@ -34,11 +39,11 @@ class Limits:
     calls_per_second: float | None = None
     attempts: int = 3
     backoff_seconds: float = 0.0
+    max_failures_in_a_row: int | None = None
     rows_per_save: int = 1_000_000_000
 
     def __post_init__(self) -> None:
-        sizes = (self.batch_size, self.batch_chars, self.max_tasks, self.attempts, self.rows_per_save)
-        if any(value is not None and value <= 0 for value in (*sizes, self.calls_per_second)):
+        if any(value is not None and value <= 0 for name, value in vars(self).items() if name != "backoff_seconds"):
             raise ValueError("limits must be positive")
         if self.calls_per_second and not self.max_tasks:
             raise ValueError("a rate limit needs max_tasks, to be shared out among the tasks")
@@ -109,17 +114,25 @@ class PacedModel:
         self._interval = limits.max_tasks / limits.calls_per_second if limits.calls_per_second else 0.0
         self._clock = clock
         self._next_call = clock.monotonic()
+        self._failures_in_a_row = 0
 
     def __call__(self, request: Any) -> Any:
-        for failures in range(self._limits.attempts - 1):
+        for attempt in range(self._limits.attempts):
             try:
-                return self._call_in_turn(request)
-            except ModelRefusal:
+                response = self._call_in_turn(request)
+            except (ModelRefusal, ModelUnavailable):
                 raise
             except Exception as error:
-                pause = max(self._limits.backoff_seconds * 2**failures, getattr(error, "retry_after", 0.0))
+                failure = error
+                pause = max(self._limits.backoff_seconds * 2**attempt, getattr(error, "retry_after", 0.0))
                 self._next_call = max(self._next_call, self._clock.monotonic() + pause)
-        return self._call_in_turn(request)
+            else:
+                self._failures_in_a_row = 0
+                return response
+        self._failures_in_a_row += 1
+        if self._failures_in_a_row == self._limits.max_failures_in_a_row:
+            raise ModelUnavailable(f"{self._failures_in_a_row} calls in a row failed: {describe(failure)}")
+        raise failure
 
     def _call_in_turn(self, request: Any) -> Any:
         now = self._clock.monotonic()

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from quire.models.base import ChatModel, Embedder, Limits, ModelError, ModelRefusal, Prompt
+from quire.models.base import ChatModel, Embedder, Limits, ModelError, ModelRefusal, ModelUnavailable, Prompt
 from quire.models.offline import ExtractiveChat, HashingEmbedder, OverlapGrader
 
 log = logging.getLogger(__name__)
@@ -25,11 +25,14 @@ HOSTED_LIMITS = Limits(
     calls_per_second=40.0,
     attempts=5,
     backoff_seconds=1.0,
+    max_failures_in_a_row=20,
     rows_per_save=1_000_000,
 )
 
 # HTTP statuses that blame the input: bad request, too large and unprocessable.
 _REFUSED_STATUSES = (400, 413, 422)
+# HTTP statuses that blame the settings: unauthorised, forbidden and not found.
+_FATAL_STATUSES = (401, 403, 404)
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,8 @@ class Endpoint:
         headers = {"Content-Type": "application/json"}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         if self.token_variable:
+            if self.token_variable not in os.environ:
+                raise ModelUnavailable(f"the executors have no environment variable {self.token_variable}")
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.token_variable].strip()}")
         try:
             with self.send(request, timeout=self.timeout_seconds) as response:
@@ -56,6 +61,8 @@ class Endpoint:
         except urllib.error.HTTPError as error:
             if error.code in _REFUSED_STATUSES:
                 raise ModelRefusal(f"http_{error.code}") from error
+            if error.code in _FATAL_STATUSES:
+                raise ModelUnavailable(f"http_{error.code}") from error
             pause = error.headers.get("Retry-After", "")
             raise ModelError(f"http_{error.code}", float(pause) if pause.isdecimal() else 0.0) from error
 

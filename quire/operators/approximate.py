@@ -32,8 +32,8 @@ def search_approximately(
     probe for the wanted ``recall`` is measured on this data. A query whose lists hold too few items is
     searched exhaustively instead, so every query gets ``k`` hits if that many exist.
     """
-    queries = materialize(queries.select(search.query_columns))
-    items = materialize(_without_spare_copies(search, items.select(search.item_columns), k))
+    queries = materialize(search.usable_queries(queries))
+    items = materialize(_without_spare_copies(search, search.usable_items(items), k))
     n_queries, n_items = queries.count(), items.count()
     if n_queries == 0 or n_items == 0:
         return search.exact(queries, items, k)
@@ -69,7 +69,7 @@ def probe_recall(
 
     An exact hit is found whenever its list is probed, so one exact search serves every setting.
     """
-    ids, probes = list(search.query_id), probe_lists(queries, centroids, max(n_probes))
+    ids, probes = list(search.query_id), probe_lists(search.usable_queries(queries), centroids, max(n_probes))
     recalls = (
         _exact_hits_by_probe(search, queries, entries, probes, k)
         .groupBy(ids)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import fingerprint
-from quire.functions.vectors import is_usable
 from quire.models.base import ChatModel, Embedder, Precomputed
 from quire.models.offline import ExtractiveChat, HashingEmbedder
 from quire.operators.contexts import (
@@ -59,9 +58,8 @@ class Chain:
         index.require_model(self.embedder)
         if not isinstance(self.embedder, Precomputed):
             questions = materialize(embed_text(questions, "question", self.embedder).drop("question"))
-        queries, own_k = questions.where(is_usable("embedding", self.embedder.dim)), None
-        if "top_k" in queries.columns:
-            queries, own_k = queries.fillna({"top_k": self.top_k}), "top_k"
+        own_k = "top_k" if "top_k" in questions.columns else None
+        queries = questions.fillna({own_k: self.top_k}) if own_k else questions
         search = VectorSearch(self.embedder.dim, item_id=self.tie_order, carry=carry, within=self.within)
         if self.n_probe is None or index.centroids is None:
             return search.exact(queries, index.entries, self.top_k, own_k=own_k)

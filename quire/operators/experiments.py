@@ -74,10 +74,10 @@ def score_chunk_sizes(
     cuts = [chunk_fixed(documents, size, size // 5).selectExpr("*", f"{size} AS chunk_size") for size in sizes]
     windows = reduce(DataFrame.union, cuts)
     scored = questions.where("expected_phrase != ''").select("question_id", "question", "expected_phrase")
-    queries = materialize(embed_text(scored, "question", embedder).where("norm > 0")).select("*", every_size)
+    queries = materialize(embed_text(scored, "question", embedder)).select("*", every_size)
 
     search = VectorSearch(embedder.dim, query_id=["question_id", "chunk_size"], item_id=window_id, within="chunk_size")
-    hits = search.exact(queries, embed_text(windows, "content", embedder).where("norm > 0"), k)
+    hits = search.exact(queries, embed_text(windows, "content", embedder), k)
     firsts = (
         look_up(hits, windows.select(*window_id, "content"), window_id)
         .join(scored, "question_id")

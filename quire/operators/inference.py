@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.vectors import from_millionths, millionths, row_norms
-from quire.models.base import ChatModel, Embedder, ModelRefusal, PacedModel, Prompt, describe, limits_of
+from quire.models.base import (
+    ChatModel,
+    Embedder,
+    ModelRefusal,
+    ModelUnavailable,
+    PacedModel,
+    Prompt,
+    describe,
+    limits_of,
+)
 
 
 def for_model(rows: DataFrame, model: Embedder | ChatModel) -> DataFrame:
@@ -80,6 +89,8 @@ def generate(prompts: DataFrame, chat_model: ChatModel) -> DataFrame:
                 try:
                     text = model(prompt)
                     replies[row] = None if text is None else text.encode(errors="replace")
+                except ModelUnavailable:
+                    raise
                 except Exception as error:
                     failures[row] = error
             yield _with_failures({"reply": pa.array(replies, pa.string())}, failures)
@@ -101,7 +112,7 @@ def _embed_all(
                 # Halve a refused batch until the text to blame stands alone.
                 embed(rows[: len(rows) // 2])
                 embed(rows[len(rows) // 2 :])
-            elif keep_failures:
+            elif keep_failures and not isinstance(error, ModelUnavailable):
                 for row in rows:
                     failures[row] = error
             else:

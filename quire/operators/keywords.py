@@ -27,9 +27,9 @@ class KeywordIndex:
     lengths: DataFrame
 
     @classmethod
-    def of(cls, chunks: DataFrame) -> KeywordIndex:
+    def of(cls, chunks: DataFrame, document: str = "doc_id") -> KeywordIndex:
         """Index the ``content`` of a chunk table. Terms are counted within each row, with no shuffle."""
-        counted = chunks.select("chunk_id", "doc_id", term_counts("content").alias("terms"))
+        counted = chunks.select("chunk_id", F.col(document).alias("doc_id"), term_counts("content").alias("terms"))
         n_terms = F.expr("aggregate(map_values(terms), 0, (n, uses) -> n + uses)")
         counted = materialize(counted.withColumn("n_terms", n_terms))
         postings = counted.selectExpr("explode(terms) AS (term, n_uses)", "chunk_id", "doc_id", "n_terms")

@@ -36,7 +36,7 @@ def unpack_codes(compact: DataFrame, dim: int) -> DataFrame:
     def decode(codes: pa.Array) -> pa.Array:
         return to_vectors(np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), dim))
 
-    return compact.withColumn("embedding", decode("codes"))
+    return compact.withColumn("embedding", decode.asNondeterministic()("codes"))
 
 
 def search_compact(

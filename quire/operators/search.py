@@ -1,7 +1,7 @@
 """Nearest-neighbour search by cosine.
 
-Queries and items hold usable vectors of dimension ``dim`` in an ``embedding`` column. Scores are
-rounded to six places, and ties go to the lowest item id, so results do not depend on partitioning.
+Queries and items hold their vectors in an ``embedding`` column; an unusable one matches nothing. Scores
+are rounded to six places, and ties go to the lowest item id, so results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from quire.functions.matchers import CosineMatcher, PairFilter
-from quire.functions.vectors import cosine_millionths, millionths, to_unit_matrix
+from quire.functions.vectors import cosine_millionths, is_usable, millionths, to_unit_matrix
 from quire.operators.blocks import BlockJoin
 from quire.operators.clustering import Centroids, probe_lists
 from quire.operators.skew import look_up, top_per_key
@@ -40,15 +40,15 @@ class VectorSearch:
     within: str | None = None
     allow: PairFilter | None = None
 
-    @property
-    def query_columns(self) -> list[str]:
-        """The columns that a search reads from the queries."""
-        return _once(*self.query_id, "embedding", self.within, self.allow and self.allow.query_column)
+    def usable_queries(self, queries: DataFrame, own_k: str | None = None) -> DataFrame:
+        """The queries that can match, with only the columns that a search reads."""
+        columns = _once(*self.query_id, "embedding", self.within, self.allow and self.allow.query_column, own_k)
+        return queries.where(is_usable("embedding", self.dim)).select(columns)
 
-    @property
-    def item_columns(self) -> list[str]:
-        """The columns that a search reads from the items."""
-        return _once(*self.item_id, *self.carry, "embedding", self.within, self.allow and self.allow.item_column)
+    def usable_items(self, items: DataFrame) -> DataFrame:
+        """The items that can be found, with only the columns that a search reads."""
+        columns = _once(*self.item_id, *self.carry, "embedding", self.within, self.allow and self.allow.item_column)
+        return items.where(is_usable("embedding", self.dim)).select(columns)
 
     def exact(self, queries: DataFrame, items: DataFrame, k: int = 5, *, own_k: str | None = None) -> DataFrame:
         """Each query's ``k`` nearest items, with ``score`` and ``rank`` from 1.
@@ -83,7 +83,8 @@ class VectorSearch:
 
         This is inverted-file search (Jégou et al., 2011). Probing every list gives the exact result.
         """
-        return self.in_lists(probe_lists(queries, centroids, n_probe), entries, k, own_k=own_k)
+        probes = probe_lists(self.usable_queries(queries, own_k), centroids, n_probe)
+        return self.in_lists(probes, entries, k, own_k=own_k)
 
     def in_lists(self, probes: DataFrame, entries: DataFrame, k: int = 5, *, own_k: str | None = None) -> DataFrame:
         """Like :meth:`exact`, for queries that come with one row for each ``list_id`` to search."""
@@ -127,7 +128,7 @@ class VectorSearch:
         item_fields = [name for name in _once(*self.item_id, *self.carry) if name not in query_fields]
         if any(name in query_fields and name != self.within for name in self.item_id):
             raise ValueError("queries and items need id columns of different names")
-        queries, items = queries.select(_once(*self.query_columns, own_k)), items.select(self.item_columns)
+        queries, items = self.usable_queries(queries, own_k), self.usable_items(items)
         fields = [queries.schema[name] for name in query_fields] + [items.schema[name] for name in item_fields]
         schema = StructType(fields).add("score", DoubleType()).toNullable()
         matcher = CosineMatcher(self.dim, query_fields, item_fields, self.item_id, self.allow, own_k=own_k, **keep)

@@ -72,9 +72,9 @@ def search_plain_documents(
 ) -> DataFrame:
     """The best passages for each question, straight from plain texts: chunk, embed and search in one pass."""
     windows = chunk_fixed(load_table(spark, data_dir, "documents", spread=True).select("doc_id", "text"))
-    questions = embed_text(load_table(spark, data_dir, "benchmark"), "text", embedder).where("norm > 0")
+    questions = embed_text(load_table(spark, data_dir, "benchmark"), "text", embedder)
     search = VectorSearch(embedder.dim, query_id=["item_id"], item_id=["doc_id", "chunk_no"])
-    hits = search.exact(questions, embed_text(windows, "content", embedder).where("norm > 0"), k)
+    hits = search.exact(questions, embed_text(windows, "content", embedder), k)
     return hits.select("item_id", "rank", "doc_id", "chunk_no", "score")
 
 

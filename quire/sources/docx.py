@@ -57,8 +57,7 @@ class Package:
     def _parse(self, name: str) -> Element:
         try:
             entry = self._archive.getinfo(name)
-            with self._archive.open(entry) as stream:
-                data = stream.read(MAX_PART_BYTES) if entry.file_size <= MAX_PART_BYTES else None
+            data = self._inflate(entry) if entry.file_size <= MAX_PART_BYTES else None
         except Exception as cause:
             raise Unreadable("not_zip") from cause
         if data is None:
@@ -69,6 +68,13 @@ class Package:
         except (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError) as cause:
             raise Unreadable("bad_xml") from cause
 
+    def _inflate(self, entry: zipfile.ZipInfo) -> bytes:
+        # The standard allows only these two methods, and zipfile cannot bound the output of the others.
+        if entry.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+            raise zipfile.BadZipFile("unsupported compression")
+        with self._archive.open(entry) as stream:
+            return stream.read(MAX_PART_BYTES)
+
 
 def _refuse_dtd(data: bytes) -> None:
     """Scan the prolog only, so that no entity is ever expanded."""

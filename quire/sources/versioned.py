@@ -2,7 +2,8 @@
 
 Plain Parquet can be neither updated nor swapped in one step. So every write goes to a new folder,
 and a small JSON manifest, created last, names the folders that make up the next version. Readers
-see only whole versions, and a job that stops midway changes nothing. One writer at a time.
+see only whole versions, and a job that stops midway changes nothing. A table takes one writer at a
+time: an update that another writer overtook fails rather than undoing the other's.
 """
 
 from __future__ import annotations
@@ -100,16 +101,13 @@ class VersionedTable:
 
     def commit(self, manifest: Manifest) -> int:
         """Publish ``manifest`` as the next version, in one step, and return its number."""
-        manifest = replace(manifest, version=self.latest_version() + 1)
-        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
-        self._seen = {manifest.version: manifest}
-        return manifest.version
+        return self._advance(replace(manifest, version=self.latest_version()))
 
     def append(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Add rows to a table that is only ever added to, and return the added rows as stored."""
         current = self._current(rows)
         added = [self._write(rows)]
-        self.commit(replace(current, base=current.base + added).with_properties(**properties))
+        self._advance(replace(current, base=current.base + added).with_properties(**properties))
         return self._scan(added, rows.schema)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], **properties: Any) -> int:
@@ -122,22 +120,29 @@ class VersionedTable:
         current = self._current(changes.drop(DELETED))
         patches = [*current.patches, self._write(changes.hint("rebalance"))]
         patched = replace(current, patches=patches, key=list(key)).with_properties(**properties)
-        return self.commit(self._tidied(patched) if len(patches) > self._max_patches else patched)
+        return self._advance(self._tidied(patched) if len(patches) > self._max_patches else patched)
 
     def note(self, **properties: Any) -> int:
         """Publish a version that changes only the properties."""
         current = self.manifest() if self.exists() else Manifest(StructType().jsonValue())
-        return self.commit(current.with_properties(**properties))
+        return self._advance(current.with_properties(**properties))
 
     def compact(self) -> int:
         """Rewrite the table for faster reading. Deletions stay on record, so a late change cannot undo them."""
-        return self.commit(self._compacted(self.manifest()))
+        return self._advance(self._compacted(self.manifest()))
 
     def restore(self, version: int) -> int:
         """Make an earlier version current by publishing its manifest again. No rows are copied."""
         target, current = self.manifest(version), self.manifest()
         return current.version if replace(current, version=version) == target else self.commit(target)
 
+    def _advance(self, manifest: Manifest) -> int:
+        """Publish ``manifest`` as the successor of the version that it was made from."""
+        manifest = replace(manifest, version=manifest.version + 1)
+        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
+        self._seen = {manifest.version: manifest}
+        return manifest.version
+
     def _rows(self, manifest: Manifest) -> DataFrame:
         base = self._scan(manifest.base, StructType.fromJson(manifest.schema)).withColumn(DELETED, F.lit(False))
         if not manifest.patches:

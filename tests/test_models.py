@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from quire.models.base import Limits, ModelError, PacedModel, Prompt
 from quire.models.hosted import Endpoint, HostedChat, HostedEmbedder, configured_model
 from quire.models.offline import HashingEmbedder
-from quire.operators.inference import embed_text
+from quire.operators.inference import embed_text, generate
 from quire.operators.saved_calls import embed_saved, generate_saved
 from quire.plans.hosted import judge_replies_with_model
 from quire.session import session_settings
@@ -51,6 +51,15 @@ def test_retries_are_bounded_and_wait_as_long_as_asked(tmp_path):
     assert len(calls.entries()) == 4 and clock.now == 7 + 7 + 12
 
 
+@pytest.mark.parametrize("status, n_calls", [(401, 1), (503, 2 * 3)])
+def test_a_wrong_token_or_a_lasting_outage_stops_the_job_early(spark, tmp_path, status, n_calls):
+    calls, limits = CallLog(tmp_path), Limits(max_tasks=1, attempts=2, max_failures_in_a_row=3)
+    prompts = spark.range(100).selectExpr("string(id) AS prompt", "'' AS question", "'' AS context")
+    with pytest.raises(Exception, match=f"http_{status}"):
+        generate(prompts, HostedChat(Endpoint(URL, send=FakeService(calls, status)), "chat", limits)).collect()
+    assert len(calls.entries()) == n_calls
+
+
 def test_the_token_comes_from_the_environment(tmp_path, monkeypatch):
     # The token is made up for this test.
     monkeypatch.setenv("MODEL_TOKEN", "not-a-real-token")

@@ -15,8 +15,10 @@ from quire.operators.blocks import BlockJoin
 from quire.operators.search import VectorSearch
 from quire.operators.skew import largest_group, number_rows, skew_join
 from quire.plans import chunks, searches
+from quire.plans.searches_sql import NEAREST_CHUNKS
 from quire.session import session_settings
-from tests.support import plan_of, tuples
+from quire.sources.tables import load_tables
+from tests.support import assert_matches_sql, plan_of, tuples
 
 N_ROWS = 6000
 
@@ -88,6 +90,11 @@ def test_approximate_search_tunes_itself_to_the_data(spark, shape):
     assert np.mean([score >= third_best[query] - 1e-6 for query, _, score, _ in hits]) >= 0.9
 
 
+def test_a_search_ignores_unusable_vectors_by_itself(spark, odd_data_dir):
+    hits = VectorSearch(64).exact(*load_tables(spark, odd_data_dir, "eval_questions", "source_chunks"))
+    assert_matches_sql(hits.select("question_id", "rank", "chunk_id", "score"), NEAREST_CHUNKS, odd_data_dir)
+
+
 def test_a_few_questions_never_shuffle_the_corpus(spark, tiny_data_dir):
     plan = plan_of(searches.search_exact(spark, tiny_data_dir))
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow") and "Join" not in plan

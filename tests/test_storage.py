@@ -99,6 +99,16 @@ def test_readers_see_only_whole_versions(spark, tmp_path):
         table.read(3)
 
 
+def test_an_overtaken_update_fails_instead_of_undoing_the_other(spark, tmp_path, monkeypatch):
+    slow, fast = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
+    slow.publish(spark.range(1))
+    fast.upsert(spark.range(1, 2), ["id"])
+    monkeypatch.setattr(slow, "latest_version", lambda: 1)
+    with pytest.raises(FileExistsError):
+        slow.upsert(spark.range(2, 3), ["id"])
+    assert_rows(fast.read(), [(0,), (1,)])
+
+
 def test_a_new_reader_finds_the_latest_version(spark, tmp_path):
     for version in range(1, 20):
         assert VersionedTable(spark, str(tmp_path)).note(seen=version) == version

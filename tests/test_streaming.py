@@ -36,14 +36,14 @@ def deliver(spark, tmp_path, monkeypatch):
             stream = spark.readStream.schema(SCHEMAS[log]).parquet(f"{tmp_path}/inbox")
             run_available(spark, sink(stream, f"{tmp_path}/checkpoint"))
 
-        def commit_and_stop(manifest):
-            VersionedTable.commit(stop_after_commit, manifest)
+        def commit_and_stop(*arguments, **properties):
+            VersionedTable.upsert(stop_after_commit, *arguments, **properties)
             raise RuntimeError("stopped after the commit")
 
         frame(spark, rows, SCHEMAS[log]).write.mode("append").parquet(f"{tmp_path}/inbox")
         if stop_after_commit:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after the commit"):
-                patch.setattr(stop_after_commit, "commit", commit_and_stop)
+                patch.setattr(stop_after_commit, "upsert", commit_and_stop)
                 run()
         run()
 
