@@ -15,6 +15,7 @@ from quire.operators.contexts import (
     DEFAULT_MAX_CHARS,
     DEFAULT_TEMPLATE,
     SEARCH,
+    best_ranks,
     fold_contexts,
     logged_prompts,
     with_prompts,
@@ -130,14 +131,10 @@ def complete_replies(
     ``origin`` is ``kept`` for the last logged success, ``generated``, or ``failed`` with an ``error``.
     """
     succeeded = run_replies.where("reply IS NOT NULL AND error IS NULL")
-    kept = (
-        succeeded.groupBy(*SEARCH)
-        .agg(F.expr("max_by(reply, attempt) AS reply"))
-        .join(runs, "run_id", "left_semi")
-        .join(questions, "question_id", "left_semi")
-    )
-    open_hits = materialize(run_hits.drop("score").join(succeeded, SEARCH, "left_anti"))
-    prompts = logged_prompts(runs, questions, open_hits, chunks).join(succeeded, SEARCH, "left_anti")
+    done = materialize(succeeded.groupBy(*SEARCH).agg(F.expr("max_by(reply, attempt) AS reply")))
+    kept = done.join(runs, "run_id", "left_semi").join(questions, "question_id", "left_semi")
+    open_hits = materialize(best_ranks(run_hits).join(done, SEARCH, "left_anti").withColumnRenamed("rank", "hit_rank"))
+    prompts = logged_prompts(runs, questions, open_hits, chunks).join(done, SEARCH, "left_anti")
     generated = generate_saved(prompts.select(*SEARCH, "prompt", "question", "context"), chat_model, saved_calls)
     return kept.selectExpr(*SEARCH, "'kept' AS origin", "reply", "string(NULL) AS error").union(
         generated.selectExpr(*SEARCH, "if(error IS NULL, 'generated', 'failed')", "reply", "error")

@@ -198,7 +198,7 @@ class VectorIndex:
         split, means = split_lists(entries, centroids, sizes, math.ceil(sum(sizes.values()) / parts))
         return self.publish(split, current.model, means)
 
-    def roll_back(self, version: int, compared: Sequence[str] = ("content", "folder", "embedding")) -> DataFrame:
+    def roll_back(self, version: int, compared: Sequence[str] = ("content", "embedding")) -> DataFrame:
         """Make an earlier version current again, without rebuilding it. One that cannot be read is refused.
 
         Returns each chunk of either version with its entry after the rollback and the ``action``:

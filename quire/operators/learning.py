@@ -14,7 +14,7 @@ from quire.functions.text import held_trigrams, trigrams
 from quire.functions.vectors import cosine, is_usable
 from quire.operators.contexts import SEARCH
 from quire.operators.retrieval_metrics import PAIR, pair_grades
-from quire.operators.skew import look_up, top_per_key
+from quire.operators.skew import look_up, skew_join, top_per_key
 from quire.sources.storage import materialize
 
 # No pair is certain: probabilities keep this far from 0 and 1.
@@ -46,17 +46,13 @@ def pair_features(pairs: DataFrame, questions: DataFrame, chunks: DataFrame, dim
     )
     comparable = is_usable("asked", dim) & is_usable("embedding", dim)
     shared = F.size(held_trigrams(F.col("grams"), F.col("text")))
-    measured = (
-        look_up(pairs, chunks.select("chunk_id", "lang", "embedding", "content"), ["chunk_id"])
-        .withColumn("text", F.expr("lower(coalesce(content, ''))"))
-        .join(asked, "question_id")
-        .select(
-            *pairs.columns,
-            F.when(comparable, cosine("asked", "embedding")).alias("cosine"),
-            (shared / F.expr("greatest(size(grams), 1)")).alias("overlap"),
-            F.expr("asked_lang = lang AS same_lang"),
-            F.expr("length(text) AS n_chars"),
-        )
+    described = chunks.selectExpr("chunk_id", "lang", "embedding", "lower(coalesce(content, '')) AS text")
+    measured = skew_join(look_up(pairs, described, ["chunk_id"]), asked, ["question_id"], like=pairs).select(
+        *pairs.columns,
+        F.when(comparable, cosine("asked", "embedding")).alias("cosine"),
+        (shared / F.expr("greatest(size(grams), 1)")).alias("overlap"),
+        F.expr("asked_lang = lang AS same_lang"),
+        F.expr("length(text) AS n_chars"),
     )
     return measured.select(*pairs.columns, F.expr(f"array({', '.join(_FEATURES)}) AS features"))
 

@@ -117,8 +117,10 @@ def running(
         whole_key = Window.partitionBy(*key).orderBy(*order).rowsBetween(*up_to_here)
         return rows.withColumn(name, combine(name).over(whole_key))
 
-    # Range bounds are sampled, so the ranges are saved before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
+    range_no = F.expr(f"monotonically_increasing_id() DIV {math.ceil(hot_rows(rows.sparkSession) / 4)}")
+    # The bounds of the partitions are sampled, so the ranges are saved before they are used twice.
+    ranged = materialize(in_order.withColumn("_range", range_no))
     earlier_ranges = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*key, "_range")

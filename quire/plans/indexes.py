@@ -112,7 +112,8 @@ def roll_back_index(
     index.publish(as_unchanged(load_vectors(spark, data_dir, "source_chunks")), STORED_MODEL)
     target = index.apply_changes(feed.where(F.col("commit_version") <= last_good_commit))
     index.apply_changes(feed.where(F.col("commit_version") > last_good_commit))
-    return index.roll_back(target.version).select("chunk_id", "action", "folder", "content_hash")
+    undone = index.roll_back(target.version, compared=["content", "folder", "embedding"])
+    return undone.select("chunk_id", "action", "folder", "content_hash")
 
 
 def migrate_embedding_model(

@@ -126,7 +126,7 @@ def rerank_search_hits(spark: SparkSession, data_dir: str, *, k: int = 5, depth:
     """Reorder each evaluation question's nearest chunks with a reranker learned from all human labels."""
     judgments, *described = load_tables(spark, data_dir, "judgments", "eval_questions", "source_chunks")
     reranker = Reranker.fit(materialize(pair_features(labelled_pairs(judgments), *described, _DIM)))
-    candidates = search_exact(spark, data_dir, k=depth).withColumnRenamed("rank", "vector_rank")
+    candidates = materialize(search_exact(spark, data_dir, k=depth).withColumnRenamed("rank", "vector_rank"))
     hits = reranker.rerank(pair_features(candidates, *described, _DIM), k)
     return hits.select("question_id", "rank", "chunk_id", "probability", "vector_rank")
 

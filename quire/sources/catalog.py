@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.sources.storage import materialize, new_folder, unique_name
+from quire.sources.storage import Location, materialize, new_folder, unique_name
 
 _BUILT_IN_CATALOG = "spark_catalog"
 # The comment on the plain Parquet tables written here, which can be replaced by pointing them elsewhere.
@@ -40,6 +40,7 @@ class Namespace:
         self.spark = spark
         self.catalog = check_name(spark.catalog.currentCatalog() if catalog is None else catalog, "catalog")
         self.schema = check_name(schema, "schema")
+        self.saved_folders: dict[str, str] = {}
         self._location = location
 
     @classmethod
@@ -106,9 +107,21 @@ class Namespace:
             rows = self.table(table).join(keys, keys.columns, "left_anti").select(rows.columns).union(rows)
         return self.save(rows, table, replace=True)
 
+    def attach(self, saved_folders: Mapping[str, str]) -> None:
+        """Register the ``saved_folders`` of an earlier session again, where the catalog has forgotten them.
+
+        Without a metastore, the built-in catalog lasts only as long as the application.
+        """
+        for table, path in saved_folders.items():
+            with self.as_default():
+                if not self.has(table) and Location(self.spark, path).exists():
+                    self.spark.catalog.createTable(self._qualified(table), path, "parquet", description=_OWN_TABLE)
+        self.saved_folders = {**saved_folders, **self.saved_folders}
+
     def _save_parquet(self, rows: DataFrame, table: str, exists: bool) -> None:
         name, path = self._qualified(table), self.folder(unique_name(table))
         rows.write.parquet(path)
+        self.saved_folders = {**self.saved_folders, table: path}
         if exists:
             if self.spark.catalog.getTable(name).description == _OWN_TABLE and self.table(table).dtypes == rows.dtypes:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")

@@ -18,14 +18,15 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
+    root, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if root is None and in_use is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quire-")
-    if context.getCheckpointDir() is None:
+    # Spark reads the setting only at start-up, but a session can be given one later.
+    if root and not (in_use or "").startswith(Location(spark, root).qualified() + "/"):
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (root or in_use).rstrip("/")
 
 
 def unique_name(label: str) -> str:

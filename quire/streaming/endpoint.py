@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +26,13 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     This keeps one small state entry per request for good. To trade that for dropping very late
     requests, put a watermark on ``requested_at`` first; entries behind it are then forgotten.
     """
-    return requests.dropDuplicates(["request_id", "requested_at"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"].to_numpy(False), return_index=True)[1])
+
+    # On a stream Spark drops repeats only after the shuffle, where a flood of them would meet in one task.
+    return requests.mapInArrow(thin_out, requests.schema).dropDuplicates(["request_id", "requested_at"])
 
 
 def answer_requests(
@@ -38,9 +47,9 @@ def answer_requests(
         rows = answered.unionByName(refused, allowMissingColumns=True)
         answers.upsert(rows, ["request_id"], chain=chain.name, index_version=index.version, **receipt)
 
-    parsed = parse_requests(first_arrivals(requests))
-    needed = [name for name in parsed.columns if name in ("request_id", "question", "embedding", chain.within)]
-    return write_exactly_once(parsed.select(needed), answers, checkpoint, apply)
+    parsed, needed = parse_requests(requests), ("request_id", "requested_at", "question", "embedding", chain.within)
+    arrivals = first_arrivals(parsed.select([name for name in parsed.columns if name in needed]))
+    return write_exactly_once(arrivals.drop("requested_at"), answers, checkpoint, apply)
 
 
 def track_traffic(requests: DataFrame, checkpoint: str, traffic: VersionedTable) -> DataStreamWriter:

@@ -15,11 +15,15 @@ from quire.sources.storage import Location, materialize, unique_name
 from quire.sources.versioned import VersionedTable
 
 _ROWS_PER_STATE_PARTITION = 1_000_000
-_STATE_STORE = "spark.sql.streaming.stateStore."
+_STREAMING = "org.apache.spark.sql.execution.streaming."
 # State on local disk rather than in the heap, since remembering every request id outgrows memory.
 STATE_ON_DISK = {
-    _STATE_STORE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    _STATE_STORE + "rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": _STREAMING + "state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a mounted folder, the default way to rename a checkpoint file starts several processes each time.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": _STREAMING + "checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
 
@@ -47,7 +51,7 @@ def write_exactly_once(
 
 def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process everything that has arrived, and stop."""
-    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
+    with session_settings(spark, _unless_set(spark, STATE_ON_DISK)):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -69,6 +73,9 @@ def replay(
     n_rows, longest = positioned.selectExpr("count(*)", "max(delivery) + 1").first()
     # Every state partition costs files and time in every batch, and Spark cannot merge them later.
     partitions = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if Location(spark, folder).qualified().startswith("file:"):
+        settings |= _unless_set(spark, _MOUNTED_CHECKPOINTS)
     if longest:
         numbered = positioned.withColumn("delivery", F.expr(f"delivery * {n_batches} DIV {longest}"))
         numbered.write.partitionBy("delivery").parquet(staging)
@@ -79,5 +86,9 @@ def replay(
         if delivery.exists():
             delivery.move_to(Location(spark, f"{inbox}/{unique_name('delivery')}"))
             stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox)
-            with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            with session_settings(spark, settings):
                 run_available(spark, sink(stream, f"{folder}/checkpoint"))
+
+
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
+    return {key: spark.conf.get(key, default) for key, default in defaults.items()}

@@ -81,16 +81,17 @@ class Workflow:
             (self.record, RECORDS_TABLE),
         ]
         progress = self._progress.properties()
+        self.namespace.attach(progress.get("tables", {}))
         n_finished = progress["n_finished"] if progress.get("settings") == self.describe() else 0
         for number, (stage, table) in enumerate(stages):
             if number < n_finished and (table is None or self.namespace.has(table)):
                 log.info("skipping the finished stage that wrote %s", table or self.settings.index)
                 continue
             # Noted first, so that no other run takes the outputs that this one replaces for its own.
-            self._progress.note(settings=self.describe(), n_finished=number)
+            self._note(number)
             stage()
             n_finished = number + 1
-        self._progress.note(n_finished=n_finished)
+        self._note(n_finished)
         return self.namespace.table(self.answers_table)
 
     def ingest(self) -> None:
@@ -137,3 +138,6 @@ class Workflow:
         chain = self.settings.chain
         models = {"embedder": chain.embedder.model_id, "chat_model": chain.chat_model.model_id}
         return {**vars(self.settings), "chain": {**vars(chain), **models, "tie_order": list(chain.tie_order)}}
+
+    def _note(self, n_finished: int) -> None:
+        self._progress.note(settings=self.describe(), n_finished=n_finished, tables=self.namespace.saved_folders)

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quire.session import session_settings
 from quire.sources.catalog import Namespace
-from quire.sources.storage import Location, new_folder, shared_root
+from quire.sources.storage import Location, materialize, new_folder, shared_root
 from quire.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame
 
@@ -25,6 +26,13 @@ def test_job_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x_")
 
 
+def test_checkpoints_follow_a_shared_folder_that_is_named_later(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert_rows(materialize(spark.range(1)), [(0,)])
+    assert list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

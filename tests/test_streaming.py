@@ -72,6 +72,18 @@ def test_traffic_counts_nothing_twice(spark, tmp_path, deliver):
     assert_rows(traffic.read().select("hour_start", "n_requests", "n_throttled"), [(at(0), 2, 1), (at(6000), 1, 0)])
 
 
+def test_a_watermark_trades_very_late_requests_for_bounded_state(spark, tmp_path, deliver):
+    traffic = VersionedTable(spark, f"{tmp_path}/traffic")
+
+    def sink(requests, checkpoint):
+        return track_traffic(requests.withWatermark("requested_at", "1 day"), checkpoint, traffic)
+
+    deliver(sink, "chat_requests", [request(1), request(2, 6000)])
+    deliver(sink, "chat_requests", [request(3, 6001)])
+    deliver(sink, "chat_requests", [request(4), request(3, 6001)])
+    assert_rows(traffic.read().select("hour_start", "n_requests"), [(at(0), 1), (at(6000), 2)])
+
+
 def test_a_late_request_joins_two_visits(spark, tmp_path, deliver):
     visits = VersionedTable(spark, f"{tmp_path}/visits")
     sink = partial(track_visits, visits=visits)

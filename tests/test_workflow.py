@@ -1,7 +1,9 @@
 """Running jobs again: resumed workflows, repeated merges and re-recorded runs."""
 
 import json
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +59,9 @@ def test_a_workflow_stopped_at_every_stage_runs_each_once(spark, settings, quest
     for _ in stages:
         with pytest.raises(InterruptedError):
             Workflow(spark, settings).run(questions)
+        # A new application without a metastore would have forgotten the tables, though not their files.
+        for table in spark.catalog.listTables(settings.schema):
+            spark.sql(f"DROP TABLE {settings.schema}.{table.name}")
     for _ in range(2):
         workflow = Workflow(spark, settings)
         assert_rows(workflow.run(questions).select("question_id", "answer", "sources", "phrase_found"), ANSWERS)
@@ -99,6 +104,13 @@ def test_the_command_line_runs_a_workflow_and_a_job(spark, settings, questions,
     assert "search_hybrid" in printed and "n_bad_vectors" in printed
 
 
+def test_the_examples_in_the_readme_run(spark, settings, tmp_path):
+    readme, names = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8"), {}
+    for example in re.findall(r"(?s)```python\n(.*?)```", readme):
+        exec(example.replace("/data/policies", settings.raw_path).replace("/data/index", f"{tmp_path}/index"), names)
+    assert names["index"].open().entries.count() == 2
+
+
 def test_ingesting_and_refreshing_twice_changes_nothing(spark, odd_data_dir):
     namespace = Namespace.fresh(spark)
     ingested = tuples(word_files.ingest_word_folder(spark, odd_data_dir, namespace=namespace))
