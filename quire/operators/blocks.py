@@ -43,7 +43,10 @@ class BlockJoin:
     within: str | None = None
 
     def run(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """The pairs that the matcher keeps."""
+        """The pairs that the matcher keeps.
+
+        With many queries both sides are read more than once, so materialise a costly one first.
+        """
         most_rows = int(queries.sparkSession.conf.get("spark.quire.blockRows", "16384"))
         block_rows = max(1, min(most_rows, _BLOCK_BYTES // self.row_bytes))
         if self.within:

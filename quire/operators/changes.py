@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import has_text
 from quire.functions.vectors import is_usable
-from quire.operators.skew import latest_per_key
+from quire.operators.skew import broadcast_if_few, latest_per_key
+from quire.sources.storage import materialize
 from quire.sources.versioned import DELETED, VersionedTable
 
 # Of several changes to one chunk, the last in this order decides.
@@ -34,18 +35,28 @@ def deciding_changes(feed: DataFrame) -> DataFrame:
 
 def apply_changes(chunks: DataFrame, feed: DataFrame) -> DataFrame:
     """The chunk table after a change feed, without storing it."""
-    changes = deciding_changes(feed)
-    untouched = chunks.join(changes, "chunk_id", "left_anti")
+    changes = materialize(deciding_changes(feed))
+    untouched = chunks.join(broadcast_if_few(changes.select("chunk_id")), "chunk_id", "left_anti")
     return untouched.unionByName(changes.where(f"NOT {DELETED}").select(chunks.columns))
 
 
+def newer_than_stored(table: VersionedTable, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``changes``, one per key, that come later in ``order`` than what is stored or deleted under their key."""
+    if not table.exists():
+        return changes
+    stored = table.history(broadcast_if_few(changes.select(*key)))
+    known = stored.groupBy(*key).agg(F.max(F.struct(*order)).alias("_known"))
+    is_newer = F.coalesce(F.struct(*order) > F.col("_known"), F.lit(True))
+    return changes.join(known, list(key), "left").where(is_newer).drop("_known")
+
+
 def merge_changes(table: VersionedTable, feed: DataFrame) -> int:
     """Merge a change feed into a stored table, writing only the changed rows. Returns the new version.
 
     Changes that are not later than the stored row or its deletion are ignored, so a feed may be
     merged in any order and any number of times.
     """
-    return table.upsert(table.newer(deciding_changes(feed), ["chunk_id"], CHANGE_ORDER), ["chunk_id"])
+    return table.upsert(newer_than_stored(table, deciding_changes(feed), ["chunk_id"], CHANGE_ORDER), ["chunk_id"])
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -57,9 +57,7 @@ def chunk_sentences(documents: DataFrame, size: int = 500) -> DataFrame:
     return _explode_pieces(pieces, "transform(text, piece -> struct(piece AS content, length(piece) AS advance))")
 
 
-def chunk_by_separators(
-    documents: DataFrame, size: int = 500, overlap: int = 50, min_size: int = 100
-) -> DataFrame:
+def chunk_by_separators(documents: DataFrame, size: int = 500, overlap: int = 50, min_size: int = 100) -> DataFrame:
     """Chunks of at most ``size`` that end at the best separator after their first ``min_size``.
 
     Each chunk starts ``overlap`` before the end of the one before. ``boundary`` names the kind of
@@ -77,6 +75,7 @@ def chunk_by_separators(
 
     pattern = rf"\A(?:{new_text(0)})|{new_text(overlap)}"
     pieces = documents.withColumn("text", matches(F.regexp_replace("text", "\r\n?", "\n"), pattern))
+    # The pieces do not overlap. Each chunk takes its overlap from the ``reach`` pieces before its own.
     reach = math.ceil(overlap / (min_size - overlap + 1))
     before = f"array_join(slice(text, greatest(i - {reach}, 0) + 1, least(i, {reach})), '')"
     chunks = _explode_pieces(
@@ -155,6 +154,11 @@ def chunk_by_topic_shift(documents: DataFrame, embedder: Embedder, boundaries_pe
     ).where("n_sentences > 0")
 
 
+def check_overlap(size: int, overlap: int) -> None:
+    if not 0 <= overlap < size:
+        raise ValueError(f"need 0 <= overlap < size, got overlap {overlap} and size {size}")
+
+
 def _explode_pieces(documents: DataFrame, pieces: str) -> DataFrame:
     """One row per struct in the array expression ``pieces``, in place of ``text``.
 
@@ -162,13 +166,9 @@ def _explode_pieces(documents: DataFrame, pieces: str) -> DataFrame:
     and then within each group, which keeps it cheap for long documents without a window's shuffle.
     """
     others, n = _others(documents), _PIECES_PER_GROUP
-    starts = "aggregate({}, array({}), (sums, x) -> array_append(sums, element_at(sums, -1) + {}))"
-    group_starts = starts.format("_groups", 0, "aggregate(x.advance, 0, (total, a) -> total + a)")
-    piece_starts = starts.format("_group.pieces.advance", "_group.start", "x")
     groups = f"transform(sequence(0, size(_pieces), {n}), i -> slice(_pieces, i + 1, {n}))"
-    placed_groups = f"zip_with(_groups, {group_starts}, (pieces, start) -> struct(pieces, start))"
-    placed_pieces = f"""zip_with(_group.pieces, slice({piece_starts}, 1, size(_group.pieces)),
-                                 (fields, start) -> struct(fields, start))"""
+    placed_groups = _with_starts("_groups", "0", "aggregate(item.advance, 0, (total, one) -> total + one)")
+    placed_pieces = _with_starts("_group.item", "_group.start", "item.advance")
     return (
         documents.select(*others, F.expr(f"{pieces} AS _pieces"))
         .select(*others, F.expr(f"if(_pieces IS NULL, NULL, {groups}) AS _groups"))
@@ -178,16 +178,17 @@ def _explode_pieces(documents: DataFrame, pieces: str) -> DataFrame:
             *others,
             F.expr(f"_group_no * {n} + _piece_no AS chunk_no"),
             F.expr("_piece.start AS char_start"),
-            "_piece.fields.*",
+            "_piece.item.*",
         )
         .drop("advance")
     )
 
 
-def _others(documents: DataFrame) -> list[str]:
-    return [name for name in documents.columns if name != "text"]
+def _with_starts(items: str, first: str, length: str) -> str:
+    """SQL that pairs each ``item`` of an array with its ``start``: ``first`` plus the ``length`` of those before."""
+    sums = f"aggregate({items}, array({first}), (sums, item) -> array_append(sums, element_at(sums, -1) + {length}))"
+    return f"zip_with({items}, slice({sums}, 1, size({items})), (item, start) -> struct(item, start))"
 
 
-def check_overlap(size: int, overlap: int) -> None:
-    if not 0 <= overlap < size:
-        raise ValueError(f"need 0 <= overlap < size, got overlap {overlap} and size {size}")
+def _others(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name != "text"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import fill_template
-from quire.operators.skew import running, skew_join
+from quire.operators.skew import hot_rows, running, skew_join
 from quire.sources.storage import materialize
 
 DEFAULT_MAX_CHARS = 4000
@@ -31,7 +31,8 @@ def fold_contexts(hits: DataFrame, key: Sequence[str], depth: int, top_columns:
         "length(content) + 2L AS _size",
         "length(content) + 2L AS _total",
     )
-    kept = running(sized, "_total", F.sum, key, ["rank"], depth).where("_total - 2 <= max_chars OR _total = _size")
+    totals = running(sized, "_total", F.sum, key, ["rank"], hot=depth > hot_rows(hits.sparkSession))
+    kept = totals.where("_total - 2 <= max_chars OR _total = _size")
     gathered = kept.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("rank", "chunk_id", "content", *top_columns))).alias("_hits"),
         F.expr("max(_total - 2 > max_chars) AS truncated"),

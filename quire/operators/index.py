@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import content_hash
 from quire.functions.vectors import is_usable, vector_fault
 from quire.models.base import Embedder, Precomputed
-from quire.operators.changes import CHANGE_ORDER, compare_versions, deciding_changes
+from quire.operators.changes import CHANGE_ORDER, compare_versions, deciding_changes, newer_than_stored
 from quire.operators.clustering import Centroids, assign_lists, learn_centroids, max_lists
 from quire.operators.inference import embed_text
 from quire.operators.rebalancing import split_lists
@@ -178,7 +178,7 @@ class VectorIndex:
         later than the stored entry or its removal are ignored.
         """
         current = self.open()
-        changes = self.table.newer(deciding_changes(feed), _KEY, CHANGE_ORDER)
+        changes = newer_than_stored(self.table, deciding_changes(feed), _KEY, CHANGE_ORDER)
         removed = F.col(DELETED) | ~is_usable("embedding", current.model.dim)
         return self._patch(current, changes.withColumn(DELETED, removed), **facts)
 
@@ -189,12 +189,14 @@ class VectorIndex:
         ``parent_list_id`` and ``sub_list``.
         """
         current = self.open()
-        entries = current.entries.drop("similarity", "parent_list_id", "sub_list")
-        sizes = dict(entries.where("list_id IS NOT NULL").groupBy("list_id").count().collect())
+        entries = current.entries.drop("similarity", "sub_list").withColumn("parent_list_id", F.col("list_id"))
+        centroids = current.centroids
+        if not centroids:
+            entries = entries.withColumn("list_id", F.expr("0L"))
+            centroids = Centroids(np.zeros(1, np.int64), np.eye(1, current.model.dim))
+        sizes = dict(entries.groupBy("list_id").count().collect())
         if not sizes:
-            unlisted = entries.selectExpr("*", "list_id AS parent_list_id", "0 AS sub_list")
-            return self.publish(unlisted, current.model, current.centroids)
-        centroids = current.centroids or Centroids(np.zeros(1, np.int64), np.eye(1, current.model.dim))
+            return self.publish(entries.withColumn("sub_list", F.lit(0)), current.model, current.centroids)
         split, means = split_lists(entries, centroids, sizes, math.ceil(sum(sizes.values()) / parts))
         return self.publish(split, current.model, means)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.vectors import to_unit_matrix
 from quire.operators.clustering import Centroids, assign_lists, check_lists, max_lists, measure, starting_points
-from quire.operators.skew import is_among, number_rows, top_per_key
+from quire.operators.skew import hot_rows, is_among, number_rows, top_per_key
 from quire.sources.storage import materialize
 
 _SEED_ROWS_PER_LIST = 512
@@ -25,8 +25,8 @@ def split_lists(
 
     An oversized list is clustered into up to three times the fewest parts that could hold it. A
     cluster that is still too large, such as a group of copies, is cut into equal runs, which makes at
-    most four times the fewest. Returns the entries with ``parent_list_id``, ``sub_list`` (from 0 in each
-    parent) and a new ``list_id``, and the mean direction of each new list.
+    most four times the fewest. Returns the entries with ``sub_list`` (from 0 in each old list) and a
+    new ``list_id``, and the mean direction of each new list.
     """
     members = entries.withColumnRenamed("list_id", "parent")
     clustering = measure(members, _seed_parts(members, centroids, sizes, limit))
@@ -47,14 +47,14 @@ def split_lists(
     if n_runs.max() == 1:
         placed = placed.withColumn("list_id", F.col("_first_list"))
     else:
-        placed = _cut_into_runs(materialize(placed), int(clustering.sizes.max()))
+        placed = _cut_into_runs(materialize(placed), clustering.sizes.max() > hot_rows(entries.sparkSession))
         means = measure(placed.withColumn("parent", F.col("list_id")), Centroids(new_ids, means, new_ids)).means.matrix
-    origin = ["parent AS parent_list_id", "int(list_id - _first_of_parent) AS sub_list"]
-    return placed.selectExpr(*entries.columns, *origin), Centroids(new_ids, means)
+    split = placed.selectExpr(*entries.columns, "int(list_id - _first_of_parent) AS sub_list")
+    return split, Centroids(new_ids, means)
 
 
-def _cut_into_runs(placed: DataFrame, largest: int) -> DataFrame:
-    crowded = number_rows(placed.where("_runs > 1"), "_number", ["list_id"], ["similarity", "chunk_id"], largest)
+def _cut_into_runs(placed: DataFrame, hot: bool) -> DataFrame:
+    crowded = number_rows(placed.where("_runs > 1"), "_number", ["list_id"], ["similarity", "chunk_id"], hot=hot)
     numbered = crowded.unionByName(placed.where("_runs = 1").withColumn("_number", F.lit(1)))
     return numbered.withColumn("list_id", F.expr("_first_list + (_number - 1) * _runs DIV _size"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.skew import hot_rows, largest_group, number_rows
+from quire.operators.skew import has_hot_key, hot_rows, number_rows
 
 DEFAULT_TOP_K = 5
 MAX_TOP_K = 100
@@ -52,7 +52,7 @@ def expand_follow_ups(requests: DataFrame, max_earlier: int = 3, max_chars: int
     request without a ``session_id`` stands alone, and repeats of a request count once.
     """
     conversation = ["session_id", "_alone"]
-    longest = largest_group(requests.dropna(subset="session_id"), ["session_id"])
+    hot = has_hot_key(requests.dropna(subset="session_id"), ["session_id"])
     questions = valid_questions(requests.dropDuplicates(["request_id"])).selectExpr(
         "request_id", "session_id", "requested_at", "question", "if(session_id IS NULL, request_id, NULL) AS _alone"
     )
@@ -62,7 +62,7 @@ def expand_follow_ups(requests: DataFrame, max_earlier: int = 3, max_chars: int
     endings = "transform(_recent, (question, i) -> array_join(slice(_recent, i + 1, size(_recent)), '\n'))"
     fitting = f"filter({endings}, (text, i) -> length(text) <= {max_chars} OR i = size(_recent) - 1)"
     return (
-        number_rows(questions, "turn_no", conversation, ["requested_at", "request_id"], longest)
+        number_rows(questions, "turn_no", conversation, ["requested_at", "request_id"], hot=hot)
         .withColumn("_page", F.expr(f"explode(sequence(turn_no DIV {page}, (turn_no + {max_earlier}) DIV {page}))"))
         .withColumn("_recent", F.collect_list("question").over(recent))
         .where(f"_page = turn_no DIV {page}")

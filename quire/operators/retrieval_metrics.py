@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.contexts import SEARCH, best_ranks, for_every_run
-from quire.operators.skew import largest_group, running, skew_join, top_per_key
+from quire.operators.skew import has_hot_key, running, skew_join, top_per_key
 from quire.sources.storage import materialize
 
 PAIR = ["question_id", "chunk_id"]
@@ -172,7 +172,7 @@ def _next_changes(moments: DataFrame, feed: DataFrame) -> DataFrame:
     timeline = materialize(starts.unionByName(edits, allowMissingColumns=True))
     # At equal times the start comes first, so that it sees only strictly later changes.
     latest_first = [F.desc("time"), F.desc("started_at")]
-    followed = running(timeline, "since", F.min, ["chunk_id"], latest_first, largest_group(timeline, ["chunk_id"]))
+    followed = running(timeline, "since", F.min, ["chunk_id"], latest_first, hot=has_hot_key(timeline, ["chunk_id"]))
     return followed.where("started_at IS NOT NULL").drop("time")
 
 

@@ -69,8 +69,7 @@ def skew_join(
     hot = sizes.where(f"count > {hot_rows(spark)}").orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS)
     if not hot:
         return facts.join(lookup, list(on), how)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = 4 * min(tasks, math.ceil(hot[0]["count"] / hot_rows(spark)))
+    salts = 4 * min(_shuffle_tasks(spark), math.ceil(hot[0]["count"] / hot_rows(spark)))
     is_hot = f"{key_hash} IN ({', '.join(str(row.key) for row in hot)})"
     salt = F.when(F.expr(is_hot), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.expr(f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))")
@@ -94,9 +93,10 @@ def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str], stored_by
     return F.broadcast(hits).join(items.drop(*stored_by), list(item_id))
 
 
-def largest_group(rows: DataFrame, key: Sequence[str]) -> int:
-    """The number of rows under the most frequent key."""
-    return rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some key has more than :func:`hot_rows` rows, and more than an average task gets."""
+    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest > max(hot_rows(rows.sparkSession), total / _shuffle_tasks(rows.sparkSession))
 
 
 def running(
@@ -105,15 +105,16 @@ def running(
     combine: Callable[[str], Column],
     key: Sequence[str],
     order: Sequence[Column | str],
-    largest: int,
+    *,
+    hot: bool,
 ) -> DataFrame:
     """Replace the column ``name`` with its ``sum``, ``min`` or ``max`` over a key's rows up to this one.
 
-    A window would sort a hot key in one task. So if the ``largest`` key may be hot, the rows are cut
-    into ordered ranges instead, and each range starts from the total of the ranges before it.
+    A window would sort a hot key in one task. So if a key may be ``hot``, the rows are cut into
+    ordered ranges instead, and each range starts from the total of the ranges before it.
     """
     up_to_here = (Window.unboundedPreceding, Window.currentRow)
-    if largest <= hot_rows(rows.sparkSession):
+    if not hot:
         whole_key = Window.partitionBy(*key).orderBy(*order).rowsBetween(*up_to_here)
         return rows.withColumn(name, combine(name).over(whole_key))
 
@@ -137,6 +138,10 @@ def running(
     )
 
 
-def number_rows(rows: DataFrame, name: str, key: Sequence[str], order: Sequence[str], largest: int) -> DataFrame:
-    """Add ``name``: each row's number within its key, from 1, however large the ``largest`` key is."""
-    return running(rows.withColumn(name, F.lit(1)), name, F.sum, key, order, largest)
+def number_rows(rows: DataFrame, name: str, key: Sequence[str], order: Sequence[str], *, hot: bool) -> DataFrame:
+    """Add ``name``: each row's number within its key, from 1, even if a key is ``hot``."""
+    return running(rows.withColumn(name, F.lit(1)), name, F.sum, key, order, hot=hot)
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -76,19 +76,26 @@ class VersionedTable:
         """What the writers recorded with the newest version; empty before the first."""
         return self.manifest().properties if self.exists() else {}
 
-    def read(self, version: int | Manifest | None = None) -> DataFrame:
-        """The rows of one version, by default the newest. Later writes do not change the returned frame."""
-        manifest = version if isinstance(version, Manifest) else self.manifest(version)
-        return self._rows(manifest).where(f"NOT {DELETED}").drop(DELETED)
+    def read(self, version: int | Manifest | None = None, *, among: DataFrame | None = None) -> DataFrame:
+        """The rows of one version, by default the newest. Later writes do not change the returned frame.
 
-    def newer(self, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """The ``changes`` that come later in ``order`` than what is stored, or deleted, under their key."""
-        if not self.exists():
-            return changes
-        stored = self._rows(self.manifest()).join(changes.select(*key), list(key), "left_semi")
-        known = stored.groupBy(*key).agg(F.max(F.struct(*order)).alias("_known"))
-        is_newer = F.coalesce(F.struct(*order) > F.col("_known"), F.lit(True))
-        return changes.join(known, list(key), "left").where(is_newer).drop("_known")
+        ``among`` holds values of some of the key columns. Only those keys are resolved and returned.
+        """
+        manifest = version if isinstance(version, Manifest) else self.manifest(version)
+        base = _among(self._base(manifest), among)
+        if not manifest.patches:
+            return base
+        patches = _among(self._patches(manifest), among)
+        changed = self._folded(manifest, patches).where(f"NOT {DELETED}").select(base.columns)
+        return changed.unionByName(base.join(patches, manifest.key, "left_anti"))
+
+    def history(self, among: DataFrame) -> DataFrame:
+        """Every row still on record for some keys: current, replaced and deleted."""
+        manifest = self.manifest()
+        rows = self._base(manifest)
+        if manifest.patches:
+            rows = rows.union(self._patches(manifest).select(rows.columns))
+        return _among(rows, among)
 
     def publish(self, rows: DataFrame, *, partition_by: Sequence[str] = (), **properties: Any) -> int:
         """Make ``rows`` the whole of the next version and return its number."""
@@ -143,13 +150,8 @@ class VersionedTable:
         self._seen = {manifest.version: manifest}
         return manifest.version
 
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        base = self._scan(manifest.base, StructType.fromJson(manifest.schema)).withColumn(DELETED, F.lit(False))
-        if not manifest.patches:
-            return base
-        patches = self._patches(manifest)
-        untouched = base.join(patches, manifest.key, "left_anti")
-        return self._folded(manifest, patches).unionByName(untouched).select(base.columns)
+    def _base(self, manifest: Manifest) -> DataFrame:
+        return self._scan(manifest.base, StructType.fromJson(manifest.schema))
 
     def _patches(self, manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(DELETED, BooleanType())
@@ -209,3 +211,7 @@ def store(rows: DataFrame, path: str, **properties: Any) -> DataFrame:
     """Publish ``rows`` as the next version of the table at ``path``, and return them as stored."""
     table = VersionedTable(rows.sparkSession, path)
     return table.read(table.publish(rows, **properties))
+
+
+def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)

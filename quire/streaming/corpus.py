@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quire.operators.changes import newer_than_stored
 from quire.operators.chunking import chunk_fixed, clean_text
 from quire.operators.index import VectorIndex
 from quire.operators.ingestion import EVENT_ORDER, deciding_events, read_uploads
@@ -26,7 +27,7 @@ def chunk_uploads(
     """Keep ``chunks`` at the latest upload of each Word file, and ``quarantine`` at the unreadable ones."""
 
     def apply(batch: DataFrame, receipt: dict[str, Any]) -> None:
-        documents = materialize(read_uploads(chunks.newer(deciding_events(batch), ["path"], EVENT_ORDER)))
+        documents = materialize(read_uploads(newer_than_stored(chunks, deciding_events(batch), ["path"], EVENT_ORDER)))
         outcomes = documents.selectExpr("path", "event_id", "error AS reason", f"error IS NULL AS {DELETED}")
         quarantine.upsert(outcomes, ["path"])
         added = chunk_fixed(clean_text(documents.drop("error"))).withColumn(DELETED, F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quire.operators.chain import Chain
 from quire.operators.index import IndexVersion
 from quire.operators.requests import parse_requests
+from quire.operators.skew import broadcast_if_few
 from quire.operators.usage import MINUTE_MICROS, hourly_traffic, merge_visits, partial_visits
 from quire.sources.storage import materialize
 from quire.sources.versioned import DELETED, VersionedTable
@@ -78,7 +79,8 @@ def track_visits(
                 F.expr(f"timestamp_micros(unix_micros(min(requested_at)) - {pause}) AS _from"),
                 F.expr(f"timestamp_micros(unix_micros(max(requested_at)) + {pause}) AS _to"),
             )
-            nearby = reach.join(visits.read(), "user_id").where("ended_at >= _from AND started_at <= _to")
+            stored = visits.read(among=broadcast_if_few(batch.select("user_id")))
+            nearby = reach.join(stored, "user_id").where("ended_at >= _from AND started_at <= _to")
             reached = materialize(nearby.select(pieces.columns))
         merged = merge_visits(pieces.union(reached), pause_minutes)
         changes = merged.withColumn(DELETED, F.lit(False)).union(reached.withColumn(DELETED, F.lit(True)))

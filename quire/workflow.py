@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.models.base import limits_of
 from quire.operators.chain import Chain
 from quire.operators.chunking import check_overlap
 from quire.operators.index import VectorIndex
@@ -17,7 +18,7 @@ from quire.operators.ingestion import ChunkTable
 from quire.sources.catalog import Namespace, check_name
 from quire.sources.storage import Location
 from quire.sources.versioned import VersionedTable
-from quire.sources.word_folder import read_word_folder
+from quire.sources.word_folder import read_word_folder, top_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,8 @@ class Settings:
     """Where the Word files are, where the results go, and how questions are answered.
 
     ``raw_path`` is independent of the schema. ``run`` names this run within ``experiment``: starting the
-    same run again resumes it, and a new name reads the folder afresh.
+    same run again resumes it, and a new name reads the folder afresh. A chain with ``within="folder"``
+    searches only the top-level folder that each question names.
     """
 
     raw_path: str
@@ -100,7 +102,8 @@ class Workflow:
 
     def build_index(self) -> None:
         """Build the index, or update it if an earlier run built it with the same model."""
-        chunks, embedder = self.namespace.table(self.settings.table), self.settings.chain.embedder
+        chunks = self.namespace.table(self.settings.table).withColumn("folder", top_folder())
+        embedder = self.settings.chain.embedder
         if self.index.table.properties().get("model_id") == embedder.model_id:
             self.index.sync(chunks, embedder)
         else:
@@ -110,8 +113,10 @@ class Workflow:
         if "expected_phrase" not in questions.columns:
             questions = questions.withColumn("expected_phrase", F.expr("string(NULL)"))
         chain = replace(self.settings.chain, tie_order=("path", "chunk_no"))
-        answers = chain.answer(questions.select("question_id", "question", "expected_phrase"), self.index.open())
-        rows = answers.selectExpr(
+        asked = questions.select("question_id", "question", "expected_phrase", *filter(None, [chain.within]))
+        # Calls to a shared endpoint are worth saving, so that a restart does not repeat them.
+        saved_calls = self.namespace.folder("chat_calls") if limits_of(chain.chat_model).max_tasks else None
+        rows = chain.answer(asked, self.index.open(), saved_calls=saved_calls).selectExpr(
             "question_id",
             "question",
             "answer",

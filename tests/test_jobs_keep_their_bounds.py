@@ -39,7 +39,7 @@ def assert_near_neighbours(rows, queries, items, k, allowed=lambda query, item:
         found[query].append((-score, item))
         assert rank == len(found[query]) and allowed(query, item)
         assert score == pytest.approx(queries[query] @ items[item], abs=5.1e-7)
-    matrix = np.array(list(items.values()))
+    matrix = np.array(list(items.values())).reshape(-1, 64)
     for query, vector in queries.items():
         best = np.sort((matrix @ vector)[[allowed(query, item) for item in items]])[-k:]
         assert found[query] == sorted(set(found[query])) and len(found[query]) == len(best)

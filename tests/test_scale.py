@@ -13,7 +13,7 @@ from quire.functions.vectors import to_vectors
 from quire.operators.approximate import search_approximately
 from quire.operators.blocks import BlockJoin
 from quire.operators.search import VectorSearch
-from quire.operators.skew import largest_group, number_rows, skew_join
+from quire.operators.skew import has_hot_key, number_rows, skew_join
 from quire.plans import chunks, searches
 from quire.plans.searches_sql import NEAREST_CHUNKS
 from quire.session import session_settings
@@ -29,7 +29,7 @@ def skewed(spark):
 
 
 def fullest_task(rows):
-    return largest_group(rows.withColumn("task", F.spark_partition_id()), ["task"])
+    return max(count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count()))
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, split_everything):
@@ -40,7 +40,7 @@ def test_a_salted_join_spreads_a_hot_key(spark, split_everything):
 
 
 def test_numbering_spreads_a_hot_key(spark, split_everything):
-    numbered = number_rows(skewed(spark), "n", ["key"], ["id"], largest=N_ROWS // 3)
+    numbered = number_rows(skewed(spark), "n", ["key"], ["id"], hot=has_hot_key(skewed(spark), ["key"]))
     hot = sorted(row for row in tuples(numbered.withColumn("task", F.spark_partition_id())) if row[1] == 0)
     assert [row[2] for row in hot] == list(range(1, len(hot) + 1)) and len({row[3] for row in hot}) > 1
 

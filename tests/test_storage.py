@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quire.operators.changes import newer_than_stored
 from quire.session import session_settings
 from quire.sources.catalog import Namespace
 from quire.sources.storage import Location, materialize, new_folder, shared_root
@@ -134,10 +135,10 @@ def test_patches_are_folded_without_forgetting_deletions(spark, tmp_path, base_r
         [(0, "late", 4, False)],
     ]
     for batch in batches:
-        table.upsert(table.newer(frame(spark, batch, CHANGE), ["id"], ["seq"]), ["id"])
+        table.upsert(newer_than_stored(table, frame(spark, batch, CHANGE), ["id"], ["seq"]), ["id"])
         assert len(table.manifest().patches) <= 2
     assert (table.manifest().base == table.manifest(1).base) == (base_rows > 1)
     table.compact()
-    assert table.newer(frame(spark, batches[-1], CHANGE), ["id"], ["seq"]).isEmpty()
+    assert newer_than_stored(table, frame(spark, batches[-1], CHANGE), ["id"], ["seq"]).isEmpty()
     assert_rows(table.read().where("id <= 0"), [(-1, "c", 2), (-2, "d", 2), (-3, "e", 1)])
     assert table.read().count() == base_rows + 2

@@ -22,10 +22,11 @@ from tests.word_builder import text_docx
 
 @pytest.fixture
 def settings(tmp_path):
+    # The policies and the unreadable file are made up for the tests.
     (tmp_path / "raw/hr").mkdir(parents=True)
     (tmp_path / "raw/hr/leave.docx").write_bytes(text_docx("Annual leave is 20 days.\nAsk your manager."))
     (tmp_path / "raw/経費.docx").write_bytes(text_docx("経費の上限は5000円です。"))
-    (tmp_path / "raw/broken.docx").write_bytes(b"made up to be unreadable")
+    (tmp_path / "raw/broken.docx").write_bytes(b"junk")
     return Settings(f"{tmp_path}/raw", unique_name("docs"), schema_location=f"{tmp_path}/schema", chain=Chain(top_k=1))
 
 
@@ -82,6 +83,12 @@ def test_a_new_run_embeds_only_the_files_that_changed(spark, settings, questions
     assert_rows(second.namespace.table(RECORDS_TABLE).select("run"), [("first",), ("second",)])
 
 
+def test_a_question_can_be_kept_to_its_folder(spark, settings, questions):
+    in_folder = replace(settings, chain=Chain(within="folder"))
+    answered = Workflow(spark, in_folder).run(questions.where("question_id = 2").selectExpr("*", "'hr' AS folder"))
+    assert_rows(answered.select("sources"), [(["hr/leave.docx#0"],)])
+
+
 @pytest.mark.parametrize(
     "change",
     [{"table": "a b"}, {"index": "../x"}, {"experiment": ""}, {"chunk_overlap": 500}, {"raw_path": "/no/such"}],
