@@ -52,17 +52,6 @@ def sentences(text: Column | str) -> Column:
     return matches(text, f"[^{END_MARKS}]++[{END_MARKS}]*+|[{END_MARKS}]++")
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct substrings of three code points."""
-    return F.array_distinct(matches(text, "(?=(...)).", 1))
-
-
-def held_trigrams(grams: Column, text: Column) -> Column:
-    """Those of ``grams`` that ``text`` contains. A few are searched for; many are intersected as sets."""
-    searched = F.filter(grams, lambda gram: F.contains(text, gram))
-    return F.when(F.size(grams) <= 256, searched).otherwise(F.array_intersect(grams, trigrams(text)))
-
-
 def comma_list(values: Column | str) -> Column:
     """An array as comma-separated text."""
     values = F.col(values) if isinstance(values, str) else values
@@ -124,5 +113,35 @@ def term_counts(text: Column | str) -> Column:
     return count_terms.asNondeterministic()(text)
 
 
+def trigram_support(text: Column | str, sources: Column | str) -> Column:
+    """How far an array of ``sources`` backs up a text, ignoring case. Null text counts as empty.
+
+    ``n_grams`` counts the text's distinct trigrams, ``n_held`` those that any source contains, and
+    ``best`` is the index of the first source that contains the most, if any does. Built-in array
+    functions can say the same, but take three times as long.
+    """
+
+    @F.arrow_udf("n_grams int, n_held int, best int")
+    def support(texts: pa.Array, source_lists: pa.Array) -> pa.Array:
+        rows = []
+        for own, others in zip(texts.to_pylist(), source_lists.to_numpy(False)):
+            grams = _trigrams((own or "").lower())
+            held = [_held(grams, (other or "").lower()) for other in others]
+            n_held = len(set().union(*held))
+            rows.append((len(grams), n_held, held.index(max(held, key=len)) if n_held else None))
+        return pa.array(rows, pa.struct([(name, pa.int32()) for name in ("n_grams", "n_held", "best")]))
+
+    return support.asNondeterministic()(text, sources)
+
+
+def _trigrams(text: str) -> set[str]:
+    return {text[start : start + 3] for start in range(len(text) - 2)}
+
+
+def _held(grams: set[str], text: str) -> set[str]:
+    """A few grams are searched for one by one. For many, that would cost the product of the lengths."""
+    return {gram for gram in grams if gram in text} if len(grams) <= 256 else grams & _trigrams(text)
+
+
 def _fold(text: str) -> str:
     return unicodedata.normalize("NFKC", text).lower()

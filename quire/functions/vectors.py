@@ -16,14 +16,11 @@ _TO_MILLIONTHS = MILLION * (1 + 2e-14)
 def vector_fault(column: str, dim: int) -> Column:
     """Why a vector cannot be searched: ``missing``, ``wrong_dim``, ``not_finite``, ``zero`` or null."""
     vector = f"`{column}`"
-    # array_contains gives null rather than false when the array holds a null.
     return F.expr(f"""
         CASE WHEN {vector} IS NULL THEN 'missing'
              WHEN size({vector}) != {int(dim)} THEN 'wrong_dim'
-             WHEN array_contains({vector}, float('NaN')) IS NOT FALSE
-               OR array_contains({vector}, float('Infinity'))
-               OR array_contains({vector}, float('-Infinity')) THEN 'not_finite'
-             WHEN {vector}[0] = 0 AND array_max({vector}) = 0 AND array_min({vector}) = 0 THEN 'zero'
+             WHEN forall({vector}, x -> abs(x) < float('Infinity')) IS NOT TRUE THEN 'not_finite'
+             WHEN forall({vector}, x -> x = 0) THEN 'zero'
         END""")
 
 

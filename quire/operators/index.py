@@ -182,6 +182,10 @@ class VectorIndex:
         removed = F.col(DELETED) | ~is_usable("embedding", current.model.dim)
         return self._patch(current, changes.withColumn(DELETED, removed), **facts)
 
+    def compact(self) -> IndexVersion:
+        """Publish the same entries with all past changes folded into their lists, which is faster to search."""
+        return self.open(self.table.compact())
+
     def split_oversized(self, parts: int = 32) -> IndexVersion:
         """Publish a version in which no list holds more than one in ``parts`` entries, rounded up.
 

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import held_trigrams, trigrams
+from quire.functions.text import trigram_support
 from quire.functions.vectors import cosine, is_usable
 from quire.operators.contexts import SEARCH
 from quire.operators.retrieval_metrics import PAIR, pair_grades
@@ -38,21 +38,18 @@ def labelled_pairs(judgments: DataFrame) -> DataFrame:
 
 def pair_features(pairs: DataFrame, questions: DataFrame, chunks: DataFrame, dim: int) -> DataFrame:
     """Add ``features`` to the pairs whose question and chunk exist. Null or broken inputs are features too."""
-    asked = questions.select(
-        "question_id",
-        F.col("lang").alias("asked_lang"),
-        F.col("embedding").alias("asked"),
-        trigrams(F.expr("lower(coalesce(question, ''))")).alias("grams"),
-    )
-    comparable = is_usable("asked", dim) & is_usable("embedding", dim)
-    shared = F.size(held_trigrams(F.col("grams"), F.col("text")))
-    described = chunks.selectExpr("chunk_id", "lang", "embedding", "lower(coalesce(content, '')) AS text")
-    measured = skew_join(look_up(pairs, described, ["chunk_id"]), asked, ["question_id"], like=pairs).select(
-        *pairs.columns,
-        F.when(comparable, cosine("asked", "embedding")).alias("cosine"),
-        (shared / F.expr("greatest(size(grams), 1)")).alias("overlap"),
-        F.expr("asked_lang = lang AS same_lang"),
-        F.expr("length(text) AS n_chars"),
+    asked = questions.selectExpr("question_id", "question", "lang AS asked_lang", "embedding AS asked")
+    found = look_up(pairs, chunks.select("chunk_id", "lang", "embedding", "content"), ["chunk_id"])
+    measured = (
+        skew_join(found, asked, ["question_id"], like=pairs)
+        .withColumn("shared", trigram_support("question", F.array("content")))
+        .select(
+            *pairs.columns,
+            F.when(is_usable("asked", dim) & is_usable("embedding", dim), cosine("asked", "embedding")).alias("cosine"),
+            F.expr("shared.n_held / greatest(shared.n_grams, 1) AS overlap"),
+            F.expr("asked_lang = lang AS same_lang"),
+            F.expr("coalesce(length(content), 0) AS n_chars"),
+        )
     )
     return measured.select(*pairs.columns, F.expr(f"array({', '.join(_FEATURES)}) AS features"))
 

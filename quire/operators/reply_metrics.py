@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import folded, held_trigrams, shared_characters, trigrams
+from quire.functions.text import folded, shared_characters, trigram_support
 from quire.models.base import ChatModel
 from quire.operators.contexts import SEARCH, best_ranks
 from quire.operators.retrieval_metrics import means_per_run
@@ -47,18 +47,15 @@ def score_replies(runs: DataFrame, run_replies: DataFrame, questions: DataFrame)
 
 def reply_grounding(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int = 5) -> DataFrame:
     """Per reply, the share of its trigrams that its sources contain, and the source that holds the most."""
-    replies = _with_sources(run_replies, run_hits, chunks, depth, F.lower("content"))
-    held = F.transform("sources", lambda source: held_trigrams(F.col("grams"), source["content"]))
     return (
-        replies.where("length(lower(reply)) >= 3")
-        .select(*SEARCH, "sources", trigrams(F.lower("reply")).alias("grams"))
-        .select(*SEARCH, "sources.chunk_id", F.size("grams").alias("n_grams"), held.alias("held"))
-        .selectExpr("*", "transform(held, grams -> size(grams)) AS counts")
+        _with_sources(run_replies, run_hits, chunks, depth)
+        .select(*SEARCH, "sources.chunk_id", trigram_support("reply", "sources.content").alias("found"))
+        .where("found.n_grams > 0")
         .selectExpr(
             *SEARCH,
-            "n_grams",
-            "size(array_distinct(flatten(held))) / n_grams AS support",
-            "chunk_id[array_position(counts, nullif(array_max(counts), 0)) - 1] AS cited_chunk_id",
+            "found.n_grams",
+            "found.n_held / found.n_grams AS support",
+            "chunk_id[found.best] AS cited_chunk_id",
         )
     )
 
@@ -79,7 +76,7 @@ def grade_replies(
     """
     case = F.to_json(F.struct("question", "expected", "reply"))
     prompts = (
-        _with_sources(run_replies, run_hits, chunks, depth, F.col("content"))
+        _with_sources(run_replies, run_hits, chunks, depth)
         .join(questions.selectExpr("question_id", "question", "expected_phrase AS expected"), "question_id", "left")
         .withColumn("context", F.array_join("sources.content", "\n\n"))
         .withColumn("prompt", F.concat(F.lit(GRADING_INSTRUCTIONS), "context", F.lit("\n\n"), case))
@@ -106,11 +103,9 @@ def mean_grades(grades: DataFrame) -> DataFrame:
     )
 
 
-def _with_sources(
-    run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int, content: Column
-) -> DataFrame:
+def _with_sources(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int) -> DataFrame:
     """The last replies with their ``sources`` in rank order: at most ``depth`` chunks that have content."""
-    texts = chunks.where("content IS NOT NULL").select("chunk_id", content.alias("content"))
+    texts = chunks.where("content IS NOT NULL").select("chunk_id", "content")
     hits = skew_join(best_ranks(run_hits, depth), texts, ["chunk_id"], like=run_hits)
     sources = hits.groupBy(*SEARCH).agg(F.expr("sort_array(collect_list(struct(rank, chunk_id, content))) AS sources"))
     replies = last_replies(run_replies).join(sources, SEARCH, "left")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.contexts import SEARCH, best_ranks, for_every_run
-from quire.operators.skew import has_hot_key, running, skew_join, top_per_key
+from quire.operators.skew import broadcast_if_few, has_hot_key, running, skew_join, top_per_key
 from quire.sources.storage import materialize
 
 PAIR = ["question_id", "chunk_id"]
@@ -47,7 +47,7 @@ def score_document_retrieval(
     hits = skew_join(best_ranks(run_hits), documents, ["chunk_id"], like=run_hits)
     firsts = hits.groupBy(*SEARCH, "doc_id").agg(F.expr("min(rank) AS first_hit"))
     ranked = top_per_key(firsts, SEARCH, ["first_hit", "doc_id"], k)
-    return _score(runs, ranked.join(relevant, relevant.columns, "left_semi"), relevant)
+    return _score(runs, ranked.join(broadcast_if_few(relevant), relevant.columns, "left_semi"), relevant)
 
 
 def score_graded_ranking(
@@ -60,7 +60,7 @@ def score_graded_ranking(
     scored = materialize(questions.select("question_id", "lang").fillna({"lang": "unknown"}).join(ideal, "question_id"))
     sums = (
         best_ranks(run_hits, k)
-        .join(scored, "question_id")
+        .join(broadcast_if_few(scored), "question_id")
         .join(grades, PAIR, "left")
         .groupBy("run_id", "lang")
         .agg(F.expr("sum(grade / log2(rank + 1) / ideal) AS gain"), F.expr("count(grade) / count(*) AS judged_share"))

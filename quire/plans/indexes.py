@@ -17,7 +17,7 @@ from quire.operators.index import VectorIndex, embed_entries
 from quire.operators.inference import embed_text
 from quire.operators.keywords import KeywordIndex
 from quire.operators.quantization import quantize, unpack_codes
-from quire.plans.inputs import load_centroids, load_chunk_texts
+from quire.plans.inputs import load_centroids, load_chunk_texts, stored_vector_index
 from quire.sources.storage import materialize, new_folder
 from quire.sources.tables import STORED_MODEL, load_table, load_vectors
 from quire.sources.versioned import store
@@ -104,6 +104,13 @@ def split_oversized_lists(spark: SparkSession, data_dir: str, *, out: str | None
     return index.split_oversized().entries.selectExpr("chunk_id", "parent_list_id AS list_id", "sub_list")
 
 
+def compact_vector_index(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Catch the index up with the change feed, and fold all its changes back into its lists."""
+    index = stored_vector_index(spark, data_dir, out or new_folder(spark, "index"))
+    index.apply_changes(load_table(spark, data_dir, "chunk_changes"))
+    return index.compact().entries.select("chunk_id", "folder", "list_id")
+
+
 def roll_back_index(
     spark: SparkSession, data_dir: str, *, last_good_commit: int = 20, out: str | None = None
 ) -> DataFrame:

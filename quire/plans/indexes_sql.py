@@ -54,6 +54,12 @@ REFINED_CENTROIDS = f"""
     FROM centroids_10 c LEFT JOIN sums_9 USING (list_id)
 """
 
+COMPACTED_INDEX = f"""
+    WITH entries AS MATERIALIZED {usable(merged_chunks())}
+    SELECT chunk_id, folder, list_id
+    FROM entries LEFT JOIN {closest_lists("(FROM entries)", "chunk_id")} USING (chunk_id)
+"""
+
 ROLLBACK_REPORT = f"""
     SELECT chunk_id,
            CASE WHEN l.v IS NULL THEN 'restored' WHEN t.v IS NULL THEN 'removed'

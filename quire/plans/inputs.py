@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.models.base import Embedder
+from quire.operators.changes import as_unchanged
 from quire.operators.clustering import Centroids
 from quire.operators.index import IndexVersion, VectorIndex
 from quire.operators.requests import valid_questions
 from quire.sources.storage import new_folder
-from quire.sources.tables import STORED_MODEL, load_requests, load_table
+from quire.sources.tables import STORED_MODEL, load_requests, load_table, load_vectors
 from quire.sources.word_folder import only_word_files, write_file_tree
 
 
@@ -44,3 +45,12 @@ def published_index(spark: SparkSession, data_dir: str, embedder: Embedder, path
     """The current version of the index at ``path``, built from the chunk table if there is none yet."""
     index = VectorIndex(spark, path)
     return index.open() if index.table.exists() else index.build_flat(load_chunk_texts(spark, data_dir), embedder)
+
+
+def stored_vector_index(spark: SparkSession, data_dir: str, path: str) -> VectorIndex:
+    """The index at ``path`` that follows the change feed, started from the stored vectors if there is none yet."""
+    index = VectorIndex(spark, path)
+    if not index.table.exists():
+        entries = as_unchanged(load_vectors(spark, data_dir, "source_chunks"))
+        index.publish(entries, STORED_MODEL, load_centroids(spark, data_dir))
+    return index

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.functions.text import comma_list
 from quire.operators.chain import Chain
-from quire.operators.changes import as_unchanged
 from quire.operators.index import VectorIndex
-from quire.plans.inputs import load_centroids
+from quire.plans.inputs import stored_vector_index
 from quire.sources.storage import new_folder
 from quire.sources.tables import STORED_MODEL, load_table, load_vectors
 from quire.sources.versioned import VersionedTable
@@ -48,10 +47,7 @@ def stream_word_uploads(spark: SparkSession, data_dir: str, *, out: str | None =
 def stream_index_sync(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep the vector index in step with the change feed of its chunk table."""
     out = out or new_folder(spark, "sync")
-    index = VectorIndex(spark, f"{out}/index")
-    if not index.table.exists():
-        entries = as_unchanged(load_vectors(spark, data_dir, "source_chunks"))
-        index.publish(entries, STORED_MODEL, load_centroids(spark, data_dir))
+    index = stored_vector_index(spark, data_dir, f"{out}/index")
     replay(load_table(spark, data_dir, "chunk_changes"), out, partial(sync_index, index=index))
     synced = index.open().entries.fillna({"commit_version": 0})
     return synced.select("chunk_id", "folder", "commit_version", "list_id", "similarity")

@@ -52,20 +52,20 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
-# With less than this per core, a Parquet table has too few row groups to keep every core busy.
-_BUSY_BYTES_PER_CORE = 32 * 2**20
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``.
 
-    Ask for ``spread`` ahead of heavy work per row: a table too small to fill the cluster is then
-    dealt out to all cores by its first column. A large table is never shuffled here.
+    Ask for ``spread`` ahead of heavy work per row: a table with too few files and bytes to fill the
+    cluster is then dealt out to all cores by its first column. A large table is never shuffled here.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and Location(spark, path).size() < cores * _BUSY_BYTES_PER_CORE:
+    if spread and Location(spark, path).size() < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
         return table.repartition(cores, table.columns[0])
     return table
 

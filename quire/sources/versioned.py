@@ -26,11 +26,15 @@ DELETED = "deleted"
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version: the ``base`` folders, overridden key by key by the ``patches``, oldest first."""
+    """One version: the ``base`` folders, overridden key by key by the ``patches``, oldest first.
+
+    ``deletions`` are already applied to the base, and are kept only as history.
+    """
 
     schema: dict[str, Any]
     base: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    deletions: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
@@ -93,8 +97,8 @@ class VersionedTable:
         """Every row still on record for some keys: current, replaced and deleted."""
         manifest = self.manifest()
         rows = self._base(manifest)
-        if manifest.patches:
-            rows = rows.union(self._patches(manifest).select(rows.columns))
+        if manifest.patches or manifest.deletions:
+            rows = rows.union(self._patches(_with_deletions(manifest)).select(rows.columns))
         return _among(rows, among)
 
     def publish(self, rows: DataFrame, *, partition_by: Sequence[str] = (), **properties: Any) -> int:
@@ -182,8 +186,10 @@ class VersionedTable:
 
     def _compacted(self, manifest: Manifest) -> Manifest:
         base = self._write(self.read(manifest), manifest.partition_by)
-        deletions = [self._write(self._folded(manifest).where(DELETED))] if manifest.patches else []
-        return replace(manifest, base=[base], patches=deletions)
+        deletions = manifest.deletions
+        if manifest.patches:
+            deletions = [self._write(self._folded(_with_deletions(manifest)).where(DELETED))]
+        return replace(manifest, base=[base], patches=[], deletions=deletions)
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(Location(self.spark, f"{self.path}/{name}").size() for name in folders)
@@ -215,3 +221,7 @@ def store(rows: DataFrame, path: str, **properties: Any) -> DataFrame:
 
 def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
+def _with_deletions(manifest: Manifest) -> Manifest:
+    return replace(manifest, patches=manifest.deletions + manifest.patches)

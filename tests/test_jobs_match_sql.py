@@ -37,6 +37,7 @@ SQL_BY_JOB = {
     indexes.embed_chunks: indexes_sql.CHUNK_VECTORS,
     indexes.index_given_vectors: indexes_sql.INDEXED_VECTORS,
     indexes.refine_index_centroids: indexes_sql.REFINED_CENTROIDS,
+    indexes.compact_vector_index: indexes_sql.COMPACTED_INDEX,
     indexes.roll_back_index: indexes_sql.ROLLBACK_REPORT,
     indexes.migrate_embedding_model: indexes_sql.MODEL_COMPARISON,
     searches.search_exact: searches_sql.NEAREST_CHUNKS,

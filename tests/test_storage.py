@@ -10,7 +10,7 @@ from quire.session import session_settings
 from quire.sources.catalog import Namespace
 from quire.sources.storage import Location, materialize, new_folder, shared_root
 from quire.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 CHANGE = "id int, value string, seq int, deleted boolean"
 
@@ -139,6 +139,8 @@ def test_patches_are_folded_without_forgetting_deletions(spark, tmp_path, base_r
         assert len(table.manifest().patches) <= 2
     assert (table.manifest().base == table.manifest(1).base) == (base_rows > 1)
     table.compact()
+    table.compact()
+    assert "Join" not in plan_of(table.read())
     assert newer_than_stored(table, frame(spark, batches[-1], CHANGE), ["id"], ["seq"]).isEmpty()
     assert_rows(table.read().where("id <= 0"), [(-1, "c", 2), (-2, "d", 2), (-3, "e", 1)])
     assert table.read().count() == base_rows + 2
