@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import KeysView
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -113,34 +114,22 @@ def term_counts(text: Column | str) -> Column:
     return count_terms.asNondeterministic()(text)
 
 
-def trigram_support(text: Column | str, sources: Column | str) -> Column:
-    """How far an array of ``sources`` backs up a text, ignoring case. Null text counts as empty.
-
-    ``n_grams`` counts the text's distinct trigrams, ``n_held`` those that any source contains, and
-    ``best`` is the index of the first source that contains the most, if any does. Built-in array
-    functions can say the same, but take three times as long.
-    """
-
-    @F.arrow_udf("n_grams int, n_held int, best int")
-    def support(texts: pa.Array, source_lists: pa.Array) -> pa.Array:
-        rows = []
-        for own, others in zip(texts.to_pylist(), source_lists.to_numpy(False)):
-            grams = _trigrams((own or "").lower())
-            held = [_held(grams, (other or "").lower()) for other in others]
-            n_held = len(set().union(*held))
-            rows.append((len(grams), n_held, held.index(max(held, key=len)) if n_held else None))
-        return pa.array(rows, pa.struct([(name, pa.int32()) for name in ("n_grams", "n_held", "best")]))
-
-    return support.asNondeterministic()(text, sources)
+def trigram_overlap(text: Column | str, other: Column | str) -> Column:
+    """A text's number of distinct trigrams as ``n_grams``, and as ``n_held`` how many the other text contains."""
 
+    @F.arrow_udf("n_grams int, n_held int")
+    def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(map(trigrams, texts.to_pylist()), map(trigrams, others.to_pylist()))
+        counts = [(len(own), len(own & theirs)) for own, theirs in pairs]
+        return pa.array(counts, pa.struct([("n_grams", pa.int32()), ("n_held", pa.int32())]))
 
-def _trigrams(text: str) -> set[str]:
-    return {text[start : start + 3] for start in range(len(text) - 2)}
+    return overlap.asNondeterministic()(text, other)
 
 
-def _held(grams: set[str], text: str) -> set[str]:
-    """A few grams are searched for one by one. For many, that would cost the product of the lengths."""
-    return {gram for gram in grams if gram in text} if len(grams) <= 256 else grams & _trigrams(text)
+def trigrams(text: str | None) -> KeysView[tuple[str, str, str]]:
+    """Inside a task: the distinct runs of three code points in the lower-cased text, in order of first use."""
+    text = (text or "").lower()
+    return dict.fromkeys(zip(text, text[1:], text[2:])).keys()
 
 
 def _fold(text: str) -> str:

@@ -16,6 +16,7 @@ from quire.operators.contexts import (
     DEFAULT_TEMPLATE,
     SEARCH,
     best_ranks,
+    content_for_budget,
     fold_contexts,
     logged_prompts,
     with_prompts,
@@ -74,9 +75,10 @@ class Chain:
         """
         located = [name for name in self.tie_order if name != "chunk_id"]
         scope = [name for name in (self.n_probe and "list_id", self.within) if name and name not in located]
-        texts = index.entries.select("chunk_id", *located, *scope, "content", F.lit(self.max_chars).alias("max_chars"))
+        texts = index.entries.select("chunk_id", *located, *scope, content_for_budget(self.max_chars))
         hits = look_up(self.retrieve(questions, index, scope), texts, self.tie_order, scope)
-        contexts = fold_contexts(hits, ["question_id"], self.top_k, ["score", *located])
+        budgeted = hits.withColumn("max_chars", F.lit(self.max_chars))
+        contexts = fold_contexts(budgeted, ["question_id"], self.top_k, ["score", *located])
         return with_prompts(questions.drop("embedding"), contexts, ["question_id"], F.lit(self.template))
 
     def answer(self, questions: DataFrame, index: IndexVersion, *, saved_calls: str | None = None) -> DataFrame:

@@ -17,6 +17,14 @@ DEFAULT_TEMPLATE = "{context}\n\n{question}"
 SEARCH = ["run_id", "question_id"]
 
 
+def content_for_budget(max_chars: int) -> Column:
+    """As much of ``content`` as can affect a context of ``max_chars``: one more shows that it does not fit.
+
+    Applied before a join, it keeps a very long chunk from being copied whole for each of its hits.
+    """
+    return F.expr(f"left(content, {min(max_chars + 1, 2**31 - 1)}) AS content")
+
+
 def fold_contexts(hits: DataFrame, key: Sequence[str], depth: int, top_columns: Sequence[str] = ()) -> DataFrame:
     """Fold each search's at most ``depth`` hits (``rank, chunk_id, content, max_chars``) into one ``context``.
 
@@ -80,7 +88,8 @@ def logged_contexts(run_hits: DataFrame, chunks: DataFrame, runs: DataFrame) ->
     """The context of each logged search under its run's budget, from the hits that still have text."""
     budgets = runs.where("max_chars >= 1").select("run_id", "max_chars")
     hits = best_ranks(run_hits).join(budgets, "run_id", "left").fillna({"max_chars": DEFAULT_MAX_CHARS})
-    texts = chunks.where("content != ''").select("chunk_id", "content")
+    widest = budgets.selectExpr(f"greatest(max(max_chars), {DEFAULT_MAX_CHARS})").first()[0]
+    texts = chunks.where("content != ''").select("chunk_id", content_for_budget(widest))
     depth = run_hits.selectExpr("1L + max(hit_rank) - min(hit_rank)").first()[0] or 0
     return fold_contexts(skew_join(hits, texts, ["chunk_id"], like=run_hits), SEARCH, depth)
 

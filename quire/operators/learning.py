@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import trigram_support
+from quire.functions.text import trigram_overlap
 from quire.functions.vectors import cosine, is_usable
 from quire.operators.contexts import SEARCH
 from quire.operators.retrieval_metrics import PAIR, pair_grades
@@ -42,7 +42,7 @@ def pair_features(pairs: DataFrame, questions: DataFrame, chunks: DataFrame, dim
     found = look_up(pairs, chunks.select("chunk_id", "lang", "embedding", "content"), ["chunk_id"])
     measured = (
         skew_join(found, asked, ["question_id"], like=pairs)
-        .withColumn("shared", trigram_support("question", F.array("content")))
+        .withColumn("shared", trigram_overlap("question", "content"))
         .select(
             *pairs.columns,
             F.when(is_usable("asked", dim) & is_usable("embedding", dim), cosine("asked", "embedding")).alias("cosine"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import folded, shared_characters, trigram_support
+from quire.functions.text import folded, shared_characters, trigram_overlap, trigrams
 from quire.models.base import ChatModel
 from quire.operators.contexts import SEARCH, best_ranks
 from quire.operators.retrieval_metrics import means_per_run
 from quire.operators.saved_calls import generate_saved
-from quire.operators.skew import skew_join
+from quire.operators.skew import salt_hot_keys, skew_join
 from quire.sources.storage import materialize
 
 GRADING_INSTRUCTIONS = (
@@ -46,18 +49,35 @@ def score_replies(runs: DataFrame, run_replies: DataFrame, questions: DataFrame)
 
 
 def reply_grounding(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int = 5) -> DataFrame:
-    """Per reply, the share of its trigrams that its sources contain, and the source that holds the most."""
-    return (
-        _with_sources(run_replies, run_hits, chunks, depth)
-        .select(*SEARCH, "sources.chunk_id", trigram_support("reply", "sources.content").alias("found"))
-        .where("found.n_grams > 0")
-        .selectExpr(
-            *SEARCH,
-            "found.n_grams",
-            "found.n_held / found.n_grams AS support",
-            "chunk_id[found.best] AS cited_chunk_id",
+    """Per reply, the share of its trigrams that its sources contain, and the source that holds the most.
+
+    Replies travel to their at most ``depth`` chunks rather than chunks to their many replies, so a long
+    chunk that every search found is still read only a few times.
+    """
+    replies = last_replies(run_replies).withColumnRenamed("reply", "text")
+    texts = chunks.selectExpr("chunk_id", "content AS text")
+    cited = best_ranks(run_hits, depth).join(replies, SEARCH)
+    cited, texts, key = salt_hot_keys(cited, texts, ["chunk_id"], like=run_hits)
+    by_chunk = (
+        cited.unionByName(texts, allowMissingColumns=True)
+        .repartition(*key)
+        .sortWithinPartitions("chunk_id", F.asc_nulls_first("rank"))
+    )
+    backed = (
+        by_chunk.mapInArrow(_held_trigrams, f"{by_chunk.drop('text').schema.toDDL()}, held array<int>")
+        .where("size(held) > 0")
+        .groupBy(*SEARCH)
+        .agg(
+            F.expr("size(array_distinct(flatten(collect_list(held)))) AS n_held"),
+            F.expr("max_by(chunk_id, struct(size(held), -rank)) AS cited_chunk_id"),
         )
     )
+    return (
+        replies.withColumn("n_grams", trigram_overlap("text", F.lit(""))["n_grams"])
+        .where("n_grams > 0")
+        .join(backed, SEARCH, "left")
+        .selectExpr(*SEARCH, "n_grams", "coalesce(n_held, 0) / n_grams AS support", "cited_chunk_id")
+    )
 
 
 def grade_replies(
@@ -103,6 +123,22 @@ def mean_grades(grades: DataFrame) -> DataFrame:
     )
 
 
+def _held_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the trigrams of each reply that its chunk holds. A chunk has no rank and precedes its replies."""
+    current, content, known = None, None, None
+    for batch in batches:
+        held = []
+        for chunk_id, rank, text in zip(*(batch[name].to_pylist() for name in ("chunk_id", "rank", "text"))):
+            if rank is None:
+                current, content, known = chunk_id, text, None
+            if rank is None or chunk_id != current:
+                held.append([])
+            else:
+                known = known or trigrams(content)
+                held.append([number for number, gram in enumerate(trigrams(text)) if gram in known])
+        yield batch.drop_columns("text").append_column("held", pa.array(held, pa.list_(pa.int32())))
+
+
 def _with_sources(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int) -> DataFrame:
     """The last replies with their ``sources`` in rank order: at most ``depth`` chunks that have content."""
     texts = chunks.where("content IS NOT NULL").select("chunk_id", "content")

@@ -58,7 +58,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def skew_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join of many ``facts`` to a few ``lookup`` rows per key, salted for hot keys.
+    """An inner or left join of many ``facts`` to a few ``lookup`` rows per key, salted for hot keys."""
+    facts, lookup, key = salt_hot_keys(facts, lookup, on, like=like)
+    return facts.join(lookup, key, how).drop("_salt")
+
+
+def salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both frames, and a key on which they meet just as on ``on``, but with no hot value.
 
     The facts of a hot key are dealt out by a hash of the whole row, and only that key's lookup rows
     are repeated. Hot keys are counted in ``like``, a cheaper frame with the same keys, if given.
@@ -68,13 +76,12 @@ def skew_join(
     sizes = (facts if like is None else like).groupBy(F.expr(key_hash).alias("key")).count()
     hot = sizes.where(f"count > {hot_rows(spark)}").orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS)
     if not hot:
-        return facts.join(lookup, list(on), how)
+        return facts, lookup, list(on)
     salts = 4 * min(_shuffle_tasks(spark), math.ceil(hot[0]["count"] / hot_rows(spark)))
     is_hot = f"{key_hash} IN ({', '.join(str(row.key) for row in hot)})"
     salt = F.when(F.expr(is_hot), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
     every_salt = F.expr(f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))")
-    salted = facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
-    return salted.drop("_salt")
+    return facts.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*on, "_salt"]
 
 
 def look_up(hits: DataFrame, items: DataFrame, item_id: Sequence[str], stored_by: Sequence[str] = ()) -> DataFrame:
