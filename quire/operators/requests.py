@@ -9,6 +9,7 @@ from quire.operators.skew import has_hot_key, hot_rows, number_rows
 
 DEFAULT_TOP_K = 5
 MAX_TOP_K = 100
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -16,19 +17,25 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     The error is ``bad_json`` unless the payload is exactly one JSON object, and ``no_query`` unless
     its ``query`` is a non-empty string. Optional keys of the wrong type fall back to their defaults.
+    Of two equal keys the last counts.
     """
+    # Spark reads any JSON value as text. With a mark at the start of every string, keys included, that
+    # text still shows whether the value was a string.
+    marked = r"""regexp_replace(payload, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"_$1')"""
     # Spark's parser stops after the first value and ignores the rest. Parsing the payload as the
     # first element of an array that ends in the payload's hash shows whether anything followed it.
-    wrapped = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-    is_object = r"try_variant_get(_body, '$[1]', 'bigint') = xxhash64(payload) AND payload RLIKE r'^\s*\{'"
-    fields = f"""if({is_object}, struct(
-        nullif({_typed("query", "STRING")}, '') AS query,
-        {_typed("top_k", "BIGINT")} AS top_k,
-        array_size(try_variant_get(_body, '$[0].history', 'array<variant>')) AS n_history), NULL)"""
+    wrapped = """concat('[', payload, ',{"end of body":"', xxhash64(payload), '"}]')"""
+    ending = f"get(from_json({wrapped}, 'array<struct<`end of body`: string>>', {_STRICT}), 1).`end of body`"
+    is_object = rf"{ending} = string(xxhash64(payload)) AND payload RLIKE r'^\s*\{{'"
+    body = f"if({is_object}, from_json({marked}, '_query string, _top_k string, _history string', {_STRICT}), NULL)"
+    fields = """if(_body IS NULL, NULL, struct(
+        if(startswith(_body._query, '_'), nullif(substring(_body._query, 2), ''), NULL) AS query,
+        try_cast(_body._top_k AS bigint) AS top_k,
+        if(startswith(_body._history, '['), json_array_length(_body._history), NULL) AS n_history))"""
     top_k = f"int(if(_fields.top_k BETWEEN 1 AND {MAX_TOP_K}, _fields.top_k, {DEFAULT_TOP_K}))"
     # Exploding a single element keeps a later filter from computing it again.
     return (
-        requests.selectExpr("*", f"explode(array({wrapped})) AS _body")
+        requests.selectExpr("*", f"explode(array({body})) AS _body")
         .selectExpr("* EXCEPT (_body)", f"explode(array({fields})) AS _fields")
         .selectExpr(
             "* EXCEPT (_fields)",
@@ -69,9 +76,3 @@ def expand_follow_ups(requests: DataFrame, max_earlier: int = 3, max_chars: int
         .selectExpr("request_id", "session_id", "int(turn_no)", f"{fitting} AS _fitting")
         .selectExpr("* EXCEPT (_fitting)", "size(_fitting) - 1 AS n_earlier", "_fitting[0] AS search_text")
     )
-
-
-def _typed(key: str, json_type: str) -> str:
-    """The body's top-level ``key`` if it has exactly that type, with no conversion from another."""
-    value = f"try_variant_get(_body, '$[0].{key}')"
-    return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {json_type}), NULL)"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 import posixpath
 import re
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from quire.session import no_rows, side_session
 from quire.sources.storage import Location
 
-log = logging.getLogger(__name__)
-
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": "*.[dD][oO][cC][xX]",
@@ -48,10 +45,11 @@ def read_word_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Paths are relative to ``root``. Left out are empty files, lock files (``~$...``) and everything
     at or below a name that starts with ``_`` or a dot. File bytes are read only if selected.
+    A mounted folder is refused unless Java runs in a UTF-8 locale, as it would silently miss files.
     """
     root = Location(spark, root).qualified().rstrip("/")
-    if root.startswith("file:") and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
-        log.warning("the JVM has no UTF-8 locale and will not see files with non-ASCII names; set LANG=C.UTF-8")
+    if root.startswith("file:"):
+        _require_utf8_file_names(spark)
     literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root)
     # By default Spark starts a task per folder to list and per 32 files to read, which costs more
     # than the work itself when files are a few kilobytes each.
@@ -70,6 +68,16 @@ def read_word_folder(spark: SparkSession, root: str) -> DataFrame:
     ).where(is_word_path() & (F.col("length") > 0))
 
 
+def _require_utf8_file_names(spark: SparkSession) -> None:
+    encodings = {spark._jvm.System.getProperty("sun.jnu.encoding")}
+    if not spark._jsc.isLocal():
+        tasks = 4 * spark.sparkContext.defaultParallelism
+        on_executors = F.expr("reflect('java.lang.System', 'getProperty', 'sun.jnu.encoding')")
+        encodings |= {row[0] for row in spark.range(tasks, numPartitions=tasks).select(on_executors).collect()}
+    if encodings != {"UTF-8"}:
+        raise RuntimeError("Java cannot see files with non-ASCII names; set LC_ALL=C.UTF-8 on every machine")
+
+
 def write_file_tree(files: DataFrame, root: str) -> None:
     """Unpack a ``path, modification_time, content`` table into files below ``root``, in parallel.
 
