@@ -41,10 +41,11 @@ def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def read_settings(spark: SparkSession, path: str) -> Settings:
+def read_settings(spark: SparkSession, path: str, dry_run: bool = False) -> Settings:
     """Settings from a JSON file. The models come from the session's ``spark.quire.*`` settings."""
     values = json.loads(Path(path).read_text(encoding="utf-8"))
-    models = {"embedder": configured_model(spark, "embedding"), "chat_model": configured_model(spark, "chat")}
+    roles = {"embedder": "embedding", "chat_model": "chat"}
+    models = {field: configured_model(spark, role, dry_run=dry_run) for field, role in roles.items()}
     return Settings(**{**values, "chain": Chain(**values.get("chain", {}), **models)})
 
 
@@ -59,6 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     workflow = commands.add_parser("workflow", help="ingest, index and answer from one settings file")
     workflow.add_argument("settings", help="a JSON file")
     workflow.add_argument("questions", help="a Parquet table with question_id and question")
+    workflow.add_argument("--dry-run", action="store_true", help="use offline models where none is configured")
     for command in (job, workflow):
         command.add_argument("--output", help="a new folder for the result as Parquet; by default it is previewed")
     options = parser.parse_args(arguments)
@@ -71,7 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "job":
         result = jobs[options.name](spark, options.data_dir)
     else:
-        result = Workflow(spark, read_settings(spark, options.settings)).run(spark.read.parquet(options.questions))
+        settings = read_settings(spark, options.settings, options.dry_run)
+        result = Workflow(spark, settings).run(spark.read.parquet(options.questions))
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
@@ -29,8 +32,9 @@ class Limits:
     """How a model may be called. The defaults suit a model that runs inside the task.
 
     A shared endpoint sets ``max_tasks``: the rows then go to exactly that many tasks, and each
-    keeps to its share of ``calls_per_second``, which bounds the rate of the whole cluster. After
-    ``max_failures_in_a_row`` calls that failed every attempt, a task takes the model to be down.
+    keeps to its share of ``calls_per_second``, which bounds the rate of the whole cluster. A task
+    waits for up to ``concurrent_calls`` at once. After ``max_failures_in_a_row`` calls that failed every
+    attempt, it takes the model to be down. Saved results are committed every ``save_minutes`` of calls.
     """
 
     batch_size: int = 4096
@@ -40,7 +44,8 @@ class Limits:
     attempts: int = 3
     backoff_seconds: float = 0.0
     max_failures_in_a_row: int | None = None
-    rows_per_save: int = 1_000_000_000
+    concurrent_calls: int = 1
+    save_minutes: float = 10.0
 
     def __post_init__(self) -> None:
         if any(value is not None and value <= 0 for name, value in vars(self).items() if name != "backoff_seconds"):
@@ -100,6 +105,13 @@ def limits_of(model: Embedder | ChatModel) -> Limits:
     return getattr(model, "limits", None) or Limits()
 
 
+def saves_needed(model: Embedder | ChatModel, n_inputs: int) -> int:
+    """In how many parts to commit the results, so that each takes the model's ``save_minutes`` at its rate."""
+    limits = limits_of(model)
+    n_calls = n_inputs / limits.batch_size if hasattr(model, "dim") else n_inputs
+    return math.ceil(n_calls / limits.calls_per_second / 60 / limits.save_minutes) if limits.calls_per_second else 1
+
+
 def describe(error: Exception) -> str:
     """A failure as the text that is stored with its row."""
     return str(error) or type(error).__name__
@@ -115,28 +127,48 @@ class PacedModel:
         self._clock = clock
         self._next_call = clock.monotonic()
         self._failures_in_a_row = 0
+        self._outage: str | None = None
+        self._lock = threading.Lock()
 
     def __call__(self, request: Any) -> Any:
+        """The model's response. Once the model is unavailable, every request fails without a call."""
         for attempt in range(self._limits.attempts):
             try:
                 response = self._call_in_turn(request)
-            except (ModelRefusal, ModelUnavailable):
+            except ModelRefusal:
+                raise
+            except ModelUnavailable as error:
+                self._outage = describe(error)
                 raise
             except Exception as error:
                 failure = error
                 pause = max(self._limits.backoff_seconds * 2**attempt, getattr(error, "retry_after", 0.0))
-                self._next_call = max(self._next_call, self._clock.monotonic() + pause)
+                with self._lock:
+                    self._next_call = max(self._next_call, self._clock.monotonic() + pause)
             else:
                 self._failures_in_a_row = 0
                 return response
-        self._failures_in_a_row += 1
-        if self._failures_in_a_row == self._limits.max_failures_in_a_row:
-            raise ModelUnavailable(f"{self._failures_in_a_row} calls in a row failed: {describe(failure)}")
+        with self._lock:
+            self._failures_in_a_row += 1
+            if self._failures_in_a_row == self._limits.max_failures_in_a_row:
+                self._outage = f"{self._failures_in_a_row} calls in a row failed: {describe(failure)}"
+                raise ModelUnavailable(self._outage)
         raise failure
 
+    def for_each(self, work: Callable[[Any], None], jobs: Iterable[Any]) -> None:
+        """Run ``work``, which calls this model, on as many of the ``jobs`` at once as its limits admit."""
+        if self._limits.concurrent_calls == 1:
+            list(map(work, jobs))
+            return
+        with ThreadPoolExecutor(self._limits.concurrent_calls) as pool:
+            list(pool.map(work, jobs))
+
     def _call_in_turn(self, request: Any) -> Any:
-        now = self._clock.monotonic()
-        if now < self._next_call:
-            self._clock.sleep(self._next_call - now)
-        self._next_call = max(now, self._next_call) + self._interval
+        with self._lock:
+            if self._outage:
+                raise ModelUnavailable(self._outage)
+            now = self._clock.monotonic()
+            if now < self._next_call:
+                self._clock.sleep(self._next_call - now)
+            self._next_call = max(now, self._next_call) + self._interval
         return self._call(request)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 import os
 import urllib.error
 import urllib.request
@@ -14,9 +13,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from quire.models.base import ChatModel, Embedder, Limits, ModelError, ModelRefusal, ModelUnavailable, Prompt
-from quire.models.offline import ExtractiveChat, HashingEmbedder, OverlapGrader
-
-log = logging.getLogger(__name__)
+from quire.models.offline import ExtractiveChat, HashingEmbedder
 
 HOSTED_LIMITS = Limits(
     batch_size=128,
@@ -26,13 +23,14 @@ HOSTED_LIMITS = Limits(
     attempts=5,
     backoff_seconds=1.0,
     max_failures_in_a_row=20,
-    rows_per_save=1_000_000,
+    concurrent_calls=16,
 )
 
 # HTTP statuses that blame the input: bad request, too large and unprocessable.
 _REFUSED_STATUSES = (400, 413, 422)
 # HTTP statuses that blame the settings: unauthorised, forbidden and not found.
 _FATAL_STATUSES = (401, 403, 404)
+_OFFLINE_MODELS = {"embedding": HashingEmbedder, "chat": ExtractiveChat}
 
 
 @dataclass(frozen=True)
@@ -98,22 +96,24 @@ class HostedChat:
         return self.endpoint.post(body)["choices"][0]["message"]["content"]
 
 
-def configured_model(spark: SparkSession, role: str) -> Embedder | ChatModel:
+def configured_model(spark: SparkSession, role: str, *, dry_run: bool = False) -> Embedder | ChatModel:
     """The model that the session names for the role ``embedding``, ``chat`` or ``grader``.
 
     The settings are ``spark.quire.<role>.`` followed by ``url``, ``model``, ``dim`` (for
-    embeddings), ``token_variable`` or any field of :class:`Limits`. Without a ``url`` the job is a
-    dry run: the role's offline model stands in, batched and saved in the same way, but without pauses.
+    embeddings), ``token_variable`` or any field of :class:`Limits`. An unknown setting is an error, and so
+    is a missing ``url``. Only in a ``dry_run``, and for a role with no settings at all, does the offline
+    model stand in, batched and saved in the same way, but without pauses.
     """
     prefix = f"spark.quire.{role}."
     given = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
-    tuned = {name: type(default)(given[name]) for name, default in vars(HOSTED_LIMITS).items() if name in given}
+    if unknown := given.keys() - {"url", "model", "dim", "token_variable", *vars(HOSTED_LIMITS)}:
+        raise ValueError(f"there is no setting {prefix}{min(unknown)}")
+    if dry_run and not given and role in _OFFLINE_MODELS:
+        unpaced = replace(HOSTED_LIMITS, calls_per_second=None, backoff_seconds=0.0, concurrent_calls=1)
+        return _OFFLINE_MODELS[role](limits=unpaced)
     if "url" not in given:
-        unpaced = replace(HOSTED_LIMITS, calls_per_second=None, backoff_seconds=0.0)
-        stand_in = {"embedding": HashingEmbedder, "chat": ExtractiveChat, "grader": OverlapGrader}[role]
-        model = stand_in(limits=replace(unpaced, **tuned))
-        log.warning("%surl is not set; the offline model %s stands in", prefix, model.model_id)
-        return model
+        raise ValueError(f"{prefix}url is not set")
+    tuned = {name: type(default)(given[name]) for name, default in vars(HOSTED_LIMITS).items() if name in given}
     endpoint, limits = Endpoint(given["url"], given.get("token_variable")), replace(HOSTED_LIMITS, **tuned)
     if role == "embedding":
         return HostedEmbedder(endpoint, given["model"], int(given["dim"]), limits)

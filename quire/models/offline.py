@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from hashlib import md5
@@ -87,30 +86,3 @@ class ExtractiveChat:
         if self.max_prompt_chars is not None and len(prompt.text) > self.max_prompt_chars:
             raise ModelRefusal("too_long")
         return prompt.context.lstrip("\n").partition("\n")[0] or None
-
-
-@dataclass(frozen=True)
-class OverlapGrader:
-    """Answers a grading prompt from character overlap, in the form that a chat model is asked for.
-
-    The case to grade is the JSON object on the prompt's last line.
-    """
-
-    limits: Limits = Limits()
-    model_id: str = "overlap-grader"
-
-    def load(self) -> Callable[[Prompt], str]:
-        return self._grade
-
-    def _grade(self, prompt: Prompt) -> str:
-        case = json.loads(prompt.text.rpartition("\n")[2])
-        reply, expected = case["reply"].lower(), (case.get("expected") or "").lower()
-        correctness = _overlap_grade(expected, reply) if expected else None
-        faithfulness = _overlap_grade(reply, prompt.context.lower())
-        return json.dumps({"correctness": correctness, "faithfulness": faithfulness})
-
-
-def _overlap_grade(text: str, evidence: str) -> int:
-    """From 1 to 5, by the share of the text's trigrams that the evidence contains."""
-    grams = {text[start : start + 3] for start in range(max(len(text) - 2, 1))}
-    return 1 + 4 * sum(bool(gram) and gram in evidence for gram in grams) // len(grams)

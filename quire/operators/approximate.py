@@ -2,59 +2,79 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.clustering import Centroids, assign_lists, draw, learn_centroids, max_lists, probe_lists
+from quire.functions.matchers import slices
+from quire.functions.vectors import MILLION, to_unit_matrix
+from quire.operators.clustering import Centroids, assign_lists, k_means, probe_lists
 from quire.operators.search import VectorSearch
-from quire.operators.skew import broadcast_if_few, top_per_key
+from quire.operators.skew import top_per_key
 from quire.sources.storage import materialize
 
-log = logging.getLogger(__name__)
-
-# This many queries are also searched exactly, to learn how many lists all of them must probe.
-_TUNING_QUERIES = 512
+# Every query starts with this many lists, to learn how near its neighbours are.
+_FIRST_PROBES = 2
 
 
 def search_approximately(
-    search: VectorSearch, queries: DataFrame, items: DataFrame, k: int = 5, recall: float = 0.97
+    search: VectorSearch,
+    queries: DataFrame,
+    items: DataFrame,
+    k: int = 5,
+    *,
+    reach: float | None = None,
+    n_lists: int | None = None,
 ) -> DataFrame:
-    """About each query's ``k`` nearest items. The scores are exact.
+    """About each query's ``k`` nearest items, and ``k`` of them if that many exist. The scores are exact.
 
-    The items are clustered into about the square root of their number of lists. How many of them to
-    probe for the wanted ``recall`` is measured on this data. A query whose lists hold too few items is
-    searched exhaustively instead, so every query gets ``k`` hits if that many exist.
+    The items are clustered into ``n_lists``, by default the square root of their number. Each query
+    decides for itself when to stop: after its closest lists, it searches those whose border is nearer than
+    ``reach`` times the distance of its k-th hit. A reach of 1 loses nothing. The default, ``2 / sqrt(dim)``,
+    is twice as far as a neighbour in a random direction tends to go toward a given border.
     """
     queries = materialize(search.usable_queries(queries))
     items = materialize(_without_spare_copies(search, search.usable_items(items), k))
-    n_queries, n_items = queries.count(), items.count()
-    if n_queries == 0 or n_items == 0:
+    if (n_items := items.count()) == 0:
         return search.exact(queries, items, k)
-    n_lists = min(math.isqrt(n_items), max_lists(search.dim))
-    centroids = learn_centroids(items, search.item_id, n_items, n_lists, search.dim)
+    centroids = k_means(items, search.item_id, n_lists or math.isqrt(n_items), search.dim).means
     entries = materialize(assign_lists(items, centroids).drop("similarity"))
-    probe = partial(probe_lists, centroids=centroids, avoid=_barred_lists(search, entries))
-
-    trial = materialize(draw(queries, search.query_id, n_queries, _TUNING_QUERIES, seed=1))
-    reached = _exact_hits_by_probe(search, trial, entries, probe(trial, n_probe=len(centroids)), k)
-    n_probe = int(reached.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probe)").first()[0] or 1)
-    log.info("probing %d of %d lists", n_probe, len(centroids))
-
-    hits = materialize(search.in_lists(probe(queries, n_probe=n_probe, save=True), entries, k))
-    served, ids = hits.where(f"rank = {k}"), list(search.query_id)
-    n_short = n_queries - served.count()
-    if n_short == 0:
-        return hits
-    short = materialize(queries.join(served, ids, "left_anti"))
-    complete = hits.join(broadcast_if_few(short.select(ids), n_short), ids, "left_anti")
-    return complete.unionByName(search.exact(short, items, k))
+
+    ids = list(search.query_id)
+    first = probe_lists(queries, centroids, _FIRST_PROBES, avoid=_barred_lists(search, entries), save=True)
+    hits = materialize(search.in_lists(first, entries, k))
+    started = queries.join(first.groupBy(ids).agg(F.collect_list("list_id").alias("_probed")), ids)
+    started = started.join(hits.where(f"rank = {k}").select(*ids, F.col("score").alias("_bar")), ids, "left")
+    further = _lists_within_reach(started, centroids, min(1.0, 2 / math.sqrt(search.dim)) if reach is None else reach)
+    return search.ranked(hits.unionByName(search.in_lists(further, entries, k)).drop("rank"), k)
+
+
+def _lists_within_reach(queries: DataFrame, centroids: Centroids, reach: float) -> DataFrame:
+    """One row per query and ``list_id`` not yet ``_probed`` that may hold an item scoring ``_bar`` or more."""
+    shared = queries.sparkSession.sparkContext.broadcast(centroids.matrix)
+
+    @F.arrow_udf("array<bigint>")
+    def open_lists(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
+        matrix, found, rounding = shared.value, [], 2 / MILLION
+        units = to_unit_matrix(embeddings, matrix.shape[1])
+        cosines = np.maximum(bars.fill_null(0).to_numpy() - rounding, 0)[:, None]
+        for rows in slices(len(units), len(matrix)):
+            scores = units[rows] @ matrix.T
+            # A list's members lie beyond the plane halfway between its centroid and the query's closest.
+            apart = np.sqrt(np.maximum(2 - 2 * matrix[scores.argmax(axis=1)] @ matrix.T, 0))
+            behind = scores.max(axis=1, keepdims=True) - scores
+            is_open = behind * cosines[rows] <= reach * np.sqrt(1 - cosines[rows] ** 2) * apart + rounding
+            found += map(np.flatnonzero, is_open)
+        return pa.array(found, pa.list_(pa.int64()))
+
+    lists = F.array_except(open_lists.asNondeterministic()("embedding", "_bar"), "_probed")
+    listed = materialize(queries.withColumn("_lists", lists).drop("_probed", "_bar"))
+    return listed.withColumn("list_id", F.explode("_lists")).drop("_lists")
 
 
 def probe_recall(

@@ -45,7 +45,7 @@ class BlockJoin:
     def run(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """The pairs that the matcher keeps.
 
-        With many queries both sides are read more than once, so materialise a costly one first.
+        The items are computed once. Many queries are computed twice, so materialise costly ones first.
         """
         most_rows = int(queries.sparkSession.conf.get("spark.quire.blockRows", "16384"))
         block_rows = max(1, min(most_rows, _BLOCK_BYTES // self.row_bytes))
@@ -54,7 +54,7 @@ class BlockJoin:
         head = queries.limit(block_rows + 1).toArrow()
         if len(head) <= block_rows:
             return self._by_broadcast(head, items)
-        return self._by_tiles(queries, items, block_rows)
+        return self._by_tiles(materialize(queries), materialize(items), block_rows)
 
     def _by_broadcast(self, queries: pa.Table, items: DataFrame) -> DataFrame:
         keys = pc.unique(queries[self.within]) if self.within else None

@@ -23,7 +23,7 @@ from quire.operators.contexts import (
 )
 from quire.operators.index import IndexVersion
 from quire.operators.inference import embed_text, generate
-from quire.operators.saved_calls import generate_saved
+from quire.operators.saved_calls import embed_saved, generate_saved
 from quire.operators.search import VectorSearch
 from quire.operators.skew import look_up, skew_join
 from quire.sources.catalog import check_name
@@ -34,8 +34,8 @@ from quire.sources.storage import materialize
 class Chain:
     """The settings of a chain. It answers whole tables of ``question_id, question`` at once.
 
-    A ``top_k`` column lets a question ask for fewer than the chain's ``top_k`` chunks. With a
-    :class:`Precomputed` embedder, questions bring their own ``embedding``. ``within`` names a column
+    A ``top_k`` column lets a question ask for fewer than the chain's ``top_k`` chunks. Questions may bring the
+    embedder's ``embedding`` of them, and must if it is :class:`Precomputed`. ``within`` names a column
     that must be equal in question and chunk, ``n_probe`` searches only that many lists, and
     ``tie_order`` names the chunk columns that identify a chunk and order equal scores.
     """
@@ -57,15 +57,22 @@ class Chain:
 
     def retrieve(self, questions: DataFrame, index: IndexVersion, carry: Sequence[str] = ()) -> DataFrame:
         """Each question's hits: ``question_id``, the ``tie_order`` and ``carry`` columns, ``score`` and ``rank``."""
+        return self._search(questions, index, self._entries(questions, index), carry)
+
+    def _entries(self, questions: DataFrame, index: IndexVersion) -> DataFrame:
+        return index.entries_for(questions.select(self.within)) if self.within else index.entries
+
+    def _search(self, questions: DataFrame, index: IndexVersion, entries: DataFrame, carry: Sequence[str]) -> DataFrame:
         index.require_model(self.embedder)
-        if not isinstance(self.embedder, Precomputed):
+        centroids = None if self.n_probe is None else index.require_lists()
+        if "embedding" not in questions.columns:
             questions = materialize(embed_text(questions, "question", self.embedder).drop("question"))
         own_k = "top_k" if "top_k" in questions.columns else None
         queries = questions.fillna({own_k: self.top_k}) if own_k else questions
         search = VectorSearch(self.embedder.dim, item_id=self.tie_order, carry=carry, within=self.within)
-        if self.n_probe is None or index.centroids is None:
-            return search.exact(queries, index.entries, self.top_k, own_k=own_k)
-        return search.probed(queries, index.entries, index.centroids, self.n_probe, self.top_k, own_k=own_k)
+        if centroids is None:
+            return search.exact(queries, entries, self.top_k, own_k=own_k)
+        return search.probed(queries, entries, centroids, self.n_probe, self.top_k, own_k=own_k)
 
     def prompts(self, questions: DataFrame, index: IndexVersion) -> DataFrame:
         """Each question with its ``context``, ``sources``, ``prompt`` and the best hit's ``top_score``.
@@ -75,8 +82,9 @@ class Chain:
         """
         located = [name for name in self.tie_order if name != "chunk_id"]
         scope = [name for name in (self.n_probe and "list_id", self.within) if name and name not in located]
-        texts = index.entries.select("chunk_id", *located, *scope, content_for_budget(self.max_chars))
-        hits = look_up(self.retrieve(questions, index, scope), texts, self.tie_order, scope)
+        entries = self._entries(questions, index)
+        texts = entries.select("chunk_id", *located, *scope, content_for_budget(self.max_chars))
+        hits = look_up(self._search(questions, index, entries, scope), texts, self.tie_order, scope)
         budgeted = hits.withColumn("max_chars", F.lit(self.max_chars))
         contexts = fold_contexts(budgeted, ["question_id"], self.top_k, ["score", *located])
         return with_prompts(questions.drop("embedding"), contexts, ["question_id"], F.lit(self.template))
@@ -84,10 +92,19 @@ class Chain:
     def answer(self, questions: DataFrame, index: IndexVersion, *, saved_calls: str | None = None) -> DataFrame:
         """Exactly one row per question: its prompt's columns, ``answer``, ``error`` and ``chain``.
 
-        With the folder ``saved_calls``, a prompt that was answered before is not sent again.
+        With the folder ``saved_calls``, no question is embedded and no prompt answered a second time. A
+        question that could not be embedded then has that ``error``, and the chat model is not asked.
         """
-        prompts, model = self.prompts(questions, index), self.chat_model
-        replies = generate_saved(prompts, model, saved_calls) if saved_calls else generate(prompts, model)
+        if saved_calls is None:
+            replies = generate(self.prompts(questions, index), self.chat_model)
+        elif "embedding" in questions.columns:
+            replies = generate_saved(self.prompts(questions, index), self.chat_model, saved_calls)
+        else:
+            embedded = materialize(embed_saved(questions, "question", self.embedder, f"{saved_calls}/questions"))
+            prompts = self.prompts(embedded.where("error IS NULL").select(*questions.columns, "embedding"), index)
+            failed = embedded.where("error IS NOT NULL").drop("embedding", "norm")
+            replies = generate_saved(prompts, self.chat_model, saved_calls)
+            replies = replies.unionByName(failed, allowMissingColumns=True)
         return replies.withColumnRenamed("reply", "answer").withColumn("chain", F.lit(self.name))
 
     def answer_log(self, requests: DataFrame, index: IndexVersion, *, saved_calls: str | None = None) -> DataFrame:

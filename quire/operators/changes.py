@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import has_text
@@ -15,6 +15,7 @@ from quire.sources.versioned import DELETED, VersionedTable
 
 # Of several changes to one chunk, the last in this order decides.
 CHANGE_ORDER = ("commit_version", "change_id")
+_COUNTED = "change_type IN ('insert', 'update_postimage', 'delete')"
 
 
 def as_unchanged(chunks: DataFrame) -> DataFrame:
@@ -24,9 +25,8 @@ def as_unchanged(chunks: DataFrame) -> DataFrame:
 
 def deciding_changes(feed: DataFrame) -> DataFrame:
     """Each chunk's last insert, update or delete, as its new row with a ``deleted`` flag."""
-    counted = feed.where("change_type IN ('insert', 'update_postimage', 'delete')")
     return (
-        latest_per_key(counted, ["chunk_id"], CHANGE_ORDER)
+        latest_per_key(feed.where(_COUNTED), ["chunk_id"], CHANGE_ORDER)
         .withColumn(DELETED, F.expr("change_type = 'delete'"))
         .withColumnRenamed("committed_at", "updated_at")
         .drop("change_type")
@@ -59,6 +59,33 @@ def merge_changes(table: VersionedTable, feed: DataFrame) -> int:
     return table.upsert(newer_than_stored(table, deciding_changes(feed), ["chunk_id"], CHANGE_ORDER), ["chunk_id"])
 
 
+def chunk_history(chunks: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per chunk and ``revision``: a stretch of commits in which it existed with the same text and place.
+
+    ``from_version`` and ``valid_from`` tell when it began (0 and ``updated_at`` in the snapshot), and
+    ``to_version`` and ``valid_to`` when it ended. A chunk has at most one state per commit.
+    """
+    values = ["doc_id", "chunk_no", "folder", "lang", "content"]
+    state = f"struct({', '.join(values)})"
+    commits = latest_per_key(feed.where(_COUNTED), ["chunk_id", "commit_version"], ["change_id"]).selectExpr(
+        "chunk_id",
+        "commit_version",
+        "committed_at AS valid_from",
+        f"if(change_type = 'delete', NULL, {state}) AS state",
+    )
+    in_order = Window.partitionBy("chunk_id").orderBy(F.asc_nulls_first("commit_version"))
+    ends = {"to_version": F.lead("commit_version").over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+    span = ["coalesce(commit_version, 0) AS from_version", "to_version", "valid_from", "valid_to"]
+    return (
+        commits.union(chunks.selectExpr("chunk_id", "NULL", "updated_at", state))
+        .withColumn("previous", F.lag("state").over(in_order))
+        .where("NOT state <=> previous")
+        .withColumns({**ends, "revision": F.count("state").over(in_order).cast("int")})
+        .where("state IS NOT NULL")
+        .selectExpr("chunk_id", "revision", "state.*", *span)
+    )
+
+
 def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key in either frame, with the columns of ``new`` and a ``status``.
 

@@ -6,6 +6,7 @@ list inside the tasks, so only one partial sum per list and task is shuffled, ho
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,12 +24,13 @@ from quire.functions.vectors import (
     to_unit_matrix,
     to_vectors,
 )
+from quire.operators.skew import is_among, top_per_key
 from quire.sources.storage import materialize
 
 # Centroids are broadcast, so lists times dimension is bounded: 128 MiB of doubles.
 MAX_CENTROID_VALUES = 2**24
-# Starting points are chosen among this many vectors, or two per list if that is more.
-SEED_ROWS = 4096
+# Spark keeps this many rows per key in each task before a shuffle, so more starting points take more rounds.
+_SEEDS_PER_ROUND = 1000
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def max_lists(dim: int) -> int:
 
 def check_lists(k: int, dim: int) -> None:
     if k > max_lists(dim):
-        raise ValueError(f"an index of dimension {dim} can have at most {max_lists(dim)} lists")
+        raise ValueError(f"an index of dimension {dim} can have {max_lists(dim)} lists, not {k}; ask for fewer")
 
 
 def assign_lists(vectors: DataFrame, centroids: Centroids, *, measured_to: Centroids | None = None) -> DataFrame:
@@ -166,7 +168,28 @@ def probe_lists(
 
 def measure(vectors: DataFrame, centroids: Centroids) -> Clustering:
     """One pass: the size and mean direction of each list. A list without a mean keeps its centroid."""
-    return _pass(vectors, centroids)[0]
+    k, dim = centroids.matrix.shape
+    shared = vectors.sparkSession.sparkContext.broadcast(vars(centroids))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per list, the sum of its vectors followed by its number of members."""
+        router, totals = Centroids(**shared.value), np.zeros((k, dim + 1))
+        for batch in batches:
+            units = to_unit_matrix(batch["embedding"], dim)
+            positions = router.closest(units, batch["parent"])[0]
+            totals += _sum_by(positions, np.column_stack([units, np.ones(len(units))]), k)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
+
+    totals = np.zeros((k, dim + 1))
+    if k:
+        narrow = vectors.selectExpr("embedding", "0 AS parent" if centroids.parents is None else "parent")
+        found = narrow.mapInArrow(partial_sums, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
+        totals.ravel()[found[0].to_numpy()] = found[1].to_numpy()
+    shared.unpersist()
+    sums, sizes = totals[:, :dim], totals[:, dim].astype(np.int64)
+    means = replace(centroids, matrix=_directions(sums, centroids.matrix))
+    return Clustering(centroids, means, sizes, float(row_norms(sums).sum() / max(sizes.sum(), 1)))
 
 
 def refine(vectors: DataFrame, centroids: Centroids, iterations: int) -> Clustering:
@@ -179,89 +202,60 @@ def refine(vectors: DataFrame, centroids: Centroids, iterations: int) -> Cluster
     return clustering
 
 
-def learn_centroids(vectors: DataFrame, ids: Sequence[str], n_rows: int, k: int, dim: int, seed: int = 0) -> Centroids:
-    """Up to ``k`` centroids for ``n_rows`` vectors from a single pass: enough to route searches by."""
-    return measure(vectors, _seed_centroids(vectors, ids, n_rows, k, dim, seed)).means
+def k_means(
+    vectors: DataFrame, ids: Sequence[str], k: int, dim: int, seed: int = 0, tolerance: float = 1e-3
+) -> Clustering:
+    """At most ``k`` lists, by the same method at every size: :func:`seed_centroids`, then :func:`converge`."""
+    seeds = seed_centroids(vectors.withColumn("parent", F.lit(0)), ids, {0: k}, dim, seed)
+    return converge(vectors, replace(seeds, parents=None), tolerance)
 
 
-def cluster(
-    vectors: DataFrame, id_column: str, k: int, dim: int, seed: int = 0, max_moved: float = 0.08, max_passes: int = 100
-) -> tuple[DataFrame, Clustering]:
+def cluster(vectors: DataFrame, id_column: str, k: int, dim: int, seed: int = 0) -> tuple[DataFrame, Clustering]:
     """Group ``vectors`` into at most ``k`` lists. Equal vectors share one, and partitioning plays no part.
 
-    It iterates until at most the share ``max_moved`` of the vectors is closer to another list's mean.
     Returns each id with its ``list_id`` and its ``similarity`` to that list's mean, and the clustering.
     """
     vectors = materialize(vectors.select(id_column, "embedding"))
-    clustering = measure(vectors, _seed_centroids(vectors, [id_column], vectors.count(), k, dim, seed))
-    for _ in range(max_passes - 1):
-        following, moved = _pass(vectors, clustering.means, clustering.router)
-        if moved <= max_moved * clustering.sizes.sum():
-            break
-        clustering = following
+    clustering = k_means(vectors, [id_column], k, dim, seed, tolerance=1e-4)
     return assign_lists(vectors, clustering.router, measured_to=clustering.means).drop("embedding"), clustering
 
 
-def draw(rows: DataFrame, ids: Sequence[str], n_rows: int, size: int, seed: int) -> DataFrame:
-    """A repeatable random choice of up to ``size`` of the ``n_rows`` rows, in random order."""
-    lot = F.expr(f"xxhash64({', '.join(ids)}, {int(seed)}) / pow(2, 64) + 0.5")
-    return rows.where(lot <= 2 * size / max(n_rows, 1)).orderBy(lot, *ids).limit(size)
-
-
-def starting_points(units: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a small random draw, then a few iterations.
+def seed_centroids(vectors: DataFrame, ids: Sequence[str], wanted: Mapping[int, int], dim: int, seed: int) -> Centroids:
+    """The ``wanted`` number of starting points for each ``parent``, or all its directions if they are fewer.
 
-    With thousands of lists, the first distinct vectors of the draw serve as they are.
+    Each round draws a third of them from all rows, with chances in proportion to the squared distance from
+    those drawn before (Bahmani et al., 2012). Only the chosen vectors are collected.
     """
-    if len(units) == 0 or 2 * k > SEED_ROWS:
-        return units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:k]]
-    random = np.random.default_rng(seed)
-    chosen, distances = [0], np.maximum(1 - units @ units[0], 0)
-    while len(chosen) < k and distances.max() > 1e-9:
-        candidates = random.choice(len(units), 8, p=distances / distances.sum())
-        outcomes = np.minimum(distances, np.maximum(1 - units[candidates] @ units.T, 0))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        distances = outcomes[best]
-    centres = units[chosen]
-    for _ in range(10):
-        centres = _directions(_sum_by((units @ centres.T).argmax(axis=1), units, len(centres)), centres)
-    return centres
-
-
-def _seed_centroids(vectors: DataFrame, ids: Sequence[str], n_rows: int, k: int, dim: int, seed: int) -> Centroids:
-    check_lists(k, dim)
-    picked = draw(vectors, ids, n_rows, max(min(SEED_ROWS, 256 * k), 2 * k), seed).select("embedding").toArrow()
-    matrix = starting_points(to_unit_matrix(picked["embedding"], dim), k, seed)
-    return Centroids(np.arange(len(matrix)), matrix)
-
-
-def _pass(vectors: DataFrame, centroids: Centroids, previous: Centroids | None = None) -> tuple[Clustering, int]:
-    """The clustering by ``centroids``, and how many vectors ``previous`` put into another list."""
-    k, dim = centroids.matrix.shape
-    shared = vectors.sparkSession.sparkContext.broadcast((vars(centroids), vars(previous) if previous else None))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per list, the sum of its vectors followed by its numbers of members and of newcomers."""
-        now, before = (fields and Centroids(**fields) for fields in shared.value)
-        totals = np.zeros((k, dim + 2))
-        for batch in batches:
-            units = to_unit_matrix(batch["embedding"], dim)
-            positions = now.closest(units, batch["parent"])[0]
-            earlier = before.closest(units, batch["parent"])[0] if before else positions
-            totals += _sum_by(positions, np.column_stack([units, np.ones(len(units)), positions != earlier]), k)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
-
-    totals = np.zeros((k, dim + 2))
-    if k:
-        narrow = vectors.selectExpr("embedding", "0 AS parent" if centroids.parents is None else "parent")
-        found = narrow.mapInArrow(partial_sums, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
-        totals.ravel()[found[0].to_numpy()] = found[1].to_numpy()
-    shared.unpersist()
-    sums, sizes, moved = totals[:, :dim], totals[:, dim].astype(np.int64), int(totals[:, dim + 1].sum())
-    means = replace(centroids, matrix=_directions(sums, centroids.matrix))
-    return Clustering(centroids, means, sizes, float(row_norms(sums).sum() / max(sizes.sum(), 1))), moved
+    check_lists(sum(wanted.values()), dim)
+    chosen, missing = Centroids(np.arange(0), np.empty((0, dim)), np.arange(0)), dict(wanted)
+    per_round = {parent: min(max(math.ceil(k / 3), 4), _SEEDS_PER_ROUND) for parent, k in wanted.items()}
+    while missing:
+        quotas = {parent: min(count, per_round[parent]) for parent, count in missing.items()}
+        placed = assign_lists(vectors.select(*ids, "parent", "embedding").where(is_among("parent", [*quotas])), chosen)
+        uniform = f"(xxhash64({', '.join(ids)}, {int(seed)}, {len(chosen)}) / pow(2, 64) + 0.5)"
+        lot = F.expr(f"-ln({uniform}) / (1 - coalesce(similarity, 0))")
+        unchosen = placed.where("(similarity < 1) IS NOT FALSE")
+        drawn = top_per_key(unchosen, ["parent"], [lot, *ids], max(quotas.values()))
+        drawn = drawn.select("parent", "rank", "embedding").toArrow().sort_by("rank")
+        units, owners = to_unit_matrix(drawn["embedding"], dim), drawn["parent"].to_numpy()
+        new = {parent: np.unique(units[owners == parent][:quota], axis=0) for parent, quota in quotas.items()}
+        parents = np.append(chosen.parents, np.repeat(list(new), [len(found) for found in new.values()]))
+        chosen = Centroids(np.arange(len(parents)), np.vstack([chosen.matrix, *new.values()]), parents)
+        missing = {parent: n - len(new[parent]) for parent, n in missing.items() if 0 < len(new[parent]) < n}
+    return chosen
+
+
+def converge(vectors: DataFrame, centroids: Centroids, tolerance: float = 1e-3) -> Clustering:
+    """Lloyd passes over all rows until one raises the fit by less than ``tolerance``.
+
+    The fit never falls and cannot exceed 1, so the passes end.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
+    clustering = measure(vectors, centroids)
+    while (following := measure(vectors, clustering.means)).fit - clustering.fit >= tolerance:
+        clustering = following
+    return following
 
 
 def _sum_by(positions: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import fill_template
-from quire.operators.skew import hot_rows, running, skew_join
+from quire.operators.skew import broadcast_if_few, hot_rows, running, skew_join
 from quire.sources.storage import materialize
 
 DEFAULT_MAX_CHARS = 4000
@@ -74,14 +74,8 @@ def best_ranks(run_hits: DataFrame, depth: int | None = None) -> DataFrame:
 
 
 def for_every_run(runs: DataFrame, cases: DataFrame) -> DataFrame:
-    """One row per run and case, for reports and work lists in which no pair may be missing.
-
-    Each case is hashed to one lane and each run joins every lane, so the work spreads evenly and
-    neither side has to fit in memory.
-    """
-    lanes = runs.sparkSession.sparkContext.defaultParallelism
-    in_one = cases.withColumn("_lane", F.pmod(F.hash(*cases.columns), F.lit(lanes)))
-    return runs.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).join(in_one, "_lane").drop("_lane")
+    """One row per run and case, for reports and work lists whose result is this product."""
+    return runs.crossJoin(broadcast_if_few(cases))
 
 
 def logged_contexts(run_hits: DataFrame, chunks: DataFrame, runs: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.models.base import Embedder
+from quire.operators.chain import Chain
 from quire.operators.chunking import chunk_fixed
 from quire.operators.inference import embed_text
 from quire.operators.retrieval_metrics import score_chunk_retrieval
@@ -61,6 +63,36 @@ def register_winners(winners: DataFrame, registry: VersionedTable, chain: str) -
         registry.append(changed.withColumn("version", F.expr("coalesce(version, 0) + 1")))
 
 
+@dataclass(frozen=True)
+class Deployment:
+    """Names a registered version of a chain and the run that it came from. With all null, the defaults apply."""
+
+    experiment: str | None = None
+    version: int | None = None
+    run_id: int | None = None
+
+    def load(self, registry: VersionedTable, defaults: Chain) -> Chain:
+        """``defaults`` with the settings that are registered under its name, where they are set and positive."""
+        if self.version is None:
+            return defaults
+        wanted = F.struct(F.lit(defaults.name), F.lit(self.experiment), F.lit(self.version))
+        entry = registry.read().where(F.struct("chain", "experiment", "version") == wanted).first()
+        if entry is None:
+            raise LookupError(f"{defaults.name} has no version {self.version} from the experiment {self.experiment}")
+        sizes = {name: entry[name] for name in ("top_k", "max_chars") if (entry[name] or 0) >= 1}
+        template = defaults.template if entry.prompt_template is None else entry.prompt_template
+        return replace(defaults, template=template, **sizes)
+
+
+def deploy_best(winners: DataFrame, runs: DataFrame, registry: VersionedTable, chain: str) -> Deployment:
+    """Register the winners, and choose the one with the highest ``mrr``, the earliest on ties."""
+    register_winners(winners, registry, chain)
+    contenders = winners.select("run_id", "mrr").join(runs.select("run_id", "started_at"), "run_id")
+    registered = contenders.join(registry.read().where(F.col("chain") == chain).drop("mrr"), "run_id")
+    best = registered.orderBy(F.desc("mrr"), "started_at", "run_id", F.desc("version")).first()
+    return Deployment(best.experiment, best.version, best.run_id) if best else Deployment()
+
+
 def score_chunk_sizes(
     documents: DataFrame, questions: DataFrame, embedder: Embedder, sizes: Sequence[int], k: int = 5
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import content_hash
 from quire.functions.vectors import is_usable, vector_fault
-from quire.models.base import Embedder, Precomputed
+from quire.models.base import Embedder, ModelError, Precomputed
 from quire.operators.changes import CHANGE_ORDER, compare_versions, deciding_changes, newer_than_stored
-from quire.operators.clustering import Centroids, assign_lists, learn_centroids, max_lists
+from quire.operators.clustering import Centroids, assign_lists, k_means
 from quire.operators.inference import embed_text
 from quire.operators.rebalancing import split_lists
 from quire.operators.saved_calls import run_saved
@@ -47,6 +47,10 @@ class IndexVersion:
         """Each indexed chunk with its own columns, its ``embedding`` and its ``list_id``."""
         return self.table.read(self.manifest)
 
+    def entries_for(self, questions: DataFrame) -> DataFrame:
+        """The entries, without the buckets that no question is in if the index is bucketed by a column of theirs."""
+        return self.table.read_around(self.manifest, questions) if self.manifest.bucket_by else self.entries
+
     @property
     def version(self) -> int:
         return self.manifest.version
@@ -55,6 +59,12 @@ class IndexVersion:
     def model(self) -> Precomputed:
         return Precomputed(self.manifest.properties["model_id"], self.manifest.properties["dim"])
 
+    def require_lists(self) -> Centroids:
+        """The centroids to probe by. A flat index is refused."""
+        if self.centroids is None:
+            raise ValueError("n_probe needs an index that was built with lists")
+        return self.centroids
+
     def require_model(self, model: Embedder | Precomputed) -> None:
         """Refuse a model other than the index's own: vectors of two models cannot be compared."""
         if Precomputed(model.model_id, model.dim) != self.model:
@@ -66,13 +76,14 @@ class VectorIndex:
 
     With centroids, the entries are partitioned by list, so that a search reads only the lists it
     probes. Without, the index is one list that is searched exhaustively. The manifest of a version
-    records its model, dimension, number of lists and centroids, so they all change together.
+    records its model, dimension, number of lists and centroids, so they all change together. For searches
+    within a folder or the like, name that column as ``bucket_by``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, bucket_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.table = VersionedTable(spark, f"{path}/entries")
+        self.table = VersionedTable(spark, f"{path}/entries", bucket_by=bucket_by)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
         self._centroid_table = VersionedTable(spark, f"{path}/centroids")
         self._centroids: dict[int | None, Centroids | None] = {None: None}
@@ -90,13 +101,10 @@ class VectorIndex:
         facts |= {"model_id": model.model_id, "dim": model.dim}
         if centroids is None:
             return self._version(self.table.stage(entries, n_lists=1, **facts))
-        manifest = self.table.stage(entries, partition_by=["list_id"], n_lists=len(centroids), **facts)
-        stored = self._centroid_table.publish(centroids.to_frame(self.spark))
-        self._centroids[stored] = centroids
-        return self._version(manifest.with_properties(centroids=stored))
+        return self._with_centroids(self.table.stage(entries, partition_by=["list_id"], **facts), centroids)
 
     def switch_to(self, staged: IndexVersion) -> IndexVersion:
-        """Make a staged version current, in one step."""
+        """Make a staged version current, in one step. If the index has changed since, that is refused."""
         return self.open(self.table.commit(staged.manifest))
 
     def publish(
@@ -126,15 +134,17 @@ class VectorIndex:
         """
 
         def embed(pending: DataFrame) -> DataFrame:
-            return embed_text(pending, "content", embedder)
+            return embed_text(pending, "content", embedder, keep_failures=True)
 
         n_chunks = _count_unique(chunks)
         embedded = run_saved(_with_hash(chunks), n_chunks, _TEXT_KEY, embed, embedder, f"{self.path}/embedded")
-        entries = embedded.where("norm > 0")
-        n_entries = entries.count()
-        if centroids is None and n_entries and n_lists != 1:
-            suited = min(math.isqrt(n_entries), math.ceil(n_entries / _MIN_LIST_ROWS), max_lists(embedder.dim))
-            centroids = learn_centroids(entries, _KEY, n_entries, n_lists or suited, embedder.dim, seed)
+        n_entries, n_failed, error = embedded.selectExpr("count_if(norm > 0)", "count(error)", "max(error)").first()
+        if n_failed:
+            raise ModelError(f"{n_failed} chunks could not be embedded, and the others are saved: {error}")
+        entries = embedded.where("norm > 0").drop("error", "retryable")
+        if centroids is None and n_lists != 1:
+            k = n_lists or min(math.isqrt(n_entries), math.ceil(n_entries / _MIN_LIST_ROWS))
+            centroids = k_means(entries, _KEY, k, embedder.dim, seed).means if n_entries else _one_list(embedder.dim)
         log.info("indexing %d chunks and leaving out %d", n_entries, n_chunks - n_entries)
         return self.publish(entries, embedder, centroids, n_left_out=n_chunks - n_entries)
 
@@ -146,22 +156,25 @@ class VectorIndex:
         log.info("%d vectors go to quarantine", n_left_out)
         return self.publish(chunks.where(is_usable("embedding", model.dim)), model, centroids, n_left_out=n_left_out)
 
-    def sync(self, chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    def sync(self, chunks: DataFrame, embedder: Embedder, *, scope: DataFrame | None = None, **facts: Any) -> DataFrame:
         """Publish a version that matches ``chunks``, embedding and writing only what changed.
 
         The centroids stay. Returns each chunk that is indexed before or after, with its new entry
-        and a ``status``; a change of metadata alone is stored, but counts as ``unchanged``.
+        and a ``status``; a change of metadata alone is stored, but counts as ``unchanged``. With
+        ``scope``, such as some paths, only the chunks and entries with those values are looked at.
         """
         old = self.open()
         old.require_model(embedder)
-        source = _with_hash(chunks).select(old.entries.drop(*_FROM_VECTOR).columns)
+        source, entries = _with_hash(chunks).select(old.entries.drop(*_FROM_VECTOR).columns), old.entries
+        if scope is not None:
+            source, entries = (rows.join(scope, scope.columns, "left_semi") for rows in (source, entries))
         # Only hashes and metadata are compared, so the text and vectors of unchanged chunks never move.
         described = source.drop("content")
-        differences = compare_versions(old.entries, described, _KEY, described.drop(*_KEY).columns)
+        differences = compare_versions(entries, described, _KEY, described.drop(*_KEY).columns)
         changed = materialize(differences.where("status != 'unchanged'").select(*_KEY, "status"))
         ids = broadcast_if_few(changed.select(_KEY))
 
-        reusable = old.entries.join(ids, _KEY, "left_semi").select(*_TEXT_KEY, "embedding", "norm")
+        reusable = entries.join(ids, _KEY, "left_semi").select(*_TEXT_KEY, "embedding", "norm")
         rows = materialize(source.join(ids, _KEY, "left_semi").join(reusable, _TEXT_KEY, "left").hint("rebalance"))
         patch = (
             embed_text(rows.where("norm IS NULL"), "content", embedder)
@@ -169,7 +182,9 @@ class VectorIndex:
             .unionByName(changed.where("status = 'deleted'").select(_KEY), allowMissingColumns=True)
             .withColumn(DELETED, F.expr("(norm > 0) IS NOT TRUE"))
         )
-        return compare_versions(old.entries, self._patch(old, patch).entries, _KEY, ["content_hash"])
+        written = self.table.read(self._patch(old, patch, **facts).manifest, among=ids)
+        untouched = entries.join(ids, _KEY, "left_anti").withColumn("status", F.lit("unchanged"))
+        return compare_versions(reusable, written, _KEY, ["content_hash"]).unionByName(untouched)
 
     def apply_changes(self, feed: DataFrame, **facts: Any) -> IndexVersion:
         """Apply a change feed whose rows bring their ``embedding``. An unusable one removes the entry.
@@ -190,19 +205,21 @@ class VectorIndex:
         """Publish a version in which no list holds more than one in ``parts`` entries, rounded up.
 
         Each sub-list becomes a list with its own centroid. Entries record where they came from in
-        ``parent_list_id`` and ``sub_list``.
+        ``parent_list_id`` and ``sub_list``. Deletions and the streams' progress stay on record.
         """
         current = self.open()
         entries = current.entries.drop("similarity", "sub_list").withColumn("parent_list_id", F.col("list_id"))
         centroids = current.centroids
         if not centroids:
             entries = entries.withColumn("list_id", F.expr("0L"))
-            centroids = Centroids(np.zeros(1, np.int64), np.eye(1, current.model.dim))
+            centroids = _one_list(current.model.dim)
         sizes = dict(entries.groupBy("list_id").count().collect())
-        if not sizes:
-            return self.publish(entries.withColumn("sub_list", F.lit(0)), current.model, current.centroids)
-        split, means = split_lists(entries, centroids, sizes, math.ceil(sum(sizes.values()) / parts))
-        return self.publish(split, current.model, means)
+        if sizes:
+            entries, centroids = split_lists(entries, centroids, sizes, math.ceil(sum(sizes.values()) / parts))
+        else:
+            entries = entries.withColumn("sub_list", F.lit(0))
+        staged = self.table.restage(replace(current.manifest, partition_by=["list_id"]), entries)
+        return self.switch_to(self._with_centroids(staged, centroids))
 
     def roll_back(self, version: int, compared: Sequence[str] = ("content", "embedding")) -> DataFrame:
         """Make an earlier version current again, without rebuilding it. One that cannot be read is refused.
@@ -218,6 +235,11 @@ class VectorIndex:
         changes = compare_versions(latest, target, _KEY, ["_digest"])
         return changes.withColumn("action", F.expr(action)).drop("status", "_digest")
 
+    def _with_centroids(self, staged: Manifest, centroids: Centroids) -> IndexVersion:
+        stored = self._centroid_table.publish(centroids.to_frame(self.spark))
+        self._centroids[stored] = centroids
+        return self._version(staged.with_properties(n_lists=len(centroids), centroids=stored))
+
     def _patch(self, current: IndexVersion, changes: DataFrame, **facts: Any) -> IndexVersion:
         changes = changes.withColumn("embedding", F.expr(f"if({DELETED}, NULL, embedding)"))
         return self.open(self.table.upsert(_in_lists(changes, current.centroids), _KEY, **facts))
@@ -234,6 +256,10 @@ def embed_entries(chunks: DataFrame, embedder: Embedder) -> DataFrame:
     return embed_text(_with_hash(chunks), "content", embedder).where("norm > 0")
 
 
+def _one_list(dim: int) -> Centroids:
+    return Centroids(np.zeros(1, np.int64), np.eye(1, dim))
+
+
 def _with_hash(chunks: DataFrame) -> DataFrame:
     return chunks.drop(*_FROM_VECTOR).where("content != ''").withColumn("content_hash", content_hash("content"))
 

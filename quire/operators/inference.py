@@ -21,6 +21,9 @@ from quire.models.base import (
     limits_of,
 )
 
+# Starts the error of a row that got no result because the model was down.
+OUTAGE = "model unavailable: "
+
 
 def for_model(rows: DataFrame, model: Embedder | ChatModel) -> DataFrame:
     """Deal ``rows`` out to as many tasks as the model admits at once, if it has such a limit."""
@@ -32,7 +35,7 @@ def embed_text(rows: DataFrame, column: str, embedder: Embedder, *, keep_failure
     """Add the ``embedding`` of a text column and its ``norm``; both are null for null or empty text.
 
     A vector of the wrong dimension or with a non-finite element fails the job. So does a call that
-    fails every attempt, unless ``keep_failures`` adds the columns ``error`` and ``retryable``.
+    fails every attempt or an outage, unless ``keep_failures`` adds the columns ``error`` and ``retryable``.
     """
 
     @F.arrow_udf("embedding array<float>, norm double, error string, retryable boolean")
@@ -72,33 +75,40 @@ def neighbour_similarities(column: str, embedder: Embedder) -> Column:
     return similarities.asNondeterministic()(column)
 
 
-def generate(prompts: DataFrame, chat_model: ChatModel) -> DataFrame:
+def generate(prompts: DataFrame, chat_model: ChatModel, *, keep_outage: bool = False) -> DataFrame:
     """Add the model's ``reply`` to each row's ``prompt``, ``question`` and ``context``.
 
     A call that fails every attempt affects only its own row: ``error`` holds the reason, and
-    ``retryable`` says whether a later run might succeed.
+    ``retryable`` says whether a later run might succeed. An outage fails the job, unless
+    ``keep_outage`` makes it the error of each remaining row.
     """
 
     @F.arrow_udf("reply string, error string, retryable boolean")
     def reply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = PacedModel(chat_model)
         for columns in batches:
-            asked = list(map(Prompt, *(column.to_pylist() for column in columns)))
-            replies, failures = [None] * len(asked), [None] * len(asked)
-            for row, prompt in enumerate(asked):
-                try:
-                    text = model(prompt)
-                    replies[row] = None if text is None else text.encode(errors="replace")
-                except ModelUnavailable:
-                    raise
-                except Exception as error:
-                    failures[row] = error
-            yield _with_failures({"reply": pa.array(replies, pa.string())}, failures)
+            yield _reply_all(model, list(map(Prompt, *(column.to_pylist() for column in columns))), keep_outage)
 
     result = reply.asNondeterministic()("prompt", F.expr("coalesce(question, '')"), "context")
     return _with_fields(for_model(prompts, chat_model), result, ["reply", "error", "retryable"])
 
 
+def _reply_all(model: PacedModel, prompts: Sequence[Prompt], keep_outage: bool) -> pa.StructArray:
+    replies, failures = [None] * len(prompts), [None] * len(prompts)
+
+    def ask(row: int) -> None:
+        try:
+            text = model(prompts[row])
+            replies[row] = None if text is None else text.encode(errors="replace")
+        except Exception as error:
+            if isinstance(error, ModelUnavailable) and not keep_outage:
+                raise
+            failures[row] = error
+
+    model.for_each(ask, range(len(prompts)))
+    return _with_failures({"reply": pa.array(replies, pa.string())}, failures)
+
+
 def _embed_all(
     model: PacedModel, embedder: Embedder, texts: Sequence[str | None], keep_failures: bool
 ) -> tuple[np.ndarray, list[Exception | None]]:
@@ -112,7 +122,7 @@ def _embed_all(
                 # Halve a refused batch until the text to blame stands alone.
                 embed(rows[: len(rows) // 2])
                 embed(rows[len(rows) // 2 :])
-            elif keep_failures and not isinstance(error, ModelUnavailable):
+            elif keep_failures:
                 for row in rows:
                     failures[row] = error
             else:
@@ -121,8 +131,8 @@ def _embed_all(
             matrix[rows] = _checked(vectors, len(rows), embedder)
 
     wanted = (row for row, text in enumerate(texts) if text)
-    for batch in limits_of(embedder).batches([text for text in texts if text]):
-        embed([next(wanted) for _ in batch])
+    batches = limits_of(embedder).batches([text for text in texts if text])
+    model.for_each(embed, ([next(wanted) for _ in batch] for batch in batches))
     return matrix, failures
 
 
@@ -136,7 +146,7 @@ def _checked(vectors: Sequence[Sequence[float]], n_texts: int, embedder: Embedde
 
 
 def _with_failures(results: dict[str, pa.Array], failures: Sequence[Exception | None]) -> pa.StructArray:
-    errors = pa.array([failure and describe(failure) for failure in failures], pa.string())
+    errors = pa.array([f and OUTAGE * isinstance(f, ModelUnavailable) + describe(f) for f in failures], pa.string())
     retryable = pa.array([bool(f) and not isinstance(f, ModelRefusal) for f in failures], pa.bool_())
     return pa.StructArray.from_arrays([*results.values(), errors, retryable], [*results, "error", "retryable"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def read_uploads(events: DataFrame) -> DataFrame:
 class ChunkTable:
     """The catalog table that holds the chunks of a Word folder.
 
-    Beside it, ``<name>_quarantine`` lists the files that cannot be read, with the reason.
+    Beside it, ``<name>_quarantine`` lists the files that cannot be read, with the reason, and
+    ``<name>_events`` holds the last event applied to each path. All three are bucketed by path.
     """
 
     namespace: Namespace
@@ -56,29 +58,52 @@ class ChunkTable:
     def quarantine_name(self) -> str:
         return f"{self.name}_quarantine"
 
+    @property
+    def events_name(self) -> str:
+        return f"{self.name}_events"
+
     def ingest(self, files: DataFrame) -> DataFrame:
         """Replace the table with the chunks of ``files``, and return its scan."""
         documents = materialize(extract_text(files.select("path", "content")))
-        self.namespace.save(_unreadable(documents), self.quarantine_name, replace=True)
-        return self.namespace.save(chunk_documents(documents, self.size, self.overlap), self.name, replace=True)
+        no_events = documents.selectExpr("path", "timestamp(NULL) AS event_time", "bigint(NULL) AS event_id").limit(0)
+        save = partial(self.namespace.save, replace=True, bucket_by="path")
+        save(no_events, self.events_name)
+        save(_unreadable(documents), self.quarantine_name)
+        return save(chunk_documents(documents, self.size, self.overlap), self.name)
 
     def refresh(self, events: DataFrame, ingested: DataFrame) -> DataFrame:
-        """Apply uploads and deletions, parsing only the files that they touch.
+        """:meth:`apply` the events. Returns every old or new chunk position with its ``status`` and ``content``."""
+        before = self.namespace.snapshot(self.name)
+        paths, chunks = self.apply(events, ingested)
+        touched = compare_versions(before.join(paths, "path", "left_semi"), chunks, ["path", "chunk_no"], ["content"])
+        untouched = before.join(paths, "path", "left_anti").withColumn("status", F.lit("unchanged"))
+        return touched.unionByName(untouched).select("path", "chunk_no", "status", "content")
 
-        ``ingested`` gives the ``path`` and ``modification_time`` of the files that the table was
-        built from; events older than that are ignored. Returns every chunk position of the old or the
-        new table with its ``status`` and final ``content``.
+    def apply(self, events: DataFrame, ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Apply uploads and deletions, parsing only their files and rewriting only their buckets.
+
+        ``ingested`` gives the ``path`` and ``modification_time`` of the files that the table was built
+        from. Events older than that, or than one applied before, are ignored. Returns the paths that were
+        replaced, and their chunks.
         """
-        current = deciding_events(events).join(ingested.select("path", "modification_time"), "path", "left")
-        documents = materialize(read_uploads(current.where("(event_time < modification_time) IS NOT TRUE")))
-        paths = broadcast_if_few(documents.select("path"))
-        before, chunks = self.namespace.snapshot(self.name), chunk_documents(documents, self.size, self.overlap)
+        events = deciding_events(events).join(ingested.select("path", "modification_time"), "path", "left")
+        events = materialize(events.where("(event_time < modification_time) IS NOT TRUE"))
+        applied = self.namespace.around(self.events_name, events.select("path"))
+        events = events.join(applied.select("path", F.struct(*EVENT_ORDER).alias("_applied")), "path", "left")
+        is_current = F.coalesce(F.struct(*EVENT_ORDER) >= F.col("_applied"), F.lit(True))
+        documents = materialize(read_uploads(events.where(is_current)))
+        paths, chunks = broadcast_if_few(documents.select("path")), chunk_documents(documents, self.size, self.overlap)
+        # The order goes first. After a stop the same event is applied again, but no older one.
+        self.namespace.upsert(documents.select("path", *EVENT_ORDER), self.events_name, paths)
         self.namespace.upsert(_unreadable(documents), self.quarantine_name, paths)
         self.namespace.upsert(chunks, self.name, paths)
+        return paths, chunks
 
-        touched = compare_versions(before.join(paths, "path", "left_semi"), chunks, ["path", "chunk_no"], ["content"])
-        untouched = before.join(paths, "path", "left_anti").withColumn("status", F.lit("unchanged"))
-        return touched.unionByName(untouched).select("path", "chunk_no", "status", "content")
+    def chunks_of(self, paths: DataFrame) -> DataFrame:
+        """The chunks of some paths, each with the ``event_id`` that decided its file, if any did."""
+        tables = (self.namespace.around(name, paths) for name in (self.name, self.events_name))
+        chunks, applied = (table.join(paths, "path", "left_semi") for table in tables)
+        return chunks.join(applied.select("path", "event_id"), "path", "left")
 
 
 def _unreadable(documents: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ from pyspark.sql.types import DoubleType, StructType
 from quire.functions.matchers import TermMatcher
 from quire.functions.text import term_counts
 from quire.operators.blocks import BlockJoin
-from quire.operators.skew import broadcast_if_few, top_per_key
+from quire.operators.skew import broadcast_if_few, is_among, top_per_key
 from quire.sources.storage import materialize
 from quire.sources.versioned import VersionedTable
 
+# Up to this many terms become a filter in the scan of a stored index. More are joined.
+_MAX_PUSHED_TERMS = 10_000
+
 
 @dataclass(frozen=True)
 class KeywordIndex:
@@ -25,6 +28,7 @@ class KeywordIndex:
 
     postings: DataFrame
     lengths: DataFrame
+    version: int | None = None
 
     @classmethod
     def of(cls, chunks: DataFrame, document: str = "doc_id") -> KeywordIndex:
@@ -36,10 +40,15 @@ class KeywordIndex:
         return cls(postings, counted.select("chunk_id", "n_terms"))
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> KeywordIndex:
+    def open(cls, spark: SparkSession, path: str, version: int | None = None) -> KeywordIndex:
+        """A published version, by default the newest."""
         postings, lengths = VersionedTable(spark, f"{path}/postings"), VersionedTable(spark, f"{path}/lengths")
-        manifest = postings.manifest()
-        return cls(postings.read(manifest.version), lengths.read(manifest.properties["lengths_version"]))
+        manifest = postings.manifest(version)
+        return cls(postings.read(manifest), lengths.read(manifest.properties["lengths_version"]), manifest.version)
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return VersionedTable(spark, f"{path}/postings").exists()
 
     def save(self, path: str) -> KeywordIndex:
         """Publish the index and return it as stored.
@@ -73,7 +82,7 @@ class KeywordIndex:
         asked = materialize(asked.selectExpr("question_id", "explode(map_keys(terms)) AS term"))
         weight = f"n_uses * {k1 + 1}D / (n_uses + {k1}D * ({1 - b}D + {b}D * n_terms / {mean_length or 1}D))"
         chunks = materialize(
-            self.postings.join(broadcast_if_few(asked.select("term")), "term", "left_semi")
+            self._postings_of(asked.select("term"))
             .groupBy("chunk_id")
             .agg(F.expr(f"collect_list(struct(term, {weight} AS weight)) AS terms"))
         )
@@ -86,3 +95,8 @@ class KeywordIndex:
         scoring = BlockJoin(TermMatcher(k), schema.toNullable(), ["question_id"], ["chunk_id"], row_bytes=1024)
         candidates = scoring.run(asked.join(rarities, "term"), chunks)
         return top_per_key(candidates, ["question_id"], [F.desc("score"), "chunk_id"], k)
+
+    def _postings_of(self, terms: DataFrame) -> DataFrame:
+        if self.version and len(few := terms.distinct().take(_MAX_PUSHED_TERMS + 1)) <= _MAX_PUSHED_TERMS:
+            return self.postings.where(is_among("term", [row.term for row in few]))
+        return self.postings.join(broadcast_if_few(terms), "term", "left_semi")

@@ -10,13 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.vectors import to_unit_matrix
-from quire.operators.clustering import Centroids, assign_lists, check_lists, max_lists, measure, starting_points
-from quire.operators.skew import hot_rows, is_among, number_rows, top_per_key
+from quire.operators.clustering import Centroids, assign_lists, check_lists, converge, measure, seed_centroids
+from quire.operators.skew import hot_rows, number_rows
 from quire.sources.storage import materialize
 
-_SEED_ROWS_PER_LIST = 512
-
 
 def split_lists(
     entries: DataFrame, centroids: Centroids, sizes: Mapping[int, int], limit: int
@@ -29,7 +26,8 @@ def split_lists(
     new ``list_id``, and the mean direction of each new list.
     """
     members = entries.withColumnRenamed("list_id", "parent")
-    clustering = measure(members, _seed_parts(members, centroids, sizes, limit))
+    vectors = materialize(members.select("chunk_id", "parent", "embedding"))
+    clustering = converge(vectors, _seed_parts(vectors, centroids, sizes, limit))
     parents, n_runs = clustering.router.parents, np.ceil(clustering.sizes / limit).astype(np.int64)
     first_list = np.cumsum(n_runs) - n_runs
     layout = pa.table(
@@ -64,14 +62,8 @@ def _seed_parts(members: DataFrame, centroids: Centroids, sizes: Mapping[int, in
     seeds = {parent: centroids.matrix[centroids.ids == parent] for parent in sorted(sizes)}
     fewest = {parent: math.ceil(size / limit) for parent, size in sizes.items() if size > limit}
     check_lists(len(sizes) + 4 * sum(fewest.values()), centroids.dim)
-    if fewest:
-        per_list = min(_SEED_ROWS_PER_LIST, 2 * max_lists(centroids.dim) // len(fewest))
-        oversized = members.where(is_among("parent", list(fewest)))
-        drawn = top_per_key(oversized, ["parent"], [F.xxhash64("chunk_id"), "chunk_id"], per_list)
-        picked = drawn.select("parent", "rank", "embedding").toArrow().sort_by("rank")
-        units, owners = to_unit_matrix(picked["embedding"], centroids.dim), picked["parent"].to_numpy()
-        for parent, needed in fewest.items():
-            n_parts = max(needed, min(3 * needed, sizes[parent] // 3))
-            seeds[parent] = starting_points(units[owners == parent], n_parts, seed=0)
+    wanted = {parent: max(needed, min(3 * needed, sizes[parent] // 3)) for parent, needed in fewest.items()}
+    drawn = seed_centroids(members, ["chunk_id"], wanted, centroids.dim, seed=0)
+    seeds |= {parent: drawn.matrix[drawn.parents == parent] for parent in wanted}
     parents = np.repeat(list(seeds), [len(matrix) for matrix in seeds.values()])
     return Centroids(np.arange(len(parents)), np.vstack(list(seeds.values())), parents)

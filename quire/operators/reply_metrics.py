@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import folded, shared_characters, trigram_overlap, trigrams
+from quire.functions.text import folded, matches, shared_characters, trigrams
 from quire.models.base import ChatModel
-from quire.operators.contexts import SEARCH, best_ranks
+from quire.operators.contexts import DEFAULT_MAX_CHARS, SEARCH, best_ranks, content_for_budget, fold_contexts
 from quire.operators.retrieval_metrics import means_per_run
 from quire.operators.saved_calls import generate_saved
 from quire.operators.skew import salt_hot_keys, skew_join
@@ -73,7 +73,7 @@ def reply_grounding(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFra
         )
     )
     return (
-        replies.withColumn("n_grams", trigram_overlap("text", F.lit(""))["n_grams"])
+        replies.withColumn("n_grams", F.size(F.array_distinct(matches(F.lower("text"), "(?=(...)).", 1))))
         .where("n_grams > 0")
         .join(backed, SEARCH, "left")
         .selectExpr(*SEARCH, "n_grams", "coalesce(n_held, 0) / n_grams AS support", "cited_chunk_id")
@@ -88,17 +88,21 @@ def grade_replies(
     grader: ChatModel,
     saved_calls: str,
     depth: int = 5,
+    max_chars: int = DEFAULT_MAX_CHARS,
 ) -> DataFrame:
     """A chat model's ``correctness`` and ``faithfulness`` grades, 1 to 5, for each reply.
 
-    Runs that gave the same reply from the same sources share one call. A failed call or an answer
-    without a valid grade leaves an ``error``.
+    The sources are the hits up to rank ``depth`` that fit ``max_chars``. Runs that gave the same reply from
+    the same sources share one call. A failed call or an answer without a valid grade leaves an ``error``.
     """
     case = F.to_json(F.struct("question", "expected", "reply"))
+    texts = chunks.where("content != ''").select("chunk_id", content_for_budget(max_chars))
+    hits = skew_join(best_ranks(run_hits, depth), texts, ["chunk_id"], like=run_hits)
     prompts = (
-        _with_sources(run_replies, run_hits, chunks, depth)
+        last_replies(run_replies)
+        .join(fold_contexts(hits.withColumn("max_chars", F.lit(max_chars)), SEARCH, depth), SEARCH, "left")
         .join(questions.selectExpr("question_id", "question", "expected_phrase AS expected"), "question_id", "left")
-        .withColumn("context", F.array_join("sources.content", "\n\n"))
+        .fillna({"context": ""})
         .withColumn("prompt", F.concat(F.lit(GRADING_INSTRUCTIONS), "context", F.lit("\n\n"), case))
         .select(*SEARCH, "question", "context", "prompt")
     )
@@ -139,14 +143,5 @@ def _held_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.drop_columns("text").append_column("held", pa.array(held, pa.list_(pa.int32())))
 
 
-def _with_sources(run_replies: DataFrame, run_hits: DataFrame, chunks: DataFrame, depth: int) -> DataFrame:
-    """The last replies with their ``sources`` in rank order: at most ``depth`` chunks that have content."""
-    texts = chunks.where("content IS NOT NULL").select("chunk_id", "content")
-    hits = skew_join(best_ranks(run_hits, depth), texts, ["chunk_id"], like=run_hits)
-    sources = hits.groupBy(*SEARCH).agg(F.expr("sort_array(collect_list(struct(rank, chunk_id, content))) AS sources"))
-    replies = last_replies(run_replies).join(sources, SEARCH, "left")
-    return replies.withColumn("sources", F.expr("coalesce(sources, array())"))
-
-
 def _squeezed(text: str) -> Column:
     return F.regexp_replace(folded(text), "[ \t\r\n]+", "")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from hashlib import sha256
@@ -11,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import fingerprint
-from quire.models.base import ChatModel, Embedder, limits_of
-from quire.operators.inference import embed_text, generate
+from quire.models.base import ChatModel, Embedder, ModelUnavailable, saves_needed
+from quire.operators.inference import OUTAGE, embed_text, generate
 from quire.operators.skew import skew_join
 from quire.sources.storage import materialize, new_folder
 from quire.sources.versioned import VersionedTable
 
-# Parts run one after another, so a huge job makes them larger rather than more numerous.
-_MAX_PARTS = 200
-
 
 def embed_saved(rows: DataFrame, column: str, embedder: Embedder, folder: str) -> DataFrame:
     """Like ``embed_text`` with failures kept, but no text is sent twice, in this run or a later one."""
@@ -29,7 +25,7 @@ def embed_saved(rows: DataFrame, column: str, embedder: Embedder, folder: str) -
 
 def generate_saved(prompts: DataFrame, chat_model: ChatModel, folder: str) -> DataFrame:
     """Like ``generate``, but no prompt is sent twice, in this run or a later one."""
-    call = partial(generate, chat_model=chat_model)
+    call = partial(generate, chat_model=chat_model, keep_outage=True)
     return _once_per_value(prompts, ["prompt", "question", "context"], call, chat_model, folder)
 
 
@@ -44,20 +40,24 @@ def run_saved(
     """``call(inputs)``, computed only for the keys that ``model`` has no result for below ``folder``.
 
     ``key`` must be unique and non-null, and must change whenever the model's input does. New results
-    are committed in parts of the model's ``rows_per_save``, so a job that stops loses one part at most.
-    Results marked ``retryable`` are returned like any other, but the next run tries them again.
+    are committed every ``save_minutes`` of calls, so a job that is killed loses no more than that. An
+    outage loses nothing: the part is committed as far as it came, and then :class:`ModelUnavailable` is
+    raised. Other results marked ``retryable`` are returned like any other, but the next run tries them again.
     """
     saved = VersionedTable(inputs.sparkSession, f"{folder}/{sha256(model.model_id.encode()).hexdigest()[:16]}")
-    n_parts = min(_MAX_PARTS, math.ceil(n_inputs / limits_of(model).rows_per_save))
+
+    def commit(part: DataFrame) -> DataFrame:
+        results = saved.append(call(part))
+        if outage := results.where(F.col("error").startswith(OUTAGE)).agg(F.max("error")).first()[0]:
+            raise ModelUnavailable(outage)
+        return results
 
     def compute(pending: DataFrame) -> DataFrame:
-        return reduce(DataFrame.union, [saved.append(call(part)) for part in _parts(pending, key, n_parts)])
+        return reduce(DataFrame.union, map(commit, _parts(pending, key, saves_needed(model, n_inputs))))
 
     if not saved.exists():
         return compute(inputs)
-    earlier = saved.read()
-    if "retryable" in earlier.columns:
-        earlier = earlier.where("NOT retryable")
+    earlier = saved.read().where("NOT retryable")
     fresh = compute(inputs.join(earlier, list(key), "left_anti"))
     outputs = [name for name in fresh.columns if name not in inputs.columns]
     return fresh.union(inputs.join(earlier.select(*key, *outputs), list(key)).select(fresh.columns))

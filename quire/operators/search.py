@@ -55,7 +55,7 @@ class VectorSearch:
 
         ``own_k`` names a column in which a query asks for fewer.
         """
-        hits = self._ranked(self._candidates(queries, items, k=k, own_k=own_k), k)
+        hits = self.ranked(self._candidates(queries, items, k=k, own_k=own_k), k)
         return hits.where(f"rank <= `{own_k}`").drop(own_k) if own_k else hits
 
     def above(self, queries: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
@@ -67,7 +67,7 @@ class VectorSearch:
         search = replace(self, item_id=(group, *self.item_id))
         candidates = search._candidates(queries, items, k=k, group=group)
         best = top_per_key(candidates, [*self.query_id, group], [F.desc("score"), *self.item_id], 1)
-        return search._ranked(best.drop("rank"), k)
+        return search.ranked(best.drop("rank"), k)
 
     def probed(
         self,
@@ -119,7 +119,8 @@ class VectorSearch:
             .select(*self.query_id, *(f"col.{name}" for name in shown), F.expr("pos + 1 AS rank"))
         )
 
-    def _ranked(self, candidates: DataFrame, k: int) -> DataFrame:
+    def ranked(self, candidates: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best of each query's scored candidates, with their ``rank``."""
         return top_per_key(candidates, self.query_id, [F.desc("score"), *self.item_id], k)
 
     def _candidates(self, queries: DataFrame, items: DataFrame, own_k: str | None = None, **keep: Any) -> DataFrame:

@@ -26,7 +26,7 @@ def answer_questions(
     """Run the chain over the evaluation questions, and save each answer with the chunks that it cites."""
     out = out or new_folder(spark, "chain")
     questions = load_table(spark, data_dir, "eval_questions").select("question_id", "question")
-    index = published_index(spark, data_dir, chain.embedder, f"{out}/index")
+    index = published_index(spark, data_dir, chain, f"{out}/index")
     answers = chain.answer(questions, index).select(
         "question_id",
         "question",
@@ -44,7 +44,7 @@ def replay_logged_requests(
 ) -> DataFrame:
     """Answer the whole request log again with the current chain and index, as a check before a release."""
     out = out or new_folder(spark, "chain")
-    index = published_index(spark, data_dir, chain.embedder, f"{out}/index")
+    index = published_index(spark, data_dir, chain, f"{out}/index")
     answers = chain.answer_log(load_logged_questions(spark, data_dir), index)
     saved = store(answers, f"{out}/replayed/{chain.name}")
     return saved.select("request_id", "answer", comma_list("sources").alias("sources"), "top_score")

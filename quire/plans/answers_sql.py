@@ -1,6 +1,6 @@
 """The context, prompt and answer jobs in DuckDB SQL, under the offline models."""
 
-from quire.plans.shared_sql import PARSED_REQUESTS, contexts, first_line, nearest, searchable
+from quire.plans.shared_sql import PARSED_REQUESTS, PROMPT, contexts, first_line, nearest, searchable
 
 _ENTRIES = searchable("source_chunks", "content")
 _HIT_TEXTS = "(SELECT hits.*, content FROM hits JOIN source_chunks USING (chunk_id))"
@@ -51,14 +51,8 @@ PASSAGES = """
     GROUP BY run_id, question_id, doc_id, gap
 """
 
-_PROMPTS = rf"""(
-    SELECT run_id, question_id, context, context IS NOT NULL AS has_context,
-           coalesce(array_to_string(list_transform(
-               regexp_extract_all(coalesce(prompt_template, '{{context}}' || chr(10) || chr(10) || '{{question}}'),
-                                  '(?s)\{{context\}}|\{{question\}}|.'),
-               lambda part: CASE part WHEN '{{context}}' THEN coalesce(context, '')
-                                      WHEN '{{question}}' THEN coalesce(question, '') ELSE part END
-           ), ''), '') AS prompt
+_PROMPTS = f"""(
+    SELECT run_id, question_id, context, context IS NOT NULL AS has_context, {PROMPT} AS prompt
     FROM (SELECT run_id, prompt_template, question_id, question FROM experiment_runs, eval_questions)
     LEFT JOIN ({CONTEXTS}) USING (run_id, question_id)
 )"""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from quire.models.base import Embedder
 from quire.models.offline import HashingEmbedder
 from quire.operators import chunking
-from quire.operators.changes import as_unchanged, audit_chunks, merge_changes
+from quire.operators.changes import as_unchanged, audit_chunks, chunk_history, merge_changes
 from quire.sources.catalog import Namespace
 from quire.sources.storage import new_folder
 from quire.sources.tables import STORED_MODEL, load_table
-from quire.sources.versioned import VersionedTable
+from quire.sources.versioned import VersionedTable, store
 
 _CHUNK_COLUMNS = ("chunk_id", "doc_id", "chunk_no", "folder", "lang", "content", "updated_at")
 
@@ -75,8 +75,14 @@ def audit_chunk_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_chunk_changes(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the chunk table, merge its change feed into it, and return the merged table."""
-    table = VersionedTable(spark, out or new_folder(spark, "chunks"))
+    table = VersionedTable(spark, out or new_folder(spark, "chunks"), bucket_by="chunk_id")
     if not table.exists():
         table.publish(as_unchanged(load_table(spark, data_dir, "source_chunks")))
     merged = table.read(merge_changes(table, load_table(spark, data_dir, "chunk_changes")))
     return merged.selectExpr(*_CHUNK_COLUMNS, "coalesce(commit_version, 0) AS commit_version")
+
+
+def build_chunk_history(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Turn the chunk table and its change feed into a history of what each chunk said at any time."""
+    chunks, feed = load_table(spark, data_dir, "source_chunks"), load_table(spark, data_dir, "chunk_changes")
+    return store(chunk_history(chunks, feed), out or new_folder(spark, "history"))

@@ -107,3 +107,26 @@ CHUNK_AUDIT = f"""
 """
 
 MERGED_CHUNKS = f"SELECT * EXCLUDE (embedding) FROM {merged_chunks()}"
+
+CHUNK_HISTORY = """
+    WITH states AS (
+        SELECT chunk_id, 0 AS step, 0 AS version, updated_at AS since,
+               struct_pack(doc_id, chunk_no, folder, lang, content) AS state
+        FROM source_chunks
+        UNION ALL
+        SELECT chunk_id, dense_rank() OVER (ORDER BY commit_version), commit_version, committed_at,
+               CASE WHEN change_type <> 'delete' THEN struct_pack(doc_id, chunk_no, folder, lang, content) END
+        FROM chunk_changes WHERE change_type IN ('insert', 'update_postimage', 'delete')
+        QUALIFY row_number() OVER (PARTITION BY chunk_id, commit_version ORDER BY change_id DESC) = 1
+    ), ended AS (
+        SELECT *, (SELECT min(step) FROM states later
+                   WHERE later.chunk_id = own.chunk_id AND later.step > own.step
+                     AND later.state IS DISTINCT FROM own.state) AS end_step
+        FROM states own WHERE state IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY chunk_id, end_step ORDER BY step) = 1
+    )
+    SELECT ended.chunk_id, row_number() OVER (PARTITION BY ended.chunk_id ORDER BY ended.step)::INT AS revision,
+           unnest(ended.state), ended.version AS from_version, ending.version AS to_version,
+           ended.since AS valid_from, ending.since AS valid_to
+    FROM ended LEFT JOIN states ending ON ending.chunk_id = ended.chunk_id AND ending.step = end_step
+"""

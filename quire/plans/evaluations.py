@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quire.models.base import Embedder
 from quire.models.offline import HashingEmbedder
 from quire.operators import reply_metrics, retrieval_metrics
+from quire.operators.agreement import assessor_agreement
 from quire.operators.chain import Chain
 from quire.operators.chunking import clean_text
 from quire.operators.experiments import best_runs, record_runs, register_winners, score_chunk_sizes
@@ -123,3 +124,8 @@ def calibrate_hit_scores(spark: SparkSession, data_dir: str, *, out: str | None
     """Learn and save what a retrieval score says about relevance, to choose when the chain should decline."""
     calibration = calibrate_scores(*load_tables(spark, data_dir, "run_hits", "judgments"))
     return store(calibration, out or new_folder(spark, "calibration"))
+
+
+def measure_assessor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each assessor's grades agree with the others', to know how far the runs' scores can be trusted."""
+    return assessor_agreement(load_table(spark, data_dir, "judgments"))

@@ -153,3 +153,22 @@ STALE_REPLIES = """
       ON c.chunk_id = h.chunk_id AND change_type IN ('update_postimage', 'delete') AND committed_at > started_at
     GROUP BY ALL HAVING n_stale > 0
 """
+
+ASSESSOR_AGREEMENT = """
+    WITH latest AS (
+        SELECT * FROM judgments WHERE assessor IS NOT NULL AND grade IS NOT NULL
+        WINDOW newest_first AS (PARTITION BY assessor, question_id, chunk_id ORDER BY judged_at DESC, judgment_id DESC)
+        QUALIFY row_number() OVER newest_first = 1
+    ), comparisons AS (
+        SELECT a.assessor, a.grade::DOUBLE AS own, b.grade::DOUBLE AS other
+        FROM latest a JOIN latest b USING (question_id, chunk_id) WHERE a.assessor <> b.assessor
+    ), chance AS (
+        SELECT assessor, avg((a.own - b.other) ** 2) AS expected
+        FROM comparisons a JOIN comparisons b USING (assessor) GROUP BY ALL
+    )
+    SELECT assessor, n_labels, count(own) AS n_comparisons, round(avg((own = other)::INT), 9) AS agreement,
+           round(avg(own - other), 9) AS bias, round(1 - avg((own - other) ** 2) / nullif(expected, 0), 9) AS kappa
+    FROM (SELECT assessor, count(*) AS n_labels FROM latest GROUP BY ALL)
+    LEFT JOIN comparisons USING (assessor) LEFT JOIN chance USING (assessor)
+    GROUP BY assessor, n_labels, expected
+"""

@@ -3,6 +3,9 @@
 The models come from the session's ``spark.quire.<role>.*`` settings (see ``configured_model``). Equal
 inputs share one call and results are saved as they come, so running a job again with the same ``out``
 calls only for what is missing or failed in a way that may pass. Each row names its ``model_id``.
+
+A job that is given ``out`` never falls back to an offline model. Without ``out`` it is a dry run into a
+scratch folder, in which an offline model stands in for an embedding or chat model that has no settings.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import comma_list
 from quire.models.base import ChatModel, Embedder
 from quire.models.hosted import configured_model
+from quire.operators.chain import Chain
 from quire.operators.ingestion import chunk_documents
 from quire.operators.reply_metrics import grade_replies, mean_grades
 from quire.operators.saved_calls import embed_saved
@@ -30,7 +34,8 @@ def embed_with_hosted_model(
     spark: SparkSession, data_dir: str, *, embedder: Embedder | None = None, out: str | None = None
 ) -> DataFrame:
     """Embed the chunks of all Word files and save the vectors. Returns each chunk's outcome."""
-    embedder, out = embedder or configured_model(spark, "embedding"), out or new_folder(spark, "vectors")
+    embedder = embedder or configured_model(spark, "embedding", dry_run=out is None)
+    out = out or new_folder(spark, "vectors")
     chunks = chunk_documents(extract_text(load_word_files(spark, data_dir)))
     embedded = embed_saved(chunks, "content", embedder, f"{out}/calls").withColumn("model_id", F.lit(embedder.model_id))
     saved = store(embedded, f"{out}/vectors", model_id=embedder.model_id, dim=embedder.dim)
@@ -38,15 +43,30 @@ def embed_with_hosted_model(
 
 
 def answer_with_hosted_model(
-    spark: SparkSession, data_dir: str, *, chat_model: ChatModel | None = None, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    embedder: Embedder | None = None,
+    chat_model: ChatModel | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Answer all logged questions through the chain, and save the answers, sources and errors."""
-    chain = replace(ENDPOINT_CHAIN, chat_model=chat_model or configured_model(spark, "chat"))
-    out = out or new_folder(spark, "chain")
-    index = published_index(spark, data_dir, chain.embedder, f"{out}/index")
-    answers = chain.answer_log(load_logged_questions(spark, data_dir), index, saved_calls=f"{out}/calls")
-    saved = store(answers.withColumn("model_id", F.lit(chain.chat_model.model_id)), f"{out}/hosted/{chain.name}")
-    return saved.select("request_id", "question", "answer", comma_list("sources").alias("sources"), "model_id", "error")
+    answers = _answer_log(spark, data_dir, ENDPOINT_CHAIN, embedder, chat_model, out)
+    return answers.select("request_id", "question", "answer", "sources", "model_id", "error")
+
+
+def run_chain_with_hosted_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    embedder: Embedder | None = None,
+    chat_model: ChatModel | None = None,
+    n_probe: int = 16,
+    out: str | None = None,
+) -> DataFrame:
+    """Index all chunks in lists, embed all logged questions and answer them, all with hosted models and resumably."""
+    answers = _answer_log(spark, data_dir, replace(ENDPOINT_CHAIN, n_probe=n_probe), embedder, chat_model, out)
+    return answers.drop("top_k", "chain").withColumnRenamed("model_id", "chat_model_id")
 
 
 def judge_replies_with_model(
@@ -57,3 +77,21 @@ def judge_replies_with_model(
     tables = load_tables(spark, data_dir, "run_replies", "run_hits", "source_chunks", "eval_questions")
     grades = store(grade_replies(*tables, grader, f"{out}/calls"), f"{out}/grades", model_id=grader.model_id)
     return mean_grades(grades).withColumn("model_id", F.lit(grader.model_id))
+
+
+def _answer_log(
+    spark: SparkSession,
+    data_dir: str,
+    chain: Chain,
+    embedder: Embedder | None,
+    chat_model: ChatModel | None,
+    out: str | None,
+) -> DataFrame:
+    embedder = embedder or configured_model(spark, "embedding", dry_run=out is None)
+    chat_model = chat_model or configured_model(spark, "chat", dry_run=out is None)
+    chain, out = replace(chain, embedder=embedder, chat_model=chat_model), out or new_folder(spark, "chain")
+    index = published_index(spark, data_dir, chain, f"{out}/index")
+    answers = chain.answer_log(load_logged_questions(spark, data_dir), index, saved_calls=f"{out}/calls")
+    origin = {"model_id": chat_model.model_id, "embedding_model_id": embedder.model_id, "index_version": index.version}
+    described = answers.withColumns({name: F.lit(value) for name, value in origin.items()})
+    return store(described, f"{out}/hosted/{chain.name}").withColumn("sources", comma_list("sources"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.models.base import Embedder
+from quire.models.base import limits_of
+from quire.operators.chain import Chain
 from quire.operators.changes import as_unchanged
 from quire.operators.clustering import Centroids
 from quire.operators.index import IndexVersion, VectorIndex
@@ -41,10 +42,15 @@ def load_logged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_questions(load_requests(spark, data_dir)).select("request_id", "folder", "question", "top_k")
 
 
-def published_index(spark: SparkSession, data_dir: str, embedder: Embedder, path: str) -> IndexVersion:
-    """The current version of the index at ``path``, built from the chunk table if there is none yet."""
+def published_index(spark: SparkSession, data_dir: str, chain: Chain, path: str) -> IndexVersion:
+    """The current version of the index at ``path``, built for ``chain`` from the chunk table if there is none yet."""
     index = VectorIndex(spark, path)
-    return index.open() if index.table.exists() else index.build_flat(load_chunk_texts(spark, data_dir), embedder)
+    if index.table.exists():
+        return index.open()
+    chunks = load_chunk_texts(spark, data_dir)
+    if chain.n_probe or limits_of(chain.embedder).max_tasks:
+        return index.build(chunks, chain.embedder, n_lists=None if chain.n_probe else 1)
+    return index.build_flat(chunks, chain.embedder)
 
 
 def stored_vector_index(spark: SparkSession, data_dir: str, path: str) -> VectorIndex:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import usage
+from quire.operators.access import find_violations
 from quire.operators.clustering import cluster
 from quire.operators.requests import expand_follow_ups, parse_requests, valid_questions
 from quire.plans.inputs import load_centroids
@@ -59,3 +60,8 @@ def measure_question_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far the subjects of the questions move from the week before and from the corpus."""
     chunks = load_vectors(spark, data_dir, "source_chunks")
     return usage.question_drift(load_request_vectors(spark, data_dir), chunks, load_centroids(spark, data_dir))
+
+
+def audit_folder_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that were answered from a folder which their user was not allowed to read at that time."""
+    return find_violations(load_requests(spark, data_dir), load_table(spark, data_dir, "folder_access"))

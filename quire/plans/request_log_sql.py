@@ -55,3 +55,14 @@ QUESTION_DRIFT = f"""
     FROM (SELECT *, lag(own) OVER (PARTITION BY list_id ORDER BY week_start) AS earlier FROM shares)
     GROUP BY week_start
 """
+
+ACCESS_VIOLATIONS = f"""
+    SELECT request_id, user_id, folder, requested_at, max(valid_to) FILTER (valid_to <= requested_at) AS expired_at,
+           CASE WHEN user_id IS NULL THEN 'anonymous' WHEN bool_or(valid_to <= requested_at) THEN 'expired'
+                WHEN bool_or(valid_from > requested_at) THEN 'not_yet' ELSE 'never_granted' END AS reason
+    FROM {REQUESTS}
+    LEFT JOIN (FROM folder_access WHERE valid_to IS NULL OR valid_to > valid_from) USING (user_id, folder)
+    WHERE status_code = 200 AND folder IS NOT NULL
+    GROUP BY request_id, user_id, folder, requested_at
+    HAVING count(*) FILTER (valid_from <= requested_at AND (valid_to IS NULL OR valid_to > requested_at)) = 0
+"""

@@ -1,22 +1,32 @@
-"""Jobs that find chunks for questions, requests and other chunks."""
+"""Jobs that find chunks for questions, requests and other chunks.
+
+``vector_index`` and ``keyword_index`` name the folder of a published index, which is built on first use and
+from then on searched without the chunk table. Without one, a job searches the chunk table in a single pass.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.functions.matchers import PairFilter
 from quire.models.base import Embedder
 from quire.models.offline import HashingEmbedder
+from quire.operators.access import search_permitted
 from quire.operators.approximate import probe_recall, search_approximately
+from quire.operators.changes import apply_changes
 from quire.operators.chunking import chunk_fixed
 from quire.operators.clustering import assign_lists
+from quire.operators.index import IndexVersion
 from quire.operators.inference import embed_text
 from quire.operators.keywords import KeywordIndex
 from quire.operators.learning import Reranker, labelled_pairs, pair_features
 from quire.operators.quantization import quantize, search_compact
+from quire.operators.releases import SearchIndex
 from quire.operators.search import VectorSearch, fuse_rankings
-from quire.plans.inputs import load_centroids, load_chunk_texts
+from quire.plans.inputs import load_centroids, load_chunk_texts, stored_vector_index
 from quire.sources.storage import materialize, new_folder
 from quire.sources.tables import STORED_MODEL, load_request_vectors, load_table, load_tables, load_vectors
 from quire.sources.versioned import VersionedTable
@@ -33,9 +43,32 @@ def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_vectors(spark, data_dir, "source_chunks")
 
 
-def search_exact(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def _published(
+    spark: SparkSession, data_dir: str, path: str, embedder: Embedder | None
+) -> tuple[DataFrame, IndexVersion]:
+    """The index at ``path``, and the questions with their stored vectors or else those of ``embedder``."""
+    index = stored_vector_index(spark, data_dir, path).open()
+    index.require_model(embedder or STORED_MODEL)
+    if embedder is None:
+        return _questions(spark, data_dir), index
+    texts = load_table(spark, data_dir, "eval_questions").select("question_id", "question")
+    return materialize(embed_text(texts, "question", embedder)), index
+
+
+def search_exact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    vector_index: str | None = None,
+    embedder: Embedder | None = None,
+) -> DataFrame:
     """The nearest chunks of each evaluation question, over the whole corpus."""
-    hits = VectorSearch(_DIM).exact(_questions(spark, data_dir), _chunks(spark, data_dir), k)
+    if vector_index:
+        questions, index = _published(spark, data_dir, vector_index, embedder)
+        hits = VectorSearch(index.model.dim).exact(questions, index.entries, k)
+    else:
+        hits = VectorSearch(_DIM).exact(_questions(spark, data_dir), _chunks(spark, data_dir), k)
     return hits.select("question_id", "rank", "chunk_id", "score")
 
 
@@ -52,14 +85,56 @@ def search_with_filters(spark: SparkSession, data_dir: str, *, k: int = 5, max_a
     return hits.select("request_id", "rank", "chunk_id", "score")
 
 
-def search_probed_lists(spark: SparkSession, data_dir: str, *, k: int = 5, n_probe: int = 4) -> DataFrame:
+def search_with_permissions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """The nearest chunks of each logged request, among the folders that its user could read at that time."""
+    requests, grants = load_request_vectors(spark, data_dir), load_table(spark, data_dir, "folder_access")
+    hits = search_permitted(requests, grants, _chunks(spark, data_dir), _DIM, k)
+    return hits.select("request_id", "rank", "chunk_id", "folder", "score")
+
+
+def search_probed_lists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    n_probe: int = 4,
+    vector_index: str | None = None,
+    embedder: Embedder | None = None,
+) -> DataFrame:
     """The nearest chunks of each evaluation question, within the lists whose centroids are closest to it."""
-    centroids = load_centroids(spark, data_dir)
-    entries = assign_lists(_chunks(spark, data_dir).select("chunk_id", "embedding"), centroids)
-    hits = VectorSearch(_DIM, carry=["list_id"]).probed(_questions(spark, data_dir), entries, centroids, n_probe, k)
+    if vector_index:
+        questions, index = _published(spark, data_dir, vector_index, embedder)
+        entries, centroids = index.entries, index.require_lists()
+    else:
+        questions, centroids = _questions(spark, data_dir), load_centroids(spark, data_dir)
+        entries = assign_lists(_chunks(spark, data_dir).select("chunk_id", "embedding"), centroids)
+    hits = VectorSearch(centroids.dim, carry=["list_id"]).probed(questions, entries, centroids, n_probe, k)
     return hits.select("question_id", "rank", "chunk_id", "list_id", "score")
 
 
+def search_published_index(spark: SparkSession, data_dir: str, *, k: int = 5, out: str | None = None) -> DataFrame:
+    """Search every version of the index at ``out`` by vector and by keyword, without its source table.
+
+    A new index first gets two versions: the chunk table, and that table after its change feed.
+    """
+    index = SearchIndex(spark, out or new_folder(spark, "search_index"))
+    while (published := index.latest_version()) < 2:
+        chunks = load_table(spark, data_dir, "source_chunks", spread=True)
+        if published:
+            chunks = apply_changes(chunks, load_table(spark, data_dir, "chunk_changes"))
+        index.publish(chunks, STORED_MODEL, load_centroids(spark, data_dir))
+    questions = load_table(spark, data_dir, "eval_questions")
+
+    def search(version: int) -> DataFrame:
+        release = index.open(version)
+        modes = {"vector": release.nearest(questions, k), "keyword": release.keywords.search(questions, k)}
+        hits = [found.selectExpr(f"{version} AS version", f"'{mode}' AS mode", "*") for mode, found in modes.items()]
+        return release.describe(reduce(DataFrame.unionByName, hits))
+
+    hits = reduce(DataFrame.unionByName, map(search, range(1, published + 1)))
+    return hits.select("version", "mode", "question_id", "rank", "chunk_id", "score", "doc_id", "folder", "content")
+
+
 def search_approximate(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Near chunks for the whole request log over the whole corpus, trading a little recall for speed."""
     search = VectorSearch(_DIM, query_id=["request_id"])
@@ -72,7 +147,7 @@ def search_plain_documents(
 ) -> DataFrame:
     """The best passages for each question, straight from plain texts: chunk, embed and search in one pass."""
     windows = chunk_fixed(load_table(spark, data_dir, "documents", spread=True).select("doc_id", "text"))
-    questions = embed_text(load_table(spark, data_dir, "benchmark"), "text", embedder)
+    questions = materialize(embed_text(load_table(spark, data_dir, "benchmark"), "text", embedder))
     search = VectorSearch(embedder.dim, query_id=["item_id"], item_id=["doc_id", "chunk_no"])
     hits = search.exact(questions, embed_text(windows, "content", embedder), k)
     return hits.select("item_id", "rank", "doc_id", "chunk_no", "score")
@@ -95,17 +170,31 @@ def search_diverse(spark: SparkSession, data_dir: str, *, k: int = 5, n_candidat
     return hits.select("question_id", "rank", "chunk_id", "score")
 
 
-def search_keywords(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def search_keywords(spark: SparkSession, data_dir: str, *, k: int = 5, keyword_index: str | None = None) -> DataFrame:
     """The best chunks for each evaluation question by the terms that they share (BM25)."""
-    hits = KeywordIndex.of(load_chunk_texts(spark, data_dir)).search(load_table(spark, data_dir, "eval_questions"), k)
+    if keyword_index and KeywordIndex.exists(spark, keyword_index):
+        index = KeywordIndex.open(spark, keyword_index)
+    else:
+        index = KeywordIndex.of(load_chunk_texts(spark, data_dir))
+        index = index.save(keyword_index) if keyword_index else index
+    hits = index.search(load_table(spark, data_dir, "eval_questions"), k)
     return hits.select("question_id", "rank", "chunk_id", "score")
 
 
-def search_hybrid(spark: SparkSession, data_dir: str, *, k: int = 5, depth: int = 50) -> DataFrame:
+def search_hybrid(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    depth: int = 50,
+    vector_index: str | None = None,
+    keyword_index: str | None = None,
+    embedder: Embedder | None = None,
+) -> DataFrame:
     """One ranking per evaluation question, fused from vector search and keyword search."""
     rankings = {
-        "vector_rank": search_exact(spark, data_dir, k=depth),
-        "keyword_rank": search_keywords(spark, data_dir, k=depth),
+        "vector_rank": search_exact(spark, data_dir, k=depth, vector_index=vector_index, embedder=embedder),
+        "keyword_rank": search_keywords(spark, data_dir, k=depth, keyword_index=keyword_index),
     }
     return fuse_rankings(rankings, k).select("question_id", "rank", "chunk_id", "score", *rankings)
 

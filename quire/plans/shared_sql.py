@@ -117,6 +117,14 @@ def contexts(hits: str, key: str, budget: str = "4000") -> str:
     )"""
 
 
+PROMPT = r"""coalesce(array_to_string(list_transform(
+    regexp_extract_all(coalesce(prompt_template, '{context}' || chr(10) || chr(10) || '{question}'),
+                       '(?s)\{context\}|\{question\}|.'),
+    lambda part: CASE part WHEN '{context}' THEN coalesce(context, '')
+                           WHEN '{question}' THEN coalesce(question, '') ELSE part END
+), ''), '')"""
+
+
 def first_line(text: str) -> str:
     return rf"nullif(regexp_extract({text}, '[^\n]+'), '')"
 

@@ -7,43 +7,87 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.functions.text import comma_list
+from quire.models.base import Embedder
+from quire.models.offline import HashingEmbedder
 from quire.operators.chain import Chain
+from quire.operators.experiments import Deployment, best_runs, deploy_best
 from quire.operators.index import VectorIndex
-from quire.plans.inputs import stored_vector_index
-from quire.sources.storage import new_folder
-from quire.sources.tables import STORED_MODEL, load_table, load_vectors
+from quire.operators.ingestion import ChunkTable
+from quire.plans.inputs import load_centroids, load_word_files, stored_vector_index
+from quire.sources.catalog import Namespace
+from quire.sources.storage import materialize, new_folder
+from quire.sources.tables import STORED_MODEL, load_table, load_tables, load_vectors
 from quire.sources.versioned import VersionedTable
-from quire.streaming.corpus import chunk_uploads, sync_index
+from quire.streaming.corpus import chunk_uploads, index_uploads, sync_index
 from quire.streaming.endpoint import answer_requests, track_traffic, track_visits
 from quire.streaming.runner import replay
 
+_SERVED_CHAIN = Chain(embedder=STORED_MODEL, within="folder")
+
 
 def serve_request_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    chain: Chain = Chain(embedder=STORED_MODEL, within="folder"),
-    out: str | None = None,
+    spark: SparkSession, data_dir: str, *, chain: Chain = _SERVED_CHAIN, out: str | None = None
 ) -> DataFrame:
     """Answer each request from its folder's chunks as it arrives, exactly once across restarts."""
+    return _serve(spark, data_dir, chain, out or new_folder(spark, "serving"))
+
+
+def serve_promoted_chain(
+    spark: SparkSession, data_dir: str, *, defaults: Chain = _SERVED_CHAIN, out: str | None = None
+) -> DataFrame:
+    """Register the best experiment runs, and answer the request stream with the settings of the very best."""
     out = out or new_folder(spark, "serving")
-    chunks = load_vectors(spark, data_dir, "source_chunks").where("content != ''")
-    index = VectorIndex(spark, f"{out}/index").publish(chunks.sortWithinPartitions("folder"), STORED_MODEL)
-    answers = VersionedTable(spark, f"{out}/answers")
-    sink = partial(answer_requests, answers=answers, chain=chain, index=index)
+    registry = VersionedTable(spark, f"{out}/registry")
+    if recorded := VersionedTable(spark, f"{out}/answers").properties().get("deployed"):
+        deployed = Deployment(**recorded)
+    else:
+        runs, *evidence = load_tables(spark, data_dir, "experiment_runs", "run_hits", "judgments")
+        deployed = deploy_best(materialize(best_runs(runs, *evidence)), runs, registry, defaults.name)
+    answers = _serve(spark, data_dir, deployed.load(registry, defaults), out, deployed)
+    return answers.select("request_id", "run_id", "prompt", "answer", "sources", "error")
+
+
+def _serve(spark: SparkSession, data_dir: str, chain: Chain, out: str, deployed: Deployment | None = None) -> DataFrame:
+    """Start or resume the stream in ``out``. It stays on the index version of its first answers."""
+    index = VectorIndex(spark, f"{out}/index", bucket_by=chain.within)
+    if not index.table.exists():
+        chunks = load_vectors(spark, data_dir, "source_chunks").where("content != ''")
+        index.publish(chunks, STORED_MODEL, load_centroids(spark, data_dir) if chain.n_probe else None)
+    answers = VersionedTable(spark, f"{out}/answers", bucket_by="request_id")
+    pinned = index.open(answers.properties().get("index_version"))
+    sink = partial(answer_requests, answers=answers, chain=chain, index=pinned, deployed=deployed)
     replay(load_table(spark, data_dir, "chat_requests"), out, sink)
-    return answers.read().select("request_id", "answer", comma_list("sources").alias("sources"), "error")
+    return answers.read().withColumn("sources", comma_list("sources"))
 
 
 def stream_word_uploads(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep a chunk table current from uploads and deletions that arrive late, repeated and out of order."""
     out = out or new_folder(spark, "uploads")
-    chunks, quarantine = VersionedTable(spark, f"{out}/chunks"), VersionedTable(spark, f"{out}/quarantine")
-    sink = partial(chunk_uploads, chunks=chunks, quarantine=quarantine)
+    chunks = VersionedTable(spark, f"{out}/chunks", bucket_by="path")
+    sink = partial(chunk_uploads, chunks=chunks, quarantine=VersionedTable(spark, f"{out}/quarantine"))
     replay(load_table(spark, data_dir, "file_events"), out, sink)
     return chunks.read().select("path", "chunk_no", "content", "event_id")
 
 
+def word_uploads_to_index(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    embedder: Embedder = HashingEmbedder(),
+    namespace: Namespace | None = None,
+) -> DataFrame:
+    """Carry uploads and deletions through to the chunk table and its published index as they arrive."""
+    namespace = namespace or Namespace.fresh(spark)
+    table, index = ChunkTable(namespace), VectorIndex(spark, namespace.folder("chunk_index"))
+    if not index.table.exists():
+        chunks = table.ingest(load_word_files(spark, data_dir))
+        index.build(chunks.selectExpr("*", "bigint(NULL) AS event_id"), embedder)
+    ingested = load_table(spark, data_dir, "word_files")
+    sink = partial(index_uploads, table=table, ingested=ingested, index=index, embedder=embedder)
+    replay(load_table(spark, data_dir, "file_events"), namespace.folder("uploads"), sink)
+    return index.open().entries.select("path", "chunk_no", "content", "norm", "event_id")
+
+
 def stream_index_sync(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep the vector index in step with the change feed of its chunk table."""
     out = out or new_folder(spark, "sync")
@@ -64,6 +108,6 @@ def stream_endpoint_traffic(spark: SparkSession, data_dir: str, *, out: str | No
 def stream_user_visits(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Group each user's requests into visits as they arrive, to see how many tries people need."""
     out = out or new_folder(spark, "visits")
-    visits = VersionedTable(spark, f"{out}/visits")
+    visits = VersionedTable(spark, f"{out}/visits", bucket_by="user_id")
     replay(load_table(spark, data_dir, "chat_requests"), out, partial(track_visits, visits=visits))
     return visits.read()

@@ -1,7 +1,9 @@
 """The final tables of the streams, as batch queries in DuckDB SQL."""
 
+from quire.plans.evaluations_sql import BEST_RUNS
 from quire.plans.shared_sql import (
     PARSED_REQUESTS,
+    PROMPT,
     REQUESTS,
     closest_lists,
     contexts,
@@ -27,6 +29,28 @@ SERVED_ANSWERS = f"""
     FROM requests LEFT JOIN {contexts("hits", "request_id")} USING (request_id)
 """
 
+PROMOTED_ANSWERS = f"""
+    WITH deployed AS (
+        SELECT best.* FROM ({BEST_RUNS}) best JOIN experiment_runs USING (run_id)
+        ORDER BY mrr DESC, started_at, run_id LIMIT 1
+    ), settings AS (
+        SELECT max(run_id) AS run_id, max(prompt_template) AS prompt_template,
+               coalesce(max(top_k) FILTER (top_k >= 1), 5) AS depth,
+               coalesce(max(max_chars) FILTER (max_chars >= 1), 4000) AS budget
+        FROM deployed
+    ), requests AS {PARSED_REQUESTS},
+    asked AS (SELECT * FROM requests WHERE error IS NULL),
+    hits AS (
+        SELECT request_id, rank, chunk_id, content, budget
+        FROM {nearest(usable("asked"), "request_id", _ENTRIES, "chunk_id", 2**31 - 1, on="q.folder = i.folder")}
+        JOIN settings ON rank <= depth JOIN source_chunks USING (chunk_id)
+    )
+    SELECT request_id, run_id, CASE WHEN error IS NULL THEN {PROMPT} END AS prompt, {first_line("context")} AS answer,
+           CASE WHEN error IS NULL THEN coalesce(sources, '') END AS sources,
+           CASE WHEN error IS NOT NULL THEN 'bad_request' END AS error
+    FROM settings, requests LEFT JOIN {contexts("hits", "request_id", "budget")} USING (request_id)
+"""
+
 SYNCED_INDEX = f"""
     WITH entries AS MATERIALIZED {usable(merged_chunks())}
     SELECT chunk_id, folder, commit_version, list_id, score AS similarity

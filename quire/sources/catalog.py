@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.sources.buckets import BUCKET, bucket_count, buckets_of, with_bucket
 from quire.sources.storage import Location, materialize, new_folder, unique_name
 
 _BUILT_IN_CATALOG = "spark_catalog"
 # The comment on the plain Parquet tables written here, which can be replaced by pointing them elsewhere.
 _OWN_TABLE = "Written by quire"
+# The file in a table's folder with its columns and its number of buckets, which empty folders would not show.
+_LAYOUT = "_layout.json"
 # The default catalog and schema belong to the whole session, so threads take turns changing them.
 _DEFAULTS_LOCK = threading.RLock()
 
@@ -76,18 +80,21 @@ class Namespace:
         return self.spark.catalog.tableExists(self._qualified(table))
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self._qualified(table))
+        return self.spark.table(self._qualified(table)).drop(BUCKET)
 
     def snapshot(self, table: str) -> DataFrame:
         """The table's present rows, unaffected by a later :meth:`save` or :meth:`upsert`."""
+        if count := self._bucket_count(table):
+            return self._in_buckets(table, range(count))
         rows = self.table(table)
         return rows if self.catalog == _BUILT_IN_CATALOG else materialize(rows)
 
-    def save(self, rows: DataFrame, table: str, *, replace: bool = False) -> DataFrame:
+    def save(self, rows: DataFrame, table: str, *, replace: bool = False, bucket_by: str | None = None) -> DataFrame:
         """Write ``rows`` as a table and return its scan. An existing table needs ``replace``.
 
         The files are complete before the name points at them, so a job that stops midway leaves
-        the old table readable, and ``rows`` may be computed from the table that they replace.
+        the old table readable, and ``rows`` may be computed from the table that they replace. In the
+        built-in catalog, ``bucket_by`` partitions the table by a hash of that column, for :meth:`upsert`.
         """
         name = self._qualified(table)
         with self.as_default():
@@ -95,17 +102,34 @@ class Namespace:
         if exists and not replace:
             raise ValueError(f"table {name} already exists")
         if self.catalog == _BUILT_IN_CATALOG:
-            self._save_parquet(rows, table, exists)
+            self._save_parquet(rows, table, exists, bucket_by)
         else:
             rows.writeTo(name).createOrReplace()
         with self.as_default():
-            return self.spark.table(f"`{table}`")
+            return self.spark.table(f"`{table}`").drop(BUCKET)
+
+    def around(self, table: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that match ``keys``: all of them, or the buckets of a table bucketed by that column."""
+        if not (count := self._bucket_count(table)):
+            return self.snapshot(table)
+        return self._in_buckets(table, buckets_of(keys, keys.columns[0], count))
 
     def upsert(self, rows: DataFrame, table: str, keys: DataFrame) -> DataFrame:
-        """Replace the stored rows that match ``keys`` with ``rows``, creating the table if needed."""
-        if self.has(table):
-            rows = self.table(table).join(keys, keys.columns, "left_anti").select(rows.columns).union(rows)
-        return self.save(rows, table, replace=True)
+        """Replace the stored rows that match ``keys`` with ``rows``, creating the table if needed.
+
+        Of a table that is bucketed, which must be by the first column of ``keys``, only their buckets are
+        read and written. Each bucket changes in one step, and repeating a stopped call completes it.
+        """
+        if not self.has(table):
+            return self.save(rows, table)
+        column, count = keys.columns[0], self._bucket_count(table)
+        touched = buckets_of(keys, column, count) if count else None
+        stored = self._in_buckets(table, touched) if count else self.table(table)
+        rows = stored.join(keys, keys.columns, "left_anti").select(rows.columns).union(rows)
+        if not count:
+            return self.save(rows, table, replace=True)
+        self._point_buckets(table, self._write(with_bucket(rows, column, count), table), touched)
+        return self.table(table)
 
     def attach(self, saved_folders: Mapping[str, str]) -> None:
         """Register the ``saved_folders`` of an earlier session again, where the catalog has forgotten them.
@@ -114,20 +138,57 @@ class Namespace:
         """
         for table, path in saved_folders.items():
             with self.as_default():
-                if not self.has(table) and Location(self.spark, path).exists():
-                    self.spark.catalog.createTable(self._qualified(table), path, "parquet", description=_OWN_TABLE)
+                if not self.has(table) and (layout := Location(self.spark, f"{path}/{_LAYOUT}")).exists():
+                    columns, buckets = json.loads(layout.read_text())
+                    self._create(table, path, columns, buckets)
+                    self._point_buckets(table, path, range(buckets))
         self.saved_folders = {**saved_folders, **self.saved_folders}
 
-    def _save_parquet(self, rows: DataFrame, table: str, exists: bool) -> None:
-        name, path = self._qualified(table), self.folder(unique_name(table))
-        rows.write.parquet(path)
+    def _save_parquet(self, rows: DataFrame, table: str, exists: bool, bucket_by: str | None) -> None:
+        name, count = self._qualified(table), 0
+        if bucket_by:
+            count = (exists and self._bucket_count(table)) or bucket_count(self.spark)
+            rows = with_bucket(rows, bucket_by, count)
+        path = self._write(rows, table)
         self.saved_folders = {**self.saved_folders, table: path}
-        if exists:
-            if self.spark.catalog.getTable(name).description == _OWN_TABLE and self.table(table).dtypes == rows.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, path, "parquet", rows.schema.toNullable(), _OWN_TABLE)
+        is_own = exists and self.spark.catalog.getTable(name).description == _OWN_TABLE
+        if is_own and self.spark.table(name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+        else:
+            if exists:
+                self.spark.sql(f"DROP TABLE {name}")
+            self._create(table, path, rows.schema.toNullable().toDDL(), count)
+        self._point_buckets(table, path, range(count))
+        Location(self.spark, f"{path}/{_LAYOUT}").create_text(json.dumps([rows.schema.toNullable().toDDL(), count]))
+
+    def _create(self, table: str, path: str, columns: str, buckets: int) -> None:
+        layout = f"PARTITIONED BY ({BUCKET})" if buckets else ""
+        details = f"{layout} LOCATION {_literal(path)} COMMENT {_literal(_OWN_TABLE)}"
+        self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet {details}")
+
+    def _write(self, rows: DataFrame, table: str) -> str:
+        path, folders = self.folder(unique_name(table)), [BUCKET] if BUCKET in rows.columns else []
+        (rows.hint("rebalance", BUCKET) if folders else rows).write.partitionBy(folders).parquet(path)
+        return path
+
+    def _point_buckets(self, table: str, path: str, buckets: Sequence[int]) -> None:
+        for bucket in buckets:
+            partition, location = f"PARTITION ({BUCKET} = {bucket})", _literal(f"{path}/{BUCKET}={bucket}")
+            Location(self.spark, f"{path}/{BUCKET}={bucket}").create_folder()
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD IF NOT EXISTS {partition} LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} {partition} SET LOCATION {location}")
+
+    def _bucket_count(self, table: str) -> int:
+        name = self._qualified(table)
+        is_bucketed = BUCKET in self.spark.table(name).columns
+        return len(self.spark.sql(f"SHOW PARTITIONS {name}").collect()) if is_bucketed else 0
+
+    def _in_buckets(self, table: str, buckets: Sequence[int]) -> DataFrame:
+        """The present rows of some buckets. A scan by name would follow later changes of their locations."""
+        name, schema = self._qualified(table), self.table(table).schema
+        described = (self.spark.sql(f"DESCRIBE EXTENDED {name} PARTITION ({BUCKET} = {n})").collect() for n in buckets)
+        paths = [unquote(next(row[1] for row in rows if row[0] == "Location")) for rows in described]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _qualified(self, table: str) -> str:
         return f"`{self.catalog}`.`{self.schema}`.`{check_name(table, 'table')}`"

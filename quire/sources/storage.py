@@ -64,6 +64,9 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

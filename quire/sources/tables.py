@@ -48,6 +48,7 @@ SCHEMAS = {
         "logged_at timestamp, payload string, embedding array<float>, status_code int, latency_ms int, "
         "prompt_tokens int, completion_tokens int"
     ),
+    "folder_access": "grant_id bigint, user_id bigint, folder string, valid_from timestamp, valid_to timestamp",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
 }

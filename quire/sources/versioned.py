@@ -16,9 +16,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from quire.session import no_rows
+from quire.sources.buckets import BUCKET, bucket_count, buckets_of, with_bucket
 from quire.sources.storage import Location, unique_name
 
 DELETED = "deleted"
@@ -28,7 +29,8 @@ DELETED = "deleted"
 class Manifest:
     """One version: the ``base`` folders, overridden key by key by the ``patches``, oldest first.
 
-    ``deletions`` are already applied to the base, and are kept only as history.
+    ``deletions`` are already applied to the base, and are kept only as history. Every folder is split by
+    ``partition_by``, and into ``buckets`` by a hash of the column ``bucket_by``.
     """
 
     schema: dict[str, Any]
@@ -39,17 +41,23 @@ class Manifest:
     partition_by: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
     version: int = 0
+    bucket_by: str | None = None
+    buckets: int = 0
 
     def with_properties(self, **properties: Any) -> Manifest:
         return replace(self, properties=self.properties | properties)
 
 
 class VersionedTable:
-    """A table at ``path`` whose updates cost as much as the change, not as much as the table."""
+    """A table at ``path`` whose updates cost as much as the change, not as much as the table.
 
-    def __init__(self, spark: SparkSession, path: str, *, max_patches: int = 16):
+    A table that is created with ``bucket_by``, one of its key columns, finds keys by reading only their buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, bucket_by: str | None = None, max_patches: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._bucket_by = bucket_by
         self._max_patches = max_patches
         self._seen: dict[int, Manifest] = {}
 
@@ -86,19 +94,25 @@ class VersionedTable:
         ``among`` holds values of some of the key columns. Only those keys are resolved and returned.
         """
         manifest = version if isinstance(version, Manifest) else self.manifest(version)
-        base = _among(self._base(manifest), among)
+        buckets = _buckets(manifest, among)
+        base = _among(self._base(manifest, buckets), among)
         if not manifest.patches:
             return base
-        patches = _among(self._patches(manifest), among)
+        patches = _among(self._patches(manifest, buckets), among)
         changed = self._folded(manifest, patches).where(f"NOT {DELETED}").select(base.columns)
         return changed.unionByName(base.join(patches, manifest.key, "left_anti"))
 
+    def read_around(self, manifest: Manifest, values: DataFrame) -> DataFrame:
+        """At least those rows of a version whose ``bucket_by`` column, key or not, has one of ``values``."""
+        return self.read(manifest) if manifest.patches else self._base(manifest, _buckets(manifest, values))
+
     def history(self, among: DataFrame) -> DataFrame:
         """Every row still on record for some keys: current, replaced and deleted."""
         manifest = self.manifest()
-        rows = self._base(manifest)
+        buckets = _buckets(manifest, among)
+        rows = self._base(manifest, buckets)
         if manifest.patches or manifest.deletions:
-            rows = rows.union(self._patches(_with_deletions(manifest)).select(rows.columns))
+            rows = rows.union(self._patches(_with_deletions(manifest), buckets).select(rows.columns))
         return _among(rows, among)
 
     def publish(self, rows: DataFrame, *, partition_by: Sequence[str] = (), **properties: Any) -> int:
@@ -107,19 +121,35 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame, *, partition_by: Sequence[str] = (), **properties: Any) -> Manifest:
         """Write ``rows`` as a version that only the holder of the result can read until it is committed."""
-        base = [self._write(rows, partition_by)]
-        return Manifest(rows.schema.jsonValue(), base, partition_by=list(partition_by), properties=properties)
+        layout = replace(self._new(rows), partition_by=list(partition_by), version=self.latest_version())
+        return replace(layout, base=[self._write(rows, layout)], properties=properties)
+
+    def restage(self, current: Manifest, rows: DataFrame) -> Manifest:
+        """Stage the rows of ``current`` in another form. Its properties and its record of deletions stay."""
+        layout, deletions = replace(current, schema=rows.schema.jsonValue(), patches=[]), current.deletions
+        if current.patches:
+            deletions = [self._write(self._folded(_with_deletions(current)).where(DELETED), current)]
+        return replace(layout, base=[self._write(rows, layout)], deletions=deletions)
 
     def commit(self, manifest: Manifest) -> int:
-        """Publish ``manifest`` as the next version, in one step, and return its number."""
-        return self._advance(replace(manifest, version=self.latest_version()))
+        """Publish ``manifest`` in one step as the successor of the version that it was made from.
+
+        If that version has a successor by now, this raises ``FileExistsError`` rather than undo it.
+        """
+        manifest = replace(manifest, version=manifest.version + 1)
+        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
+        self._seen = {manifest.version: manifest}
+        return manifest.version
 
     def append(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Add rows to a table that is only ever added to, and return the added rows as stored."""
         current = self._current(rows)
-        added = [self._write(rows)]
-        self._advance(replace(current, base=current.base + added).with_properties(**properties))
-        return self._scan(added, rows.schema)
+        base, added = current.base, [self._write(rows, current)]
+        if len(base) > self._max_patches:
+            kept = _large_enough([self._size([name]) for name in base])
+            base = [*base[:kept], self._write(self._base(replace(current, base=base[kept:])), current)]
+        self.commit(replace(current, base=base + added).with_properties(**properties))
+        return self._scan(added, rows.schema, current)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], **properties: Any) -> int:
         """Replace all rows under each non-null key in ``changes``, and return the new version.
@@ -129,38 +159,32 @@ class VersionedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         current = self._current(changes.drop(DELETED))
-        patches = [*current.patches, self._write(changes.hint("rebalance"))]
+        patches = [*current.patches, self._write(changes.hint("rebalance"), current)]
         patched = replace(current, patches=patches, key=list(key)).with_properties(**properties)
-        return self._advance(self._tidied(patched) if len(patches) > self._max_patches else patched)
+        return self.commit(self._tidied(patched) if len(patches) > self._max_patches else patched)
 
     def note(self, **properties: Any) -> int:
         """Publish a version that changes only the properties."""
         current = self.manifest() if self.exists() else Manifest(StructType().jsonValue())
-        return self._advance(current.with_properties(**properties))
+        return self.commit(current.with_properties(**properties))
 
     def compact(self) -> int:
         """Rewrite the table for faster reading. Deletions stay on record, so a late change cannot undo them."""
-        return self._advance(self._compacted(self.manifest()))
+        return self.commit(self._compacted(self.manifest()))
 
     def restore(self, version: int) -> int:
         """Make an earlier version current by publishing its manifest again. No rows are copied."""
         target, current = self.manifest(version), self.manifest()
-        return current.version if replace(current, version=version) == target else self.commit(target)
+        again = replace(target, version=current.version)
+        return current.version if again == current else self.commit(again)
 
-    def _advance(self, manifest: Manifest) -> int:
-        """Publish ``manifest`` as the successor of the version that it was made from."""
-        manifest = replace(manifest, version=manifest.version + 1)
-        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
-        self._seen = {manifest.version: manifest}
-        return manifest.version
+    def _base(self, manifest: Manifest, buckets: list[int] | None = None) -> DataFrame:
+        return self._scan(manifest.base, StructType.fromJson(manifest.schema), manifest, buckets)
 
-    def _base(self, manifest: Manifest) -> DataFrame:
-        return self._scan(manifest.base, StructType.fromJson(manifest.schema))
-
-    def _patches(self, manifest: Manifest) -> DataFrame:
+    def _patches(self, manifest: Manifest, buckets: list[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(DELETED, BooleanType())
-        scans = [self._scan([name], schema).withColumn("_age", F.lit(i)) for i, name in enumerate(manifest.patches)]
-        return reduce(DataFrame.union, scans)
+        scans = [self._scan([name], schema, manifest, buckets) for name in manifest.patches]
+        return reduce(DataFrame.union, [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)])
 
     def _folded(self, manifest: Manifest, patches: DataFrame | None = None) -> DataFrame:
         """The rows of each key from the newest patch that has it."""
@@ -176,38 +200,43 @@ class VersionedTable:
         So a row is rewritten only a logarithmic number of times, however long a stream runs.
         """
         sizes = [self._size([name]) for name in manifest.patches]
-        kept = len(sizes) - 2
-        while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-            kept -= 1
-        if kept <= 0 and self._size(manifest.base) <= 2 * sum(sizes):
+        kept = _large_enough(sizes)
+        if kept == 0 and self._size(manifest.base) <= 2 * sum(sizes):
             return self._compacted(manifest)
         newest = self._folded(replace(manifest, patches=manifest.patches[kept:]))
-        return replace(manifest, patches=[*manifest.patches[:kept], self._write(newest.hint("rebalance"))])
+        return replace(manifest, patches=[*manifest.patches[:kept], self._write(newest.hint("rebalance"), manifest)])
 
     def _compacted(self, manifest: Manifest) -> Manifest:
-        base = self._write(self.read(manifest), manifest.partition_by)
-        deletions = manifest.deletions
-        if manifest.patches:
-            deletions = [self._write(self._folded(_with_deletions(manifest)).where(DELETED))]
-        return replace(manifest, base=[base], patches=[], deletions=deletions)
+        return self.restage(manifest, self.read(manifest))
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(Location(self.spark, f"{self.path}/{name}").size() for name in folders)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(
+        self, folders: Sequence[str], schema: StructType, layout: Manifest, buckets: list[int] | None = None
+    ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = unique_name("rows")
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        stored = StructType([*schema]).add(BUCKET, IntegerType()) if layout.bucket_by else schema
+        scans = [self.spark.read.schema(stored).parquet(f"{self.path}/{name}").select(stored.names) for name in folders]
+        rows = reduce(DataFrame.union, scans)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+
+    def _write(self, rows: DataFrame, layout: Manifest) -> str:
+        name, folders = unique_name("rows"), layout.partition_by
+        if layout.bucket_by:
+            rows, folders = with_bucket(rows, layout.bucket_by, layout.buckets), [*folders, BUCKET]
+        if folders:
+            rows = rows.hint("rebalance", *folders)
+        rows.write.partitionBy(*folders).parquet(f"{self.path}/{name}")
         return name
 
+    def _new(self, rows: DataFrame) -> Manifest:
+        buckets = bucket_count(self.spark) if self._bucket_by else 0
+        return Manifest(rows.schema.jsonValue(), bucket_by=self._bucket_by, buckets=buckets)
+
     def _current(self, rows: DataFrame) -> Manifest:
-        return self.manifest() if self.exists() else Manifest(rows.schema.jsonValue())
+        return self.manifest() if self.exists() else self._new(rows)
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/manifests/{version:08d}.json")
@@ -219,6 +248,20 @@ def store(rows: DataFrame, path: str, **properties: Any) -> DataFrame:
     return table.read(table.publish(rows, **properties))
 
 
+def _large_enough(sizes: Sequence[int]) -> int:
+    """How many of the oldest folders to leave alone: up to one that is over twice the size of all after it."""
+    kept = max(len(sizes) - 2, 0)
+    while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+        kept -= 1
+    return kept
+
+
+def _buckets(manifest: Manifest, keys: DataFrame | None) -> list[int] | None:
+    if keys is None or manifest.bucket_by not in keys.columns:
+        return None
+    return buckets_of(keys, manifest.bucket_by, manifest.buckets)
+
+
 def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 

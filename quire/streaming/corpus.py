@@ -1,6 +1,6 @@
 """Streams that keep the chunk table and the vector index current.
 
-Both compare each event with the order stored under its key, deletions included. So they need no
+They compare each event with the order stored under its key, deletions included. So they need no
 streaming state, and no event is too late or repeated too often.
 """
 
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quire.models.base import Embedder
 from quire.operators.changes import newer_than_stored
 from quire.operators.chunking import chunk_fixed, clean_text
 from quire.operators.index import VectorIndex
-from quire.operators.ingestion import EVENT_ORDER, deciding_events, read_uploads
+from quire.operators.ingestion import EVENT_ORDER, ChunkTable, deciding_events, read_uploads
 from quire.sources.storage import materialize
 from quire.sources.versioned import DELETED, VersionedTable
 from quire.streaming.runner import write_exactly_once
@@ -44,3 +45,18 @@ def sync_index(feed: DataFrame, checkpoint: str, index: VectorIndex) -> DataStre
         index.apply_changes(batch, **receipt)
 
     return write_exactly_once(feed, index.table, checkpoint, apply)
+
+
+def index_uploads(
+    events: DataFrame, checkpoint: str, table: ChunkTable, ingested: DataFrame, index: VectorIndex, embedder: Embedder
+) -> DataStreamWriter:
+    """Carry each batch of uploads and deletions into the chunk table, and from there into ``index``.
+
+    The index follows the table rather than the events, so a stop between the two loses nothing.
+    """
+
+    def apply(batch: DataFrame, receipt: dict[str, Any]) -> None:
+        paths, _ = table.apply(batch, ingested)
+        index.sync(materialize(table.chunks_of(paths)), embedder, scope=paths, **receipt)
+
+    return write_exactly_once(events, index.table, checkpoint, apply, stateful=False)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quire.models.base import Precomputed
 from quire.operators.chain import Chain
+from quire.operators.experiments import Deployment
 from quire.operators.index import IndexVersion
 from quire.operators.requests import parse_requests
 from quire.operators.skew import broadcast_if_few
@@ -37,20 +39,39 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(
-    requests: DataFrame, checkpoint: str, answers: VersionedTable, chain: Chain, index: IndexVersion
+    requests: DataFrame,
+    checkpoint: str,
+    answers: VersionedTable,
+    chain: Chain,
+    index: IndexVersion,
+    deployed: Deployment | None = None,
 ) -> DataStreamWriter:
-    """Answer each request once from one index version. An invalid body gets the error ``bad_request``."""
+    """Answer each request once from one index version. An invalid body gets the error ``bad_request``.
+
+    The stored answers tell which requests are repeats, so the stream keeps no state. The answers of a
+    ``deployed`` chain are stored with their prompt, the deployment and the index version.
+    """
+    needed = ("request_id", "payload", chain.within, isinstance(chain.embedder, Precomputed) and "embedding")
+    facts = {"chain": chain.name, "index_version": index.version, "deployed": deployed and vars(deployed)}
 
     def apply(batch: DataFrame, receipt: dict[str, Any]) -> None:
-        questions = batch.where("question IS NOT NULL").withColumnRenamed("request_id", "question_id")
-        answered = chain.answer(questions, index).selectExpr("question_id AS request_id", "answer", "sources", "error")
-        refused = batch.where("question IS NULL").selectExpr("request_id", "'bad_request' AS error")
+        batch = batch.select([name for name in batch.columns if name in needed])
+        fresh = batch.dropDuplicates(["request_id"])
+        if answers.exists():
+            known = answers.read(among=broadcast_if_few(batch.select("request_id")))
+            fresh = fresh.join(known, "request_id", "left_anti")
+        parsed = materialize(parse_requests(fresh).drop("payload", "top_k", "n_history", "error"))
+        questions = parsed.where("question IS NOT NULL").withColumnRenamed("request_id", "question_id")
+        answered = chain.answer(questions, index).withColumnRenamed("question_id", "request_id")
+        refused = parsed.where("question IS NULL").selectExpr("request_id", "'bad_request' AS error")
         rows = answered.unionByName(refused, allowMissingColumns=True)
-        answers.upsert(rows, ["request_id"], chain=chain.name, index_version=index.version, **receipt)
+        kept = ["request_id", "answer", "sources", "error"]
+        if deployed:
+            stamps = {"run_id": deployed.run_id, "chain_version": deployed.version, "index_version": index.version}
+            kept += ["prompt", *(F.lit(value).cast("long").alias(name) for name, value in stamps.items())]
+        answers.append(rows.select(kept), **facts, **receipt)
 
-    parsed, needed = parse_requests(requests), ("request_id", "requested_at", "question", "embedding", chain.within)
-    arrivals = first_arrivals(parsed.select([name for name in parsed.columns if name in needed]))
-    return write_exactly_once(arrivals.drop("requested_at"), answers, checkpoint, apply)
+    return write_exactly_once(requests, answers, checkpoint, apply, stateful=False)
 
 
 def track_traffic(requests: DataFrame, checkpoint: str, traffic: VersionedTable) -> DataStreamWriter:

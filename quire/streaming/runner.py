@@ -28,17 +28,23 @@ _MOUNTED_CHECKPOINTS = {
 
 
 def write_exactly_once(
-    stream: DataFrame, table: VersionedTable, checkpoint: str, apply: Callable[[DataFrame, dict[str, Any]], object]
+    stream: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    apply: Callable[[DataFrame, dict[str, Any]], object],
+    *,
+    stateful: bool = True,
 ) -> DataStreamWriter:
     """A writer that calls ``apply(batch, receipt)`` for each micro-batch that ``table`` has not seen.
 
     ``apply`` must end with one commit to ``table`` that records the receipt among its properties.
-    Spark replays the last batch after a stop, and the receipt shows whether that one got through.
+    Spark replays the last batch after a stop, and the receipt shows whether that one got through. The
+    batch is saved first, unless the stream is not ``stateful`` and may be read several times.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream must compute every batch exactly once, even one that is then skipped.
-        batch = materialize(batch)
+        batch = materialize(batch) if stateful else batch
         stream_id = json.loads(Location(table.spark, f"{checkpoint}/metadata").read_text())["id"]
         receipt = f"last_batch_of_{stream_id}"
         if table.properties().get(receipt, -1) < batch_id:
@@ -65,26 +71,31 @@ def replay(
     """Feed the scan of a Parquet log to ``sink(stream, checkpoint)`` in ``n_batches`` deliveries.
 
     Rows arrive in their stored order. The stream stops after each delivery and restarts from its
-    checkpoint, as a scheduled job would.
+    checkpoint, as a scheduled job would. Deliveries are named after the log's ids, in its first column,
+    so a job that is started again makes only those that are missing.
     """
     spark = log.sparkSession
     inbox, staging = f"{folder}/inbox", f"{folder}/{unique_name('staging')}"
     positioned = log.select("*", F.col("_metadata.row_index").alias("delivery"))
-    n_rows, longest = positioned.selectExpr("count(*)", "max(delivery) + 1").first()
+    digest = f"hex(bit_xor(xxhash64(`{log.columns[0]}`, delivery)))"
+    n_rows, longest, name = positioned.selectExpr("count(*)", "coalesce(max(delivery) + 1, 0)", digest).first()
     # Every state partition costs files and time in every batch, and Spark cannot merge them later.
     partitions = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
     settings = {"spark.sql.shuffle.partitions": str(partitions)}
     if Location(spark, folder).qualified().startswith("file:"):
         settings |= _unless_set(spark, _MOUNTED_CHECKPOINTS)
-    if longest:
+    n_batches = max(min(n_batches, longest), 1)
+    deliveries = [Location(spark, f"{inbox}/{name}_{number}_of_{n_batches}") for number in range(n_batches)]
+    if not longest:
+        log.write.parquet(f"{staging}/delivery=0")
+    elif not deliveries[-1].exists():
         numbered = positioned.withColumn("delivery", F.expr(f"delivery * {n_batches} DIV {longest}"))
         numbered.write.partitionBy("delivery").parquet(staging)
-    else:
-        log.write.parquet(f"{staging}/delivery=0")
-    for number in range(n_batches):
-        delivery = Location(spark, f"{staging}/delivery={number}")
+    for number, delivery in enumerate(deliveries):
+        staged = Location(spark, f"{staging}/delivery={number}")
+        if staged.exists() and not delivery.exists():
+            staged.move_to(delivery)
         if delivery.exists():
-            delivery.move_to(Location(spark, f"{inbox}/{unique_name('delivery')}"))
             stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox)
             with session_settings(spark, settings):
                 run_available(spark, sink(stream, f"{folder}/checkpoint"))

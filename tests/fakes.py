@@ -8,7 +8,8 @@ import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
-from quire.models.base import Limits, ModelError, ModelRefusal
+from quire.models.base import Limits, ModelError, ModelRefusal, ModelUnavailable
+from quire.models.hosted import HOSTED_LIMITS
 from quire.models.offline import HashingEmbedder
 
 
@@ -69,6 +70,27 @@ class EchoChat:
         return reply
 
 
+@dataclass(frozen=True)
+class SlowChat:
+    """Logs when each call starts, and echoes it a while later. It is down once ``down_after`` calls were made."""
+
+    calls: CallLog
+    down_after: int = 10**9
+    seconds: float = 1.0
+    limits: Limits = HOSTED_LIMITS
+    model_id: str = "slow"
+
+    def load(self):
+        def reply(prompt):
+            if len(list(self.calls.folder.glob("*.json"))) >= self.down_after:
+                raise ModelUnavailable("outage")
+            self.calls.add(time.time())
+            time.sleep(self.seconds)
+            return prompt.text
+
+        return reply
+
+
 @dataclass(frozen=True)
 class FakeService:
     """Stands in for ``urlopen``: embeds a text as its length and 1, and answers chat with ``chat_reply``."""
@@ -97,3 +119,19 @@ class FakeClock:
 
     def sleep(self, seconds):
         self.now += seconds
+
+
+@dataclass(frozen=True)
+class OverlapGrader:
+    """Grades 5 where the reply holds the expected phrase, or the sources hold the reply, and else 1."""
+
+    model_id: str = "overlap-grader"
+
+    def load(self):
+        def grade(prompt):
+            case = json.loads(prompt.text.rpartition("\n")[2])
+            reply, expected = case["reply"], case.get("expected", "")
+            holds = {"correctness": expected in reply, "faithfulness": reply in prompt.context}
+            return json.dumps({name: 5 if held else 1 for name, held in holds.items()})
+
+        return grade

@@ -40,6 +40,10 @@ ODD_PAYLOADS = [
     ' {"query": "leave", "top_k": 2.0, "history": "[1]"}\n',
     '{"query": "leave", "top_k": "3", "history": {"a": 1}}',
     '{"query": "leave", "top_k": 99999999999999999999, "history": [null, 1, [2, 3]]}',
+    '{"query": "leave", "client": {"x": 1, "x": 2}, "y": 1, "y": 2, "history": [{"a": 1, "a": 2}]}',
+    '{"\\u0071uery": "_\\"a\\\\", "_query": "days", "top_k": 1e1}',
+    '{"_query": "leave", "end of body": "1"}',
+    '{"query": "leave", "client": "bad \\q escape"}',
 ]
 
 
@@ -157,8 +161,8 @@ class OddTables:
         ]
 
     def judgments(self):
-        grades = (None, -1, 0, 0, 1, 2, 3)
-        return [(n, self.hot(26), self.hot(95), self.pick(*grades), None, self.time()) for n in range(500)]
+        grades, names = (None, -1, 0, 0, 1, 2, 3), (None, "a", "a", "A", "a ", "b", "")
+        return [(n, self.hot(26), self.hot(95), self.pick(*grades), names[n % 7], self.time()) for n in range(500)]
 
     def experiment_runs(self):
         templates = (None, "", "{question}", "{{context}} {Context} {con{question}text} $0 \\ {question}{context}")
@@ -217,6 +221,14 @@ class OddTables:
             )
         return self.arrived(rows)
 
+    def folder_access(self):
+        users = [self.pick(None, self.hot(9), self.hot(9), self.hot(9)) for _ in range(90)]
+        folders = (*FOLDERS, "Common", "common ")
+        return [
+            (number, user, self.pick(*folders), self.time(), self.pick(None, self.time(), self.time()))
+            for number, user in enumerate(users)
+        ]
+
     def documents(self):
         return [(n, self.pick("copied text " * 60, self.text(5, 300)), None, None, None) for n in range(30)]
 

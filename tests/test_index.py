@@ -1,25 +1,28 @@
 """The life of a vector index: building, resuming, syncing, migrating and rolling back."""
 
 import re
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from quire.models.base import Limits
+from quire.models.base import Limits, ModelError
 from quire.models.offline import HashingEmbedder
 from quire.operators.chain import Chain
+from quire.operators.changes import apply_changes, as_unchanged
 from quire.operators.clustering import assign_lists
 from quire.operators.index import VectorIndex, embed_entries
 from quire.operators.keywords import KeywordIndex
+from quire.operators.releases import SearchIndex
 from quire.operators.search import VectorSearch
-from quire.plans import indexes
+from quire.plans import answers, indexes, searches
 from quire.plans.inputs import load_centroids
-from quire.sources.tables import STORED_MODEL, load_request_vectors, load_table, load_vectors
-from quire.sources.versioned import Manifest
+from quire.plans.searches_sql import PROBED_HITS
+from quire.sources.tables import SCHEMAS, STORED_MODEL, load_request_vectors, load_table, load_vectors
 from tests import brute_force as plain
 from tests.fakes import CallLog, LoggingEmbedder
-from tests.support import assert_rows, frame, plan_of, tuples
+from tests.support import assert_rows, frame, plan_of, run_sql, table_rows, tuples
 
 TEXTS = [f"policy number {n} on subject {n % 4}" for n in range(24)]
 
@@ -50,15 +53,14 @@ def test_repeated_and_null_ids_are_refused(spark, index, second_id):
 
 
 def test_a_stopped_build_publishes_nothing_and_keeps_its_vectors(spark, index, tmp_path):
-    source, limits, resumed = chunks(spark, enumerate(TEXTS)), Limits(rows_per_save=8), CallLog(tmp_path / "resumed")
-    in_last_part = source.where("pmod(xxhash64(chunk_id, sha2(content, 256)), 3) = 2")
-    unsaved = sorted(row.content for row in in_last_part.collect())
-    with pytest.raises(Exception, match="outage"):
-        index.build(source, LoggingEmbedder(CallLog(tmp_path / "stopped"), unsaved[0], limits))
+    source, stopped, resumed = chunks(spark, enumerate(TEXTS)), CallLog(tmp_path / "one"), CallLog(tmp_path / "two")
+    with pytest.raises(ModelError, match="outage"):
+        index.build(source, LoggingEmbedder(stopped, TEXTS[20], Limits(batch_size=4)))
     assert not index.table.exists()
 
-    built = index.build(source, LoggingEmbedder(resumed, limits=limits))
-    assert resumed.texts() == unsaved and built.version == 1
+    built = index.build(source, LoggingEmbedder(resumed))
+    assert sorted(stopped.texts() + resumed.texts()) == sorted(TEXTS) and len(resumed.texts()) <= 4
+    assert built.version == 1
     assert_rows(built.entries.select("content", "embedding"), [(text, plain.embed(text).tolist()) for text in TEXTS])
 
 
@@ -96,7 +98,7 @@ def test_readers_get_the_new_model_and_index_together(spark, index):
 
 def test_a_rollback_writes_no_rows_and_refuses_what_it_cannot_read(spark, index):
     good = index.build_flat(chunks(spark, [(1, "kept"), (2, "good"), (3, "lost")]), HashingEmbedder())
-    half_written = index.table.commit(Manifest(good.manifest.schema, ["missing"], properties=good.manifest.properties))
+    half_written = index.table.commit(replace(good.manifest, base=["missing"]))
     bad = index.build_flat(chunks(spark, [(1, "kept"), (2, "bad"), (4, "junk")]), HashingEmbedder())
     for target in (half_written, 99):
         with pytest.raises(Exception, match="PATH_NOT_FOUND|no published version"):
@@ -146,3 +148,80 @@ def test_a_saved_keyword_index_can_be_searched(spark, tiny_data_dir, tmp_path):
     indexes.build_keyword_index(spark, tiny_data_dir, out=str(tmp_path))
     hits = KeywordIndex.open(spark, str(tmp_path)).search(load_table(spark, tiny_data_dir, "eval_questions"))
     assert_rows(hits.select("question_id", "rank", "chunk_id", "score"), plain.bm25(tiny_data_dir, 5))
+
+
+def only_questions(tables, folder):
+    """A folder of input tables in which nothing but the questions can be read."""
+    folder.mkdir()
+    shutil.copy(f"{tables}/eval_questions.parquet", folder)
+    return str(folder)
+
+
+def test_search_jobs_open_published_indexes_and_prune_them(spark, tiny_data_dir, tmp_path):
+    vectors, keywords = {"vector_index": f"{tmp_path}/vectors"}, {"keyword_index": f"{tmp_path}/keywords"}
+    indexes.index_given_vectors(spark, tiny_data_dir, out=vectors["vector_index"])
+    indexes.build_keyword_index(spark, tiny_data_dir, out=keywords["keyword_index"])
+    questions = only_questions(tiny_data_dir, tmp_path / "questions")
+    for job, paths, pruning in [
+        (searches.search_probed_lists, vectors, r"PartitionFilters: \[[^]]*list_id#\d+L IN"),
+        (searches.search_keywords, keywords, r"PushedFilters: \[In\(term"),
+        (searches.search_hybrid, vectors | keywords, ""),
+    ]:
+        plans = []
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("quire.operators.keywords.materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+            hits = job(spark, questions, **paths)
+        assert re.search(pruning, "".join([*plans, plan_of(hits)]))
+        assert_rows(hits, tuples(job(spark, tiny_data_dir)))
+
+
+def test_each_release_is_searched_as_it_was_published(spark, odd_data_dir, tmp_path):
+    changed = shutil.copytree(odd_data_dir, tmp_path / "changed", ignore=shutil.ignore_patterns("source_chunks.*"))
+    source, feed = (load_table(spark, odd_data_dir, name) for name in ("source_chunks", "chunk_changes"))
+    apply_changes(source, feed).write.parquet(f"{changed}/source_chunks.parquet")
+    expected = []
+    for version, tables in enumerate([odd_data_dir, changed], 1):
+        rows = table_rows(tables, "source_chunks")
+        held = {row["chunk_id"]: (row["doc_id"], row["folder"], row["content"]) for row in rows}
+        nearest = [tuple(row.values()) for row in run_sql(PROBED_HITS, tables).drop_columns("list_id").to_pylist()]
+        modes = {"vector": nearest, "keyword": plain.bm25(tables, 5)}
+        expected += [(version, mode, *hit, *held[hit[2]]) for mode, hits in modes.items() for hit in hits]
+    for tables in (odd_data_dir, only_questions(odd_data_dir, tmp_path / "questions")):
+        assert_rows(searches.search_published_index(spark, tables, out=f"{tmp_path}/index"), expected)
+    with pytest.raises(LookupError):
+        SearchIndex(spark, f"{tmp_path}/index").open(3)
+
+
+def test_a_chain_that_probes_gets_lists_or_is_refused(spark, index, tiny_data_dir, tmp_path):
+    answers.answer_questions(spark, tiny_data_dir, chain=Chain(n_probe=1), out=str(tmp_path))
+    assert index.open().centroids is not None
+    flat = index.build_flat(chunks(spark, enumerate(TEXTS)), HashingEmbedder())
+    with pytest.raises(ValueError, match="built with lists"):
+        Chain(n_probe=1).retrieve(frame(spark, [(1, "policy")], "question_id int, question string"), flat)
+
+
+@pytest.fixture
+def change(spark, index):
+    """Publishes chunks 0 to 7, and returns a function that applies one change to them."""
+    snapshot = [(n, 1, n, None, None, "text", [1.0] * 63 + [n]) for n in range(8)]
+    index.publish(as_unchanged(frame(spark, snapshot, SCHEMAS["source_chunks"])), STORED_MODEL)
+
+    def apply(chunk_id, kind, commit, **facts):
+        row = (commit, chunk_id, kind, commit, None, *snapshot[chunk_id][1:])
+        return index.apply_changes(frame(spark, [row], SCHEMAS["chunk_changes"]), **facts)
+
+    return apply
+
+
+def test_rebalancing_keeps_deletions_and_receipts(index, change):
+    change(1, "delete", 9, last_batch=4)
+    assert index.split_oversized(parts=4).manifest.properties["last_batch"] == 4
+    assert_rows(change(1, "update_postimage", 3).entries.select("chunk_id"), [(n,) for n in range(8) if n != 1])
+
+
+def test_a_stale_staged_version_is_refused(index, change):
+    staged = index.stage(index.open().entries, STORED_MODEL)
+    change(1, "delete", 9)
+    with pytest.raises(FileExistsError):
+        index.switch_to(staged)
+    assert index.open().entries.count() == 7

@@ -2,9 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
+from hashlib import md5
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators.learning import Reranker, labelled_pairs, pair_features
 from quire.plans import evaluations, indexes, request_log, searches
@@ -12,7 +14,7 @@ from quire.plans.indexes_sql import INDEXED_VECTORS
 from quire.sources.tables import load_tables
 from quire.sources.versioned import VersionedTable
 from tests.brute_force import group_means, mean_similarity, unit_vectors
-from tests.support import assert_rows, dicts, on_all_tables, run_sql, table_rows, tuples
+from tests.support import assert_rows, dicts, frame, on_all_tables, run_sql, table_rows, tuples
 
 
 def given_lists(tables):
@@ -33,7 +35,7 @@ def assert_sound_clustering(rows, units, k):
     return groups
 
 
-def assert_near_neighbours(rows, queries, items, k, allowed=lambda query, item: True):
+def assert_near_neighbours(rows, queries, items, k, allowed=lambda query, item: True, share=0.9):
     found, good = defaultdict(list), 0
     for query, rank, item, score in sorted(rows):
         found[query].append((-score, item))
@@ -44,7 +46,7 @@ def assert_near_neighbours(rows, queries, items, k, allowed=lambda query, item:
         best = np.sort((matrix @ vector)[[allowed(query, item) for item in items]])[-k:]
         assert found[query] == sorted(set(found[query])) and len(found[query]) == len(best)
         good += sum(-score >= best[0] - 1e-6 for score, _ in found[query])
-    assert good >= 0.9 * len(rows)
+    assert good >= share * len(rows)
 
 
 @on_all_tables
@@ -53,6 +55,19 @@ def test_search_approximate(spark, tables):
     assert_near_neighbours(tuples(searches.search_approximate(spark, tables)), queries, items, 5)
 
 
+@on_all_tables
+def test_search_with_permissions(spark, tables):
+    sql = """SELECT DISTINCT request_id, g.folder FROM chat_requests JOIN folder_access g USING (user_id)
+             WHERE valid_from <= requested_at AND (valid_to IS NULL OR valid_to > requested_at) AND g.folder NOT NULL"""
+    rights = {tuple(row.values()) for row in run_sql(sql, tables).to_pylist()}
+    folders = {row["chunk_id"]: row["folder"] for row in table_rows(tables, "source_chunks")}
+    rows = tuples(searches.search_with_permissions(spark, tables))
+    assert all(folders[chunk] == folder for _, _, chunk, folder, _ in rows)
+    queries, items = unit_vectors(tables, "chat_requests"), unit_vectors(tables, "source_chunks")
+    hits = [(*row[:3], row[4]) for row in rows]
+    assert_near_neighbours(hits, queries, items, 5, lambda query, item: (query, folders[item]) in rights, 0.95)
+
+
 @on_all_tables
 def test_search_quantized_index(spark, tables):
     queries, items = unit_vectors(tables, "eval_questions"), unit_vectors(tables, "source_chunks")
@@ -181,6 +196,23 @@ def test_reranking_puts_the_expected_phrase_first_for_every_held_out_question(sp
     assert answerable(first_hits) == answerable(candidates) != set()
 
 
+def test_reranking_corrects_an_order_that_the_vectors_get_wrong(spark):
+    # Each question's nearest chunk is off the subject, and the answer comes second.
+    subjects = [md5(bytes([number])).hexdigest() for number in range(40)]
+    asked = [(number, subject, "en", [1.0, 0.0]) for number, subject in enumerate(subjects)]
+    offered = [(2 * n + 1, f"on {subject}", "en", [1.0, 0.2 + n / 40]) for n, subject in enumerate(subjects)]
+    offered += [(2 * n, "z" * 35, "en", [1.0, 0.1 + n / 40]) for n in range(40)]
+    described = [
+        frame(spark, asked, "question_id bigint, question string, lang string, embedding array<float>"),
+        frame(spark, offered, "chunk_id bigint, content string, lang string, embedding array<float>"),
+    ]
+    pairs = spark.range(80).selectExpr("id DIV 2 AS question_id", "id AS chunk_id", "int(id % 2) AS label")
+    training, held_out = (pair_features(pairs.where(f"question_id % 2 = {n}"), *described, 2) for n in (0, 1))
+    by_vector = held_out.groupBy("question_id").agg(F.expr("max_by(label, features[0])"))
+    assert {label for _, label in tuples(by_vector)} == {0}
+    assert_rows(Reranker.fit(training).rerank(held_out, k=1).select("label"), [(1,)] * 20)
+
+
 def test_the_saved_reranker_is_accurate_on_held_out_questions(spark, data_dir, tmp_path):
     scored = evaluations.train_reranker(spark, data_dir, out=str(tmp_path))
     held_out = dicts(scored.where("held_out"))

@@ -10,9 +10,10 @@ import numpy as np
 
 from quire.plans import end_to_end, evaluations, hosted, indexes, request_log, searches, streams, word_files
 from quire.plans.answers_sql import REPLAYED_ANSWERS
-from quire.plans.shared_sql import nearest, usable
+from quire.plans.shared_sql import contexts, nearest, usable
 from tests import brute_force as plain
-from tests.support import assert_matches_sql, assert_rows, dicts, on_all_tables, run_sql, table_rows, tuples
+from tests.fakes import OverlapGrader
+from tests.support import assert_matches_sql, assert_rows, on_all_tables, run_sql, table_rows, tuples
 
 
 def listed_files(tables):
@@ -141,13 +142,29 @@ def test_ingest_word_folder(spark, tables):
     assert_rows(word_files.ingest_word_folder(spark, tables), expected)
 
 
-@on_all_tables
-def test_refresh_chunk_table(spark, tables):
+def chunks_before_and_after_events(tables):
     modified = {row["path"]: row["modification_time"] for row in table_rows(tables, "word_files")}
     events = {p: e for p, e in plain.last_events(tables).items() if p not in modified or e["event_time"] >= modified[p]}
     before = ingested_chunks(tables)
     after = {key: chunk for key, chunk in before.items() if key[0] not in events}
     after |= {(path, n): chunk for path, event in events.items() for n, chunk in enumerate(plain.event_chunks(event))}
+    return before, after, events
+
+
+@on_all_tables
+def test_word_uploads_to_index(spark, tables):
+    _, chunks, events = chunks_before_and_after_events(tables)
+    expected = [
+        (path, number, chunk, norm, events[path]["event_id"] if path in events else None)
+        for (path, number), chunk in chunks.items()
+        if (norm := float(np.linalg.norm(plain.embed(chunk))))
+    ]
+    assert_rows(streams.word_uploads_to_index(spark, tables), expected)
+
+
+@on_all_tables
+def test_refresh_chunk_table(spark, tables):
+    before, after, _ = chunks_before_and_after_events(tables)
     expected = [(*key, "deleted", None) for key in before.keys() - after.keys()]
     for key, chunk in after.items():
         status = "inserted" if key not in before else "unchanged" if before[key] == chunk else "updated"
@@ -194,10 +211,18 @@ def test_answer_with_hosted_model_as_a_dry_run(spark, tables):
 
 
 @on_all_tables
-def test_judge_replies_with_model_grades_every_reply(spark, tables):
-    rows = dicts(hosted.judge_replies_with_model(spark, tables))
-    assert {row["run_id"]: row["n_replies"] for row in rows} == Counter(run for run, _ in last_replies(tables))
-    assert all(row["n_ungraded"] == 0 and 1 <= row["faithfulness"] <= 5 for row in rows)
+def test_judge_replies_with_model_shows_the_grader_each_reply_with_its_sources(spark, tables):
+    hits = """(SELECT run_id, question_id, chunk_id, content, min(hit_rank) AS rank
+               FROM run_hits JOIN source_chunks USING (chunk_id)
+               WHERE hit_rank BETWEEN 1 AND 5 AND content <> '' GROUP BY ALL)"""
+    folded = run_sql(f"FROM {contexts(hits, 'run_id, question_id')}", tables).to_pylist()
+    sources = {(row["run_id"], row["question_id"]): row["context"] for row in folded}
+    phrases = {row["question_id"]: row["expected_phrase"] for row in table_rows(tables, "eval_questions")}
+    held = defaultdict(list)
+    for (run, question), reply in last_replies(tables).items():
+        held[run].append(((phrases.get(question) or "") in reply, reply in sources.get((run, question), "")))
+    expected = [(run, len(own), 0, *(1 + 4 * np.mean(own, axis=0)).tolist()) for run, own in held.items()]
+    assert_rows(hosted.judge_replies_with_model(spark, tables, grader=OverlapGrader()).drop("model_id"), expected)
 
 
 @on_all_tables

@@ -32,6 +32,7 @@ SQL_BY_JOB = {
     chunks.chunk_by_tokens: chunks_sql.TOKEN_CHUNKS,
     chunks.chunk_by_topic_shift: chunks_sql.TOPIC_CHUNKS,
     chunks.audit_chunk_table: chunks_sql.CHUNK_AUDIT,
+    chunks.build_chunk_history: chunks_sql.CHUNK_HISTORY,
     chunks.merge_chunk_changes: chunks_sql.MERGED_CHUNKS,
     indexes.sync_vector_index: indexes_sql.INDEX_SYNC_REPORT,
     indexes.embed_chunks: indexes_sql.CHUNK_VECTORS,
@@ -55,6 +56,7 @@ SQL_BY_JOB = {
     answers.render_prompts: answers_sql.PROMPTS,
     answers.resume_failed_replies: answers_sql.COMPLETED_REPLIES,
     streams.serve_request_stream: streams_sql.SERVED_ANSWERS,
+    streams.serve_promoted_chain: streams_sql.PROMOTED_ANSWERS,
     streams.stream_index_sync: streams_sql.SYNCED_INDEX,
     streams.stream_endpoint_traffic: streams_sql.HOURLY_TRAFFIC,
     streams.stream_user_visits: streams_sql.USER_VISITS,
@@ -66,10 +68,12 @@ SQL_BY_JOB = {
     evaluations.compare_runs_to_baseline: evaluations_sql.BASELINE_COMPARISON,
     evaluations.promote_best_runs: evaluations_sql.BEST_RUNS,
     evaluations.compare_chunk_sizes: evaluations_sql.CHUNK_SIZE_METRICS,
+    evaluations.measure_assessor_agreement: evaluations_sql.ASSESSOR_AGREEMENT,
     evaluations.pool_hits_for_judging: evaluations_sql.JUDGING_POOL,
     evaluations.report_chunk_retrieval: evaluations_sql.CHUNK_RETRIEVAL_COUNTS,
     request_log.parse_chat_requests: request_log_sql.QUESTION_TABLE,
     request_log.expand_follow_up_questions: request_log_sql.SEARCH_TEXTS,
+    request_log.audit_folder_access: request_log_sql.ACCESS_VIOLATIONS,
     request_log.find_content_gaps: request_log_sql.CONTENT_GAPS,
     request_log.measure_question_drift: request_log_sql.QUESTION_DRIFT,
 }

@@ -1,20 +1,23 @@
 """Calling models: batches, pacing, retries, hosted clients and saved results."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quire.models.base import Limits, ModelError, PacedModel, Prompt
-from quire.models.hosted import Endpoint, HostedChat, HostedEmbedder, configured_model
-from quire.models.offline import HashingEmbedder
+from quire.models.base import Limits, ModelError, ModelUnavailable, PacedModel, Prompt
+from quire.models.hosted import HOSTED_LIMITS, Endpoint, HostedChat, HostedEmbedder, configured_model
+from quire.models.offline import ExtractiveChat, HashingEmbedder
 from quire.operators.inference import embed_text, generate
 from quire.operators.saved_calls import embed_saved, generate_saved
-from quire.plans.hosted import judge_replies_with_model
+from quire.plans import hosted
+from quire.plans.answers_sql import REPLAYED_ANSWERS
 from quire.session import session_settings
 from tests import brute_force as plain
-from tests.fakes import CallLog, EchoChat, FakeClock, FakeService, LoggingEmbedder
-from tests.support import assert_rows, frame
+from tests.fakes import CallLog, EchoChat, FakeClock, FakeService, LoggingEmbedder, SlowChat
+from tests.support import assert_matches_sql, assert_rows, frame
 
 # The address is made up for the tests and never contacted.
 URL = "https://models.invalid/v1"
@@ -74,7 +77,14 @@ def test_the_session_names_the_hosted_model(spark):
         model = configured_model(spark, "embedding")
     assert (model.endpoint.url, model.model_id, model.dim) == (URL, "small", 3)
     assert (model.limits.batch_size, model.limits.calls_per_second) == (5, 0.5)
-    assert isinstance(configured_model(spark, "embedding"), HashingEmbedder)
+
+
+def test_an_offline_model_stands_in_only_for_a_dry_run(spark, tiny_data_dir, tmp_path):
+    assert isinstance(configured_model(spark, "embedding", dry_run=True), HashingEmbedder)
+    with pytest.raises(ValueError, match="embedding.url is not set"):
+        hosted.embed_with_hosted_model(spark, tiny_data_dir, out=str(tmp_path))
+    with session_settings(spark, {"spark.quire.chat.uri": URL}), pytest.raises(ValueError, match="no setting"):
+        configured_model(spark, "chat", dry_run=True)
 
 
 def test_a_hosted_embedder_is_called_within_its_limits(spark, tmp_path):
@@ -125,5 +135,31 @@ def test_a_restart_repeats_only_calls_that_may_now_succeed(spark, tmp_path):
 def test_a_hosted_grader_is_read_leniently(spark, tiny_data_dir, tmp_path, verdict, expected):
     # The grader's answers are made up for this test.
     grader = HostedChat(Endpoint(URL, send=FakeService(CallLog(tmp_path), chat_reply=verdict)), "grader", Limits())
-    means = judge_replies_with_model(spark, tiny_data_dir, grader=grader)
+    means = hosted.judge_replies_with_model(spark, tiny_data_dir, grader=grader)
     assert_rows(means.selectExpr("n_ungraded = n_replies", "correctness", "faithfulness").distinct(), [expected])
+
+
+def test_an_outage_keeps_every_call_made_and_slow_calls_overlap_within_the_rate(spark, tmp_path):
+    prompts = spark.range(300).selectExpr("string(id) AS prompt", "'' AS question", "'' AS context")
+    first, second, saved = CallLog(tmp_path / "first"), CallLog(tmp_path / "second"), f"{tmp_path}/saved"
+    with pytest.raises(ModelUnavailable, match="outage"):
+        generate_saved(prompts, SlowChat(first, down_after=270), saved)
+    replies = generate_saved(prompts, SlowChat(second), saved)
+    assert_rows(replies.select("prompt", "reply"), [(str(n), str(n)) for n in range(300)])
+    assert len(first.entries()) >= 270 and len(first.entries()) + len(second.entries()) == 300
+
+    starts = np.sort(first.entries())
+    assert len(starts) <= HOSTED_LIMITS.max_tasks + 1 + HOSTED_LIMITS.calls_per_second * np.ptp(starts)
+    waiting_at_once = np.searchsorted(starts, starts + SlowChat.seconds) - np.arange(len(starts))
+    assert waiting_at_once.max() > HOSTED_LIMITS.max_tasks
+
+
+def test_the_hosted_chain_embeds_both_sides_once_across_runs(spark, tiny_data_dir, tmp_path):
+    calls, limits = CallLog(tmp_path / "calls"), replace(HOSTED_LIMITS, calls_per_second=None)
+    models = {"embedder": LoggingEmbedder(calls, limits=limits), "chat_model": ExtractiveChat(limits=limits)}
+    sql, embedded = f"SELECT request_id, answer, sources FROM ({REPLAYED_ANSWERS})", []
+    for _ in range(2):
+        answers = hosted.run_chain_with_hosted_models(spark, tiny_data_dir, out=f"{tmp_path}/out", **models)
+        assert_matches_sql(answers.select("request_id", "answer", "sources"), sql, tiny_data_dir)
+        embedded.append(calls.texts())
+    assert embedded[0] == embedded[1] and {row.question for row in answers.collect()} < set(embedded[0])

@@ -12,13 +12,15 @@ from quire.functions.matchers import CosineMatcher, PairFilter
 from quire.functions.vectors import to_vectors
 from quire.operators.approximate import search_approximately
 from quire.operators.blocks import BlockJoin
+from quire.operators.clustering import k_means, measure
 from quire.operators.search import VectorSearch
 from quire.operators.skew import has_hot_key, number_rows, skew_join
 from quire.plans import chunks, searches
 from quire.plans.searches_sql import NEAREST_CHUNKS
 from quire.session import session_settings
 from quire.sources.tables import load_tables
-from tests.support import assert_matches_sql, plan_of, tuples
+from tests.fakes import CallLog, LoggingEmbedder
+from tests.support import assert_matches_sql, assert_rows, plan_of, tuples
 
 N_ROWS = 6000
 
@@ -117,3 +119,27 @@ def test_a_chunker_reads_each_text_once_inside_the_jvm(spark, tiny_data_dir, job
 
 def test_a_filter_on_a_vector_does_not_call_the_model_twice(spark, tiny_data_dir):
     assert plan_of(searches.search_plain_documents(spark, tiny_data_dir)).count("ArrowEvalPython") == 1
+
+
+def test_thousands_of_lists_are_fitted_on_all_rows_like_a_few(spark):
+    vectors = np.random.default_rng(0).normal(size=(12_000, 8))
+    rows = spark.createDataFrame(pa.table({"id": range(len(vectors)), "embedding": to_vectors(vectors)}))
+    fitted = k_means(rows, ["id"], 3100, 8)
+    assert len(fitted.means) == 3100 and fitted.sizes.sum() == len(vectors)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert fitted.fit > (units @ units[:3100].T).max(axis=1).mean() + 0.02
+    assert measure(rows, fitted.means).fit < fitted.fit + 1e-3
+
+
+def test_a_full_reach_prunes_without_loss(spark, odd_data_dir):
+    questions, items = load_tables(spark, odd_data_dir, "eval_questions", "source_chunks")
+    search = VectorSearch(64)
+    assert_rows(search_approximately(search, questions, items, reach=1), tuples(search.exact(questions, items)))
+
+
+def test_tiled_and_broadcast_searches_make_the_same_model_calls(spark, odd_data_dir, tmp_path):
+    logs = {rows: CallLog(tmp_path / rows) for rows in ("8", "1000")}
+    for rows, calls in logs.items():
+        with session_settings(spark, {"spark.quire.blockRows": rows}):
+            searches.search_plain_documents(spark, odd_data_dir, embedder=LoggingEmbedder(calls)).collect()
+    assert logs["8"].texts() == logs["1000"].texts()

@@ -1,16 +1,22 @@
 """Catalog tables, versioned tables and the shared folder."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from quire.operators.changes import newer_than_stored
+from quire.operators.ingestion import ChunkTable
 from quire.session import session_settings
+from quire.sources.buckets import BUCKET, bucket_count, buckets_of
 from quire.sources.catalog import Namespace
 from quire.sources.storage import Location, materialize, new_folder, shared_root
+from quire.sources.tables import SCHEMAS
 from quire.sources.versioned import VersionedTable
+from tests.odd_tables import START
 from tests.support import assert_rows, frame, plan_of
+from tests.word_builder import text_docx
 
 CHANGE = "id int, value string, seq int, deleted boolean"
 
@@ -144,3 +150,42 @@ def test_patches_are_folded_without_forgetting_deletions(spark, tmp_path, base_r
     assert newer_than_stored(table, frame(spark, batches[-1], CHANGE), ["id"], ["seq"]).isEmpty()
     assert_rows(table.read().where("id <= 0"), [(-1, "c", 2), (-2, "d", 2), (-3, "e", 1)])
     assert table.read().count() == base_rows + 2
+
+
+def spoil_other_buckets(folder, rows, column):
+    """Overwrite the files of every bucket but that of ``rows`` with junk, so that reading them would fail."""
+    [bucket] = buckets_of(rows, column, bucket_count(rows.sparkSession))
+    files = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+    others = [file for file in files if file.parent.name != f"{BUCKET}={bucket}"]
+    for file in others:
+        file.write_bytes(b"x" * len(files[file]))
+    assert others
+    return f"{BUCKET}={bucket}", files
+
+
+def test_a_change_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
+    table, change = VersionedTable(spark, str(tmp_path), bucket_by="id"), frame(spark, [(7, "new", 2, False)], CHANGE)
+    table.publish(spark.range(200).selectExpr("int(id)", "'old' AS value", "0 AS seq"))
+    table.upsert(spark.range(100).selectExpr("int(id)", "'later' AS value", "1 AS seq"), ["id"])
+    bucket, before = spoil_other_buckets(tmp_path, change, "id")
+    table.upsert(newer_than_stored(table, change, ["id"], ["seq"]), ["id"])
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet") if file not in before} == {bucket}
+    assert_rows(table.read(among=change.select("id")), [(7, "new", 2)])
+
+
+def test_an_upload_touches_one_bucket_and_a_late_older_one_changes_nothing(spark, tmp_path):
+    files = frame(spark, [(f"{n}.docx", START, 1, text_docx("old")) for n in range(30)], SCHEMAS["word_files"])
+    table = ChunkTable(Namespace(spark, "one_bucket", location=f"{tmp_path}/it's 文書 100%"))
+
+    def upload(minutes, text):
+        row = (minutes, "7.docx", "put", START + timedelta(minutes=minutes), START, text_docx(text))
+        return frame(spark, [row], SCHEMAS["file_events"])
+
+    table.ingest(files)
+    bucket, before = spoil_other_buckets(tmp_path, upload(9, "newer"), "path")
+    table.apply(upload(9, "newer"), files)
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet") if file not in before} == {bucket}
+    for file, content in before.items():
+        file.write_bytes(content)
+    assert_rows(table.refresh(upload(5, "late"), files).select("status").distinct(), [("unchanged",)])
+    assert_rows(table.namespace.table(table.name).select("content"), [("old",)] * 29 + [("newer",)])

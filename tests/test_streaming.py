@@ -1,5 +1,6 @@
 """Streams across restarts: repeated, late and replayed batches. The requests are made up for the tests."""
 
+import shutil
 from datetime import timedelta
 from functools import partial
 
@@ -8,14 +9,17 @@ import pytest
 from quire.operators.chain import Chain
 from quire.operators.changes import as_unchanged
 from quire.operators.index import VectorIndex
+from quire.operators.ingestion import ChunkTable
+from quire.plans import streams, streams_sql
+from quire.sources.catalog import Namespace
 from quire.sources.tables import SCHEMAS, STORED_MODEL
 from quire.sources.versioned import VersionedTable
-from quire.streaming.corpus import chunk_uploads, sync_index
+from quire.streaming.corpus import chunk_uploads, index_uploads, sync_index
 from quire.streaming.endpoint import answer_requests, track_traffic, track_visits
 from quire.streaming.runner import run_available
-from tests.fakes import CallLog, EchoChat
+from tests.fakes import CallLog, EchoChat, LoggingEmbedder
 from tests.odd_tables import START
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, table_rows
 from tests.word_builder import text_docx
 
 
@@ -36,14 +40,14 @@ def deliver(spark, tmp_path, monkeypatch):
             stream = spark.readStream.schema(SCHEMAS[log]).parquet(f"{tmp_path}/inbox")
             run_available(spark, sink(stream, f"{tmp_path}/checkpoint"))
 
-        def commit_and_stop(*arguments, **properties):
-            VersionedTable.upsert(stop_after_commit, *arguments, **properties)
+        def commit_and_stop(manifest):
+            VersionedTable.commit(stop_after_commit, manifest)
             raise RuntimeError("stopped after the commit")
 
         frame(spark, rows, SCHEMAS[log]).write.mode("append").parquet(f"{tmp_path}/inbox")
         if stop_after_commit:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after the commit"):
-                patch.setattr(stop_after_commit, "upsert", commit_and_stop)
+                patch.setattr(stop_after_commit, "commit", commit_and_stop)
                 run()
         run()
 
@@ -119,3 +123,50 @@ def test_a_late_change_never_overrides_a_delete(spark, tmp_path, deliver):
     deliver(sink, "chunk_changes", [change(n + 2, n, "update_postimage", 4) for n in (1, 2, 3)])
     assert_rows(index.open().entries.select("chunk_id", "folder", "commit_version"), [(3, "new", 4)])
     assert_rows(index.open(2).entries.select("chunk_id", "folder"), [(3, "old")])
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (streams.serve_request_stream, streams_sql.SERVED_ANSWERS),
+        (streams.serve_promoted_chain, streams_sql.PROMOTED_ANSWERS),
+    ],
+    ids=["default chain", "promoted chain"],
+)
+def test_a_restart_keeps_its_versions_and_repeats_no_delivery(spark, odd_data_dir, empty_data_dir, tmp_path, job, sql):
+    def run_once_and_stop(*arguments):
+        run_available(*arguments)
+        raise InterruptedError
+
+    out = f"{tmp_path}/out"
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quire.streaming.runner.run_available", run_once_and_stop)
+        job(spark, odd_data_dir, out=out)
+    # Meanwhile all chunks and runs vanish, and an empty version of the index is published.
+    changed = shutil.copytree(empty_data_dir, tmp_path / "changed")
+    shutil.copy(f"{odd_data_dir}/chat_requests.parquet", changed)
+    index = VectorIndex(spark, f"{out}/index")
+    index.publish(index.open().entries.limit(0), STORED_MODEL)
+
+    assert_matches_sql(job(spark, str(changed), out=out), sql, odd_data_dir)
+    delivered = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/inbox")
+    assert delivered.count() == len(table_rows(odd_data_dir, "chat_requests"))
+    answers = VersionedTable(spark, f"{out}/answers")
+    assert (answers.latest_version(), answers.properties()["index_version"], index.open().version) == (3, 1, 2)
+
+
+def test_a_stop_between_table_and_index_loses_nothing(spark, tmp_path, deliver):
+    files = [(f"{name}.docx", at(0), 1, text_docx(f"old text {name}")) for name in "abc"]
+    ingested, table = frame(spark, files, SCHEMAS["word_files"]), ChunkTable(Namespace.fresh(spark))
+    index, calls = VectorIndex(spark, f"{tmp_path}/index"), CallLog(tmp_path / "calls")
+    index.build_flat(table.ingest(ingested).selectExpr("*", "bigint(NULL) AS event_id"), LoggingEmbedder(calls))
+    sink = partial(index_uploads, table=table, ingested=ingested, index=index)
+    events = [(1, "a.docx", "put", at(1), at(1), text_docx("new text")), (2, "b.docx", "delete", at(1), at(1))]
+    with pytest.raises(Exception, match="outage"):
+        deliver(partial(sink, embedder=LoggingEmbedder(calls, fails_on="new")), "file_events", events)
+    assert index.open().version == 1
+
+    same_again = (3, "c.docx", "put", at(2), at(2), files[2][3])
+    deliver(partial(sink, embedder=LoggingEmbedder(calls)), "file_events", [same_again])
+    assert_rows(index.open().entries.select("content", "event_id"), [("new text", 1), ("old text c", 3)])
+    assert calls.texts() == ["new text", "old text a", "old text b", "old text c"]

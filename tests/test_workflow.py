@@ -9,7 +9,7 @@ import pytest
 
 from quire.__main__ import main
 from quire.operators.chain import Chain
-from quire.operators.experiments import record_runs, register_winners
+from quire.operators.experiments import Deployment, record_runs, register_winners
 from quire.plans import answers, chunks, request_log, word_files
 from quire.sources.catalog import Namespace
 from quire.sources.storage import unique_name
@@ -102,7 +102,10 @@ def test_bad_settings_are_refused_before_any_work(spark, settings, change):
 def test_the_command_line_runs_a_workflow_and_a_job(spark, settings, questions, tiny_data_dir, tmp_path, capsys):
     (tmp_path / "settings.json").write_text(json.dumps({**vars(settings), "chain": {"name": "hr", "top_k": 1}}))
     questions.write.parquet(f"{tmp_path}/questions")
-    main(["workflow", f"{tmp_path}/settings.json", f"{tmp_path}/questions", "--output", f"{tmp_path}/result"])
+    command = ["workflow", f"{tmp_path}/settings.json", f"{tmp_path}/questions", "--output", f"{tmp_path}/result"]
+    with pytest.raises(ValueError, match="url is not set"):
+        main(command)
+    main([*command, "--dry-run"])
     result = spark.read.parquet(f"{tmp_path}/result").where("chain = 'hr'")
     assert_rows(result.select("question_id", "answer", "sources", "phrase_found"), ANSWERS)
     main(["jobs"])
@@ -164,4 +167,16 @@ def test_only_a_new_winner_adds_a_version(spark, tmp_path):
     for winners in ([("a", 1), ("b", 2)], [("a", 1), ("b", 2)], [("a", 3), ("b", 2)]):
         register_winners(frame(spark, winners, columns), registry, "hr")
     assert_rows(registry.read().select("experiment", "version", "run_id"), [("a", 1, 1), ("b", 1, 2), ("a", 2, 3)])
-    assert registry.latest_version() == 2
+    assert registry.latest_version() == 2 and Deployment("a", 2).load(registry, Chain("hr")) == Chain("hr")
+    with pytest.raises(LookupError):
+        Deployment("b", 2).load(registry, Chain("hr"))
+
+
+def test_a_folder_is_refused_where_java_would_miss_some_of_its_names(spark, settings):
+    system = spark._jvm.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="LC_ALL"):
+            Workflow(spark, settings).ingest()
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
