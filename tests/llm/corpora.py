@@ -37,7 +37,10 @@ def odd_documents(seed=0):
         *originals,
         *rng.sample(originals, 4),
         *(edited(rng, rng.choice(originals), rng.randrange(1, 4)) for _ in range(25)),
-        *(f"{prose(rng, 30)}\n{passage[rng.randrange(150) : -rng.randrange(1, 150)]}\t {prose(rng, 9)}" for _ in range(30)),
+        *(
+            f"{prose(rng, 30)}\n{passage[rng.randrange(150) : -rng.randrange(1, 150)]}\t {prose(rng, 9)}"
+            for _ in range(30)
+        ),
         f"{(twice := prose(rng, 120))} and again {twice}",
         *[None, None, "", " \t\r\n", "x", "two words", "a" * 399, "b" * 400, "c" * 401, "ha " * 300, "𠮷é" * 150],
         *["nul\0byte\x0b\x0cform\x1cfeed nbsp　wide", "ÀB àb ΑΣ ας İ K"],
@@ -50,7 +53,8 @@ def odd_documents(seed=0):
 
 def with_odd_ids(rows):
     rng = random.Random(1)
-    return [*rows, rows[3], rows[3], (rows[5][0], prose(rng, 90)), (None, rows[8][1]), (None, prose(rng, 50)), (None, None)]
+    repeated = [rows[3], rows[3], (rows[5][0], prose(rng, 90))]
+    return [*rows, *repeated, (None, rows[8][1]), (None, prose(rng, 50)), (None, None)]
 
 
 def corpus_order(rows):

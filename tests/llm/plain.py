@@ -17,10 +17,10 @@ def without_repeated_bytes(rows, length):
                 removed[at : at + length] = b"\1" * length
         spans = [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"\1+", removed)]
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
-        yield doc_id, len(text), sum(removed), spans, kept, kept.decode(errors="ignore") if not spans else _whole(text, removed)
+        yield doc_id, len(text), sum(removed), spans, kept, _whole_characters(text, removed)
 
 
-def _whole(text, removed):
+def _whole_characters(text, removed):
     runs = groupby(zip(text, removed), key=lambda pair: pair[1])
     return "".join(bytes(byte for byte, _ in run).decode(errors="ignore") for gone, run in runs if not gone)
 

@@ -14,9 +14,11 @@ ITEMS = "item_id long, text string"
 def benchmark(rows):
     rng = random.Random(4)
     sources = rng.sample([text.split(" ") for _, text in rows if text and len(text.split(" ")) > 60], 14)
-    quotes = [" ".join(words[start : start + size]) for words, start, size in zip(sources, [0, 20] * 7, range(3, 45, 3))]
-    others = [edited(rng, quotes[-1], 2), prose(rng, 30), "TWO, words!", "X", "àb", "ha " * 12, " ".join(sources[0][-10:])]
-    return [*enumerate(quotes + others), (3, quotes[3]), (3, quotes[5]), (None, "form feed nbsp　wide"), (98, None), (99, "?!")]
+    quotes = [" ".join(words[at : at + size]) for words, at, size in zip(sources, [0, 20] * 7, range(3, 45, 3))]
+    others = [edited(rng, quotes[-1], 2), prose(rng, 30), "TWO, words!", "X", "àb", "ha " * 12]
+    others.append(" ".join(sources[0][-10:]))
+    odd = [(3, quotes[3]), (3, quotes[5]), (None, "form feed nbsp　wide"), (98, None), (99, "?!")]
+    return [*enumerate(quotes + others), *odd]
 
 
 def check(spark, rows, items, **options):
@@ -27,8 +29,12 @@ def check(spark, rows, items, **options):
 
 
 def test_every_occurrence_is_found_without_python(spark, monkeypatch):
+    def note_and_save(rows, label):
+        plans.append(plan_of(rows))
+        return frames.save(rows, label)
+
     plans = []
-    monkeypatch.setattr(decontamination, "save", lambda rows, label: plans.append(plan_of(rows)) or frames.save(rows, label))
+    monkeypatch.setattr(decontamination, "save", note_and_save)
     plans.append(plan_of(check(spark, odd_documents(), benchmark(odd_documents()))))
     assert not any(word in plan for plan in plans for word in ("Python", "InArrow", "Cartesian", "NestedLoop"))
 

@@ -38,14 +38,15 @@ def library_ids(name, texts):
 
 def test_encode_and_decode(spark, data_dir, rows):
     ids = library_ids(jobs.BYTE_TOKENIZER, (text for _, text in rows))
-    expected = [(doc_id, len(own), digest(",".join(map(str, own))), digest(text)) for (doc_id, text), own in zip(rows, ids)]
+    expected = [(i, len(own), digest(",".join(map(str, own))), digest(text)) for (i, text), own in zip(rows, ids)]
     assert_rows(jobs.encode_and_decode(spark, data_dir), expected)
 
 
 def test_pack_token_ids(spark, data_dir, rows):
     ids = [np.array([*own, 2], "<u4") for own in library_ids(jobs.WORD_TOKENIZER, (text for _, text in rows))]
     placed = zip(rows, accumulate(map(len, ids), initial=0), ids)
-    assert_rows(jobs.pack_token_ids(spark, data_dir), [(row[0], at, len(own), zlib.crc32(own)) for row, at, own in placed])
+    expected = [(row[0], at, len(own), zlib.crc32(own)) for row, at, own in placed]
+    assert_rows(jobs.pack_token_ids(spark, data_dir), expected)
 
 
 def test_find_near_copies(spark, data_dir, rows):
@@ -71,7 +72,8 @@ def test_extract_articles(spark, data_dir):
 
 
 def test_cut_repeated_bytes(spark, data_dir, rows):
-    expected = [(*counts, len(spans), digest(kept)) for *counts, spans, kept, _ in plain.without_repeated_bytes(rows, 400)]
+    cut = plain.without_repeated_bytes(rows, 400)
+    expected = [(*counts, len(spans), digest(kept)) for *counts, spans, kept, _ in cut]
     assert_rows(jobs.cut_repeated_bytes(spark, data_dir), expected)
 
 
@@ -97,8 +99,9 @@ def planted(spark, tmp_path_factory):
     toxic = {number: f"snivelpox {prose(rng, 80)} snivelpox snivelpox" for number in range(200, 230)}
     quoting = {number: f"{prose(rng, 200)} {number}{passage}{number % 10}" for number in (302, 303)}
     others = {300: left[0], 301: left[1].replace(" ", "\n"), **quoting, 304: f"x {item}"}
+    texts = left | toxic | others
     tables = {
-        "documents": arrow_table([(i, t, None, "web", t and len(t)) for i, t in (left | toxic | others).items()], DOCUMENTS),
+        "documents": arrow_table([(i, text, None, "web", text and len(text)) for i, text in texts.items()], DOCUMENTS),
         "labels": arrow_table([(i, int(i in toxic)) for i in [*left, *toxic][:-5]], "doc_id long, toxic int"),
         "benchmark": arrow_table([(1, item)], "item_id long, text string"),
     }

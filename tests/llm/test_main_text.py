@@ -19,7 +19,8 @@ def site(rng, host, count, marked):
         blocks = [prose(rng, 6), prose(rng, 60), *[quoted] * (number % 7 == 0), prose(rng, 2), prose(rng, 30)]
         body = f"<h1>{blocks[0]}</h1><div>{notice}</div>" + "".join(f"<p>{block}" for block in blocks[1:])
         if marked:
-            body = f'<div class="ad-slot">{prose(rng, 9)}</div><article>{body}<ol id=comments><li>{prose(rng, 9)}</ol></article>'
+            advert, comment = prose(rng, 9), prose(rng, 9)
+            body = f'<div class="ad-slot">{advert}</div><article>{body}<ol id=comments><li>{comment}</ol></article>'
         html = f"<body><div>{menu}</div><div>{body}</div><div><p>Share</p></div><div>{footer} page {number}</div>"
         yield f"https://{host}/{number}", html, "\n".join(blocks)
 

@@ -64,7 +64,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain, distance
     assert len(result) == len(pairs)
     for row in result:
         own, other = (spots_of(row[name], chain, distance) for name in ("text", "other"))
-        assert (row["near_other"], row["matches_other"]) == (plain.jaccard(own, other), plain.jaccard(own, other) >= 0.8)
+        assert row["near_other"] == plain.jaccard(own, other) and row["matches_other"] == (row["near_other"] >= 0.8)
         assert len(row["fingerprint"].split()) == len(own)
         assert (row["fingerprint"] == row["other_fingerprint"]) == (own == other)
 

@@ -43,7 +43,8 @@ def test_every_window_chooses_its_first_least_hash(texts, choices, extra):
 
 def test_ties_that_span_tasks_get_one_rank(spark, split_everything):
     keys = [5] * 300 + [number // 2 for number in range(20, 120)] + list(range(1000, 1100))
-    ranked = dict(tuples(rank_ties(frame(spark, enumerate(keys), "row long, key long"), ["key"], ["row"]).select("row", "rank")))
+    rows = frame(spark, enumerate(keys), "row long, key long")
+    ranked = dict(tuples(rank_ties(rows, ["key"], ["row"]).select("row", "rank")))
     assert sorted(ranked) == list(range(400))
     pairs = sorted({(keys[row], rank) for row, rank in ranked.items()})
     assert len(pairs) == 51 and [rank for _, rank in pairs] == sorted(set(ranked.values()))

@@ -17,10 +17,9 @@ from quire.llm.tokenizing import TextEncoder, tokenizer_path
 from tests.llm.corpora import corpus_order, documents, in_any_order, odd_documents, picked, with_odd_ids
 from tests.support import tuples
 
-FRAGMENTS = ["'", "'s", "'ll", "r", "e", " ", "  ", "\n", "\x1c", "\x85", "　", "a", "7", "!", "é", "́", "Σ"]
-TEXTS = st.lists(
-    st.none() | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|endof", "text|>"]) | st.text(max_size=2)).map("".join)
-)
+FRAGMENTS = ["'", "'s", "'ll", "r", "e", " ", "  ", "\n", "\x1c", "\x85", "　", "a", "7", "!", ".", ",", "é", "́", "Σ"]
+SPECIALS = ["<|endoftext|>", "<|endof", "text|>"]
+TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS + SPECIALS) | st.text(max_size=2)).map("".join))
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +47,8 @@ def test_merge_rounds_give_the_ids_of_the_library(byte_tokenizers, texts):
 def test_characters_of_every_plane_and_very_long_words(byte_tokenizers):
     own, library = byte_tokenizers
     points = [*range(0x3000), *range(0xE000, sys.maxunicode, 61)]
-    texts = [f"a{chr(point)}'s" for point in points] + ["=" * 20_001, "".join(random.Random(0).choices("abet", k=50_000))]
+    texts = [f"a{chr(point)}'s" for point in points]
+    texts += ["=" * 20_001, "".join(random.Random(0).choices("abet", k=50_000))]
     assert own.encode(pa.array(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
 
@@ -102,8 +102,9 @@ def test_packed_files_read_back_in_order_and_at_random(spark, split_everything,
     dataset, rows = PackedTokens(spark, str(tmp_path / "odd name 100%")), corpus_order(rows)
     dataset.write(documents(spark, rows), word_encoders[0], end_id, block_ids=1001)
     ids = [np.array([*library_ids(word_encoders[0].tokenizer, text), end_id], "<u4") for _, text in rows]
-    expected = zip(rows, accumulate(map(len, ids), initial=0), ids)
-    assert in_any_order(tuples(dataset.documents())) == in_any_order((r[0], at, len(i), i.tobytes()) for r, at, i in expected)
+    placed = zip(rows, accumulate(map(len, ids), initial=0), ids)
+    expected = [(row[0], at, len(own), own.tobytes()) for row, at, own in placed]
+    assert in_any_order(tuples(dataset.documents())) == in_any_order(expected)
     stream = [number for own in ids for number in own]
     for start, stop in [(0, 1), (995, 2010), (77, 90_000), (len(stream) - 3, len(stream) + 5)]:
         assert dataset.tokens(start, stop).tolist() == stream[start:stop]
