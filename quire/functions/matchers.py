@@ -68,7 +68,9 @@ class CosineMatcher:
         left, right = to_unit_matrix(queries["embedding"], self.dim), to_unit_matrix(items["embedding"], self.dim)
         # Queries that want many hits, or the same ones, are put together so that they slow few slices.
         alike = np.lexsort((left.sum(axis=1), wanted))
-        queries, left, wanted = queries.drop_columns("embedding").take(alike), left[alike], wanted[alike]
+        everyone, left, wanted = queries.drop_columns("embedding").take(alike), left[alike], wanted[alike]
+        distinct = self._first_of_equal_queries(everyone, left, wanted)
+        queries, left, wanted = everyone.take(distinct), left[distinct], wanted[distinct]
         items = items.drop_columns("embedding")
         if self.group is None and self.threshold is None:
             kept = self._needed_copies(queries, items, right)
@@ -93,7 +95,19 @@ class CosineMatcher:
                 rows, columns = np.nonzero(scores >= millionths(self.threshold))
                 values = scores[rows, columns]
             found.append((rows + some.start, contenders[columns], values))
-        return _paired(queries.select(self.query_fields), items.select(self.item_fields), found)
+        rows, columns, values = (np.concatenate(part) for part in zip(*found))
+        copies = np.diff(distinct, append=len(everyone))[rows]
+        rows = np.repeat(distinct[rows] + copies - np.cumsum(copies), copies) + np.arange(copies.sum())
+        shared = (rows, np.repeat(columns, copies), np.repeat(values, copies))
+        return _paired(everyone.select(self.query_fields), items.select(self.item_fields), [shared])
+
+    def _first_of_equal_queries(self, queries: pa.Table, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The rows that ask something else than the row before them. Only these are scored."""
+        differs = (vectors[1:] != vectors[:-1]).any(axis=1) | (wanted[1:] != wanted[:-1])
+        if self.allow:
+            limits = queries[self.allow.query_column].to_numpy()
+            differs |= limits[1:] != limits[:-1]
+        return np.flatnonzero(np.append(True, differs))
 
     def _needed_copies(self, queries: pa.Table, items: pa.Table, vectors: np.ndarray) -> np.ndarray:
         """Marks all items except copies of a vector that lose to ``k`` earlier copies for every query."""

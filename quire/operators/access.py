@@ -60,7 +60,7 @@ def search_permitted(requests: DataFrame, grants: DataFrame, chunks: DataFrame,
     wide_users = reach.where(F.col("n_folders") * 2 >= chunks.select("folder").distinct().count()).select("user_id")
     wide = requests.join(broadcast_if_few(wide_users), "user_id", "left_semi")
 
-    near = search_approximately(search, wide, chunks, 4 * k, reach=min(1.0, 3 / math.sqrt(dim))).drop("rank")
+    near = search_approximately(search, wide, chunks, 4 * k, reach=2 / math.sqrt(dim)).drop("rank")
     permitted = with_access(materialize(near.join(wide.drop("embedding"), "request_id")), grants).where("allowed")
     early = materialize(search.ranked(permitted.select(near.columns), k))
     served = early.where(f"rank = {k}").select("request_id")

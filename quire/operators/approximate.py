@@ -35,8 +35,8 @@ def search_approximately(
 
     The items are clustered into ``n_lists``, by default the square root of their number. Each query
     decides for itself when to stop: after its closest lists, it searches those whose border is nearer than
-    ``reach`` times the distance of its k-th hit. A reach of 1 loses nothing. The default, ``2 / sqrt(dim)``,
-    is twice as far as a neighbour in a random direction tends to go toward a given border.
+    ``reach`` times the distance of its k-th hit. A reach of 1 loses nothing. The default, ``1.25 / sqrt(dim)``,
+    is a little further than a neighbour in a random direction tends to go toward a given border.
     """
     queries = materialize(search.usable_queries(queries))
     items = materialize(_without_spare_copies(search, search.usable_items(items), k))
@@ -50,7 +50,7 @@ def search_approximately(
     hits = materialize(search.in_lists(first, entries, k))
     started = queries.join(first.groupBy(ids).agg(F.collect_list("list_id").alias("_probed")), ids)
     started = started.join(hits.where(f"rank = {k}").select(*ids, F.col("score").alias("_bar")), ids, "left")
-    further = _lists_within_reach(started, centroids, min(1.0, 2 / math.sqrt(search.dim)) if reach is None else reach)
+    further = _lists_within_reach(started, centroids, 1.25 / math.sqrt(search.dim) if reach is None else reach)
     return search.ranked(hits.unionByName(search.in_lists(further, entries, k)).drop("rank"), k)
 
 

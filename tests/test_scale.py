@@ -127,7 +127,8 @@ def test_thousands_of_lists_are_fitted_on_all_rows_like_a_few(spark):
     fitted = k_means(rows, ["id"], 3100, 8)
     assert len(fitted.means) == 3100 and fitted.sizes.sum() == len(vectors)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert fitted.fit > (units @ units[:3100].T).max(axis=1).mean() + 0.02
+    unfitted = (units @ units[:3100].T).max(axis=1).mean()
+    assert 1 - fitted.fit < 0.75 * (1 - unfitted)
     assert measure(rows, fitted.means).fit < fitted.fit + 1e-3
 
 
