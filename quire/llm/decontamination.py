@@ -130,5 +130,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Data
         return F.struct(span.start.alias("start"), (span.start + span["length"]).alias("stop"), window)
 
     suspects = texts.join(broadcast_if_few(candidates.select(ROW)), ROW, "left_semi").join(candidates, ROW)
-    spans = suspects.select(ROW, "spans", _words("text")).select(ROW, F.inline(F.transform("spans", named)))
+    # Exploding a single element keeps the optimiser from splitting the text again for every span.
+    split = suspects.select(ROW, "spans", F.explode(F.array(_words("text"))).alias("words"))
+    spans = split.select(ROW, F.inline(F.transform("spans", named)))
     return join_lookup(spans, save(windows.select("window").distinct(), "window_names"), ["window"])

@@ -46,3 +46,7 @@ def test_odd_ids_under_the_plans_for_large_inputs(spark, split_everything):
 @pytest.mark.parametrize("rows, items", [([], [(1, "some words")]), ([(1, "some words"), (2, None)], [])])
 def test_empty_tables(spark, rows, items):
     check(spark, rows, items)
+
+
+def test_a_long_text_that_matches_everywhere_takes_linear_time(spark):
+    check(spark, [(1, "ha " * 100_000)], [(1, "ha " * 12)])
