@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -15,16 +17,21 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
+# Elements whose blocks belong with the text around them.
+_WITHIN_PROSE = frozenset("blockquote dl figure ol ul".split())
 # Elements, roles and words in class names or ids that mark something as no part of the article.
 _SIDE_ELEMENTS = frozenset("aside button dialog footer form label menu nav select svg template".split())
 _SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "share sidebar signup social sponsor sponsored subscribe".split()
+    "reply share sidebar signup social sponsor sponsored subscribe".split()
 )
 # Words that turn such a name into a remark on the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("and has no with without".split())
+# Whole names of the site's header, and of elements that hold the article whatever other names they have.
+_HEADER_NAMES = frozenset("header site-header".split())
+_CONTENT_NAMES = frozenset("article content entry main page story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -34,34 +41,43 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_DIGITS = re.compile("[0-9]+")
 
 SIDE, UNMARKED, MAIN, ARTICLE = range(4)
 
 
+@dataclass(eq=False)
+class Element:
+    """An element from the token ``start`` up to ``stop``. Those with like tags all the way up are of one ``kind``."""
+
+    name: str
+    zone: int
+    # The depth of the innermost block element, which may be this one.
+    block_depth: int
+    kind: int
+    start: int
+    stop: int = sys.maxsize
+
+
 class Block(NamedTuple):
-    """A block's ``text``, its characters inside links, its zone, and where its words lie among the page's tokens."""
+    """A block's ``text``, its characters inside links, the element around its own, and its span of tokens."""
 
     text: str
     linked: int
+    tag: str
     zone: int
+    holder: Element
     start: int
     stop: int
 
 
-class _Element(NamedTuple):
-    name: str
-    zone: int
-    # The depth of the innermost block element, which may be this one.
-    block_depth: int
-
-
 class Page:
     """The ``blocks`` that the markup does not rule out, and ``tokens``: their words and the block tags between."""
 
     def __init__(self, html: str | None):
         self.blocks: list[Block] = []
         self._parts, self._n_tokens, self._texts, self._linked = [], 0, [], 0
-        self._open, self._open_names = [_Element("", UNMARKED, 0)], Counter()
+        self._open, self._open_names = [Element("", UNMARKED, 0, 0, 0)], Counter()
         first, *rest = _MARKUP.split(html or "")
         self._add_text(first)
         for closing, name, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
@@ -83,13 +99,18 @@ class Page:
         if words := "".join(self._texts).split():
             start, self._n_tokens = self._n_tokens, self._n_tokens + len(words)
             self._parts.append(text := " ".join(words))
-            zone = self._open[self._open[-1].block_depth].zone
-            self.blocks.append(Block(text, self._linked, zone, start, self._n_tokens))
+            own = self._open[depth := self._open[-1].block_depth]
+            holder = self._around(depth)
+            holder = self._around(holder.block_depth) if holder.name in _WITHIN_PROSE else holder
+            self.blocks.append(Block(text, self._linked, own.name, own.zone, holder, start, self._n_tokens))
         self._texts, self._linked = [], 0
         if self._open[-1].zone != SIDE:
             self._parts.append(tag)
             self._n_tokens += 1
 
+    def _around(self, depth: int) -> Element:
+        return self._open[self._open[max(depth - 1, 0)].block_depth]
+
     def _start(self, name: str, attributes: str) -> None:
         if is_block := name in _BLOCKS:
             around = self._open[self._open[-1].block_depth].name
@@ -101,7 +122,8 @@ class Page:
         if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
             parent = self._open[-1]
             depth = len(self._open) if is_block else parent.block_depth
-            self._open.append(_Element(name, _zone(name, attributes, parent.zone), depth))
+            kind = hash((parent.kind, name, attributes and _DIGITS.sub("", attributes)))
+            self._open.append(Element(name, _zone(name, attributes, parent.zone), depth, kind, self._n_tokens))
             self._open_names[name] += 1
 
     def _close(self, name: str) -> None:
@@ -111,6 +133,7 @@ class Page:
         if name in _BLOCKS or depth <= self._open[-1].block_depth:
             self._end_block(f"</{name}>")
         while len(self._open) > depth:
+            self._open[-1].stop = self._n_tokens
             self._open_names[self._open.pop().name] -= 1
 
 
@@ -131,8 +154,9 @@ def _zone(name: str, attributes: str, outer: int) -> int:
 
 
 def _has_side_name(attributes: dict[str, str]) -> bool:
-    for label in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    for label in labels if _CONTENT_NAMES.isdisjoint(labels) else ():
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-        if words & _SIDE_WORDS and not words & _LAYOUT_WORDS:
+        if label in _HEADER_NAMES or (words & _SIDE_WORDS and not words & _LAYOUT_WORDS):
             return True
     return False

@@ -5,13 +5,16 @@ of words and tags. In the suffix array of their concatenation, the occurrences o
 neighbours, which shows on how many distinct pages it stands. Blocks covered by substrings that a large share
 of the host's pages have are removed, and the unique runs are the article.
 
-Adverts and comments differ from page to page, so no repetition can reveal them. They go by their markup.
+Adverts and comments differ from page to page, so no repetition can reveal them. They go by their markup,
+or by lying outside the element that holds the longest unique text.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +25,23 @@ from pyspark.sql import functions as F
 
 from quire.llm import arrays
 from quire.llm.frames import PIECE_BYTES, join_lookup, piecewise, save
-from quire.llm.html_blocks import ARTICLE, Page
+from quire.llm.html_blocks import ARTICLE, MAIN, Block, Page
 from quire.operators.skew import broadcast_rows, skew_join
 
 _HOST, _TEMPLATE = "_quire_host", "_quire_template"
 _HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)"
 # The share of a block's words that the template must cover, and of its characters that may be links.
 _COVERED, _LINKED = 0.7, 0.5
+# Text that is marked as the article, or that follows the title, counts this many times against other text.
+_TRUST = 4
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A run of ``min_tokens`` words and tags is template if two or more of a host's pages, and ``share``, have it.
 
-    Articles quote and syndicate each other. So inside an ``article`` element, a run needs at least
-    ``article_pages`` pages and ``article_share``.
+    Articles quote and syndicate each other. So inside an ``article`` element, or to leave a page
+    without text, a run needs at least ``article_pages`` pages and ``article_share``.
     """
 
     min_tokens: int = 6
@@ -49,9 +54,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), *,
     """Add ``text`` to a table with ``url`` and ``html``: the blocks of each page's article, one to a line.
 
     Character references are decoded and white space within a block becomes one space. Null or empty HTML
-    gives an empty text. Copies of a page count as one page, so repeated rows keep their text, and so does
-    a page that is nothing but template. A page without a host goes by its markup alone. No id is needed,
-    and a column ``text`` is replaced.
+    gives an empty text. Copies of a page count as one page, so repeated rows keep their text. A page
+    without a host goes by its markup alone. No id is needed, and a column ``text`` is replaced.
 
     A host with more than ``shard_bytes`` of HTML gets a suffix array for each random share of that size,
     and their counts of repeats are added up.
@@ -129,21 +133,47 @@ def _repeats(length: int, shard: pa.Table) -> pa.Table:
 
 
 def _articles(length: int, htmls: pa.Array, templates: pa.Array) -> pa.Array:
-    pages = map(Page, htmls.to_pylist())
-    return pa.array([_article(page, runs.values, length) for page, runs in zip(pages, templates)], pa.string())
-
-
-def _article(page: Page, template: pa.Array | None, length: int) -> str:
-    """The blocks of the page's most telling zone that are neither template nor lists of links."""
-    zone = max((block.zone for block in page.blocks), default=None)
-    blocks = [block for block in page.blocks if block.zone == zone]
-    if zone != ARTICLE:
-        blocks = [block for block in blocks if block.linked <= _LINKED * len(block.text)]
-    if template is not None:
-        runs = (template.filter(template.field("in_articles")) if zone == ARTICLE else template).field("run")
-        hashes = arrays.Words.split(pa.array([page.tokens])).hashes(length).view(np.int64)
-        starts = np.flatnonzero(np.isin(hashes, runs.to_numpy()))
-        covered = arrays.bounds_of(arrays.coverage(len(hashes) + length, starts, starts + length) > 0).tolist()
-        unique = [b for b in blocks if covered[b.stop] - covered[b.start] < _COVERED * (b.stop - b.start)]
-        blocks = unique or blocks
-    return "\n".join(block.text for block in blocks)
+    pages = list(map(Page, htmls.to_pylist()))
+    tokens = arrays.Words.split(pa.array([page.tokens for page in pages], pa.string()))
+    runs = np.split(tokens.hashes(length).view(np.int64), tokens.bounds[1:])
+    unique = map(partial(_unique_blocks, length), pages, runs, (template.values for template in templates))
+    return pa.array(["\n".join(block.text for block in _article(blocks)) for blocks in unique], pa.string())
+
+
+def _unique_blocks(length: int, page: Page, runs: np.ndarray, template: pa.Array | None) -> list[Block]:
+    """The blocks that are neither lists of links nor covered by the template. ``runs`` has a hash per token."""
+
+    def uncovered(known: np.ndarray) -> list[Block]:
+        starts = np.flatnonzero(np.isin(runs, known))
+        covered = arrays.bounds_of(arrays.coverage(len(runs) + length, starts, starts + length) > 0)
+        return [b for b in blocks if covered[b.stop] - covered[b.start] < _COVERED * (b.stop - b.start)]
+
+    blocks = [block for block in page.blocks if block.zone == ARTICLE or block.linked <= _LINKED * len(block.text)]
+    if template is None:
+        return blocks
+    known, in_articles = (field.to_numpy(zero_copy_only=False) for field in template.flatten())
+    surely, perhaps = set(uncovered(known)), uncovered(known[in_articles])
+    unique = [block for block in perhaps if block.zone == ARTICLE or block in surely]
+    return unique or perhaps or [block for block in blocks if block.zone == ARTICLE]
+
+
+def _article(blocks: list[Block]) -> list[Block]:
+    """The blocks that are marked as the article, or else the title and the run of elements with the most text."""
+    for zone in (ARTICLE, MAIN):
+        marked = [block for block in blocks if block.zone >= zone]
+        if any(block.tag == "h1" for block in marked) or _TRUST * _size(marked) >= _size(blocks):
+            if zone == ARTICLE:
+                return marked
+            blocks = marked
+    title = next((at for at, block in enumerate(blocks) if block.tag == "h1"), len(blocks))
+    weights, after_title = Counter(), {block.holder for block in blocks[title + 1 : title + 3]}
+    for block in blocks:
+        weights[block.holder] += len(block.text) * (_TRUST if block.holder in after_title else 1)
+    kind = max(weights, key=weights.get).kind
+    alike = [holder for holder in weights if holder.kind == kind]
+    start, stop = min(holder.start for holder in alike), max(holder.stop for holder in alike)
+    return [block for at, block in enumerate(blocks) if block.start < stop and (block.start >= start or at == title)]
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)

@@ -13,13 +13,17 @@ PAGES = "page_id long, url string, html string"
 
 
 def site(rng, host, count, marked):
-    """Made-up pages and their articles. Unless ``marked``, only repetition tells the template from the article."""
+    """Made-up pages and their articles. Unless ``marked``, no name in the markup tells them apart."""
     menu, notice, footer, quoted = (prose(rng, 12) for _ in range(4))
     for number in range(count):
         blocks = [prose(rng, 6), prose(rng, 60), *[quoted] * (number % 7 == 0), prose(rng, 2), prose(rng, 30)]
         body = f"<h1>{blocks[0]}</h1><div>{notice}</div>" + "".join(f"<p>{block}" for block in blocks[1:])
-        if marked:
-            advert, comment = prose(rng, 9), prose(rng, 9)
+        advert, comment = prose(rng, 9), prose(rng, 9)
+        if number == 11:
+            blocks, body = [], ""
+        elif not marked:
+            body = f"<div class=k>{advert}</div><div class=m>{body}</div><div class=q><div><p>{comment}</div></div>"
+        else:
             body = f'<div class="ad-slot">{advert}</div><article>{body}<ol id=comments><li>{comment}</ol></article>'
         html = f"<body><div>{menu}</div><div>{body}</div><div><p>Share</p></div><div>{footer} page {number}</div>"
         yield f"https://{host}/{number}", html, "\n".join(blocks)
@@ -61,6 +65,8 @@ def test_templates_go_and_articles_stay(spark):
         *site(rng, "marked.example", 20, marked=True),
         *[("http://copies.example/", f"<p>{lone}</p>", lone)] * 6,
         ("http://long.example/", "<div>" * 5000 + long, long),
+        (None, f"<h1>Title</h1><div id=s1><p>{lone}</div><div id=s2><p>end<ul><li>it", f"Title\n{lone}\nend\nit"),
+        (None, f"<div><p>{lone}</div><div class=x><article><p>a teaser</article></div>", lone),
         *[(None, f"<p>{lone}", lone), ("no url", f"<p>{lone}<p>more<p><a>a link</a>", f"{lone}\nmore")],
         *[("https://plain.example/null", None, ""), ("https://plain.example/empty", "", "")],
     ]
