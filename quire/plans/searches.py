@@ -211,10 +211,20 @@ def search_quantized_index(spark: SparkSession, data_dir: str, *, k: int = 5, ou
     return hits.select("question_id", "rank", "chunk_id", "score")
 
 
-def rerank_search_hits(spark: SparkSession, data_dir: str, *, k: int = 5, depth: int = 50) -> DataFrame:
-    """Reorder each evaluation question's nearest chunks with a reranker learned from all human labels."""
-    judgments, *described = load_tables(spark, data_dir, "judgments", "eval_questions", "source_chunks")
-    reranker = Reranker.fit(materialize(pair_features(labelled_pairs(judgments), *described, _DIM)))
+def rerank_search_hits(
+    spark: SparkSession, data_dir: str, *, k: int = 5, depth: int = 50, trained: str | None = None
+) -> DataFrame:
+    """Reorder each evaluation question's nearest chunks with a reranker.
+
+    ``trained`` is the ``out`` of ``train_reranker``. Without it, one is learned from all human labels, those
+    of the questions at hand included, so the result then says nothing about new questions.
+    """
+    described = load_tables(spark, data_dir, "eval_questions", "source_chunks")
+    if trained:
+        reranker = Reranker.load(VersionedTable(spark, trained).properties()["model_path"])
+    else:
+        labelled = labelled_pairs(load_table(spark, data_dir, "judgments"))
+        reranker = Reranker.fit(materialize(pair_features(labelled, *described, _DIM)))
     candidates = materialize(search_exact(spark, data_dir, k=depth).withColumnRenamed("rank", "vector_rank"))
     hits = reranker.rerank(pair_features(candidates, *described, _DIM), k)
     return hits.select("question_id", "rank", "chunk_id", "probability", "vector_rank")

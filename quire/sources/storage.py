@@ -1,11 +1,13 @@
 """Shared storage: where jobs keep their files, and the few file operations they need.
 
 Paths go through Hadoop's file system API, so any location that Spark can write to works.
-Nothing here deletes or overwrites a file.
+Nothing here overwrites a file, or deletes one outside its own temporary folder.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session without that setting falls back to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     root, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -23,6 +25,7 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quire-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     # Spark reads the setting only at start-up, but a session can be given one later.
     if root and not (in_use or "").startswith(Location(spark, root).qualified() + "/"):
         context.setCheckpointDir(root)

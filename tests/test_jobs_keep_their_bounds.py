@@ -227,3 +227,6 @@ def test_the_saved_reranker_is_accurate_on_held_out_questions(spark, data_dir, t
     questions, chunks = load_tables(spark, data_dir, "eval_questions", "source_chunks")
     pairs = pair_features(scored.drop("probability"), questions, chunks, 64)
     assert_rows(Reranker.load(report["model_path"]).score(pairs), tuples(scored))
+    reranked = searches.rerank_search_hits(spark, data_dir, trained=str(tmp_path))
+    both = reranked.join(scored.withColumnRenamed("probability", "at_training"), ["question_id", "chunk_id"])
+    assert_rows(both.selectExpr("max(abs(probability - at_training))"), [(0.0,)])
