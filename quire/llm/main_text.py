@@ -60,7 +60,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), *,
     A host with more than ``shard_bytes`` of HTML gets a suffix array for each random share of that size,
     and their counts of repeats are added up.
     """
-    pages = pages.withColumn(_HOST, F.xxhash64(host := F.regexp_extract(F.lower("url"), _HOST_IN_URL, 1)))
+    host = F.regexp_extract(F.lower("url"), _HOST_IN_URL, 1)
+    pages = pages.drop(_TEMPLATE).withColumn(_HOST, F.xxhash64(host))
     runs = _template_runs(pages.where(host != "").select(_HOST, "html"), rule, shard_bytes)
     templates = runs.groupBy(_HOST).agg(F.collect_list(F.struct("run", "in_articles")).alias(_TEMPLATE))
     if runs.count() <= broadcast_rows(pages.sparkSession):
