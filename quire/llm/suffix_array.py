@@ -15,6 +15,7 @@ a string. No repeat is lost:
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -39,6 +40,8 @@ from quire.llm.frames import (
 )
 from quire.llm.ranking import rank_ties
 
+# In periodic text every period is an anchor. Ranking stops at this many, and leaves the rest to the comparison.
+_MAX_DEPTH = 8
 _DIGEST = ["digest_high", "digest_low"]
 _SPAN = f"{ROW} long, start long, stop long"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary, kept_text string"
@@ -126,7 +129,7 @@ class _Sampling:
     @property
     def gap(self) -> int:
         """The most bytes from one anchor to the next."""
-        return max(1, self.length // 4)
+        return max(1, self.length // 3)
 
     @property
     def gram(self) -> int:
@@ -156,7 +159,7 @@ class _Sampling:
         head = arrays.hash_slices(data, position[at], position[at] + self.gap).view(np.int64) + np.diff(position)[at]
         # Texts are moved apart, so that one that ends within reach asks for an anchor that it does not have.
         apart = position + text * self.length
-        depth = np.searchsorted(apart, apart[at] + self.reach) - at
+        depth = np.minimum(np.searchsorted(apart, apart[at] + self.reach) - at, _MAX_DEPTH)
         anchor = at - np.searchsorted(text, text[at])
         row = batch[ROW].take(text[at])
         return pa.record_batch({ROW: row, "anchor": np.int32(anchor), "depth": np.int32(depth), "head": head})
@@ -176,7 +179,7 @@ class _Sampling:
         whole = stop - anchors.first[at] >= self.length
         text, start, stop = text[whole], anchors.first[at][whole], stop[whole]
         view = memoryview(data)
-        digests = _digests([view[a:b] for a, b in zip(start.tolist(), stop.tolist())])
+        digests = _digests(view[a:b] for a, b in zip(start.tolist(), stop.tolist()))
         span = {ROW: batch[ROW].take(text), "start": start - bounds[text], "stop": stop - bounds[text]}
         return pa.record_batch({**span, "interval": interval[whole], **digests})
 
@@ -201,7 +204,7 @@ class _Sampling:
                     for i, own in windows.items()
                     for offset, window in enumerate(own, starts[i])
                 }
-                reports.append(pa.record_batch(_span_columns(list(places.values())) | _digests(list(places))))
+                reports.append(pa.record_batch(_span_columns(list(places.values())) | _digests(places)))
         no_digests = dict.fromkeys(_DIGEST, pa.nulls(len(spans), pa.int64()))
         return pa.concat_batches([pa.record_batch(_span_columns(spans) | no_digests), *reports])
 
@@ -214,7 +217,7 @@ def _span_columns(spans: list[tuple[int, int, int]]) -> dict[str, np.ndarray]:
     return dict(zip((ROW, "start", "stop"), np.array(spans, np.int64).reshape(-1, 3).T))
 
 
-def _digests(strings: list[bytes | memoryview]) -> dict[str, np.ndarray]:
+def _digests(strings: Iterable[bytes | memoryview]) -> dict[str, np.ndarray]:
     halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings)), np.int64)
     return dict(zip(_DIGEST, halves.reshape(-1, 2).T))
 
