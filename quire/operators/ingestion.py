@@ -62,6 +62,11 @@ class ChunkTable:
     def events_name(self) -> str:
         return f"{self.name}_events"
 
+    def exists(self) -> bool:
+        """Whether the table was ingested. One that the catalog has forgotten since is registered again."""
+        self.namespace.attach(self.name, self.quarantine_name, self.events_name)
+        return self.namespace.has(self.name)
+
     def ingest(self, files: DataFrame) -> DataFrame:
         """Replace the table with the chunks of ``files``, and return its scan."""
         documents = materialize(extract_text(files.select("path", "content")))

@@ -79,7 +79,7 @@ def word_uploads_to_index(
     """Carry uploads and deletions through to the chunk table and its published index as they arrive."""
     namespace = namespace or Namespace.fresh(spark)
     table, index = ChunkTable(namespace), VectorIndex(spark, namespace.folder("chunk_index"))
-    if not index.table.exists():
+    if not (table.exists() and index.table.exists()):
         chunks = table.ingest(load_word_files(spark, data_dir))
         index.build(chunks.selectExpr("*", "bigint(NULL) AS event_id"), embedder)
     ingested = load_table(spark, data_dir, "word_files")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import re
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -13,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.sources.buckets import BUCKET, bucket_count, buckets_of, with_bucket
 from quire.sources.storage import Location, materialize, new_folder, unique_name
+from quire.sources.versioned import VersionedTable
 
 _BUILT_IN_CATALOG = "spark_catalog"
 # The comment on the plain Parquet tables written here, which can be replaced by pointing them elsewhere.
 _OWN_TABLE = "Written by quire"
-# The file in a table's folder with its columns and its number of buckets, which empty folders would not show.
-_LAYOUT = "_layout.json"
 # The default catalog and schema belong to the whole session, so threads take turns changing them.
 _DEFAULTS_LOCK = threading.RLock()
 
@@ -44,7 +42,6 @@ class Namespace:
         self.spark = spark
         self.catalog = check_name(spark.catalog.currentCatalog() if catalog is None else catalog, "catalog")
         self.schema = check_name(schema, "schema")
-        self.saved_folders: dict[str, str] = {}
         self._location = location
 
     @classmethod
@@ -84,8 +81,8 @@ class Namespace:
 
     def snapshot(self, table: str) -> DataFrame:
         """The table's present rows, unaffected by a later :meth:`save` or :meth:`upsert`."""
-        if count := self._bucket_count(table):
-            return self._in_buckets(table, range(count))
+        if buckets := self._buckets(table):
+            return self._scan(table, buckets)
         rows = self.table(table)
         return rows if self.catalog == _BUILT_IN_CATALOG else materialize(rows)
 
@@ -110,9 +107,9 @@ class Namespace:
 
     def around(self, table: str, keys: DataFrame) -> DataFrame:
         """At least the rows that match ``keys``: all of them, or the buckets of a table bucketed by that column."""
-        if not (count := self._bucket_count(table)):
+        if not (buckets := self._buckets(table)):
             return self.snapshot(table)
-        return self._in_buckets(table, buckets_of(keys, keys.columns[0], count))
+        return self._scan(table, [buckets[number] for number in buckets_of(keys, keys.columns[0], len(buckets))])
 
     def upsert(self, rows: DataFrame, table: str, keys: DataFrame) -> DataFrame:
         """Replace the stored rows that match ``keys`` with ``rows``, creating the table if needed.
@@ -122,73 +119,80 @@ class Namespace:
         """
         if not self.has(table):
             return self.save(rows, table)
-        column, count = keys.columns[0], self._bucket_count(table)
-        touched = buckets_of(keys, column, count) if count else None
-        stored = self._in_buckets(table, touched) if count else self.table(table)
+        column, buckets = keys.columns[0], self._buckets(table)
+        touched = buckets_of(keys, column, len(buckets)) if buckets else []
+        stored = self._scan(table, [buckets[number] for number in touched]) if buckets else self.table(table)
         rows = stored.join(keys, keys.columns, "left_anti").select(rows.columns).union(rows)
-        if not count:
+        if not buckets:
             return self.save(rows, table, replace=True)
-        self._point_buckets(table, self._write(with_bucket(rows, column, count), table), touched)
+        path = self._write(with_bucket(rows, column, len(buckets)), table)
+        moved = {number: f"{path}/{BUCKET}={number}" for number in touched}
+        self._create_folders(moved)
+        self._layout(table).note(buckets=[moved.get(number, folder) for number, folder in enumerate(buckets)])
+        self._move_buckets(table, moved)
         return self.table(table)
 
-    def attach(self, saved_folders: Mapping[str, str]) -> None:
-        """Register the ``saved_folders`` of an earlier session again, where the catalog has forgotten them.
+    def attach(self, *tables: str) -> None:
+        """Register tables that an earlier session saved here again, where the catalog has forgotten them.
 
         Without a metastore, the built-in catalog lasts only as long as the application.
         """
-        for table, path in saved_folders.items():
-            with self.as_default():
-                if not self.has(table) and (layout := Location(self.spark, f"{path}/{_LAYOUT}")).exists():
-                    columns, buckets = json.loads(layout.read_text())
-                    self._create(table, path, columns, buckets)
-                    self._point_buckets(table, path, range(buckets))
-        self.saved_folders = {**saved_folders, **self.saved_folders}
+        for table in tables:
+            if (layout := self._layout(table).properties()) and not self.has(table):
+                self._create(table, **layout)
 
     def _save_parquet(self, rows: DataFrame, table: str, exists: bool, bucket_by: str | None) -> None:
         name, count = self._qualified(table), 0
         if bucket_by:
-            count = (exists and self._bucket_count(table)) or bucket_count(self.spark)
+            count = (exists and len(self._buckets(table))) or bucket_count(self.spark)
             rows = with_bucket(rows, bucket_by, count)
         path = self._write(rows, table)
-        self.saved_folders = {**self.saved_folders, table: path}
-        is_own = exists and self.spark.catalog.getTable(name).description == _OWN_TABLE
-        if is_own and self.spark.table(name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-        else:
-            if exists:
-                self.spark.sql(f"DROP TABLE {name}")
-            self._create(table, path, rows.schema.toNullable().toDDL(), count)
-        self._point_buckets(table, path, range(count))
-        Location(self.spark, f"{path}/{_LAYOUT}").create_text(json.dumps([rows.schema.toNullable().toDDL(), count]))
-
-    def _create(self, table: str, path: str, columns: str, buckets: int) -> None:
-        layout = f"PARTITIONED BY ({BUCKET})" if buckets else ""
-        details = f"{layout} LOCATION {_literal(path)} COMMENT {_literal(_OWN_TABLE)}"
-        self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet {details}")
+        buckets = {number: f"{path}/{BUCKET}={number}" for number in range(count)}
+        self._create_folders(buckets)
+        layout = {"columns": rows.schema.toNullable().toDDL(), "path": path, "buckets": list(buckets.values())}
+        self._layout(table).note(**layout)
+        if exists:
+            is_own = self.spark.catalog.getTable(name).description == _OWN_TABLE
+            if is_own and self.spark.table(name).dtypes == rows.dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+                self._move_buckets(table, buckets)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self._create(table, **layout)
+
+    def _layout(self, table: str) -> VersionedTable:
+        """The record of a table's columns and folders, which outlives the catalog."""
+        return VersionedTable(self.spark, self.folder(f"{table}_layout"))
+
+    def _buckets(self, table: str) -> list[str]:
+        """The folder of each of a table's buckets, if it has any."""
+        is_bucketed = BUCKET in self.spark.table(self._qualified(table)).columns
+        return self._layout(table).properties().get("buckets", []) if is_bucketed else []
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        """Unlike a scan by name, this does not follow later moves of the buckets."""
+        return self.spark.read.schema(self.table(table).schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, table: str) -> str:
         path, folders = self.folder(unique_name(table)), [BUCKET] if BUCKET in rows.columns else []
         (rows.hint("rebalance", BUCKET) if folders else rows).write.partitionBy(folders).parquet(path)
         return path
 
-    def _point_buckets(self, table: str, path: str, buckets: Sequence[int]) -> None:
-        for bucket in buckets:
-            partition, location = f"PARTITION ({BUCKET} = {bucket})", _literal(f"{path}/{BUCKET}={bucket}")
-            Location(self.spark, f"{path}/{BUCKET}={bucket}").create_folder()
-            self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD IF NOT EXISTS {partition} LOCATION {location}")
-            self.spark.sql(f"ALTER TABLE {self._qualified(table)} {partition} SET LOCATION {location}")
+    def _create_folders(self, buckets: Mapping[int, str]) -> None:
+        for folder in buckets.values():
+            Location(self.spark, folder).create_folder()
 
-    def _bucket_count(self, table: str) -> int:
-        name = self._qualified(table)
-        is_bucketed = BUCKET in self.spark.table(name).columns
-        return len(self.spark.sql(f"SHOW PARTITIONS {name}").collect()) if is_bucketed else 0
-
-    def _in_buckets(self, table: str, buckets: Sequence[int]) -> DataFrame:
-        """The present rows of some buckets. A scan by name would follow later changes of their locations."""
-        name, schema = self._qualified(table), self.table(table).schema
-        described = (self.spark.sql(f"DESCRIBE EXTENDED {name} PARTITION ({BUCKET} = {n})").collect() for n in buckets)
-        paths = [unquote(next(row[1] for row in rows if row[0] == "Location")) for rows in described]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _create(self, table: str, columns: str, path: str, buckets: list[str]) -> None:
+        name, layout = self._qualified(table), f"PARTITIONED BY ({BUCKET})" if buckets else ""
+        details = f"{layout} LOCATION {_literal(path)} COMMENT {_literal(_OWN_TABLE)}"
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {details}")
+        if parts := [f"PARTITION ({BUCKET} = {n}) LOCATION {_literal(folder)}" for n, folder in enumerate(buckets)]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+
+    def _move_buckets(self, table: str, buckets: Mapping[int, str]) -> None:
+        for number, folder in buckets.items():
+            partition = f"{self._qualified(table)} PARTITION ({BUCKET} = {number})"
+            self.spark.sql(f"ALTER TABLE {partition} SET LOCATION {_literal(folder)}")
 
     def _qualified(self, table: str) -> str:
         return f"`{self.catalog}`.`{self.schema}`.`{check_name(table, 'table')}`"

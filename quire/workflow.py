@@ -70,6 +70,7 @@ class Workflow:
         self.spark = spark
         self.settings = settings
         self.namespace = Namespace(spark, settings.schema, settings.catalog, settings.schema_location)
+        self.chunks = ChunkTable(self.namespace, settings.table, settings.chunk_size, settings.chunk_overlap)
         self.index = VectorIndex(spark, self.namespace.folder(settings.index))
         self.answers_table = f"{settings.chain.name}_answers"
         self._progress = VersionedTable(spark, self.namespace.folder("workflow_progress"))
@@ -83,7 +84,7 @@ class Workflow:
             (self.record, RECORDS_TABLE),
         ]
         progress = self._progress.properties()
-        self.namespace.attach(progress.get("tables", {}))
+        self.namespace.attach(self.chunks.name, self.chunks.quarantine_name, self.answers_table, RECORDS_TABLE)
         n_finished = progress["n_finished"] if progress.get("settings") == self.describe() else 0
         for number, (stage, table) in enumerate(stages):
             if number < n_finished and (table is None or self.namespace.has(table)):
@@ -97,8 +98,7 @@ class Workflow:
         return self.namespace.table(self.answers_table)
 
     def ingest(self) -> None:
-        table = ChunkTable(self.namespace, self.settings.table, self.settings.chunk_size, self.settings.chunk_overlap)
-        table.ingest(read_word_folder(self.spark, self.settings.raw_path))
+        self.chunks.ingest(read_word_folder(self.spark, self.settings.raw_path))
 
     def build_index(self) -> None:
         """Build the index, or update it if an earlier run built it with the same model."""
@@ -145,4 +145,4 @@ class Workflow:
         return {**vars(self.settings), "chain": {**vars(chain), **models, "tie_order": list(chain.tie_order)}}
 
     def _note(self, n_finished: int) -> None:
-        self._progress.note(settings=self.describe(), n_finished=n_finished, tables=self.namespace.saved_folders)
+        self._progress.note(settings=self.describe(), n_finished=n_finished)

@@ -187,5 +187,9 @@ def test_an_upload_touches_one_bucket_and_a_late_older_one_changes_nothing(spark
     assert {file.parent.name for file in tmp_path.rglob("*.parquet") if file not in before} == {bucket}
     for file, content in before.items():
         file.write_bytes(content)
+    # A new application without a metastore would have forgotten the tables, though not their files.
+    for name in (table.name, table.quarantine_name, table.events_name):
+        spark.sql(f"DROP TABLE one_bucket.{name}")
+    assert table.exists()
     assert_rows(table.refresh(upload(5, "late"), files).select("status").distinct(), [("unchanged",)])
     assert_rows(table.namespace.table(table.name).select("content"), [("old",)] * 29 + [("newer",)])
