@@ -34,8 +34,8 @@ from quire.sources.storage import materialize
 class Chain:
     """The settings of a chain. It answers whole tables of ``question_id, question`` at once.
 
-    A ``top_k`` column lets a question ask for fewer than the chain's ``top_k`` chunks. Questions may bring the
-    embedder's ``embedding`` of them, and must if it is :class:`Precomputed`. ``within`` names a column
+    A ``top_k`` column lets a question ask for fewer than the chain's ``top_k`` chunks. With a
+    :class:`Precomputed` embedder, questions bring their own ``embedding``. ``within`` names a column
     that must be equal in question and chunk, ``n_probe`` searches only that many lists, and
     ``tie_order`` names the chunk columns that identify a chunk and order equal scores.
     """
@@ -65,7 +65,7 @@ class Chain:
     def _search(self, questions: DataFrame, index: IndexVersion, entries: DataFrame, carry: Sequence[str]) -> DataFrame:
         index.require_model(self.embedder)
         centroids = None if self.n_probe is None else index.require_lists()
-        if "embedding" not in questions.columns:
+        if not isinstance(self.embedder, Precomputed):
             questions = materialize(embed_text(questions, "question", self.embedder).drop("question"))
         own_k = "top_k" if "top_k" in questions.columns else None
         queries = questions.fillna({own_k: self.top_k}) if own_k else questions
@@ -97,11 +97,12 @@ class Chain:
         """
         if saved_calls is None:
             replies = generate(self.prompts(questions, index), self.chat_model)
-        elif "embedding" in questions.columns:
+        elif isinstance(self.embedder, Precomputed):
             replies = generate_saved(self.prompts(questions, index), self.chat_model, saved_calls)
         else:
             embedded = materialize(embed_saved(questions, "question", self.embedder, f"{saved_calls}/questions"))
-            prompts = self.prompts(embedded.where("error IS NULL").select(*questions.columns, "embedding"), index)
+            searching = replace(self, embedder=Precomputed(self.embedder.model_id, self.embedder.dim))
+            prompts = searching.prompts(embedded.where("error IS NULL").drop("norm", "error", "retryable"), index)
             failed = embedded.where("error IS NOT NULL").drop("embedding", "norm")
             replies = generate_saved(prompts, self.chat_model, saved_calls)
             replies = replies.unionByName(failed, allowMissingColumns=True)
