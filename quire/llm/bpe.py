@@ -10,7 +10,6 @@ import json
 import re
 import sys
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -186,7 +185,6 @@ def _byte_alphabet() -> list[str]:
     return [own if own.isprintable() and own != " " else next(spare) for own in map(chr, range(256))]
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point. Unicode versions differ, so this asks the tables inside ``tokenizers``."""
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
