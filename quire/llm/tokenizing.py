@@ -60,13 +60,39 @@ class TextEncoder:
         if self.by_word:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
-            by_word = self._encode_parts(words.dictionary, _WORDS_PER_CALL).take(words.indices)
+            by_word = self._encode_words(words.dictionary).take(words.indices)
             ids, bounds = by_word.values, by_word.offsets.to_numpy()[split.offsets.to_numpy()]
         else:
             by_text = self._encode_parts(texts, 1)
             ids, bounds = by_text.values, by_text.offsets.to_numpy()
         return np.insert(ids.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token carries the model's mark for the end of a word."""
+        mark, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+        return ends
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word.
+
+        Tracking which word a token came from doubles the library's work. Letters, perhaps followed by a stop
+        or a comma, need none: their end marks show it, provided that there are just as many as expected.
+        """
+        is_plain = pc.match_substring_regex(words, r"^\pL+[.,]?$").to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        lines = map(" ".join, batched(plain.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        encoded = (self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ends = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
+        expected = arrays.bounds_of(1 + arrays.sizes_of(plain) - arrays.sizes_of(pc.ascii_rtrim(plain, ".,")))
+        if expected[-1] != len(ends) - 1:
+            return self._encode_parts(words, _WORDS_PER_CALL)
+        both = [arrays.to_lists(ids, ends[expected]), self._encode_parts(words.filter(~is_plain), _WORDS_PER_CALL)]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
     def _encode_parts(self, parts: pa.Array, per_call: int) -> pa.Array:
         ids, counts = [], [np.empty(0, np.int64)]
         for some in batched(parts.to_numpy(zero_copy_only=False), per_call):
