@@ -14,7 +14,7 @@ from quire.llm.bpe import BytePairTokenizer, round_trip
 from quire.llm.decontamination import find_contamination
 from quire.llm.frames import save
 from quire.llm.jobs import BYTE_TOKENIZER, learn_toxicity, read_table, token_digests
-from quire.llm.simhash import group_near_copies
+from quire.llm.simhash import without_near_copies
 from quire.llm.suffix_array import remove_repeated_bytes
 from quire.llm.tokenizing import tokenizer_path
 from quire.llm.toxicity import score_toxicity
@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first row of each group of near copies. Repeated rows are a group, and so are all blank texts."""
-    return group_near_copies(docs.select(COLUMNS)).where("is_first").select(COLUMNS)
+    return without_near_copies(docs.select(COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

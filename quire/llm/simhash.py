@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from quire.llm import arrays
 from quire.llm.components import connected_components, spanning_stars
 from quire.llm.frames import ROW, attach, join_lookup, map_small_groups, piecewise, save, with_row_numbers
+from quire.operators.skew import broadcast_if_few
 
 _SEED = 42
+_PIVOTS = 32
+_BUCKET_ROWS = 2048
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -32,7 +35,12 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def group_near_copies(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, *, pivots: int = 32, bucket_rows: int = 2048
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    *,
+    pivots: int = _PIVOTS,
+    bucket_rows: int = _BUCKET_ROWS,
 ) -> DataFrame:
     """Group the documents that are connected by fingerprints at most ``max_distance`` bits apart.
 
@@ -42,9 +50,21 @@ def group_near_copies(
 
     The result depends neither on the number of ``pivots`` nor on the ``bucket_rows`` of one table.
     """
+    docs = with_row_numbers(docs)
+    return attach(docs, _groups(docs, shingle_words, max_distance, pivots, bucket_rows)).drop(ROW)
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The first row of each group of :func:`group_near_copies`. If few rows go, no text is shuffled."""
+    docs = with_row_numbers(docs)
+    groups = _groups(docs, shingle_words, max_distance, _PIVOTS, _BUCKET_ROWS)
+    copies = save(groups.where("NOT is_first").select(ROW), "near_copies")
+    return docs.join(broadcast_if_few(copies), ROW, "left_anti").drop(ROW)
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int, bucket_rows: int) -> DataFrame:
     if shingle_words < 1 or max_distance < 0 or pivots < 1 or bucket_rows < 2**max_distance:
         raise ValueError("shingle_words and pivots must be positive, and bucket_rows at least 2 ** max_distance")
-    docs = with_row_numbers(docs)
     hashed = save(docs.select(ROW, "doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     distinct = save(hashed.groupBy("fingerprint").agg(F.min(ROW).alias("node"), F.count("*").alias("n")), "distinct")
     buckets = _bounded_buckets(distinct.drop("n"), max_distance, bucket_rows)
@@ -54,13 +74,12 @@ def group_near_copies(
     rooted = save(rooted.select("fingerprint", F.coalesce("root", "node").alias("root")), "roots")
     ids = hashed.selectExpr(f"{ROW} AS root", "doc_id AS root_id").join(rooted.select("root").distinct(), "root")
     members = join_lookup(join_lookup(hashed, rooted, ["fingerprint"], "left"), save(ids, "root_ids"), ["root"], "left")
-    groups = members.selectExpr(
+    return members.selectExpr(
         ROW,
         "fingerprint",
         "if(root IS NULL, doc_id, root_id) AS component_id",
         f"coalesce(root = {ROW}, true) AS is_first",
     )
-    return attach(docs, groups).drop(ROW)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
