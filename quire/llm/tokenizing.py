@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain
@@ -57,15 +59,16 @@ class TextEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with ``end_id`` after each, and how many each has. Null counts as empty."""
         texts = texts.fill_null("")
-        if self.by_word:
-            split = pc.ascii_split_whitespace(texts)
-            words = split.flatten().dictionary_encode()
-            by_word = self._encode_words(words.dictionary).take(words.indices)
-            ids, bounds = by_word.values, by_word.offsets.to_numpy()[split.offsets.to_numpy()]
-        else:
-            by_text = self._encode_parts(texts, 1)
-            ids, bounds = by_text.values, by_text.offsets.to_numpy()
-        return np.insert(ids.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+        ids = _word_by_word(texts, self._encode_spellings) if self.by_word else self._encode_parts(texts, 1)
+        bounds = ids.offsets.to_numpy()
+        return np.insert(ids.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+
+    @cached_property
+    def _folds_spellings(self) -> bool:
+        """Whether A to Z count as lower case, and a stop or a comma after letters as a word of its own."""
+        spellings = [f"{string.ascii_uppercase}. The,", f"{string.ascii_lowercase} . the ,"]
+        given, folded = self._encode_parts(pa.array(spellings), 1).to_pylist()
+        return given == folded
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
@@ -75,22 +78,29 @@ class TextEncoder:
         ends[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
         return ends
 
+    def _encode_spellings(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Where the tokenizer allows it, "Word." and "word" share the work on their letters."""
+        if not self._folds_spellings:
+            return self._encode_words(words)
+        letters, lower = pc.ascii_rtrim(words, ".,"), pc.ascii_lower(words)
+        has_mark = arrays.sizes_of(words) - arrays.sizes_of(letters) == 1
+        folded = pc.if_else(has_mark, pc.binary_replace_slice(lower, -1, -1, " "), lower)
+        return _word_by_word(pc.if_else(_is_latin(letters), folded, words), self._encode_words)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word.
 
-        Tracking which word a token came from doubles the library's work. Letters, perhaps followed by a stop
-        or a comma, need none: their end marks show it, provided that there are just as many as expected.
+        Tracking which word a token came from doubles the library's work. Words of letters alone need none:
+        their end marks show it, provided that there are just as many marks as words.
         """
-        is_plain = pc.match_substring_regex(words, r"^\pL+[.,]?$").to_numpy(zero_copy_only=False)
-        plain = words.filter(is_plain)
-        lines = map(" ".join, batched(plain.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        is_plain = _is_latin(words)
+        lines = map(" ".join, batched(words.filter(is_plain).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         encoded = (self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
-        expected = arrays.bounds_of(1 + arrays.sizes_of(plain) - arrays.sizes_of(pc.ascii_rtrim(plain, ".,")))
-        if expected[-1] != len(ends) - 1:
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != is_plain.sum():
             return self._encode_parts(words, _WORDS_PER_CALL)
-        both = [arrays.to_lists(ids, ends[expected]), self._encode_parts(words.filter(~is_plain), _WORDS_PER_CALL)]
+        both = [arrays.to_lists(ids, np.append(0, ends)), self._encode_parts(words.filter(~is_plain), _WORDS_PER_CALL)]
         return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def _encode_parts(self, parts: pa.Array, per_call: int) -> pa.Array:
@@ -101,3 +111,16 @@ class TextEncoder:
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         bounds = arrays.bounds_of(np.concatenate(counts))
         return arrays.to_lists(np.fromiter(chain.from_iterable(ids), np.uint32), bounds)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, from those of the distinct words between ASCII white space."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return arrays.to_lists(ids.values, ids.offsets.to_numpy()[split.offsets.to_numpy()])
+
+
+def _is_latin(words: pa.Array) -> np.ndarray:
+    """Whether a word has only letters of Latin-1, on which all versions of Unicode agree."""
+    return pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_numpy(zero_copy_only=False)

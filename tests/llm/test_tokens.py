@@ -18,7 +18,7 @@ from tests.llm.corpora import corpus_order, documents, in_any_order, odd_documen
 from tests.support import tuples
 
 FRAGMENTS = ["'", "'s", "'ll", "r", "e", " ", "  ", "\n", "\x1c", "\x85", "　", "a", "7", "!", ".", ",", "é", "́", "Σ"]
-SPECIALS = ["<|endoftext|>", "<|endof", "text|>"]
+SPECIALS = ["<|endoftext|>", "<|endof", "text|>", " Word.", " É,", "..", "'S"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS + SPECIALS) | st.text(max_size=2)).map("".join))
 
 
