@@ -66,8 +66,12 @@ def piecewise(function: Callable[..., pa.Array], result_type: str, limit: int =
     """A column function that calls ``function`` on pieces in which the first argument is of bounded size."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = pieces(sizes_of(columns[0]), limit)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = []
+        for part in pieces(sizes_of(columns[0]), limit):
+            results.append(function(*(column[part] for column in columns)))
+            # Workers outlive their tasks, and Arrow would keep what a piece needed for as long as they do.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimiser from running the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
