@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,8 @@ from quire.sources.storage import materialize
 
 # The most keys that one join salts. Any further key holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+# Spark cannot hash a value that holds a map or a variant.
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -79,7 +82,8 @@ def salt_hot_keys(
         return facts, lookup, list(on)
     salts = 4 * min(_shuffle_tasks(spark), math.ceil(hot[0]["count"] / hot_rows(spark)))
     is_hot = f"{key_hash} IN ({', '.join(str(row.key) for row in hot)})"
-    salt = F.when(F.expr(is_hot), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
+    hashable = [name for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
+    salt = F.when(F.expr(is_hot), F.pmod(F.xxhash64(*hashable), F.lit(salts))).otherwise(0)
     every_salt = F.expr(f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))")
     return facts.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*on, "_salt"]
 
