@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm import arrays
@@ -49,6 +49,12 @@ class TemplateRule:
     article_pages: int = 5
     article_share: float = 0.6
 
+    def is_template(self, pages: Column, total: Column) -> Column:
+        return (pages > 1) & (pages / total >= self.share)
+
+    def applies_in_articles(self, pages: Column, total: Column) -> Column:
+        return (pages >= self.article_pages) & (pages / total >= self.article_share)
+
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), *, shard_bytes: int = 2**22) -> DataFrame:
     """Add ``text`` to a table with ``url`` and ``html``: the blocks of each page's article, one to a line.
@@ -57,8 +63,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), *,
     gives an empty text. Copies of a page count as one page, so repeated rows keep their text. A page
     without a host goes by its markup alone. No id is needed, and a column ``text`` is replaced.
 
-    A host with more than ``shard_bytes`` of HTML gets a suffix array for each random share of that size,
-    and their counts of repeats are added up.
+    A host with more than ``shard_bytes`` of HTML gets a suffix array for each random share of that size.
+    The result does not depend on that.
     """
     host = F.regexp_extract(F.lower("url"), _HOST_IN_URL, 1)
     pages = pages.drop(_TEMPLATE).withColumn(_HOST, F.xxhash64(host))
@@ -67,28 +73,49 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), *,
     if runs.count() <= broadcast_rows(pages.sparkSession):
         pages = pages.join(F.broadcast(templates), _HOST, "left")
     else:
-        packed = pages.select(_HOST, F.struct("*").alias("page"))
+        packed = pages.select(_HOST, F.xxhash64("url", "html").alias("spread"), F.struct("*").alias("page"))
         pages = skew_join(packed, templates, [_HOST], "left").select("page.*", _TEMPLATE)
     text = piecewise(lambda html, template: _articles(rule.min_tokens, html, template), "string")
     return pages.withColumn("text", text("html", _TEMPLATE)).drop(_HOST, _TEMPLATE)
 
 
 def _template_runs(pages: DataFrame, rule: TemplateRule, shard_bytes: int) -> DataFrame:
-    """The hash of each run in a host's template. A host has at most its mean page length over ``rule.share``."""
+    """The hash of each run in a host's template. A host has at most its mean page length over ``rule.share``.
+
+    A run with that share of a host has it in some shard too, and so is reported (Savasere, Omiecinski and
+    Navathe, 1995). Each shard that is silent about it may hold one more page. Only where those pages could
+    change the verdict is the host read again.
+    """
     sizes = pages.groupBy(_HOST).agg(F.ceil(F.sum(F.octet_length("html")) / shard_bytes).alias("shards"))
-    streams = pages.mapInArrow(_token_streams, f"{_HOST} long, stream binary")
-    sharded = join_lookup(streams, save(sizes.where("shards > 1"), "large_hosts"), [_HOST], "left").select(
-        _HOST, "stream", F.pmod(F.xxhash64("stream"), F.coalesce("shards", F.lit(1))).alias("shard")
-    )
-    repeats = sharded.groupBy(_HOST, "shard").applyInArrow(
-        lambda shard: _repeats(rule.min_tokens, shard), f"{_HOST} long, run long, pages long"
+    large_hosts = save(sizes.where("shards > 1"), "large_hosts")
+    reports = _shard_reports(pages, large_hosts, rule.min_tokens, rule.share).groupBy(_HOST, "run")
+    counts = save(reports.agg(F.sum("pages").alias("pages"), F.count_if("abridged").alias("heard")), "repeats")
+    totals = counts.where("run IS NULL AND pages > 1").selectExpr(_HOST, "pages AS total", "heard AS abridged")
+
+    least, most, total = F.col("pages"), F.expr("pages + abridged - heard"), F.col("total")
+    same_reach = rule.applies_in_articles(least, total) == rule.applies_in_articles(most, total)
+    runs = save(
+        join_lookup(counts.where("run IS NOT NULL"), save(totals, "host_sizes"), [_HOST])
+        .where(rule.is_template(most, total))
+        .select(_HOST, "run", "total", "pages", (rule.is_template(least, total) & same_reach).alias("settled")),
+        "templates",
     )
-    counts = save(repeats.groupBy(_HOST, "run").agg(F.sum("pages").alias("pages")), "repeats")
-    totals = save(counts.where("run IS NULL AND pages > 1").selectExpr(_HOST, "pages AS total"), "host_sizes")
-    share = F.col("pages") / F.col("total")
-    in_articles = (F.col("pages") >= rule.article_pages) & (share >= rule.article_share)
-    runs = join_lookup(counts.where("run IS NOT NULL"), totals, [_HOST]).where(share >= rule.share)
-    return save(runs.select(_HOST, "run", in_articles.alias("in_articles")), "templates")
+    doubtful = runs.where("NOT settled").drop("pages")
+    if not doubtful.isEmpty():
+        their_pages = join_lookup(pages, save(doubtful.select(_HOST).distinct(), "doubtful_hosts"), [_HOST])
+        reports = join_lookup(_shard_reports(their_pages, large_hosts, rule.min_tokens, 0), doubtful, [_HOST, "run"])
+        exact = reports.groupBy(doubtful.columns).agg(F.sum("pages").alias("pages"))
+        runs = runs.where("settled").unionByName(save(exact.where(rule.is_template(least, total)), "recounted"))
+    return runs.select(_HOST, "run", rule.applies_in_articles(least, total).alias("in_articles"))
+
+
+def _shard_reports(pages: DataFrame, large_hosts: DataFrame, length: int, share: float) -> DataFrame:
+    """:func:`_repeats` of every shard. The copies of a page fall into the same one."""
+    streams = pages.mapInArrow(_token_streams, f"{_HOST} long, stream binary")
+    number = F.pmod(F.xxhash64("stream"), F.col("shards")).alias("shard")
+    sharded = join_lookup(streams, large_hosts, [_HOST], "left").select(_HOST, "stream", number)
+    schema = f"{_HOST} long, run long, pages long, abridged boolean"
+    return sharded.groupBy(_HOST, "shard").applyInArrow(lambda shard: _repeats(length, share, shard), schema)
 
 
 def _token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +144,12 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return entries & 2**32 - 1, entries >> 32
 
 
-def _repeats(length: int, shard: pa.Table) -> pa.Table:
-    """Each run that several pages of a shard have, with their number, and a null run with the number of all."""
+def _repeats(length: int, share: float, shard: pa.Table) -> pa.Table:
+    """Each run that several pages of a shard have, with their number, and a null run with the number of all.
+
+    A whole host has no shard number. A part of one also reports the runs of single pages if a page is
+    ``share`` of it, and otherwise marks its report as ``abridged``.
+    """
     streams = [zstandard.decompress(stream) for stream in shard["stream"].unique().to_pylist()]
     tokens = arrays.Words.split(pa.array(streams, pa.binary()))
     positions, ranks = suffix_array(tokens.codes(), length)
@@ -127,10 +158,13 @@ def _repeats(length: int, shard: pa.Table) -> pa.Table:
     positions, ranks, page = positions[inside], ranks[inside], page[inside]
     intervals = np.flatnonzero(arrays.starts_run(ranks))
     pages = np.add.reduceat(arrays.starts_run(ranks, page), intervals, dtype=np.int64)
-    first = positions[intervals[pages > 1]]
+    is_part, is_small = shard["shard"][0].is_valid, 1 / len(streams) >= share
+    reported = (pages > 1) | (is_part and is_small)
+    first = positions[intervals[reported]]
     runs = arrays.hash_slices(tokens.data, tokens.starts[first], tokens.starts[first + length]).view(np.int64)
-    runs, pages = pa.chunked_array([runs, pa.nulls(1, pa.int64())]), np.append(pages[pages > 1], len(streams))
-    return pa.table({_HOST: pa.repeat(shard[_HOST][0], len(runs)), "run": runs, "pages": pages})
+    runs, pages = pa.chunked_array([runs, pa.nulls(1, pa.int64())]), np.append(pages[reported], len(streams))
+    host, abridged = pa.repeat(shard[_HOST][0], len(runs)), pa.repeat(is_part and not is_small, len(runs))
+    return pa.table({_HOST: host, "run": runs, "pages": pages, "abridged": abridged})
 
 
 def _articles(length: int, htmls: pa.Array, templates: pa.Array) -> pa.Array:

@@ -77,5 +77,24 @@ def test_a_large_host_is_split(spark, split_everything):
     check(spark, list(site(random.Random(6), "large.example", 200, marked=False)), shard_bytes=20_000)
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 3000, 300], ids=["whole", "five pages", "one page"])
+def test_runs_near_the_share_get_one_verdict_however_a_host_is_split(spark, shard_bytes):
+    rng = random.Random(7)
+    notices = {prose(rng, 10): rng.sample(range(40), count) for count in [11, 12] * 4}
+    cases = []
+    for number in range(40):
+        own, shown = prose(rng, 60), [notice for notice, pages in notices.items() if number in pages]
+        kept = [notice for notice in shown if len(notices[notice]) < 12]
+        cases.append((f"https://a.example/{number}", "<p>".join(["", own, *shown]), "\n".join([own, *kept])))
+    check(spark, cases, shard_bytes=shard_bytes)
+
+
+def test_a_column_of_maps_passes_through_the_plan_for_many_templates(spark, split_everything):
+    cases = list(site(random.Random(8), "headers.example", 8, marked=False))
+    rows = [(url, html, [("server", "any")]) for url, html, _ in cases]
+    result = extract_main_text(documents(spark, rows, "url string, html string, headers map<string, string>"))
+    assert picked(result, "text", "headers.server") == in_any_order((text, "any") for _, _, text in cases)
+
+
 def test_no_pages(spark):
     check(spark, [])
