@@ -1,7 +1,8 @@
 """Byte-level BPE in batched NumPy merge rounds, giving the ids and texts of the ``tokenizers`` library.
 
 The distinct words of a few megabytes of text lie in one flat array of symbols. In each round every word
-merges its pair of lowest rank, and ranks are found by binary search over the sorted pair keys.
+merges its pair of lowest rank, and ranks are found by binary search over the sorted pair keys. A very
+long word merges in many places at once, so the number of rounds does not grow with its length.
 """
 
 from __future__ import annotations
@@ -137,16 +138,17 @@ class BytePairTokenizer:
         symbols, word = self.byte_ids[data], np.repeat(np.int32(np.flatnonzero(added < 0)), np.diff(bounds))
         done_ids = [np.array(list(self.added.values()), np.int32)[added[added >= 0]]]
         done_words = [np.flatnonzero(added >= 0)]
-        ranks = self._ranks(symbols, word, np.arange(len(symbols)))
+        ranks, reach = self._ranks(symbols, word, np.arange(len(symbols))), arrays.sizes_of(self.token_bytes).max()
         while len(symbols):
             starts = np.flatnonzero(arrays.starts_run(word))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(word)))
+            lengths = np.diff(starts, append=len(word))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != _NO_MERGE
             done_ids.append(symbols[~stays])
             done_words.append(word[~stays])
-            at = np.flatnonzero((ranks == lowest) & stays)
-            # In a run like "aaaa" the pairs overlap, and every second one merges.
-            at = at[(at - np.maximum.accumulate(at * (np.diff(at, prepend=-2) > 1))) % 2 == 0]
+            if lengths.max() > 2 * reach:
+                lowest = _lowest_nearby(ranks, starts, lengths, reach)
+            at = _without_overlaps(np.flatnonzero((ranks == lowest) & (lowest != _NO_MERGE)), ranks)
             symbols[at], ranks[at], stays[at + 1] = self.merged[ranks[at]], -1, False
             kept = np.flatnonzero(stays)
             symbols, word, ranks = symbols[kept], word[kept], ranks[kept]
@@ -166,6 +168,28 @@ class BytePairTokenizer:
         return np.where(is_pair, self.pair_ranks[slots], np.int32(_NO_MERGE))
 
 
+def _lowest_nearby(ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray, reach: int) -> np.ndarray:
+    """For each pair, the lowest rank in a stretch of its word that goes ``reach`` symbols or more to either side.
+
+    No token is longer than ``reach``, so nothing that merges beyond the stretch can grow as far as the pair.
+    If it has that rank, it will merge, and may as well do so now.
+    """
+    counts = -(-lengths // reach)
+    number = arrays.ranges(np.zeros_like(counts), counts)
+    blocks = np.repeat(starts, counts) + number * reach
+    own, later = np.minimum.reduceat(ranks, blocks), np.flatnonzero(number)
+    lowest = own.copy()
+    lowest[later] = np.minimum(own[later], own[later - 1])
+    lowest[later - 1] = np.minimum(lowest[later - 1], own[later])
+    return np.repeat(lowest, np.diff(blocks, append=len(ranks)))
+
+
+def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """In a run like "aaaa" every second pair merges, counted from its start. Without its start, a run waits."""
+    first = np.maximum.accumulate(at * (np.diff(at, prepend=-2) > 1))
+    return at[((at - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
+
+
 def _require_plain_byte_level(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     extras = [

@@ -52,6 +52,17 @@ def test_characters_of_every_plane_and_very_long_words(byte_tokenizers):
     assert own.encode(pa.array(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("symbols", ["abcdefghijklmnopqrstuvwxyz", "aeo", "-=_*.", "01", "ÃÂ", "\n \xa0"])
+def test_long_words_that_merge_in_many_places_at_once(byte_tokenizers, symbols):
+    (own, library), rng = byte_tokenizers, random.Random(symbols)
+    texts = [
+        "".join(rng.choice([*symbols, symbols]) * rng.choice(repeats) for _ in range(runs))
+        for repeats in ([1], [1, 2, 3], [1, 1, 2, 5, 63, 64, 129, 700])
+        for runs in (9, 200, 2000)
+    ]
+    assert own.encode(pa.array(texts)).to_pylist() == [library_ids(library, text) for text in texts]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(50_200, 50_300))))
 def test_any_ids_decode_as_in_the_library(byte_tokenizers, lists):
