@@ -7,6 +7,7 @@ import sys
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 # Elements that start a new block, that have no end tag, and that end where the next of their kind starts.
@@ -32,6 +33,10 @@ _LAYOUT_WORDS = frozenset("and has no with without".split())
 # Whole names of the site's header, and of elements that hold the article whatever other names they have.
 _HEADER_NAMES = frozenset("header site-header".split())
 _CONTENT_NAMES = frozenset("article content entry main page story".split())
+# Names of a header that holds the article's title and not the site's.
+_TITLE_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]*head", re.IGNORECASE)
+# Text of this many characters between two tags is prose, and no label or link.
+_PROSE_CHARS = 80
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -55,7 +60,12 @@ class Element:
     # The depth of the innermost block element, which may be this one.
     block_depth: int
     kind: int
+    # The number of the tag that opened the outermost article element, or 0 outside of any.
+    story: int
     start: int
+    # The numbers of its own first and last tag.
+    opened: int
+    closed: int = sys.maxsize
     stop: int = sys.maxsize
 
 
@@ -66,25 +76,39 @@ class Block(NamedTuple):
     linked: int
     tag: str
     zone: int
+    story: int
     holder: Element
     start: int
     stop: int
 
 
 class Page:
-    """The ``blocks`` that the markup does not rule out, and ``tokens``: their words and the block tags between."""
+    """The ``blocks`` that the markup does not rule out, and ``tokens``: their words and the block tags between.
+
+    Some sites wrap everything in a form, or in an element with a name like "sidebar-left". So if the markup
+    rules out every title, the elements that hold one and most of the page's prose are read after all.
+    """
 
     def __init__(self, html: str | None):
+        first, *rest = _MARKUP.split(html or "")
+        tags = [("", "", "", first), *zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5])]
+        self._read(tags, set())
+        if self._around_lost_titles and not any(block.tag == "h1" for block in self.blocks):
+            sizes = (len(text.strip()) for *_, text in tags)
+            prose = list(accumulate((size * (size >= _PROSE_CHARS) for size in sizes), initial=0))
+            spans = ((element.opened, min(element.closed, len(tags))) for element in self._around_lost_titles)
+            self._read(tags, {opened for opened, closed in spans if 2 * (prose[closed] - prose[opened]) > prose[-1]})
+
+    def _read(self, tags: list[tuple[str, str, str, str]], wrappers: set[int]) -> None:
         self.blocks: list[Block] = []
         self._parts, self._n_tokens, self._texts, self._linked = [], 0, [], 0
-        self._open, self._open_names = [Element("", UNMARKED, 0, 0, 0)], Counter()
-        first, *rest = _MARKUP.split(html or "")
-        self._add_text(first)
-        for closing, name, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
+        self._open, self._open_names = [Element("", UNMARKED, 0, 0, 0, 0, 0)], Counter()
+        self._around_lost_titles: set[Element] = set()
+        for number, (closing, name, attributes, text) in enumerate(tags):
             if closing:
-                self._close(name.lower())
+                self._close(number, name.lower())
             elif name:
-                self._start(name.lower(), attributes)
+                self._start(number, name.lower(), attributes, number in wrappers)
             if text:
                 self._add_text(text)
         self._end_block("</>")
@@ -102,7 +126,7 @@ class Page:
             own = self._open[depth := self._open[-1].block_depth]
             holder = self._around(depth)
             holder = self._around(holder.block_depth) if holder.name in _WITHIN_PROSE else holder
-            self.blocks.append(Block(text, self._linked, own.name, own.zone, holder, start, self._n_tokens))
+            self.blocks.append(Block(text, self._linked, own.name, own.zone, own.story, holder, start, self._n_tokens))
         self._texts, self._linked = [], 0
         if self._open[-1].zone != SIDE:
             self._parts.append(tag)
@@ -111,11 +135,11 @@ class Page:
     def _around(self, depth: int) -> Element:
         return self._open[self._open[max(depth - 1, 0)].block_depth]
 
-    def _start(self, name: str, attributes: str) -> None:
+    def _start(self, number: int, name: str, attributes: str, is_wrapper: bool) -> None:
         if is_block := name in _BLOCKS:
             around = self._open[self._open[-1].block_depth].name
             if around == "p" or (around == name and name in _SELF_ENDING):
-                self._close(around)
+                self._close(number, around)
             self._end_block(f"<{name}>")
         elif name == "br":
             self._add_text(" ")
@@ -123,17 +147,24 @@ class Page:
             parent = self._open[-1]
             depth = len(self._open) if is_block else parent.block_depth
             kind = hash((parent.kind, name, attributes and _DIGITS.sub("", attributes)))
-            self._open.append(Element(name, _zone(name, attributes, parent.zone), depth, kind, self._n_tokens))
+            zone = _zone(name, attributes, parent.zone)
+            if is_wrapper and zone == SIDE:
+                zone = parent.zone if name == "form" else _zone(name, "", parent.zone)
+            if name == "h1" and zone == SIDE:
+                known = self._around_lost_titles
+                known.update(takewhile(lambda element: element not in known, reversed(self._open)))
+            story = parent.story or number * (zone == ARTICLE)
+            self._open.append(Element(name, zone, depth, kind, story, self._n_tokens, number))
             self._open_names[name] += 1
 
-    def _close(self, name: str) -> None:
+    def _close(self, number: int, name: str) -> None:
         depth = len(self._open)
         if self._open_names.get(name):
             depth = next(at for at in reversed(range(depth)) if self._open[at].name == name)
         if name in _BLOCKS or depth <= self._open[-1].block_depth:
             self._end_block(f"</{name}>")
         while len(self._open) > depth:
-            self._open[-1].stop = self._n_tokens
+            self._open[-1].stop, self._open[-1].closed = self._n_tokens, number
             self._open_names[self._open.pop().name] -= 1
 
 
@@ -141,7 +172,8 @@ def _zone(name: str, attributes: str, outer: int) -> int:
     """The zone of an element inside one of the zone ``outer``."""
     if name == "main":
         return max(outer, MAIN)
-    if outer == SIDE or name in _SIDE_ELEMENTS or (name == "header" and outer != ARTICLE):
+    is_site_header = name == "header" and outer < MAIN and not _TITLE_HEADER.search(attributes)
+    if outer == SIDE or name in _SIDE_ELEMENTS or is_site_header:
         return SIDE
     if attributes and name not in ("html", "body"):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}

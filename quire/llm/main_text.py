@@ -198,7 +198,9 @@ def _article(blocks: list[Block]) -> list[Block]:
         marked = [block for block in blocks if block.zone >= zone]
         if any(block.tag == "h1" for block in marked) or _TRUST * _size(marked) >= _size(blocks):
             if zone == ARTICLE:
-                return marked
+                # Beside an article element with a title, those without are teasers or comments.
+                titled = {block.story for block in marked if block.tag == "h1"}
+                return [block for block in marked if block.story in titled or not titled]
             blocks = marked
     title = next((at for at, block in enumerate(blocks) if block.tag == "h1"), len(blocks))
     weights, after_title = Counter(), {block.holder for block in blocks[title + 1 : title + 3]}

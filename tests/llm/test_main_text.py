@@ -10,6 +10,7 @@ from quire.llm.main_text import extract_main_text, suffix_array
 from tests.llm.corpora import documents, in_any_order, picked, prose
 
 PAGES = "page_id long, url string, html string"
+PROSE = prose(random.Random(0), 40)
 
 
 def site(rng, host, count, marked):
@@ -50,6 +51,12 @@ def test_the_suffix_array_is_sorted(symbols, depth):
         ("<nav><ul><li>no<li>no</nav></div>yes<form><input>no</form><footer>no", ["yes"]),
         ('<div class="has-sidebar"><header>no</header><article><header><h1>yes', ["yes"]),
         ('cut<a href="', ["cut"]),
+        (f'<form><nav>no</nav><div class="sidebar-left"><h1>yes</h1>{PROSE}<form>no</form>', ["yes", PROSE]),
+        (f'<header><h1>no</h1></header><article class="comments-open"><h1>yes</h1><p>{PROSE}', ["yes", PROSE]),
+        (f"<form><h1>no</h1></form><div class=masthead><h1>no</h1></div>{PROSE}", [PROSE]),
+        (f"<h1>yes</h1><div id=comments><h1>no</h1>{PROSE}", ["yes"]),
+        (f"<aside><h1>no</h1>{PROSE}", []),
+        ("<header class=entry-header><h1>one</header><main><header><h1>two", ["one", "two"]),
     ],
 )
 def test_blocks_of_broken_markup(html, blocks):
@@ -67,6 +74,7 @@ def test_templates_go_and_articles_stay(spark):
         ("http://long.example/", "<div>" * 5000 + long, long),
         (None, f"<h1>Title</h1><div id=s1><p>{lone}</div><div id=s2><p>end<ul><li>it", f"Title\n{lone}\nend\nit"),
         (None, f"<div><p>{lone}</div><div class=x><article><p>a teaser</article></div>", lone),
+        (None, f"<article><h1>Title</h1>{lone}</article><article><h3>Next</h3>a teaser", f"Title\n{lone}"),
         *[(None, f"<p>{lone}", lone), ("no url", f"<p>{lone}<p>more<p><a>a link</a>", f"{lone}\nmore")],
         *[("https://plain.example/null", None, ""), ("https://plain.example/empty", "", "")],
     ]
