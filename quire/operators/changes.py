@@ -41,10 +41,18 @@ def apply_changes(chunks: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def newer_than_stored(table: VersionedTable, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The ``changes``, one per key, that come later in ``order`` than what is stored or deleted under their key."""
+    """The ``changes``, one per key, that come later in ``order`` than what is stored or deleted under their key.
+
+    Stored rows from before the earliest change can overrule none. That bound goes into the scan, which then
+    skips the files of the snapshot and of older batches by their statistics.
+    """
     if not table.exists():
         return changes
-    stored = table.history(broadcast_if_few(changes.select(*key)))
+    least = F.when(F.every(F.isnotnull(order[0])), F.min(order[0]))
+    count, earliest = (column[0].as_py() for column in changes.agg(F.count("*"), least).toArrow().columns)
+    stored = table.history(broadcast_if_few(changes.select(*key), count))
+    if earliest is not None:
+        stored = stored.where(F.col(order[0]) >= earliest)
     known = stored.groupBy(*key).agg(F.max(F.struct(*order)).alias("_known"))
     is_newer = F.coalesce(F.struct(*order) > F.col("_known"), F.lit(True))
     return changes.join(known, list(key), "left").where(is_newer).drop("_known")

@@ -152,6 +152,17 @@ def test_patches_are_folded_without_forgetting_deletions(spark, tmp_path, base_r
     assert table.read().count() == base_rows + 2
 
 
+def test_only_rows_as_late_as_a_change_are_scanned(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.publish(frame(spark, [(1, "a", None), (2, "b", 3), (3, "c", 5)], CHANGE).drop("deleted"))
+    table.upsert(frame(spark, [(4, None, 9, True)], CHANGE), ["id"])
+    newer = newer_than_stored(table, frame(spark, [(n, "new", 5, False) for n in range(1, 5)], CHANGE), ["id"], ["seq"])
+    assert plan_of(newer).count("GreaterThanOrEqual(seq,5)") == plan_of(newer).count("FileScan") == 2
+    assert_rows(newer.select("id"), [(1,), (2,)])
+    undated = frame(spark, [(2, "undated", None, False), (3, "new", 7, False)], CHANGE)
+    assert_rows(newer_than_stored(table, undated, ["id"], ["seq"]).select("id"), [(3,)])
+
+
 def spoil_other_buckets(folder, rows, column):
     """Overwrite the files of every bucket but that of ``rows`` with junk, so that reading them would fail."""
     [bucket] = buckets_of(rows, column, bucket_count(rows.sparkSession))
