@@ -136,10 +136,14 @@ def group_similar(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = Spo
     sets = save(signed.selectExpr(f"{ROW} AS node", "set").join(nodes, "node", "left_semi"), "sets")
     postings = save(_postings(sets, threshold), "postings")
 
-    # Comparing with one member of each list joins a crowd of near copies in linear time.
-    leaders = postings.groupBy("list").agg(F.min("node").alias("root"))
-    roots = connected_components(_verified(skew_join(postings, leaders, ["list"]), sets, threshold))
-    roots = connected_components(roots.unionByName(_verified(_unjoined(postings, roots), sets, threshold)))
+    # The shortest set of a list is the easiest to match. A member that cannot even reach it leaves the list, as
+    # texts that merely share a passage do. Comparing the others with it joins a crowd of copies in linear time.
+    shortest = F.min(F.struct(F.col("length").alias("other_length"), F.col("node").alias("root"))).alias("shortest")
+    leaders = postings.groupBy("list").agg(shortest).select("list", "shortest.*")
+    led = skew_join(postings, leaders, ["list"]).where(_is_enough(F.col("rest"), threshold))
+    led = save(led.drop("other_length"), "led_postings")
+    roots = connected_components(_verified(led, sets, threshold))
+    roots = connected_components(roots.unionByName(_verified(_unjoined(led, roots, threshold), sets, threshold)))
 
     rooted = nodes.join(roots, "node", "left").select("name", F.coalesce("root", "node").alias("root"))
     classes = skew_join(rooted, signed.selectExpr(f"{ROW} AS root", "doc_id AS class_id"), ["root"])
@@ -147,24 +151,37 @@ def group_similar(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = Spo
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """Lists of sets by length partition and rare signature, such that any two similar sets share a list."""
+    """Lists of sets by length partition and rare signature, such that any two similar sets share a list.
+
+    ``rest`` counts a set's signatures from this one on, in order of rarity: the most that it can share with a
+    set that has none of its rarer ones.
+    """
     members = sets.select("node", F.size("set").alias("length"), F.explode("set").alias("signature"))
     by_rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "signature"))
     counted = skew_join(members, members.groupBy("signature").count(), ["signature"]).withColumn("place", by_rarity)
     rarest = counted.where(f"count > 1 AND place <= length - ceil(length * {threshold - _SLACK}D) + 1")
     partition = length_partition(F.col("length"), threshold)
     lists = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
-    return rarest.select("node", F.explode(lists).alias("list"))
+    return rarest.select("node", "length", F.expr("length - place + 1 AS rest"), F.explode(lists).alias("list"))
+
 
+def _is_enough(shared: Column, threshold: float) -> Column:
+    """Whether sets of ``length`` and ``other_length`` would reach the threshold with ``shared`` signatures."""
+    return shared >= (F.col("length") + F.col("other_length") - shared) * (threshold - _SLACK)
 
-def _unjoined(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of a list that lie in different components. Its largest component is never paired with itself."""
-    placed = postings.join(roots, "node", "left").select("list", "node", F.coalesce("root", "node").alias("part"))
-    placed = save(placed, "placed_postings")
+
+def _unjoined(postings: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a list that lie in different components and could be similar (Xiao et al., 2008).
+
+    A list's largest component is never paired with itself.
+    """
+    placed = postings.drop("root").join(roots, "node", "left").withColumn("part", F.coalesce("root", "node"))
+    placed = save(placed.drop("root"), "placed_postings")
     largest = placed.groupBy("list", "part").count().groupBy("list").agg(F.max(F.struct("count", "part")).alias("top"))
     outsiders = skew_join(placed, largest, ["list"]).where("part != top.part")
-    others = outsiders.selectExpr("list", "node AS root", "part AS other_part")
-    return skew_join(placed, others, ["list"]).where("part != other_part")
+    others = outsiders.selectExpr("list", "node AS root", *(f"{c} AS other_{c}" for c in ("part", "length", "rest")))
+    pairs = skew_join(placed, others, ["list"]).where("part != other_part")
+    return pairs.where(_is_enough(F.least("rest", "other_rest"), threshold))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

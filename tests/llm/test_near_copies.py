@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from quire.llm import frames, spotsigs
 from quire.llm.components import connected_components
 from quire.llm.simhash import group_near_copies
 from quire.llm.spotsigs import ANCHORS, STOP_WORDS, SpotSigs, compare_texts, group_similar
@@ -69,10 +70,27 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain, distance
         assert (row["fingerprint"] == row["other_fingerprint"]) == (own == other)
 
 
-@pytest.mark.parametrize("rows", [with_odd_ids(odd_documents() + crowd(80, 60, 6)), []], ids=["odd", "empty"])
-def test_similar_documents_lose_no_link(spark, rows):
+def check_classes(spark, rows):
     rows = corpus_order(rows)
     sets = [spots_of(text) for _, text in rows]
     first = plain.first_in_component(len(rows), lambda a, b: plain.jaccard(sets[a], sets[b]) >= 0.8)
     expected = [(doc_id, rows[f][0]) for (doc_id, _), f in zip(rows, first)]
     assert picked(group_similar(documents(spark, rows)), "doc_id", "class_id") == in_any_order(expected)
+
+
+@pytest.mark.parametrize("rows", [with_odd_ids(odd_documents() + crowd(80, 60, 6)), []], ids=["odd", "empty"])
+def test_similar_documents_lose_no_link(spark, rows):
+    check_classes(spark, rows)
+
+
+def test_texts_that_are_mostly_one_passage_are_not_all_paired(spark, monkeypatch):
+    def note_and_save(rows, label):
+        saved.append((label, frames.save(rows, label)))
+        return saved[-1][1]
+
+    rng, saved = random.Random(4), []
+    monkeypatch.setattr(spotsigs, "save", note_and_save)
+    passage = " ".join(f"the p{n} q{n}" for n in range(100))
+    own = (" ".join(f"the d{number} w{n}" for n in range(rng.randint(10, 25))) for number in range(200))
+    check_classes(spark, [(number, f"{text} {passage}") for number, text in enumerate(own)])
+    assert sum(rows.count() for label, rows in saved if label == "candidate_pairs") < 400
