@@ -7,6 +7,7 @@ saw still shares most of its n-grams, and so of its vector, with the word that i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,12 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import arrays
 from quire.llm.frames import PIECE_BYTES, map_pieces, piecewise, save
 from quire.operators.skew import broadcast_if_few
+from quire.sources.storage import Location
 
 _SHORTEST, _LONGEST = 3, 7
 _BUCKET_BITS = 23
@@ -98,6 +100,18 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.probabilities(self.vocabulary.bags(texts), len(texts))[:, 1])
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new JSON file, so that later corpora are judged alike."""
+        parts = vars(self) | {"buckets": self.vocabulary.buckets, "scale": self.vocabulary.scale}
+        numbers = {name: part.tolist() for name, part in parts.items() if name != "vocabulary"}
+        Location(spark, path).create_text(json.dumps(numbers))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        parts = {name: np.array(numbers) for name, numbers in json.loads(Location(spark, path).read_text()).items()}
+        vocabulary, weights = Vocabulary(parts["buckets"].astype(np.int32), parts["scale"]), parts["weights"]
+        return cls(vocabulary, parts["embeddings"].reshape(-1, len(weights)), weights, parts["bias"])
+
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the texts that ``labels`` marks with ``doc_id`` and ``toxic`` (0 or 1).

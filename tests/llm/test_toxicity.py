@@ -1,8 +1,9 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from quire.llm.toxicity import Training, score_toxicity, train_toxicity
+from quire.llm.toxicity import ToxicityModel, Training, score_toxicity, train_toxicity
 from tests.llm.corpora import documents, odd_documents, picked, prose, with_odd_ids
 
 LABELS = "doc_id long, toxic int"
@@ -39,6 +40,15 @@ def test_a_bounded_fit_does_not_depend_on_partitioning(spark, examples):
     assert first.embeddings.any() and (first.embeddings == second.embeddings).all()
 
 
+@pytest.mark.parametrize("vocabulary", [64, 0])
+def test_a_stored_model_gives_the_same_scores(spark, examples, tmp_path, vocabulary):
+    docs, labels = documents(spark, examples[0]), documents(spark, examples[1], LABELS)
+    model, path = train_toxicity(docs, labels, Training(vocabulary=vocabulary, steps=50)), f"{tmp_path}/model.json"
+    model.write(spark, path)
+    texts = pa.array([text for _, text in examples[0]])
+    assert ToxicityModel.read(spark, path).scores(texts) == model.scores(texts)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_toxic_labels_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "some words"), (2, None)])
