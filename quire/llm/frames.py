@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import pieces, sizes_of
 from quire.operators.skew import broadcast_rows, skew_join
 from quire.session import session_settings
 from quire.sources.storage import new_folder, unique_name
+from quire.sources.versioned import VersionedTable
 
 # A number that tells the rows of a table apart, and orders them like their ids.
 ROW = "_quire_row"
@@ -20,6 +21,11 @@ ROW = "_quire_row"
 # Text is worked on in pieces of this size, since the arrays made from it are many times larger.
 PIECE_BYTES = 2**20
 
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def save(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them from there.
@@ -27,11 +33,23 @@ def save(rows: DataFrame, label: str) -> DataFrame:
     The table outlives any executor, so the shuffle files that led to it are released at once.
     """
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, label)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression="zstd")
+    with session_settings(spark, _WHILE_SAVING):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_once(spark: SparkSession, folder: str, source: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table in ``folder``, which is made from ``source`` unless an earlier run finished that."""
+    table = VersionedTable(spark, folder)
+    if not table.exists():
+        rows = make()
+        with session_settings(spark, _WHILE_SAVING):
+            table.publish(rows, source=source)
+    if (earlier := table.properties().get("source")) != source:
+        raise ValueError(f"{folder} was made from {earlier}, not from {source}")
+    return table.read()
+
+
 def with_row_numbers(docs: DataFrame) -> DataFrame:
     """Add :data:`ROW`. Unless ids are null or repeated it is the id, and no text has to move."""
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
