@@ -7,17 +7,20 @@ counts as empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.bpe import BytePairTokenizer, round_trip
 from quire.llm.decontamination import find_contamination
-from quire.llm.frames import save
+from quire.llm.frames import save_once
 from quire.llm.jobs import BYTE_TOKENIZER, learn_toxicity, read_table, token_digests
 from quire.llm.simhash import without_near_copies
 from quire.llm.suffix_array import remove_repeated_bytes
 from quire.llm.tokenizing import tokenizer_path
 from quire.llm.toxicity import score_toxicity
+from quire.sources.storage import new_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,9 +66,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, writing each result as Parquet to shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, writing each result as Parquet below ``out``.
+
+    By default that is a new folder in shared storage. With the ``out`` of a run that stopped, the stages that
+    it finished are read and not computed again. One that was made from another ``sf_dir`` is refused.
+    """
+    docs, out = read_table(spark, sf_dir, "documents"), out or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name)
+        docs = save_once(spark, f"{out}/{name}", str(sf_dir), partial(stage, spark, docs, sf_dir))
     return docs
