@@ -116,6 +116,25 @@ def test_the_pipeline_removes_the_planted_cases_and_nothing_else(spark, planted)
     assert_rows(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256", "ids"), expected)
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, planted, tiny_data_dir, tmp_path, monkeypatch):
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        return docs.where(f"assert_true({calls.count('second')} > 1, 'outage') IS NULL").select("doc_id")
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="outage"):
+        corpus_pipeline.run(spark, planted[0], str(tmp_path))
+    assert_rows(corpus_pipeline.run(spark, planted[0], str(tmp_path)), [(0,), (1,), (2,)])
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, tiny_data_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_and_empty_tables(spark, planted, name, stage):
     clean = (123_456, prose(random.Random(10), 200), "en", None, None)
