@@ -13,11 +13,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quire.llm import jobs
+from quire.llm import jobs, jobs_sql
 from quire.llm.tokenizing import tokenizer_path
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_documents, prose, with_odd_ids
-from tests.support import arrow_table, assert_rows, dicts, table_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, dicts, table_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -59,7 +59,8 @@ def test_find_near_copies(spark, data_dir, rows):
 def test_find_benchmark_leaks(spark, data_dir, rows):
     found = plain.contamination(rows, [tuple(row.values()) for row in table_rows(data_dir, "benchmark")], 10)
     expected = [(*counts, len(ids), digest(",".join(sorted(map(str, ids)))), hit) for *counts, ids, hit in found]
-    assert_rows(jobs.find_benchmark_leaks(spark, data_dir), expected)
+    assert_rows(leaks := jobs.find_benchmark_leaks(spark, data_dir), expected)
+    assert_matches_sql(leaks, jobs_sql.BENCHMARK_LEAKS, data_dir)
 
 
 def test_extract_articles(spark, data_dir):
@@ -79,7 +80,8 @@ def test_cut_repeated_bytes(spark, data_dir, rows):
 
 def test_cut_repeated_words(spark, data_dir, rows):
     expected = [(*counts, digest(kept)) for *counts, kept in plain.without_repeated_words(rows, 20)]
-    assert_rows(jobs.cut_repeated_words(spark, data_dir), expected)
+    assert_rows(cut := jobs.cut_repeated_words(spark, data_dir), expected)
+    assert_matches_sql(cut, jobs_sql.FIRST_OCCURRENCES, data_dir)
 
 
 def test_rate_toxicity_on_held_out_labels(spark, data_dir, rows):
