@@ -28,7 +28,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _NO_MERGE = np.iinfo(np.int32).max
 # Larger pieces repeat fewer words, and need more memory.
-_PIECE_BYTES = 4 * 2**20
+_PIECE_BYTES = 2 * 2**20
 
 
 def encode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
