@@ -87,25 +87,26 @@ def generate(prompts: DataFrame, chat_model: ChatModel, *, keep_outage: bool = F
     def reply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = PacedModel(chat_model)
         for columns in batches:
-            yield _reply_all(model, list(map(Prompt, *(column.to_pylist() for column in columns))), keep_outage)
+            yield _reply_all(model, columns, keep_outage)
 
     result = reply.asNondeterministic()("prompt", F.expr("coalesce(question, '')"), "context")
     return _with_fields(for_model(prompts, chat_model), result, ["reply", "error", "retryable"])
 
 
-def _reply_all(model: PacedModel, prompts: Sequence[Prompt], keep_outage: bool) -> pa.StructArray:
-    replies, failures = [None] * len(prompts), [None] * len(prompts)
+def _reply_all(model: PacedModel, columns: Sequence[pa.Array], keep_outage: bool) -> pa.StructArray:
+    """Each prompt becomes Python text only for its own call, as a whole batch of them is large."""
+    replies, failures = [None] * len(columns[0]), [None] * len(columns[0])
 
     def ask(row: int) -> None:
         try:
-            text = model(prompts[row])
+            text = model(Prompt(*(column[row].as_py() for column in columns)))
             replies[row] = None if text is None else text.encode(errors="replace")
         except Exception as error:
             if isinstance(error, ModelUnavailable) and not keep_outage:
                 raise
             failures[row] = error
 
-    model.for_each(ask, range(len(prompts)))
+    model.for_each(ask, range(len(replies)))
     return _with_failures({"reply": pa.array(replies, pa.string())}, failures)
 
 

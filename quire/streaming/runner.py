@@ -25,6 +25,8 @@ STATE_ON_DISK = {
 _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": _STREAMING + "checkpointing.FileSystemBasedCheckpointFileManager"
 }
+# By default, Spark hands a Python worker up to 64 MiB of long prompts at once, and the worker keeps that memory.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def write_exactly_once(
@@ -49,7 +51,8 @@ def write_exactly_once(
         receipt = f"last_batch_of_{stream_id}"
         if table.properties().get(receipt, -1) < batch_id:
             # Spark turns adaptive execution off for stateful streams, but what follows is a batch job.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            settings = {"spark.sql.adaptive.enabled": "true"} | _unless_set(batch.sparkSession, _SMALL_ARROW_BATCHES)
+            with session_settings(batch.sparkSession, settings):
                 apply(batch, {receipt: batch_id})
 
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)

@@ -4,6 +4,7 @@ import shutil
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from quire.operators.chain import Chain
@@ -16,7 +17,7 @@ from quire.sources.tables import SCHEMAS, STORED_MODEL
 from quire.sources.versioned import VersionedTable
 from quire.streaming.corpus import chunk_uploads, index_uploads, sync_index
 from quire.streaming.endpoint import answer_requests, track_traffic, track_visits
-from quire.streaming.runner import run_available
+from quire.streaming.runner import run_available, write_exactly_once
 from tests.fakes import CallLog, EchoChat, LoggingEmbedder
 from tests.odd_tables import START
 from tests.support import assert_matches_sql, assert_rows, frame, table_rows
@@ -68,6 +69,20 @@ def test_each_request_is_answered_once(spark, tmp_path, deliver):
     assert calls.texts() == ["a: leave rules", "b: leave rules"] and answers.latest_version() == 2
 
 
+def test_a_stream_hands_long_texts_to_python_a_few_megabytes_at_a_time(spark, tmp_path, deliver):
+    def sizes(batches):
+        return (pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def apply(batch, receipt):
+        texts = batch.selectExpr("explode(sequence(1, 3000)) AS n").selectExpr("rpad(string(n), 10000, 'x') AS text")
+        table.append(texts.mapInArrow(sizes, "n_rows bigint, n_bytes bigint"), **receipt)
+
+    table = VersionedTable(spark, f"{tmp_path}/sizes")
+    deliver(lambda stream, folder: write_exactly_once(stream, table, folder, apply), "chat_requests", [request(1)])
+    n_rows, largest = table.read().selectExpr("sum(n_rows)", "max(n_bytes)").first()
+    assert n_rows == 3000 and largest < 5 * 2**20
+
+
 def test_traffic_counts_nothing_twice(spark, tmp_path, deliver):
     traffic = VersionedTable(spark, f"{tmp_path}/traffic")
     sink = partial(track_traffic, traffic=traffic)
