@@ -23,6 +23,8 @@ from quire.operators.skew import broadcast_if_few, is_among
 from quire.sources.storage import materialize
 
 _BLOCK_BYTES = 16 * 2**20
+# Scoring makes several double-precision copies of its items, so wide ones are streamed in pieces of this size.
+_PIECE_BYTES = 2**22
 _MAX_TASKS = 100_000
 
 
@@ -63,6 +65,8 @@ class BlockJoin:
         elif self.within:
             items = items.where(is_among(self.within, keys.to_pylist()))
         shared = items.sparkSession.sparkContext.broadcast(queries.combine_chunks())
+        # Every piece yields hits for all queries, so it has no fewer rows than they do.
+        piece_rows = max(1, _PIECE_BYTES // self.row_bytes, len(queries))
 
         def by_key(table: pa.Table) -> dict[int, pa.Table]:
             if keys is None:
@@ -74,8 +78,8 @@ class BlockJoin:
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             query_blocks = by_key(shared.value)
-            for batch in batches:
-                for code, item_block in by_key(pa.Table.from_batches([batch])).items():
+            for piece in (batch[at : at + piece_rows] for batch in batches for at in range(0, len(batch), piece_rows)):
+                for code, item_block in by_key(pa.Table.from_batches([piece])).items():
                     yield from self.matcher(query_blocks[code], item_block)
 
         return items.mapInArrow(match, self.schema)

@@ -23,6 +23,10 @@ from quire.models.base import (
 
 # Starts the error of a row that got no result because the model was down.
 OUTAGE = "model unavailable: "
+# A task holds about this many vector elements before it passes them on.
+_PIECE_VALUES = 2**20
+# A piece ends by waiting for its slowest call, so it has at least this many turns of calls to an endpoint.
+_PIECE_TURNS = 8
 
 
 def for_model(rows: DataFrame, model: Embedder | ChatModel) -> DataFrame:
@@ -41,8 +45,7 @@ def embed_text(rows: DataFrame, column: str, embedder: Embedder, *, keep_failure
     @F.arrow_udf("embedding array<float>, norm double, error string, retryable boolean")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = PacedModel(embedder)
-        for batch in batches:
-            texts = batch.to_pylist()
+        for texts in _text_pieces(batches, embedder):
             matrix, failures = _embed_all(model, embedder, texts, keep_failures)
             missing = np.array([not text or bool(failure) for text, failure in zip(texts, failures)], bool)
             offsets = np.arange(len(texts) + 1, dtype=np.int32) * embedder.dim
@@ -110,26 +113,38 @@ def _reply_all(model: PacedModel, columns: Sequence[pa.Array], keep_outage: bool
     return _with_failures({"reply": pa.array(replies, pa.string())}, failures)
 
 
+def _text_pieces(batches: Iterator[pa.Array], embedder: Embedder) -> Iterator[list[str | None]]:
+    """The texts in pieces whose vectors take little memory. Spark sizes its batches by the texts alone."""
+    limits, step = limits_of(embedder), max(1, _PIECE_VALUES // embedder.dim)
+    if limits.max_tasks or limits.concurrent_calls > 1:
+        at_once = limits.batch_size * limits.concurrent_calls
+        step = max(step // at_once, _PIECE_TURNS) * at_once
+    return (batch[start : start + step].to_pylist() for batch in batches for start in range(0, len(batch), step))
+
+
 def _embed_all(
     model: PacedModel, embedder: Embedder, texts: Sequence[str | None], keep_failures: bool
 ) -> tuple[np.ndarray, list[Exception | None]]:
     matrix, failures = np.zeros((len(texts), embedder.dim), np.float32), [None] * len(texts)
 
-    def embed(rows: list[int]) -> None:
-        try:
-            vectors = model([texts[row] for row in rows])
-        except Exception as error:
-            if isinstance(error, ModelRefusal) and len(rows) > 1:
-                # Halve a refused batch until the text to blame stands alone.
-                embed(rows[: len(rows) // 2])
-                embed(rows[len(rows) // 2 :])
-            elif keep_failures:
-                for row in rows:
-                    failures[row] = error
+    def embed(batch: list[int]) -> None:
+        # Calling itself would put this function in a reference cycle, which keeps every matrix until a collection.
+        pending = [batch]
+        while pending:
+            rows = pending.pop()
+            try:
+                vectors = model([texts[row] for row in rows])
+            except Exception as error:
+                if isinstance(error, ModelRefusal) and len(rows) > 1:
+                    # Halve a refused batch until the text to blame stands alone.
+                    pending += [rows[len(rows) // 2 :], rows[: len(rows) // 2]]
+                elif keep_failures:
+                    for row in rows:
+                        failures[row] = error
+                else:
+                    raise
             else:
-                raise
-        else:
-            matrix[rows] = _checked(vectors, len(rows), embedder)
+                matrix[rows] = _checked(vectors, len(rows), embedder)
 
     wanted = (row for row, text in enumerate(texts) if text)
     batches = limits_of(embedder).batches([text for text in texts if text])

@@ -1,5 +1,7 @@
 """Calling models: batches, pacing, retries, hosted clients and saved results."""
 
+import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 from quire.models.base import Limits, ModelError, ModelUnavailable, PacedModel, Prompt
 from quire.models.hosted import HOSTED_LIMITS, Endpoint, HostedChat, HostedEmbedder, configured_model
 from quire.models.offline import ExtractiveChat, HashingEmbedder
-from quire.operators.inference import embed_text, generate
+from quire.operators.inference import _embed_all, embed_text, generate
 from quire.operators.saved_calls import embed_saved, generate_saved
 from quire.plans import hosted
 from quire.plans.answers_sql import REPLAYED_ANSWERS
@@ -163,3 +165,25 @@ def test_the_hosted_chain_embeds_both_sides_once_across_runs(spark, tiny_data_di
         assert_matches_sql(answers.select("request_id", "answer", "sources"), sql, tiny_data_dir)
         embedded.append(calls.texts())
     assert embedded[0] == embedded[1] and {row.question for row in answers.collect()} < set(embedded[0])
+
+
+def test_wide_vectors_are_embedded_a_few_megabytes_at_a_time(spark, tmp_path):
+    calls, values = CallLog(tmp_path / "calls"), [None, "", *(f"text {number}" for number in range(1500))]
+
+    class WideEmbedder(HashingEmbedder):
+        def load(self):
+            return lambda batch: calls.add(batch) or self._embed(batch)
+
+    embedded = embed_text(texts(spark, values).coalesce(1), "text", WideEmbedder(2048)).select("text", "norm")
+    norms = np.linalg.norm(HashingEmbedder(2048).load()(values[2:]), axis=1).tolist()
+    assert_rows(embedded, zip(values, [None, None, *norms]))
+    assert max(map(len, calls.entries())) * 2048 * 4 <= 4 * 2**20
+
+
+def test_the_vectors_of_a_batch_are_freed_without_the_garbage_collector():
+    gc.disable()
+    try:
+        vectors = weakref.ref(_embed_all(PacedModel(HashingEmbedder()), HashingEmbedder(), ["text"], False)[0])
+        assert vectors() is None
+    finally:
+        gc.enable()

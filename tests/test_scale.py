@@ -144,3 +144,12 @@ def test_tiled_and_broadcast_searches_make_the_same_model_calls(spark, odd_data_
         with session_settings(spark, {"spark.quire.blockRows": rows}):
             searches.search_plain_documents(spark, odd_data_dir, embedder=LoggingEmbedder(calls)).collect()
     assert logs["8"].texts() == logs["1000"].texts()
+
+
+def test_a_few_queries_meet_wide_items_a_few_megabytes_at_a_time(spark):
+    def sizes(queries, items):
+        return [pa.record_batch({"items": [len(items)]})]
+
+    join = BlockJoin(sizes, StructType.fromDDL("items bigint"), ["id"], ["id"], row_bytes=4096)
+    pieces = np.array(tuples(join.run(spark.range(10), spark.range(N_ROWS, numPartitions=1))))
+    assert pieces.sum() == N_ROWS and pieces.max() * 4096 <= 4 * 2**20
