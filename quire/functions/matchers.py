@@ -135,8 +135,7 @@ class CosineMatcher:
             # The k-th highest of the maxima of some parts of a row is at most the row's k-th best score.
             parts = rough[:, : n_columns - n_columns % n_parts].reshape(n_rows, -1, n_parts)
             bar = np.maximum(np.partition(parts.max(axis=1), -k, axis=1)[:, -k], -1)
-        slack = np.float32((self.dim + 4) * 2.0**-23 + 2 / MILLION)
-        may_win = (rough >= (bar - slack)[:, None]).any(axis=0)
+        may_win = (rough >= (bar - _rough_error(self.dim))[:, None]).any(axis=0)
         return np.flatnonzero(may_win) if may_win.any() else np.arange(1)
 
 
@@ -185,6 +184,13 @@ def slices(n_queries: int, n_items: int) -> Iterator[slice]:
     return (slice(start, min(start + step, n_queries)) for start in range(0, n_queries, step))
 
 
+def may_reach(units: np.ndarray, bars: np.ndarray, items: pa.Table) -> np.ndarray:
+    """Marks the single-precision ``units`` for which some item may score their bar or more."""
+    right = to_unit_matrix(items["embedding"], units.shape[1]).astype(np.float32)
+    best = [(right @ units[some].T).max(axis=0) for some in slices(len(units), len(right))]
+    return np.concatenate([np.zeros(0), *best]) >= bars - _rough_error(units.shape[1])
+
+
 def best_cells(scores: np.ndarray, wanted: np.ndarray, groups: np.ndarray | None = None) -> Pairs:
     """The ``wanted[row]`` highest finite scores of each row, best first. Overwrites ``scores``.
 
@@ -202,6 +208,11 @@ def best_cells(scores: np.ndarray, wanted: np.ndarray, groups: np.ndarray | None
     return np.nonzero(keep)[0], columns[keep], values[keep]
 
 
+def _rough_error(dim: int) -> np.float32:
+    """The most by which a single-precision cosine differs from the rounded score."""
+    return np.float32((dim + 4) * 2.0**-23 + 2 / MILLION)
+
+
 def _paired(queries: pa.Table, items: pa.Table, found: Sequence[Pairs]) -> list[pa.RecordBatch]:
     rows, columns, scores = (np.concatenate(part) for part in zip(*found))
     arrays = [*queries.take(rows).columns, *items.take(columns).columns, from_millionths(scores)]

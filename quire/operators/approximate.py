@@ -8,13 +8,17 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quire.functions.matchers import slices
+from quire.functions.matchers import CosineMatcher, may_reach, slices
 from quire.functions.vectors import MILLION, to_unit_matrix
+from quire.operators.blocks import split_by_key
 from quire.operators.clustering import Centroids, assign_lists, k_means, probe_lists
 from quire.operators.search import VectorSearch
+from quire.operators.shards import Shards
 from quire.operators.skew import top_per_key
 from quire.sources.storage import materialize
 
@@ -50,31 +54,92 @@ def search_approximately(
     hits = materialize(search.in_lists(first, entries, k))
     started = queries.join(first.groupBy(ids).agg(F.collect_list("list_id").alias("_probed")), ids)
     started = started.join(hits.where(f"rank = {k}").select(*ids, F.col("score").alias("_bar")), ids, "left")
-    further = _lists_within_reach(started, centroids, 1.25 / math.sqrt(search.dim) if reach is None else reach)
-    return search.ranked(hits.unionByName(search.in_lists(further, entries, k)).drop("rank"), k)
+    reach, hits = 1.25 / math.sqrt(search.dim) if reach is None else reach, hits.drop("rank")
+    further = _further_hits(search, started, entries, centroids, reach, k, hits.schema)
+    return search.ranked(hits.unionByName(further), k)
 
 
-def _lists_within_reach(queries: DataFrame, centroids: Centroids, reach: float) -> DataFrame:
-    """One row per query and ``list_id`` not yet ``_probed`` that may hold an item scoring ``_bar`` or more."""
+def _further_hits(
+    search: VectorSearch,
+    queries: DataFrame,
+    entries: DataFrame,
+    centroids: Centroids,
+    reach: float,
+    k: int,
+    schema: StructType,
+) -> DataFrame:
+    """Per query and shard, the ``k`` best hits of ``_bar`` or more in the lists within reach and not yet ``_probed``.
+
+    A query reaches more lists the larger the index is, so they are never rows: each task works out its own.
+    """
+    shards, shared = Shards.of(entries, centroids), queries.sparkSession.sparkContext.broadcast(centroids.matrix)
+    ids, within, columns = list(search.query_id), search.within, schema.names
+    item_fields = [name for name in columns if name not in (*ids, "score")]
+    matcher = CosineMatcher(search.dim, [*ids, "_row", "_bar"], item_fields, search.item_id, search.allow, k)
+
+    def match(asking: pa.Table, lists: dict[int, pa.Table]) -> list[pa.RecordBatch]:
+        units, bars = to_unit_matrix(asking["embedding"], matcher.dim), asking["_bar"].to_numpy()
+        closest, centres = shared.value[asking["_closest"].to_numpy()], shared.value[list(lists)]
+        parts = slices(len(units), len(lists))
+        is_open = np.vstack([_within_reach(units[some], bars[some], closest[some], centres, reach) for some in parts])
+        probed, units = asking["_probed"].combine_chunks(), units.astype(np.float32)
+        probers, probed = probed.value_parent_indices().to_numpy(), probed.flatten().to_numpy()
+        asking, found = asking.drop_columns("_probed").append_column("_row", pa.array(np.arange(len(asking)))), []
+        for (list_id, items), wanted in zip(lists.items(), is_open.T):
+            wanted[probers[probed == list_id]] = False
+            hopeful = asking.take(np.flatnonzero(wanted)[may_reach(units[wanted], bars[wanted], items)])
+            keys = pc.unique(hopeful[within]).drop_null() if within else None
+            query_blocks, item_blocks = (split_by_key(side, within, keys) for side in (hopeful, items))
+            for code in query_blocks.keys() & item_blocks.keys():
+                for pairs in matcher(query_blocks[code], item_blocks[code]):
+                    found.append(pairs.filter(pc.greater_equal(pairs["score"], pairs["_bar"])))
+            if sum(map(len, found)) > 4 * k * len(asking):
+                found = _best_per_row(found, matcher.item_id, k).to_batches()
+        return _best_per_row(found, matcher.item_id, k).select(columns).to_batches() if found else []
+
+    visits = _visits(queries.fillna({"_bar": -1.0}), centroids, shards, reach)
+    return shards.join(visits, entries, match, schema, ids, search.item_id)
+
+
+def _visits(queries: DataFrame, centroids: Centroids, shards: Shards, reach: float) -> DataFrame:
+    """One row per query and ``_shard`` with a list within its reach. ``_closest`` is the query's closest list."""
     shared = queries.sparkSession.sparkContext.broadcast(centroids.matrix)
 
-    @F.arrow_udf("array<bigint>")
-    def open_lists(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
-        matrix, found, rounding = shared.value, [], 2 / MILLION
-        units = to_unit_matrix(embeddings, matrix.shape[1])
-        cosines = np.maximum(bars.fill_null(0).to_numpy() - rounding, 0)[:, None]
+    @F.arrow_udf("_closest bigint, _place bigint, _shards array<bigint>")
+    def route(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
+        matrix, bars, found = shared.value, bars.to_numpy(), []
+        units, centres = to_unit_matrix(embeddings, matrix.shape[1]), matrix[shards.lists]
+        closest, places = np.empty(len(units), np.int64), np.zeros(len(matrix), np.int64)
+        places[shards.lists] = np.arange(len(centres))
         for rows in slices(len(units), len(matrix)):
-            scores = units[rows] @ matrix.T
-            # A list's members lie beyond the plane halfway between its centroid and the query's closest.
-            apart = np.sqrt(np.maximum(2 - 2 * matrix[scores.argmax(axis=1)] @ matrix.T, 0))
-            behind = scores.max(axis=1, keepdims=True) - scores
-            is_open = behind * cosines[rows] <= reach * np.sqrt(1 - cosines[rows] ** 2) * apart + rounding
-            found += map(np.flatnonzero, is_open)
-        return pa.array(found, pa.list_(pa.int64()))
-
-    lists = F.array_except(open_lists.asNondeterministic()("embedding", "_bar"), "_probed")
-    listed = materialize(queries.withColumn("_lists", lists).drop("_probed", "_bar"))
-    return listed.withColumn("list_id", F.explode("_lists")).drop("_lists")
+            closest[rows] = (units[rows] @ matrix.T).argmax(axis=1)
+            is_open = _within_reach(units[rows], bars[rows], matrix[closest[rows]], centres, reach)
+            found += map(np.flatnonzero, shards.holding(is_open))
+        fields = [closest, places[closest], pa.array(found, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["_closest", "_place", "_shards"])
+
+    routed = materialize(queries.withColumn("_route", route.asNondeterministic()("embedding", "_bar")))
+    return routed.select(*queries.columns, "_route.*").withColumn("_shard", F.explode("_shards")).drop("_shards")
+
+
+def _within_reach(
+    units: np.ndarray, bars: np.ndarray, closest: np.ndarray, centres: np.ndarray, reach: float
+) -> np.ndarray:
+    """For each query and each of ``centres``, whether that list may hold an item scoring the query's bar or more."""
+    rounding = 2 / MILLION
+    cosines = np.maximum(bars - rounding, 0)[:, None]
+    # A list's members lie beyond the plane halfway between its centroid and the query's closest.
+    apart = np.sqrt(np.maximum(2 - 2 * closest @ centres.T, 0))
+    behind = np.einsum("ij,ij->i", units, closest)[:, None] - units @ centres.T
+    return behind * cosines <= reach * np.sqrt(1 - cosines**2) * apart + rounding
+
+
+def _best_per_row(found: Sequence[pa.RecordBatch], item_id: Sequence[str], k: int) -> pa.Table:
+    """The ``k`` best of the scored pairs of each ``_row``."""
+    order = [("_row", "ascending"), ("score", "descending"), *((name, "ascending") for name in item_id)]
+    pairs = pa.Table.from_batches(found).combine_chunks().sort_by(order, null_placement="at_start")
+    rows = pairs["_row"].to_numpy()
+    return pairs.filter(np.arange(len(rows)) - np.searchsorted(rows, rows) < k)
 
 
 def probe_recall(

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,21 @@ _PIECE_BYTES = 2**22
 _MAX_TASKS = 100_000
 
 
+def rows_per_block(spark: SparkSession, row_bytes: int) -> int:
+    """The most rows of this width in one block."""
+    return max(1, min(int(spark.conf.get("spark.quire.blockRows", "16384")), _BLOCK_BYTES // row_bytes))
+
+
+def split_by_key(table: pa.Table, column: str | None, keys: pa.Array | None) -> dict[int, pa.Table]:
+    """The rows for each of ``keys`` that occurs in ``column``, by its position. Without keys, all are one part."""
+    if keys is None:
+        return {0: table} if len(table) else {}
+    codes = pc.index_in(table[column], keys).fill_null(-1).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    bounds, table = np.searchsorted(codes[order], np.arange(len(keys) + 1)), table.take(order)
+    return {code: table[bounds[code] : bounds[code + 1]] for code in np.flatnonzero(np.diff(bounds))}
+
+
 @dataclass(frozen=True)
 class BlockJoin:
     """Runs ``matcher(query_block, item_block)`` so that each query meets each item exactly once.
@@ -49,8 +64,7 @@ class BlockJoin:
 
         The items are computed once. Many queries are computed twice, so materialise costly ones first.
         """
-        most_rows = int(queries.sparkSession.conf.get("spark.quire.blockRows", "16384"))
-        block_rows = max(1, min(most_rows, _BLOCK_BYTES // self.row_bytes))
+        block_rows = rows_per_block(queries.sparkSession, self.row_bytes)
         if self.within:
             queries, items = queries.where(F.isnotnull(self.within)), items.where(F.isnotnull(self.within))
         head = queries.limit(block_rows + 1).toArrow()
@@ -68,18 +82,10 @@ class BlockJoin:
         # Every piece yields hits for all queries, so it has no fewer rows than they do.
         piece_rows = max(1, _PIECE_BYTES // self.row_bytes, len(queries))
 
-        def by_key(table: pa.Table) -> dict[int, pa.Table]:
-            if keys is None:
-                return {0: table} if len(table) else {}
-            codes = pc.index_in(table[self.within], keys).fill_null(-1).to_numpy()
-            order = np.argsort(codes, kind="stable")
-            bounds, table = np.searchsorted(codes[order], np.arange(len(keys) + 1)), table.take(order)
-            return {code: table[bounds[code] : bounds[code + 1]] for code in np.flatnonzero(np.diff(bounds))}
-
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_blocks = by_key(shared.value)
+            query_blocks = split_by_key(shared.value, self.within, keys)
             for piece in (batch[at : at + piece_rows] for batch in batches for at in range(0, len(batch), piece_rows)):
-                for code, item_block in by_key(pa.Table.from_batches([piece])).items():
+                for code, item_block in split_by_key(pa.Table.from_batches([piece]), self.within, keys).items():
                     yield from self.matcher(query_blocks[code], item_block)
 
         return items.mapInArrow(match, self.schema)

@@ -18,6 +18,7 @@ from quire.operators.skew import has_hot_key, number_rows, skew_join
 from quire.plans import chunks, searches
 from quire.plans.searches_sql import NEAREST_CHUNKS
 from quire.session import session_settings
+from quire.sources.storage import unique_name
 from quire.sources.tables import load_tables
 from tests.fakes import CallLog, LoggingEmbedder
 from tests.support import assert_matches_sql, assert_rows, plan_of, tuples
@@ -34,6 +35,20 @@ def fullest_task(rows):
     return max(count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count()))
 
 
+def rows_shuffled(spark, action):
+    """The number of rows that all stages of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, unique_name("counted")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, split_everything):
     lookup = spark.range(0, N_ROWS, 2).selectExpr("id AS key", "-id AS value")
     salted, plain = skew_join(skewed(spark), lookup, ["key"], "left"), skewed(spark).join(lookup, "key", "left")
@@ -92,6 +107,29 @@ def test_approximate_search_tunes_itself_to_the_data(spark, shape):
     assert np.mean([score >= third_best[query] - 1e-6 for query, _, score, _ in hits]) >= 0.9
 
 
+def test_a_query_is_not_shuffled_once_for_every_list_that_it_reaches(spark):
+    vectors, n_shards = np.random.default_rng(0).normal(size=(3000, 16)), spark.sparkContext.defaultParallelism
+    rows = spark.createDataFrame(pa.table({"id": range(3000), "embedding": to_vectors(vectors)}))
+    search, queries = VectorSearch(16, ["query"], ["id"]), rows.toDF("query", "embedding")
+    expected = tuples(search.exact(queries, rows, 3))
+
+    def run():
+        assert_rows(search_approximately(search, queries, rows, 3, reach=1, n_lists=300), expected)
+
+    # A shard takes a query, at most one copy of an item for it, and returns three hits. The rest is clustering.
+    assert rows_shuffled(spark, run) < len(vectors) * (5 * n_shards + 200)
+
+
+def test_lists_that_span_shards_are_searched_whole_and_within_their_folder(spark):
+    vectors, folders = np.random.default_rng(0).normal(size=(600, 8)), [None, "a", "b", "a"] * 149 + ["rare"] * 4
+    rows = spark.createDataFrame(pa.table({"id": range(600), "folder": folders, "embedding": to_vectors(vectors)}))
+    search = VectorSearch(8, ["query"], ["id"], carry=["folder"], within="folder")
+    queries = rows.withColumnRenamed("id", "query")
+    with session_settings(spark, {"spark.quire.blockRows": "300"}):
+        hits = search_approximately(search, queries, rows, reach=1, n_lists=5)
+    assert_rows(hits, tuples(search.exact(queries, rows)))
+
+
 def test_a_search_ignores_unusable_vectors_by_itself(spark, odd_data_dir):
     hits = VectorSearch(64).exact(*load_tables(spark, odd_data_dir, "eval_questions", "source_chunks"))
     assert_matches_sql(hits.select("question_id", "rank", "chunk_id", "score"), NEAREST_CHUNKS, odd_data_dir)
