@@ -36,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated string of 400 bytes out of the texts, and drop the documents that were nothing else."""
-    cut, changed = remove_repeated_bytes(docs.select(COLUMNS)), F.col("n_removed") > 0
+    """Cut every repeated passage of 400 bytes or of over 50 words, and drop the documents that were nothing else."""
+    cut, changed = remove_repeated_bytes(docs.select(COLUMNS), min_words=51), F.col("n_removed") > 0
     updates = {
         "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text")),
         "n_chars": F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars")),

@@ -10,6 +10,8 @@ a string. No repeat is lost:
    a repeated string are sure to share.
 3. The suffixes that still tie form the intervals of the array in which all repeats lie. Comparing the
    text around them gives each repeat's ends to the byte.
+
+Repeated runs of words are found by the same steps, over texts in which each word is a code of fixed width.
 """
 
 from __future__ import annotations
@@ -42,12 +44,16 @@ from quire.llm.ranking import rank_ties
 
 # In periodic text every period is an anchor. Ranking stops at this many, and leaves the rest to the comparison.
 _MAX_DEPTH = 8
+_CODE_BYTES = 8
+_RUNS = "_quire_runs"
 _DIGEST = ["digest_high", "digest_low"]
 _SPAN = f"{ROW} long, start long, stop long"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary, kept_text string"
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, *, compare_rows: int = 500) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, *, min_words: int | None = None, compare_rows: int = 500
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, the first too. They may overlap or lie in one document, but never cross two. Adds
@@ -55,16 +61,26 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, *, compare_rows
     also lacks any character that was cut in two. A null, empty or short text loses nothing. A repeated
     row is a copy, and null ids and clashing columns follow :mod:`quire.llm`.
 
+    With ``min_words``, a run of that many words that also starts anywhere else goes too, however few its
+    bytes, from its first word to its last. Words are split at ASCII white space, which may differ between
+    the copies. Both kinds of repeat are judged on the input.
+
     A task compares about ``compare_rows`` tied suffixes at a time; the result does not depend on that.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    sampling, docs = _Sampling(min_bytes), with_row_numbers(docs)
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
+    samplings, docs = {"spans": _Sampling(min_bytes)}, with_row_numbers(docs)
+    if min_words:
+        samplings[_RUNS] = _WordSampling(min_words * _CODE_BYTES)
     texts = docs.select(ROW, "text")
-    suffixes = map_pieces(texts, sampling.suffixes, f"{ROW} long, anchor int, depth int, head long")
-    spans = _exact_spans(texts, _double_prefixes(suffixes), sampling, compare_rows)
-    found = save(spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
-    return with_fields(attach(docs, found), piecewise(_cut, _RESULT)("text", "spans")).drop(ROW)
+    for name, sampling in samplings.items():
+        suffixes = map_pieces(texts, sampling.suffixes, f"{ROW} long, anchor int, depth int, head long")
+        spans = _exact_spans(texts, _double_prefixes(suffixes), sampling, compare_rows)
+        found = save(spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "stop")).alias(name)), "repeats")
+        docs = attach(docs, found)
+    return with_fields(docs, piecewise(_cut, _RESULT)("text", *samplings)).drop(ROW, _RUNS)
 
 
 def _double_prefixes(suffixes: DataFrame) -> DataFrame:
@@ -110,7 +126,7 @@ def _exact_spans(texts: DataFrame, tied: DataFrame, sampling: _Sampling, compare
         .agg(F.collect_list(F.struct("start", "stop", group, (parts > 1).alias("split"))).alias("wanted"))
     )
     schema = f"{ROW} long, start long, group long, split boolean, context binary"
-    fetched = map_pieces(texts.join(wanted, ROW), _fetch, schema)
+    fetched = map_pieces(texts.join(wanted, ROW), sampling.fetch, schema)
     compared = save(map_small_groups(fetched, "group", sampling.compare, f"{_SPAN}, {digests}"), "compared")
 
     spans = [copied, compared.where(F.isnull(_DIGEST[0]))]
@@ -146,6 +162,10 @@ class _Sampling:
         """The least distance from the first to the last anchor that a window's own bytes choose."""
         return self.length - self.choosing - self.gap + 1
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes in which repeats are sought, and the bounds of the texts."""
+        return arrays.utf8(texts)
+
     def anchors(self, data: np.ndarray, bounds: np.ndarray) -> arrays.Anchors:
         grams = arrays.eight_bytes_at(data) << np.uint64(64 - 8 * self.gram)
         grams *= arrays.SPREAD
@@ -153,7 +173,7 @@ class _Sampling:
 
     def suffixes(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each anchor that has a next one, with its first rank and the number of anchors within reach."""
-        data, bounds = arrays.utf8(batch["text"])
+        data, bounds = self.encode(batch["text"])
         text, position, _, _ = self.anchors(data, bounds)
         at = np.flatnonzero((text[:-1] == text[1:]) & (position + self.gap <= bounds[text + 1])[:-1])
         head = arrays.hash_slices(data, position[at], position[at] + self.gap).view(np.int64) + np.diff(position)[at]
@@ -166,7 +186,7 @@ class _Sampling:
 
     def contexts(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """For each tied suffix, the span of those of its windows that hold no unique suffix."""
-        data, bounds = arrays.utf8(batch["text"])
+        data, bounds = self.encode(batch["text"])
         anchors = self.anchors(data, bounds)
         number, interval = (field.to_numpy() for field in batch["tied"].flatten().flatten())
         text = arrays.owners(arrays.sizes_of(batch["tied"]))
@@ -183,6 +203,14 @@ class _Sampling:
         span = {ROW: batch[ROW].take(text), "start": start - bounds[text], "stop": stop - bounds[text]}
         return pa.record_batch({**span, "interval": interval[whole], **digests})
 
+    def fetch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = arrays.to_binaries(*self.encode(batch["text"])).to_pylist()
+        start, stop, group, split = batch["wanted"].flatten().flatten()
+        text = arrays.owners(arrays.sizes_of(batch["wanted"]))
+        context = pa.array([texts[i][a:b] for i, a, b in zip(text, start.to_numpy(), stop.to_numpy())], pa.binary())
+        row = batch[ROW].take(text)
+        return pa.record_batch({ROW: row, "start": start, "group": group, "split": split, "context": context})
+
     def compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The span of each context's windows that occur twice in its group.
 
@@ -209,6 +237,14 @@ class _Sampling:
         return pa.concat_batches([pa.record_batch(_span_columns(spans) | no_digests), *reports])
 
 
+class _WordSampling(_Sampling):
+    """The same steps with each word's hash in its place, so that equally many words are equally long."""
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = arrays.Words.split(texts)
+        return words.hashes().view(np.uint8), words.bounds * _CODE_BYTES
+
+
 def _windows(context: bytes, length: int) -> list[bytes]:
     return [context[start : start + length] for start in range(len(context) - length + 1)]
 
@@ -222,25 +258,27 @@ def _digests(strings: Iterable[bytes | memoryview]) -> dict[str, np.ndarray]:
     return dict(zip(_DIGEST, halves.reshape(-1, 2).T))
 
 
-def _fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = batch["text"].cast(pa.binary()).to_pylist()
-    start, stop, group, split = batch["wanted"].flatten().flatten()
-    text = arrays.owners(arrays.sizes_of(batch["wanted"]))
-    context = pa.array([texts[i][a:b] for i, a, b in zip(text, start.to_numpy(), stop.to_numpy())], pa.binary())
-    row = batch[ROW].take(text)
-    return pa.record_batch({ROW: row, "start": start, "group": group, "split": split, "context": context})
+def _run_edges(texts: pa.Array, runs: pa.Array) -> list[np.ndarray]:
+    """Where the whole words in some spans of codes start and stop, in the texts joined by spaces."""
+    data, bounds = arrays.utf8(texts, b" ")
+    starts, stops = np.flatnonzero(np.diff(arrays.WHITE_SPACE[data], prepend=True)).reshape(-1, 2).T
+    origin = np.repeat(np.searchsorted(starts, bounds[:-1]), arrays.sizes_of(runs))
+    start, stop = (field.to_numpy() for field in runs.flatten().flatten())
+    first, last = origin + (start + _CODE_BYTES - 1) // _CODE_BYTES, origin + stop // _CODE_BYTES - 1
+    return [starts[first[first <= last]], stops[last[first <= last]]]
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's spans and take them out of it."""
+def _cut(texts: pa.Array, spans: pa.Array, runs: pa.Array | None = None) -> pa.Array:
+    """Merge each text's spans of bytes and runs of words, and take them out of it."""
     data, bounds = arrays.utf8(texts)
     text = arrays.owners(arrays.sizes_of(spans))
     # One position between two texts keeps their spans from merging.
     origins = bounds + np.arange(len(bounds))
-    start, stop = (np.sort(field.to_numpy() + origins[text]) for field in spans.flatten().flatten())
+    edges = [field.to_numpy() + origins[text] for field in spans.flatten().flatten()]
+    start, stop = np.sort(edges if runs is None else np.hstack([edges, _run_edges(texts, runs)]))
     opens = np.ones(len(start), bool)
     opens[1:] = start[1:] > stop[:-1]
-    text = text[opens]
+    text = np.searchsorted(origins, start[opens], "right") - 1
     start, stop = start[opens] - text, stop[np.roll(opens, -1)] - text
 
     def without(start: np.ndarray, stop: np.ndarray) -> pa.Array:

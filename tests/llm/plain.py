@@ -7,11 +7,15 @@ from itertools import combinations, groupby
 import xxhash
 
 
-def without_repeated_bytes(rows, length):
+def without_repeated_bytes(rows, length, min_words=None):
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(hash(text[at : at + length]) for text in texts for at in range(len(text) - length + 1))
+    runs = Counter(words for text in texts for words, _, _ in _word_runs(text, min_words))
     for (doc_id, _), text in zip(rows, texts):
         removed = bytearray(len(text))
+        for words, start, stop in _word_runs(text, min_words):
+            if runs[words] > 1:
+                removed[start:stop] = b"\1" * (stop - start)
         for at in range(len(text) - length + 1):
             if counts[hash(text[at : at + length])] > 1:
                 removed[at : at + length] = b"\1" * length
@@ -20,6 +24,13 @@ def without_repeated_bytes(rows, length):
         yield doc_id, len(text), sum(removed), spans, kept, _whole_characters(text, removed)
 
 
+def _word_runs(text, length):
+    words = list(re.finditer(rb"\S+", text))
+    for at in range(len(words) - length + 1 if length else 0):
+        run = words[at : at + length]
+        yield b" ".join(word[0] for word in run), run[0].start(), run[-1].end()
+
+
 def _whole_characters(text, removed):
     runs = groupby(zip(text, removed), key=lambda pair: pair[1])
     return "".join(bytes(byte for byte, _ in run).decode(errors="ignore") for gone, run in runs if not gone)

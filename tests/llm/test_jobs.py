@@ -118,6 +118,20 @@ def test_the_pipeline_removes_the_planted_cases_and_nothing_else(spark, planted)
     assert_rows(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256", "ids"), expected)
 
 
+def test_the_pipeline_cuts_passages_of_over_fifty_words_however_few_their_bytes(spark, planted):
+    # The texts are made up: 51 short words, 50 short words, and 10 words of over 400 bytes, each in two documents.
+    over, under = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("é", 51), ("u", 50)])
+    wide = " ".join(str(n) * 45 for n in range(10))
+    assert len(over.encode()) < 400 < len(wide.encode())
+    cases = [(over, ""), (under, under), (wide, "")]
+    texts = [(f"a{n}\n{passage}\tb{n}", f"a{n}\n{left}\tb{n}") for n, (passage, left) in enumerate(cases)]
+    texts += [(f"c{n}  {passage} d{n}", f"c{n}  {left} d{n}") for n, (passage, left) in enumerate(cases)]
+    texts += [(over.replace(" ", "\n"), "")]
+    rows = [(i, text, "en", "web", len(text)) for i, (text, _) in enumerate(texts)]
+    expected = [(i, left, "en", "web", len(left)) for i, (_, left) in enumerate(texts) if left]
+    assert_rows(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows, DOCUMENTS), planted[0]), expected)
+
+
 def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, planted, tiny_data_dir, tmp_path, monkeypatch):
     def first(spark, docs, data_dir):
         calls.append("first")

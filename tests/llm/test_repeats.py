@@ -16,7 +16,7 @@ from tests.support import frame, tuples
 
 def check_bytes(spark, rows, length, **options):
     result = remove_repeated_bytes(documents(spark, rows), length, **options)
-    expected = plain.without_repeated_bytes(corpus_order(rows), length)
+    expected = plain.without_repeated_bytes(corpus_order(rows), length, options.get("min_words"))
     assert picked(result, "doc_id", "n_bytes", "n_removed", "spans", "kept", "kept_text") == in_any_order(expected)
 
 
@@ -64,6 +64,23 @@ def test_repeated_bytes_near_the_threshold(spark, length):
     check_bytes(spark, two_symbol_texts("aé", length), length, compare_rows=20)
 
 
+def test_repeated_bytes_and_runs_of_words_under_the_plans_for_large_inputs(spark, split_everything):
+    rows = [(doc_id, text and text[:500]) for doc_id, text in odd_documents(1)]
+    check_bytes(spark, with_odd_ids(rows), 400, min_words=51, compare_rows=3)
+
+
+@pytest.mark.parametrize("min_words", [1, 13])
+def test_runs_of_words_near_the_threshold(spark, min_words):
+    rows = two_symbol_texts(["a ", "é\n\t"], min_words)
+    rows += [(100 + number, f" only{number} {text.replace(' ', '  ')}end{number}") for number, text in rows[:9]]
+    check_bytes(spark, rows, 40, min_words=min_words, compare_rows=20)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_no_runs_of_words_to_remove(spark, rows):
+    check_bytes(spark, rows, 400, min_words=51)
+
+
 def test_repeated_words(spark):
     check_words(spark, odd_documents(), 20)
 
