@@ -83,10 +83,14 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every document the strings of 400 bytes that occur more than once in the corpus."""
-    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    """Remove from every document the strings of 400 bytes that occur more than once in the corpus.
+
+    A repeated passage of over 50 words can be shorter, and then stays. ``n_repeated_words`` counts the words
+    of all such passages, whether they were removed or not.
+    """
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), report_words=51)
     digests = ["bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
-    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests, "n_repeated_words")
 
 
 def cut_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm import arrays
@@ -44,7 +45,7 @@ from quire.llm.ranking import rank_ties
 
 # In periodic text every period is an anchor. Ranking stops at this many, and leaves the rest to the comparison.
 _MAX_DEPTH = 8
-_CODE_BYTES = 8
+_WORD_SYMBOLS = 2
 _RUNS = "_quire_runs"
 _DIGEST = ["digest_high", "digest_low"]
 _SPAN = f"{ROW} long, start long, stop long"
@@ -52,7 +53,12 @@ _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, stop: l
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, *, min_words: int | None = None, compare_rows: int = 500
+    docs: DataFrame,
+    min_bytes: int = 400,
+    *,
+    min_words: int | None = None,
+    report_words: int | None = None,
+    compare_rows: int = 500,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts anywhere else.
 
@@ -65,24 +71,48 @@ def remove_repeated_bytes(
     bytes, from its first word to its last. Words are split at ASCII white space, which may differ between
     the copies. Both kinds of repeat are judged on the input.
 
+    With ``report_words``, repeated runs of that many words are counted, which changes nothing that is removed.
+    Adds ``n_repeated_words``, the number of a text's words that lie in such a run.
+
     A task compares about ``compare_rows`` tied suffixes at a time; the result does not depend on that.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be positive")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be positive")
     samplings, docs = {"spans": _Sampling(min_bytes)}, with_row_numbers(docs)
     if min_words:
-        samplings[_RUNS] = _WordSampling(min_words * _CODE_BYTES)
+        samplings[_RUNS] = _WordSampling(min_words * _WORD_SYMBOLS)
     texts = docs.select(ROW, "text")
     for name, sampling in samplings.items():
-        suffixes = map_pieces(texts, sampling.suffixes, f"{ROW} long, anchor int, depth int, head long")
-        spans = _exact_spans(texts, _double_prefixes(suffixes), sampling, compare_rows)
-        found = save(spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "stop")).alias(name)), "repeats")
-        docs = attach(docs, found)
+        docs = attach(docs, save(_repeats(texts, sampling, compare_rows).toDF(ROW, name), "repeats"))
+    if report_words:
+        runs = _repeats(texts, _WordSampling(report_words * _WORD_SYMBOLS), compare_rows)
+        counts = save(runs.select(ROW, _count_words("spans").alias("n_repeated_words")), "repeated_words")
+        docs = attach(docs, counts).withColumn("n_repeated_words", F.coalesce("n_repeated_words", F.lit(0)))
     return with_fields(docs, piecewise(_cut, _RESULT)("text", *samplings)).drop(ROW, _RUNS)
 
 
+def _repeats(texts: DataFrame, sampling: _Sampling, compare_rows: int) -> DataFrame:
+    """For each text that holds a repeat, the ``spans`` of its repeated symbols. They may overlap."""
+    suffixes = map_pieces(texts, sampling.suffixes, f"{ROW} long, anchor int, depth int, head long")
+    spans = _exact_spans(texts, _double_prefixes(suffixes), sampling, compare_rows)
+    return spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+
+def _count_words(spans: str) -> Column:
+    """The number of whole words in some spans of codes, each counted once."""
+
+    def add(seen: Column, span: Column) -> Column:
+        start = F.greatest(F.ceil(span["start"] / _WORD_SYMBOLS), seen["stop"])
+        stop = F.greatest(F.floor(span["stop"] / _WORD_SYMBOLS), start)
+        return F.struct((seen["words"] + stop - start).alias("words"), stop.alias("stop"))
+
+    return F.aggregate(F.sort_array(spans), F.expr("struct(0L AS words, 0L AS stop)"), add)["words"]
+
+
 def _double_prefixes(suffixes: DataFrame) -> DataFrame:
     """The suffixes that tie with another over their first ``depth`` anchors, by ``interval`` of the array."""
     place = [ROW, "anchor"]
@@ -138,9 +168,10 @@ def _exact_spans(texts: DataFrame, tied: DataFrame, sampling: _Sampling, compare
 
 @dataclass(frozen=True)
 class _Sampling:
-    """The task steps for windows of ``length`` bytes."""
+    """The task steps for windows of ``length`` symbols, which here are bytes."""
 
     length: int
+    symbol_bytes: ClassVar[int] = 1
 
     @property
     def gap(self) -> int:
@@ -204,10 +235,11 @@ class _Sampling:
         return pa.record_batch({**span, "interval": interval[whole], **digests})
 
     def fetch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = arrays.to_binaries(*self.encode(batch["text"])).to_pylist()
+        data, bounds = self.encode(batch["text"])
         start, stop, group, split = batch["wanted"].flatten().flatten()
         text = arrays.owners(arrays.sizes_of(batch["wanted"]))
-        context = pa.array([texts[i][a:b] for i, a, b in zip(text, start.to_numpy(), stop.to_numpy())], pa.binary())
+        edges = zip(bounds[text] + start.to_numpy(), bounds[text] + stop.to_numpy())
+        context = pa.array([data[a:b].tobytes() for a, b in edges], pa.binary())
         row = batch[ROW].take(text)
         return pa.record_batch({ROW: row, "start": start, "group": group, "split": split, "context": context})
 
@@ -221,7 +253,7 @@ class _Sampling:
         firsts = np.flatnonzero(arrays.starts_run(batch["group"].to_numpy())).tolist()
         spans, reports, length = [], [], self.length
         for members in (range(*bounds) for bounds in pairwise([*firsts, len(batch)])):
-            windows = {i: _windows(contexts[i], length) for i in members}
+            windows = {i: _windows(contexts[i], length * self.symbol_bytes, self.symbol_bytes) for i in members}
             counts = Counter(window for own in windows.values() for window in own)
             for i, own in windows.items():
                 if hits := [offset for offset, window in enumerate(own, starts[i]) if counts[window] > 1]:
@@ -238,15 +270,28 @@ class _Sampling:
 
 
 class _WordSampling(_Sampling):
-    """The same steps with each word's hash in its place, so that equally many words are equally long."""
+    """The same steps with the two halves of each word's hash as symbols, so that equally many words are equally long.
+
+    Anchors lie up to half a window apart. Copies are then sure to share just one suffix, which one sort ranks.
+    """
+
+    symbol_bytes = 4
+    gram = 1
+
+    @property
+    def gap(self) -> int:
+        return self.length // 2
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = arrays.Words.split(texts)
-        return words.hashes().view(np.uint8), words.bounds * _CODE_BYTES
+        return words.hashes().view(np.uint32), words.bounds * _WORD_SYMBOLS
+
+    def anchors(self, data: np.ndarray, bounds: np.ndarray) -> arrays.Anchors:
+        return arrays.winnow(data * arrays.SPREAD, bounds, self.gap, self.choosing)
 
 
-def _windows(context: bytes, length: int) -> list[bytes]:
-    return [context[start : start + length] for start in range(len(context) - length + 1)]
+def _windows(context: bytes, length: int, step: int) -> list[bytes]:
+    return [context[start : start + length] for start in range(0, len(context) - length + 1, step)]
 
 
 def _span_columns(spans: list[tuple[int, int, int]]) -> dict[str, np.ndarray]:
@@ -264,7 +309,7 @@ def _run_edges(texts: pa.Array, runs: pa.Array) -> list[np.ndarray]:
     starts, stops = np.flatnonzero(np.diff(arrays.WHITE_SPACE[data], prepend=True)).reshape(-1, 2).T
     origin = np.repeat(np.searchsorted(starts, bounds[:-1]), arrays.sizes_of(runs))
     start, stop = (field.to_numpy() for field in runs.flatten().flatten())
-    first, last = origin + (start + _CODE_BYTES - 1) // _CODE_BYTES, origin + stop // _CODE_BYTES - 1
+    first, last = origin + (start + _WORD_SYMBOLS - 1) // _WORD_SYMBOLS, origin + stop // _WORD_SYMBOLS - 1
     return [starts[first[first <= last]], stops[last[first <= last]]]
 
 

@@ -24,6 +24,14 @@ def without_repeated_bytes(rows, length, min_words=None):
         yield doc_id, len(text), sum(removed), spans, kept, _whole_characters(text, removed)
 
 
+def words_in_repeated_runs(rows, length):
+    runs = [[words for words, _, _ in _word_runs((text or "").encode(), length)] for _, text in rows]
+    counts = Counter(words for own in runs for words in own)
+    for (doc_id, _), own in zip(rows, runs):
+        starts = [at for at, words in enumerate(own) if counts[words] > 1]
+        yield doc_id, len({word for at in starts for word in range(at, at + length)})
+
+
 def _word_runs(text, length):
     words = list(re.finditer(rb"\S+", text))
     for at in range(len(words) - length + 1 if length else 0):

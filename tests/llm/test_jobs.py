@@ -73,11 +73,22 @@ def test_extract_articles(spark, data_dir):
 
 
 def test_cut_repeated_bytes(spark, data_dir, rows):
-    cut = plain.without_repeated_bytes(rows, 400)
-    expected = [(*counts, len(spans), digest(kept)) for *counts, spans, kept, _ in cut]
+    cut = zip(plain.without_repeated_bytes(rows, 400), plain.words_in_repeated_runs(rows, 51))
+    expected = [(*counts, len(spans), digest(kept), words) for (*counts, spans, kept, _), (_, words) in cut]
     assert_rows(jobs.cut_repeated_bytes(spark, data_dir), expected)
 
 
+def test_cut_repeated_bytes_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    # The texts are made up: 51 short words, 50 short words, and 10 words of over 400 bytes, each in two documents.
+    over, under = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("é", 51), ("u", 50)])
+    wide = " ".join(str(n) * 45 for n in range(10))
+    texts = [f"a {over} b", "c\t" + over.replace(" ", "\n"), f"d {under} e", f"f {under} g", wide, wide, None]
+    pq.write_table(arrow_table(list(enumerate(texts)), "doc_id long, text string"), tmp_path / "documents.parquet")
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, len(wide), 0), (5, len(wide), 0), (6, 0, 0)]
+    cut = jobs.cut_repeated_bytes(spark, str(tmp_path))
+    assert_rows(cut.select("doc_id", "n_removed", "n_repeated_words"), expected)
+
+
 def test_cut_repeated_words(spark, data_dir, rows):
     expected = [(*counts, digest(kept)) for *counts, kept in plain.without_repeated_words(rows, 20)]
     assert_rows(cut := jobs.cut_repeated_words(spark, data_dir), expected)

@@ -20,6 +20,13 @@ def check_bytes(spark, rows, length, **options):
     assert picked(result, "doc_id", "n_bytes", "n_removed", "spans", "kept", "kept_text") == in_any_order(expected)
 
 
+def check_report(spark, rows, length, **options):
+    result = remove_repeated_bytes(documents(spark, rows), report_words=length, **options)
+    cut = plain.without_repeated_bytes(rows, 400, options.get("min_words"))
+    expected = [(*counted, kept) for counted, (*_, kept, _) in zip(plain.words_in_repeated_runs(rows, length), cut)]
+    assert picked(result, "doc_id", "n_repeated_words", "kept") == in_any_order(expected)
+
+
 def check_words(spark, rows, length, **options):
     result = remove_repeated_words(documents(spark, rows), length, **options)
     expected = plain.without_repeated_words(corpus_order(rows), length)
@@ -81,6 +88,15 @@ def test_no_runs_of_words_to_remove(spark, rows):
     check_bytes(spark, rows, 400, min_words=51)
 
 
+def test_reported_runs_with_odd_ids_under_the_plans_for_large_inputs(spark, split_everything):
+    rows = [(doc_id, text and text[:700]) for doc_id, text in odd_documents(1)]
+    check_report(spark, with_odd_ids(rows), 51, compare_rows=3)
+
+
+def test_runs_of_one_length_are_reported_while_those_of_another_are_removed(spark):
+    check_report(spark, two_symbol_texts(["a ", "é\n\t"], 16), 16, min_words=22, compare_rows=20)
+
+
 def test_repeated_words(spark):
     check_words(spark, odd_documents(), 20)
 
